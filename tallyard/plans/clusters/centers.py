@@ -1,6 +1,7 @@
 """Cluster centers, and finding the nearest one."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 from tallyard.errors import InputError
 from tallyard.functions.columns import constant
 from tallyard.operators.small import local_table, parameter_rows
+from tallyard.sources.languages import MAX_LANGUAGES
 from tallyard.sources.tables import read_table
 
 MAX_CENTERS = 100_000
 
-Distance = Callable[[Column, Column], Column]
+# Distances, by the power to which they raise the differences in x and y before adding them.
+MANHATTAN = 1
+SQUARED_EUCLIDEAN = 2
+
+_CENTERS = "array<struct<center_index: int, x: double, y: double>>"
 
 
 class Center(NamedTuple):
@@ -56,38 +62,71 @@ def centers_table(spark: SparkSession, centers: Sequence[Center], prefix: str =
     return local_table(spark, centers, f"center_index int, {prefix}x int, {prefix}y int")
 
 
-def squared_euclidean(dx: Column, dy: Column) -> Column:
-    """The distance that k-means minimises."""
+def squared_length(dx: Column, dy: Column) -> Column:
+    """The squared Euclidean length of a move."""
     return dx * dx + dy * dy
 
 
-def manhattan(dx: Column, dy: Column) -> Column:
-    """The distance that k-medians minimises."""
-    return F.abs(dx) + F.abs(dy)
-
-
-def nearest(centers: Sequence[Center], distance: Distance = squared_euclidean) -> Column:
+def nearest(centers: Sequence[Center], power: int = SQUARED_EUCLIDEAN) -> Column:
     """The ``distance`` and ``center_index`` of the center nearest to a row's ``x`` and ``y``.
 
     The lowest index wins a tie.
     """
-    candidates = constant(
-        [center._asdict() for center in centers],
-        "array<struct<center_index: int, x: double, y: double>>",
-    )
-    return F.array_min(
-        F.transform(
-            candidates,
-            lambda center: F.struct(
-                distance(F.col("x") - center["x"], F.col("y") - center["y"]).alias("distance"),
-                center["center_index"].alias("center_index"),
-            ),
-        )
-    )
+    listed = json.dumps([center._asdict() for center in centers])
+    return F.expr(_nearest_among(f"from_json('{listed}', '{_CENTERS}')", power))
 
 
 def with_nearest(
-    rows: DataFrame, centers: Sequence[Center], distance: Distance = squared_euclidean
+    rows: DataFrame, centers: Sequence[Center], power: int = SQUARED_EUCLIDEAN
 ) -> DataFrame:
     """Add the columns of ``nearest``. Give it locations, not all points, wherever possible."""
-    return rows.select("*", F.inline(F.array(nearest(centers, distance))))
+    return rows.select("*", F.inline(F.array(nearest(centers, power))))
+
+
+class CenterSearch:
+    """Finds nearest centers for the same locations again and again, skipping hopeless centers.
+
+    The locations of a language lie on one vertical stretch. A center that is farther from all of
+    the stretch than another is from its far end gets none of them, so they do not try it.
+    """
+
+    def __init__(self, locations: DataFrame, power: int = SQUARED_EUCLIDEAN):
+        stretches = locations.groupBy("x").agg(F.min("y"), F.max("y"), F.count("*"))
+        self._stretches = parameter_rows(stretches, MAX_LANGUAGES, "the language axis")
+        self._power = power
+
+    def comparisons(self, center_sets: Iterable[Sequence[Center]]) -> int:
+        """How many distances ``assign`` computes for these sets of centers."""
+        return sum(
+            locations * len(self._contenders(centers, x, low, high))
+            for centers in center_sets
+            for x, low, high, locations in self._stretches
+        )
+
+    def assign(self, locations: DataFrame, fits: Mapping[str, Sequence[Center]]) -> DataFrame:
+        """One row per location and named ``fit``, with the columns of ``nearest``."""
+        by_x = {
+            x: [
+                {"fit": name, "centers": self._contenders(centers, x, low, high)}
+                for name, centers in fits.items()
+            ]
+            for x, low, high, _ in self._stretches
+        }
+        table = constant(by_x, f"map<string, array<struct<fit: string, centers: {_CENTERS}>>>")
+        closest = _nearest_among("f.centers", self._power, "f.fit")
+        return locations.withColumn("fits", table).selectExpr(
+            *locations.columns, f"inline(transform(fits[string(x)], f -> {closest}))"
+        )
+
+    def _contenders(self, centers: Sequence[Center], x: int, low: int, high: int) -> list[dict]:
+        def distance(center: Center, y: int) -> int:
+            return abs(center.x - x) ** self._power + abs(center.y - y) ** self._power
+
+        reach = min((max(distance(c, low), distance(c, high)) for c in centers), default=0)
+        return [c._asdict() for c in centers if distance(c, min(max(c.y, low), high)) <= reach]
+
+
+def _nearest_among(centers: str, power: int, *further_fields: str) -> str:
+    distance = f"pow(abs(x - c.x), {power}D) + pow(abs(y - c.y), {power}D) AS distance"
+    fields = ", ".join([distance, "c.center_index", *further_fields])
+    return f"array_min(transform({centers}, c -> struct({fields})))"

@@ -12,15 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.functions.numbers import exact_product, whole_quotient
 from tallyard.operators.small import local_table
 from tallyard.plans.clusters.centers import (
+    MANHATTAN,
+    SQUARED_EUCLIDEAN,
     Center,
-    Distance,
+    CenterSearch,
     centers_table,
-    manhattan,
-    nearest,
-    squared_euclidean,
+    squared_length,
     with_nearest,
 )
 from tallyard.workspace import cached
@@ -70,37 +69,34 @@ UNTIL_STILL = StopRule(threshold=1)
 
 def mean_of(coordinate: str) -> Column:
     """Aggregates locations to their questions' exact mean coordinate, truncated to an integer."""
-    total = F.sum(exact_product("questions", coordinate))
-    return whole_quotient(total, F.sum("questions")).cast("int")
+    total = f"sum(CAST(questions AS DECIMAL(19, 0)) * {coordinate})"
+    return F.expr(f"int({total} div sum(questions))")
 
 
-def _means(assigned: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    return assigned.groupBy(*cluster).agg(mean_of("x").alias("x"), mean_of("y").alias("y"))
+def _means(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("fit", "center_index").agg(mean_of("x"), mean_of("y"))
 
 
-def _lower_medians(assigned: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    members = Window.partitionBy(*cluster)
-    questions = F.sum("questions")
-    from_middle = {
-        axis: F.when(
-            2 * questions.over(members.orderBy(axis)) >= questions.over(members), F.col(axis)
-        )
+def _lower_medians(assigned: DataFrame) -> DataFrame:
+    size = "sum(questions) OVER (PARTITION BY fit, center_index {})"
+    from_middle = (
+        f"if(2 * {size.format(f'ORDER BY {axis}')} >= {size.format('')}, {axis}, NULL) AS {axis}"
         for axis in "xy"
-    }
-    upper_halves = assigned.withColumns(from_middle)
-    return upper_halves.groupBy(*cluster).agg(F.min("x").alias("x"), F.min("y").alias("y"))
+    )
+    upper_halves = assigned.selectExpr("fit", "center_index", *from_middle)
+    return upper_halves.groupBy("fit", "center_index").min("x", "y")
 
 
 @dataclass(frozen=True)
 class Method:
-    """How points choose their center, and where a center goes given its points."""
+    """The distance by which points choose their center, and where a center goes given its points."""
 
-    distance: Distance
-    relocate: Callable[[DataFrame, Sequence[str]], DataFrame]
+    power: int
+    relocate: Callable[[DataFrame], DataFrame]
 
 
-K_MEANS = Method(squared_euclidean, _means)
-K_MEDIANS = Method(manhattan, _lower_medians)
+K_MEANS = Method(SQUARED_EUCLIDEAN, _means)
+K_MEDIANS = Method(MANHATTAN, _lower_medians)
 
 
 def fit_all(
@@ -117,10 +113,10 @@ def fit_all(
     lost executor's share of the cache is simply read again.
     """
     running, last, number = dict(starts), {}, first_round
-    with cached(_sized_for(locations, sum(map(len, starts.values())))) as in_memory:
+    search = CenterSearch(locations, method.power)
+    with cached(_sized_for(locations, search.comparisons(starts.values()))) as in_memory:
         while running:
-            assigned = _assign_all(in_memory, running, method.distance)
-            rows = method.relocate(assigned, ["fit", "center_index"]).collect()
+            rows = method.relocate(search.assign(in_memory, running)).collect()
             moved = {(name, index): Center(index, x, y) for name, index, x, y in rows}
             for name, old in running.items():
                 new = [moved.get((name, center.center_index), center) for center in old]
@@ -147,7 +143,7 @@ def step(locations: DataFrame, centers: Sequence[Center], stop: StopRule = UNTIL
     )
     moved = centers_table(locations.sparkSession, centers).join(means, "center_index", "left")
     new_x, new_y = F.coalesce("new_x", "x"), F.coalesce("new_y", "y")
-    shift = squared_euclidean(new_x.cast("double") - F.col("x"), new_y.cast("double") - F.col("y"))
+    shift = squared_length(new_x.cast("double") - F.col("x"), new_y.cast("double") - F.col("y"))
     total = F.sum(shift).over(Window.partitionBy())
     return moved.fillna(0, "questions").select(
         "center_index",
@@ -162,7 +158,7 @@ def step(locations: DataFrame, centers: Sequence[Center], stop: StopRule = UNTIL
 
 def fitted_centers(locations: DataFrame, last: Round, method: Method = K_MEANS) -> DataFrame:
     """A fit's final centers, with the ``questions`` nearest to each and the ``rounds`` it took."""
-    assigned = with_nearest(locations, last.new, method.distance)
+    assigned = with_nearest(locations, last.new, method.power)
     sizes = assigned.groupBy("center_index").agg(F.sum("questions").alias("questions"))
     sized = centers_table(locations.sparkSession, last.new).join(sizes, "center_index", "left")
     return sized.fillna(0, "questions").withColumn("rounds", F.lit(last.number))
@@ -172,7 +168,8 @@ def compare_fits(locations: DataFrame, fits: Mapping[str, Round]) -> DataFrame:
     """Per k-means ``fit``: its ``rounds``, its summed squared distances and its centers in use."""
     finals = {name: last.new for name, last in fits.items()}
     costs = (
-        _assign_all(locations, finals, squared_euclidean)
+        CenterSearch(locations)
+        .assign(locations, finals)
         .groupBy("fit")
         .agg(total_cost().alias("cost"), F.size(F.collect_set("center_index")).alias("used_centers"))
     )
@@ -187,20 +184,10 @@ def total_cost() -> Column:
     return F.sum(exact).cast("double")
 
 
-def _assign_all(
-    locations: DataFrame, fits: Mapping[str, Sequence[Center]], distance: Distance
-) -> DataFrame:
-    per_fit = (
-        F.struct(F.lit(name).alias("fit"), nearest(centers, distance).alias("nearest"))
-        for name, centers in fits.items()
-    )
-    return locations.select("*", F.inline(F.array(*per_fit))).select("*", "nearest.*")
-
-
-def _sized_for(locations: DataFrame, centers: int) -> DataFrame:
+def _sized_for(locations: DataFrame, comparisons: int) -> DataFrame:
     """The locations in as many partitions as a round has work for."""
     cores = locations.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(locations.count() * centers / _DISTANCES_PER_TASK), cores)
+    tasks = min(math.ceil(comparisons / _DISTANCES_PER_TASK), cores)
     return locations.repartition(tasks, "x", "y") if tasks > 1 else locations.coalesce(1)
 
 

@@ -23,7 +23,8 @@ def category_columns(diaries: DataFrame) -> dict[str, list[str]]:
 def full_days(diaries: DataFrame) -> DataFrame:
     """The cases that account for every minute of the day, as ``day``: minutes per category."""
     day = F.array(*map(row_sum, category_columns(diaries).values()))
-    described = diaries.select("case_id", evaluated_once(day).alias("day"))
+    summed = diaries.select("case_id", day.alias("day"))
+    described = summed.withColumn("day", evaluated_once(F.col("day")))
     total = F.aggregate("day", F.lit(0.0), lambda so_far, minutes: so_far + minutes)
     return described.where(total == MINUTES_PER_DAY).distinct()
 

@@ -9,14 +9,14 @@ from tallyard.sinks.store import Store
 from tallyard.sources.lines import export_lines
 from tallyard.sources.survey_files import archived_survey
 from tallyard.sources.tables import read_table
-from tallyard.workspace import materialize, scratch_folder
+from tallyard.workspace import scratch_folder
 
 
 def time_use_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole report job on the archived CSV files, grouping as coded, and print it."""
     archive = archived_survey(read_table(spark, data_dir, "survey_lines"))
     folder = export_lines(archive.lines, archive.header)
-    averages = materialize(report.report_from_files(spark, folder), "time-use-report")
+    averages = report.report_from_files(spark, folder)
     print(report.report_text(averages))
     return averages
 

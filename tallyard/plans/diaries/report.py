@@ -12,6 +12,7 @@ from tallyard.operators.ranking import place
 from tallyard.plans.diaries.activities import AS_CODED, GROUPS, ActivityRules
 from tallyard.plans.diaries.summary import LABELS, summarize
 from tallyard.sources.survey_files import parse_survey, read_survey_files
+from tallyard.workspace import materialize
 
 # The row type of both a person's summary and a group's averages.
 TIME_USE_ROW = StructType(
@@ -38,7 +39,8 @@ def report_from_files(spark: SparkSession, path: str, rules: ActivityRules = AS_
     Columns and activity groups follow from the header. A field that is no number counts as null.
     """
     diaries = parse_survey(read_survey_files(spark, path))
-    return in_order(rounded_averages(summarize(diaries, rules)), descending=("sex", "age"))
+    averages = materialize(rounded_averages(summarize(diaries, rules)), "time-use-report")
+    return in_order(averages, descending=("sex", "age"))
 
 
 def report_text(report: DataFrame) -> str:

@@ -23,7 +23,7 @@ from tallyard.operators.joins import lookup_join
 from tallyard.operators.versions import latest_per_key
 
 DELETED = "is_deleted"
-REVISION = "revision"
+WRITE_NUMBER = "write_no"
 
 SMALL_PART_BYTES = 2**30
 MAX_SMALL_PARTS = 24
@@ -41,7 +41,7 @@ class Table:
 
     name: str
     key: tuple[str, ...] = ()
-    version: tuple[str, ...] = (REVISION,)
+    version: tuple[str, ...] = (WRITE_NUMBER,)
     summed: tuple[str, ...] = ()
 
     def resolve(self, rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ class Store:
             return rows
         if keys is not None:
             rows = lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-        winners = table.resolve(rows).drop(REVISION)
+        winners = table.resolve(rows).drop(WRITE_NUMBER)
         return winners.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else winners
 
     def versions(self, table: Table) -> DataFrame:
@@ -102,9 +102,10 @@ class Store:
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into ``table`` (append, if it has no key) and return them as stored."""
         self._fold_small_parts(table)
-        if table.key and table.version == (REVISION,):
-            rows = rows.withColumn(REVISION, F.lit(self.revision + 1).cast("bigint"))
-        return self._scan(table, [self._write(table, rows)]).drop(REVISION)
+        if table.key and table.version == (WRITE_NUMBER,):
+            self.properties[WRITE_NUMBER] = number = self.properties.get(WRITE_NUMBER, 0) + 1
+            rows = rows.withColumn(WRITE_NUMBER, F.lit(number).cast("bigint"))
+        return self._scan(table, [self._write(table, rows)]).drop(WRITE_NUMBER)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``table`` and return them as stored."""

@@ -4,6 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyard import files
 from tallyard.errors import InputError
 from tallyard.operators.joins import lookup_join
 from tallyard.workspace import materialize, scratch_folder
@@ -62,6 +63,8 @@ def export_lines(lines: DataFrame, header: str | None = None) -> str:
         line = F.when(opens_file, F.concat(F.lit(header + "\n"), line)).otherwise(line)
     folder = scratch_folder(lines.sparkSession, "text-files")
     lines.select(line).write.option("maxRecordsPerFile", 0).text(folder)
+    if header is not None and lines.isEmpty():
+        files.publish_text(lines.sparkSession, f"{folder}/header.txt", header + "\n")
     return folder
 
 

@@ -23,15 +23,14 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     An empty link and an empty or missing tag are null. Fields after the tag are ignored.
     """
     split = lines.withColumn("fields", evaluated_once(F.split("line", ",", len(FIELDS) + 1)))
-    written = {name: F.get("fields", position) for position, name in enumerate(FIELDS)}
-    values = {name: written[name].try_cast(kind) for name, kind, _ in _INTEGERS}
-    values["tag"] = F.when(written["tag"] != "", written["tag"])
+    written = {name: F.expr(f"nullif(get(fields, {at}), '')") for at, name in enumerate(FIELDS)}
+    values = written | {name: written[name].try_cast(kind) for name, kind, _ in _INTEGERS}
 
     # The pattern rejects the blanks that a cast forgives; the cast rejects what does not fit.
     shapes = (f"(?:{INTEGER_PATTERN}){'?' if optional else ''}" for _, _, optional in _INTEGERS)
     is_bad = ~F.col("line").rlike(rf"^{','.join(shapes)}(?:,|\z)")
     for name, _, _ in _INTEGERS:
-        is_bad |= (written[name] != "") & values[name].isNull()
+        is_bad |= written[name].isNotNull() & values[name].isNull()
     problem = F.when(F.size("fields") < len(_INTEGERS), "too_few_fields").when(is_bad, "bad_integer")
 
     judged = split.withColumn("problem", evaluated_once(problem))
