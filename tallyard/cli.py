@@ -1,6 +1,8 @@
 """The command line: the three jobs on raw files, the loads, the file streams and named queries."""
 
 import argparse
+import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -93,7 +95,11 @@ def _watch(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[options.query](_spark(), options.data_dir), options.output)
+    query, parameters = named_queries()[options.query], dict(options.set)
+    accepted = list(inspect.signature(query).parameters)[2:]
+    if unknown := sorted(parameters.keys() - accepted):
+        raise ValueError(f"{options.query} has no parameter {unknown[0]}; it takes {accepted}")
+    _deliver(query(_spark(), options.data_dir, **parameters), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -113,6 +119,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
+def _assignment(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
     parser.add_argument("-v", "--verbose", action="store_true", help="log progress and center moves")
@@ -162,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("run", _run, "--output")
     option("query", choices=named_queries(), metavar="query")
     option("data_dir", help="the folder of the input tables")
+    option("--set", type=_assignment, nargs="+", default=[], metavar="NAME=VALUE")
 
     command("list", _list)
     return parser

@@ -57,9 +57,10 @@ def loosely_mentions(text: Column | str, word: str) -> Column:
     return F.regexp_like(text, F.lit(pattern))
 
 
-def contains_any(text: Column | str, words: Sequence[str]) -> Column:
-    """Whether one of ``words`` occurs anywhere in ``text``, in any ASCII case."""
-    return F.regexp_like(text, F.lit(f"(?i){_one_of(words)}"))
+def without_tokens_containing(text: Column | str, words: Sequence[str]) -> Column:
+    """``text`` less every token in which one of ``words`` occurs, in any ASCII case."""
+    pattern = f"(?i) [^ ]*?{_one_of(filter(_can_be_token, words))}[^ ]*+"
+    return F.regexp_replace(_padded(text), pattern, "")
 
 
 def _padded(text: Column | str) -> Column:

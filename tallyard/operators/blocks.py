@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.columns import evaluated_once
 from tallyard.functions.numbers import whole_quotient
+from tallyard.operators.joins import task_count
+from tallyard.operators.positions import range_starts
 
 BLOCK_SIZE = 1000
 
@@ -23,12 +26,11 @@ def expand_copies(rows: DataFrame, group: Sequence[str], block_size: int) -> Dat
     Each gets its ``block_no``. The copies are made after the shuffle, by the task that owns the
     block, so even a row with billions of them is expanded in parallel.
     """
-    start, end = F.col("position"), F.col("position") + F.col("copies")
-    touched = F.sequence(block_of(start, block_size), block_of(end - 1, block_size))
-    pieces = rows.withColumn("block_no", F.explode(touched)).repartition(*group, "block_no")
-    block_start = F.col("block_no").cast("bigint") * block_size
-    inside = F.least(end, block_start + block_size) - F.greatest(start, block_start)
-    each_copy = F.explode(F.array_repeat(F.lit(1), inside.cast("int")))
+    start, size = F.col("position"), F.col("copies")
+    touched = rows.withColumn("block_no", _each_block(start, size, block_size))
+    pieces = touched.repartition(task_count(rows), *group, "block_no")
+    _, inside = _overlap(start, size, block_size)
+    each_copy = F.explode(F.array_repeat(F.lit(1), inside))
     return pieces.withColumn("copy", each_copy).drop("copy", "copies")
 
 
@@ -36,3 +38,30 @@ def pack_blocks(rows: DataFrame, group: Sequence[str], entry: Column, name: str)
     """One row per group and ``block_no``, with the block's entries in order under ``name``."""
     entries = F.sort_array(F.collect_list(entry)).alias(name)
     return rows.groupBy(*group, "block_no", "group_size").agg(entries)
+
+
+def recut_runs(runs: DataFrame, group: Sequence[str], name: str, block_size: int) -> DataFrame:
+    """Turn one sorted array ``name`` per group and ``range`` into blocks like ``pack_blocks``.
+
+    The arrays are sliced where blocks end and shuffled as slices, never entry by entry.
+    """
+    started = runs.join(range_starts(runs, group, F.size(name)), [*group, "range"])
+    start, size = F.col("range_start"), F.col("range_size")
+    pieces = started.withColumn("block_no", _each_block(start, size, block_size))
+    skipped, inside = _overlap(start, size, block_size)
+    slices = pieces.withColumn(name, evaluated_once(F.slice(name, skipped + 1, inside)))
+    entries = F.flatten(F.sort_array(F.collect_list(name))).alias(name)
+    return slices.groupBy(*group, "block_no", "group_size").agg(entries)
+
+
+def _each_block(start: Column, size: Column, block_size: int) -> Column:
+    """Generates the numbers of the blocks that a stretch of positions touches."""
+    return F.explode(F.sequence(block_of(start, block_size), block_of(start + size - 1, block_size)))
+
+
+def _overlap(start: Column, size: Column, block_size: int) -> tuple[Column, Column]:
+    """How many positions of a stretch lie before the row's block, and how many inside it."""
+    block_start = F.col("block_no").cast("bigint") * block_size
+    first = F.greatest(start, block_start)
+    end = F.least(start + size, block_start + block_size)
+    return (first - start).cast("int"), (end - first).cast("int")

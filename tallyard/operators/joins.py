@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.small import BROADCAST_BYTES, fits_broadcast, local_table
+from tallyard.operators.small import fits_broadcast, local_table
 
 MAX_HOT_KEYS = 100_000
-ROWS_PER_SALT = 25_000
+HOT_KEY_ROWS = 50_000
+ROWS_PER_SALT = 2_000
 PROFILE_FRACTION = 0.002
 
 
@@ -26,13 +27,13 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     one such part of the rows. ``None`` means that no key is hot.
     """
     keys = rows.select(*key).dropna()
-    estimates = keys.sample(fraction=PROFILE_FRACTION, seed=0).groupBy(*key).count()
-    per_salt = ROWS_PER_SALT * PROFILE_FRACTION
-    hottest = estimates.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    profile = keys.sample(fraction=PROFILE_FRACTION, seed=0)
+    sizes = profile.groupBy(*key).agg((F.count("*") / PROFILE_FRACTION).alias("size"))
+    hottest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
     if not hottest:
         return None
     max_salts = 8 * task_count(rows)
-    salted = [(*values, min(math.ceil(count / per_salt), max_salts)) for *values, count in hottest]
+    salted = [(*value, min(math.ceil(size / ROWS_PER_SALT), max_salts)) for *value, size in hottest]
     return F.broadcast(local_table(rows.sparkSession, salted, f"{keys.schema.toDDL()}, salts int"))
 
 
@@ -43,7 +44,7 @@ def spread_join(
     how: str = "inner",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join in which one key may own much of ``many``.
+    """An inner, left, semi or anti join in which one key may own much of ``many``.
 
     The rows of a hot key are dealt out over salts and its partners in ``few`` are repeated for each
     salt; all other keys join as usual. ``profile`` is a cheaper table with about the same key
@@ -54,7 +55,8 @@ def spread_join(
         return many.join(few, list(key), how)
     salts = F.coalesce("salts", F.lit(1))
     # The partition number separates exact copies and, unlike a random salt, survives a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *many.columns), salts)
+    integers = [name for name, kind in many.dtypes if kind in ("int", "bigint")]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *integers), salts)
     dealt = many.join(hot, list(key), "left").select(*many.columns, salt.alias("salt"))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     repeated = few.join(hot, list(key), "left").select(*few.columns, every_salt)
@@ -65,6 +67,6 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a stored table that is usually small: by broadcast if it is, with salts if not."""
-    if fits_broadcast(lookup, BROADCAST_BYTES):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     return spread_join(rows, lookup, key, how)

@@ -4,6 +4,7 @@ The values are cut into ranges that each hold about the same number of rows, and
 range of one group. The ranges' sizes, a few numbers per group, tell where each of them starts.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 from tallyard.functions.columns import constant
 from tallyard.operators.joins import task_count
 
+ROWS_PER_RANGE = 2_000_000
 _PROFILE_ROWS_PER_RANGE = 200
 
 
 def range_bounds(rows: DataFrame, value: Column | str, ranges: int | None = None) -> list[int]:
     """Ascending integers that cut ``value`` into about equally full ranges.
 
-    By default there are two ranges per task. The bounds are estimated; any bounds give the same
-    results, and only the balance between tasks depends on them.
+    By default there is a range per task, or more if they would exceed ``ROWS_PER_RANGE``. The
+    bounds are estimated; they decide the balance between tasks, and never a result.
     """
-    ranges = ranges or 2 * task_count(rows)
     total = rows.count()
+    ranges = ranges or max(task_count(rows), math.ceil(total / ROWS_PER_RANGE))
     if total == 0 or ranges == 1:
         return []
     profile = rows.sample(fraction=min(1.0, ranges * _PROFILE_ROWS_PER_RANGE / total), seed=0)
@@ -35,11 +37,13 @@ def range_of(value: Column, bounds: Sequence[int]) -> Column:
     """The number of ``bounds`` below ``value``, found by binary search."""
     table = constant(list(bounds), "array<bigint>")
     steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(
+    found = F.aggregate(
         constant(steps, "array<int>"),
         F.lit(0),
         lambda at, step: F.when(F.get(table, at + step - 1) < value, at + step).otherwise(at),
     )
+    # Known not to be null, so that a join on it adds no filter that would repeat the search.
+    return F.coalesce(found, F.lit(0))
 
 
 def with_positions(rows: DataFrame, group: Sequence[str], order: str, weight: Column) -> DataFrame:

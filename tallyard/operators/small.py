@@ -28,9 +28,9 @@ def parameter_rows(table: DataFrame, at_most: int, what: str) -> list[Row]:
     return rows
 
 
-def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Whether a table of numbers and strings takes at most ``max_bytes`` in memory."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of numbers and strings takes at most ``BROADCAST_BYTES`` in memory."""
     texts = [name for name, kind in table.dtypes if kind == "string"]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(table.columns)
     [(total,)] = table.agg(F.sum(row_bytes)).collect()
-    return (total or 0) <= max_bytes
+    return (total or 0) <= BROADCAST_BYTES

@@ -10,17 +10,25 @@ from tallyard.operators.ranking import top_per_group
 
 
 def latest_per_key(
-    rows: DataFrame, key: Sequence[str], version: Sequence[str], summed: Sequence[str] = ()
+    rows: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str],
+    summed: Sequence[str] = (),
+    highest: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the one with the highest ``version``, where null is the lowest.
 
-    The ``summed`` columns are added up over all versions instead. Every task reduces its own rows
-    before the shuffle, so a key with very many versions costs no more than any other.
+    The ``summed`` and ``highest`` columns instead get their sum and maximum over all versions.
+    Every task reduces its own rows before the shuffle, so a key with very many versions costs no
+    more than any other.
     """
-    if not summed:
+    if not summed and not highest:
         newest_first = [F.desc_nulls_last(name) for name in version]
         return top_per_group(rows, key, newest_first, 1).drop("place")
-    fields = [name for name in rows.columns if name not in (*key, *summed)]
-    latest = F.max_by(F.struct(*fields), F.struct(*version)).alias("latest")
-    resolved = rows.groupBy(*key).agg(latest, *(F.sum(name).alias(name) for name in summed))
-    return resolved.select(*key, "latest.*", *summed).selectExpr(*map(quoted, rows.columns))
+    fields = [name for name in rows.columns if name not in (*key, *summed, *highest)]
+    resolved = rows.groupBy(*key).agg(
+        F.max_by(F.struct(*fields), F.struct(*version)).alias("latest"),
+        *(F.sum(name).alias(name) for name in summed),
+        *(F.max(name).alias(name) for name in highest),
+    )
+    return resolved.select("*", "latest.*").selectExpr(*map(quoted, rows.columns))

@@ -15,7 +15,8 @@ _SCHEMA = "lang string, article_id bigint, title string, text string, lang_hex s
 
 def write_index(entries: DataFrame, path: str) -> None:
     """Store rows of ``lang``, ``title``, ``text`` and, if known, ``article_id`` at a new path."""
-    entries.withColumn("lang_hex", _folder(F.col("lang"))).write.partitionBy("lang_hex").parquet(path)
+    filed = entries.withColumn("lang_hex", _folder(F.col("lang")))
+    filed.write.partitionBy("lang_hex").parquet(path)
 
 
 def read_index(spark: SparkSession, path: str, lang: str | None = None) -> DataFrame:

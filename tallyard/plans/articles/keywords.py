@@ -1,15 +1,16 @@
 """Users' keyword lists, as rankings and as saved searches.
 
-A list is rows of ``list_id``, ``list_pos`` and ``keyword``. The texts are read once, however many
-lists and keywords there are.
+A list is rows of ``list_id``, ``list_pos`` and ``keyword``. Lists that are small enough to
+broadcast are matched within the scan of the texts. Larger ones are joined to the texts' tokens.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import text
-from tallyard.operators.joins import lookup_join
+from tallyard.operators.joins import spread_join
 from tallyard.operators.ranking import place
+from tallyard.operators.small import fits_broadcast
 from tallyard.plans.articles.vocabulary import distinct_articles
 from tallyard.workspace import materialize
 
@@ -17,39 +18,47 @@ from tallyard.workspace import materialize
 def rank_keywords(articles: DataFrame, keyword_lists: DataFrame) -> DataFrame:
     """Each list's distinct keywords by the number of article rows that mention them, zeros too."""
     found = articles.select(F.explode(text.distinct_tokens("text")).alias("keyword"))
-    wanted = lookup_join(found, keyword_lists.select("keyword").distinct(), ["keyword"], "left_semi")
-    counts = wanted.groupBy("keyword").agg(F.count("*").alias("articles"))
+    if fits_broadcast(keyword_lists):
+        found = found.join(F.broadcast(keyword_lists), "keyword", "left_semi")
+    counts = found.groupBy("keyword").agg(F.count("*").alias("articles"))
     listed = _distinct_keywords(keyword_lists).join(counts, "keyword", "left").fillna(0, "articles")
     position = place([F.desc("articles"), "list_pos"], within=["list_id"])
     return listed.select("list_id", "keyword", "articles", position.alias("place"))
 
 
 def search(articles: DataFrame, keyword_lists: DataFrame) -> DataFrame:
-    """For each list, the articles that mention all its keywords, and the ``hits`` in each.
-
-    Removing copies partitions the articles by id. Both aggregations are per article, so with
-    broadcast lists that is the only shuffle of anything large.
-    """
-    list_size = F.count("*").over(Window.partitionBy("list_id")).alias("list_size")
-    lists = materialize(
-        _distinct_keywords(keyword_lists).select("keyword", "list_id", list_size), "keyword-lists"
-    )
-    found = distinct_articles(articles).select(
-        "article_id", "title", F.explode(text.tokens("text")).alias("keyword")
-    )
-    per_keyword = (
-        lookup_join(found, lists, ["keyword"], "left_semi")
-        .groupBy("article_id", "title", "keyword")
-        .count()
-    )
-    per_list = (
-        lookup_join(per_keyword, lists, ["keyword"])
-        .groupBy("list_id", "list_size", "article_id", "title")
-        .agg(F.count("*").alias("keywords"), F.sum("count").alias("hits"))
-    )
-    complete = per_list.where(F.col("keywords") == F.col("list_size"))
-    return complete.select("list_id", "article_id", "title", "hits")
+    """For each list, the articles that mention all its keywords, and the ``hits`` in each."""
+    run = _search_in_scan if fits_broadcast(keyword_lists) else _search_by_join
+    return run(articles, _distinct_keywords(keyword_lists))
 
 
 def _distinct_keywords(keyword_lists: DataFrame) -> DataFrame:
     return keyword_lists.groupBy("list_id", "keyword").agg(F.min("list_pos").alias("list_pos"))
+
+
+def _search_in_scan(articles: DataFrame, keywords: DataFrame) -> DataFrame:
+    """A list is tried only on the articles that have its longest, so likely rarest, keyword."""
+    lists = keywords.groupBy("list_id").agg(
+        F.max_by("keyword", F.length("keyword")).alias("token"),
+        F.collect_list("keyword").alias("keywords"),
+    )
+    found = articles.select("article_id", "title", text.tokens("text").alias("tokens")).withColumn(
+        "token", F.explode(F.array_distinct("tokens"))
+    )
+    tried = found.join(F.broadcast(lists), "token")
+    complete = tried.where(F.size(F.array_except("keywords", "tokens")) == 0)
+    hits = F.size(F.filter("tokens", lambda token: F.array_contains("keywords", token)))
+    return complete.select("list_id", "article_id", "title", hits.cast("bigint").alias("hits")).distinct()
+
+
+def _search_by_join(articles: DataFrame, keywords: DataFrame) -> DataFrame:
+    """An article matches if it shares as many keywords with a list as the list has."""
+    found = distinct_articles(articles).withColumn("keyword", F.explode(text.tokens("text")))
+    terms = materialize(found.groupBy("article_id", "title", "keyword").count(), "article-terms")
+    shared = (
+        spread_join(terms, keywords, ["keyword"])
+        .groupBy("list_id", "article_id", "title")
+        .agg(F.count("*").alias("keywords"), F.sum("count").alias("hits"))
+    )
+    sizes = keywords.groupBy("list_id").agg(F.count("*").alias("keywords"))
+    return spread_join(shared, sizes, ["list_id", "keywords"]).drop("keywords")

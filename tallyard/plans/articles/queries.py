@@ -1,4 +1,7 @@
-"""The article jobs, run on a folder of input tables."""
+"""The article jobs, run on a folder of input tables.
+
+``output_dir`` is where a job stores its tables, by default a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,16 +36,20 @@ def articles_mentioning_language(spark: SparkSession, data_dir: str, lang: str =
     return mentions.mentioning_with_count(read_table(spark, data_dir, "articles"), lang)
 
 
-def language_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the index from languages to articles, and list its entries with their sizes."""
-    stored = _stored_index(*_articles_and_languages(spark, data_dir))
+    stored = _stored_index(*_articles_and_languages(spark, data_dir), output_dir)
     return index.with_entry_sizes(stored).select("lang", "article_id", "title", "lang_articles")
 
 
-def language_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_index_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the edits to the stored articles and index, and show which entries came and went."""
     articles, languages = _articles_and_languages(spark, data_dir)
-    store = Store(spark, scratch_folder(spark, "articles"))
+    store = Store(spark, output_dir or scratch_folder(spark, "articles"))
     refresh.store_articles(store, articles, languages)
     before = store.read(refresh.INDEX)
     refresh.apply_edits(store, read_table(spark, data_dir, "article_edits"), languages, "edits")
@@ -61,10 +68,12 @@ def keyword_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.search(read_table(spark, data_dir, "articles"), lists)
 
 
-def token_index_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_index_blocks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the index of all tokens in blocks, to answer later keywords without the texts."""
     blocks = vocabulary.token_blocks(read_table(spark, data_dir, "articles"))
-    return vocabulary.write_token_blocks(blocks, scratch_folder(spark, "token-index"))
+    return vocabulary.write_token_blocks(blocks, output_dir or scratch_folder(spark, "token-index"))
 
 
 def language_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +115,8 @@ def _articles_and_languages(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return read_table(spark, data_dir, "articles"), read_languages(spark, data_dir)
 
 
-def _stored_index(articles: DataFrame, languages: Languages) -> DataFrame:
-    path = scratch_folder(articles.sparkSession, "language-index")
+def _stored_index(articles: DataFrame, languages: Languages, path: str | None = None) -> DataFrame:
+    path = path or scratch_folder(articles.sparkSession, "language-index")
     entries = ranking.language_mentions(articles, languages, "article_id", "title", "text")
     index.write_index(entries, path)
     return index.read_index(articles.sparkSession, path)

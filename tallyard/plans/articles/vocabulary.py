@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import text
 from tallyard.functions.numbers import share_sort_key
-from tallyard.operators.blocks import BLOCK_SIZE, block_of, pack_blocks
-from tallyard.operators.positions import range_bounds, range_of, with_positions_by_range
+from tallyard.operators.blocks import BLOCK_SIZE, recut_runs
+from tallyard.operators.positions import range_bounds, range_of
 from tallyard.operators.ranking import place, top_per_group
 from tallyard.sources.languages import Languages
 
@@ -22,18 +22,19 @@ def distinct_articles(articles: DataFrame) -> DataFrame:
 def token_blocks(articles: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The inverted index of all tokens: each token's article ids, ascending, cut into blocks.
 
-    A token that every article has is numbered in as many tasks as there are ranges of ids.
+    Ids are gathered per token and range of ids, which also removes copies. No text is shuffled,
+    and a token that every article has is spread over as many tasks as there are ranges.
     """
     id_range = range_of(F.col("article_id"), range_bounds(articles, "article_id"))
-    entries = (
-        distinct_articles(articles)
-        .withColumn("range", id_range)
-        .select("article_id", "range", F.explode(text.distinct_tokens("text")).alias("token"))
+    runs = (
+        articles.withColumn("range", id_range)
+        .withColumn("token", F.explode(text.distinct_tokens("text")))
+        .groupBy("token", "range")
+        .agg(F.sort_array(F.collect_set("article_id")).alias("article_ids"))
+    )
+    return recut_runs(runs, ["token"], "article_ids", block_size).select(
+        "token", "block_no", "article_ids", F.col("group_size").alias("token_articles")
     )
-    numbered = with_positions_by_range(entries, ["token"], "article_id", F.lit(1))
-    placed = numbered.withColumn("block_no", block_of(F.col("position"), block_size))
-    blocks = pack_blocks(placed, ["token"], F.col("article_id"), "article_ids")
-    return blocks.select("token", "block_no", "article_ids", F.col("group_size").alias("token_articles"))
 
 
 def write_token_blocks(blocks: DataFrame, path: str) -> DataFrame:

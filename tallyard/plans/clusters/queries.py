@@ -1,4 +1,7 @@
-"""The clustering jobs, run on a folder of input tables."""
+"""The clustering jobs, run on a folder of input tables.
+
+``output_dir`` is where a job stores its tables, by default a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,12 +103,12 @@ def kmedians_fit(spark: SparkSession, data_dir: str, start: str = "start_3") ->
 
 
 def kmeans_trace_with_restart(
-    spark: SparkSession, data_dir: str, start: str = "start_2", pause_after: int = 2
+    spark: SparkSession, data_dir: str, start: str = "start_2", pause_after: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Fit k-means with a stored history, stop early, resume from it, and list every move."""
     locations = materialize(_locations(spark, data_dir), "locations")
     centers = read_centers(spark, data_dir, start)
-    folder = scratch_folder(spark, "fit-history")
+    folder = output_dir or scratch_folder(spark, "fit-history")
     FitHistory(spark, folder).resume(locations, centers, fitting.StopRule(max_rounds=pause_after))
     reopened = FitHistory(spark, folder)
     reopened.resume(locations, centers)

@@ -1,4 +1,7 @@
-"""The time-use jobs, run on a folder of input tables."""
+"""The time-use jobs, run on a folder of input tables.
+
+``output_dir`` is where a job stores its tables, by default a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,19 +62,23 @@ def time_use_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFram
     return groups.bootstrap_work_hours(read_table(spark, data_dir, "diaries"))
 
 
-def time_use_yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_use_yearly_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the earlier years' totals, add the last year, and report the running averages."""
     diaries = read_table(spark, data_dir, "diaries")
     [(last_year,)] = diaries.agg(F.max("survey_year")).collect()
-    store = Store(spark, scratch_folder(spark, "yearly-totals"))
+    store = Store(spark, output_dir or scratch_folder(spark, "yearly-totals"))
     yearly.load_years(store, diaries.where(F.col("survey_year") < last_year))
     yearly.load_years(store, diaries.where(F.col("survey_year") == last_year))
     return yearly.cumulative_averages(store)
 
 
-def diary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def diary_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the diaries into clean and quarantined ones, and list every problem found."""
-    store = Store(spark, scratch_folder(spark, "validated-diaries"))
+    store = Store(spark, output_dir or scratch_folder(spark, "validated-diaries"))
     return validation.validate(store, read_table(spark, data_dir, "diaries"))
 
 

@@ -62,9 +62,3 @@ def summarize(
 def summarize_cases(diaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``summarize`` with one row per ``case_id``."""
     return summarize(diaries, keep=["case_id", *keep]).distinct()
-
-
-def group_averages(summary: DataFrame) -> DataFrame:
-    """Per population group: its ``diaries`` and unrounded mean hours. This works on a stream too."""
-    means = (F.avg(name).alias(name) for name in GROUPS)
-    return summary.groupBy(*LABELS).agg(F.count("*").alias("diaries"), *means)

@@ -1,4 +1,7 @@
-"""The loads, run on the archived lines in a folder of input tables."""
+"""The loads, run on the archived lines in a folder of input tables.
+
+``output_dir`` is where a job stores its tables, by default a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,23 +12,29 @@ from tallyard.sources.tables import read_table
 from tallyard.workspace import scratch_folder
 
 
-def article_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_dump_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the article dump, and list every line's title and text or else its problem."""
-    store = Store(spark, scratch_folder(spark, "article-load"))
+    store = Store(spark, output_dir or scratch_folder(spark, "article-load"))
     loading.load_articles(store, read_table(spark, data_dir, "article_lines"))
     return loading.line_outcomes(store, loading.ARTICLES)
 
 
-def posting_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_file_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the posting export, and list every line's typed fields or else its problem."""
-    store = Store(spark, scratch_folder(spark, "posting-load"))
+    store = Store(spark, output_dir or scratch_folder(spark, "posting-load"))
     loading.load_postings(store, read_table(spark, data_dir, "posting_lines"))
     return loading.line_outcomes(store, loading.POSTINGS)
 
 
-def survey_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def survey_file_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the time-use files into a wide table, and describe each case's latest release."""
-    store = Store(spark, scratch_folder(spark, "diary-load"))
+    store = Store(spark, output_dir or scratch_folder(spark, "diary-load"))
     loading.load_survey(store, archived_survey(read_table(spark, data_dir, "survey_lines")))
     return loading.case_overview(store)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import constant
@@ -13,8 +13,6 @@ from tallyard.operators.small import local_table
 from tallyard.plans.diaries.categories import category_columns, full_days
 from tallyard.workspace import materialize
 
-_DAYS = "array<array<double>>"
-
 
 @dataclass(frozen=True)
 class DayTypes:
@@ -27,16 +25,20 @@ class DayTypes:
 def find_day_types(diaries: DataFrame, count: int = 8, seed: int = 42) -> DayTypes:
     """Divide the full days into ``count`` types, numbered from the commonest.
 
-    There are fewer types only if there are fewer different days.
+    If k-means leaves a type empty, the worst described day gets it. There are therefore fewer
+    types only if there are fewer different days.
     """
     categories = list(category_columns(diaries))
-    days = materialize(full_days(diaries), "full-days")
-    centers, clusters = _fill_clusters(days, _fit_centers(days, count, seed), count, len(categories))
+    days = _with_cluster(materialize(full_days(diaries), "full-days"), count, seed)
+    clusters = _describe(days, len(categories))
+    while 0 < len(clusters) < count:
+        worst = _with_type(days, clusters).orderBy(F.desc("squared_distance"), "case_id").first()
+        if worst.squared_distance == 0:
+            break
+        split_off = F.when(F.col("day") == F.lit(worst.day), count + len(clusters))
+        days = days.withColumn("cluster", split_off.otherwise(F.col("cluster")))
+        clusters = _describe(days, len(categories))
 
-    type_of = {cluster.center: day_type for day_type, cluster in enumerate(clusters)}
-    types = constant([type_of.get(center) for center in range(len(centers))], "array<int>")
-    own_mean = F.get(constant([cluster.mean for cluster in clusters], _DAYS), F.col("day_type"))
-    typed = days.withColumn("day_type", F.get(types, _nearest(centers)["center"]))
     profiles = (
         (day_type, cluster.diaries, category, minutes)
         for day_type, cluster in enumerate(clusters)
@@ -44,36 +46,22 @@ def find_day_types(diaries: DataFrame, count: int = 8, seed: int = 42) -> DayTyp
     )
     schema = "day_type int, diaries bigint, category string, mean_minutes double"
     return DayTypes(
-        typed.select("case_id", "day_type", _squared_distance(own_mean).alias("squared_distance")),
+        _with_type(days, clusters).select("case_id", "day_type", "squared_distance"),
         local_table(diaries.sparkSession, profiles, schema),
     )
 
 
-def _fit_centers(days: DataFrame, count: int, seed: int) -> list[list[float]]:
+def _with_cluster(days: DataFrame, count: int, seed: int) -> DataFrame:
     if days.isEmpty():
-        return []
-    features = days.select(array_to_vector(F.col("day")).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=30, tol=1.0).fit(features)
-    return [center.tolist() for center in model.clusterCenters()]
-
-
-def _fill_clusters(
-    days: DataFrame, centers: list[list[float]], count: int, width: int
-) -> tuple[list[list[float]], list[Row]]:
-    """The centers and their clusters, after giving the farthest days any that k-means left empty."""
-    while True:
-        clusters = _clusters(days, centers, width)
-        if len(clusters) in (0, count):
-            return centers, clusters
-        measured = days.withColumn("distance", _nearest(centers)["distance"])
-        farthest = measured.orderBy(F.desc("distance"), "case_id").first()
-        if farthest.distance == 0:
-            return centers, clusters
-        centers = [*(centers[cluster.center] for cluster in clusters), farthest.day]
-
-
-def _clusters(days: DataFrame, centers: Sequence[Sequence[float]], width: int) -> list[Row]:
-    figures = days.groupBy(_nearest(centers)["center"].alias("center")).agg(
+        return days.withColumn("cluster", F.lit(0))
+    vectors = days.withColumn("features", array_to_vector(F.col("day")))
+    k_means = KMeans(k=count, seed=seed, maxIter=30, tol=1.0, predictionCol="cluster")
+    return k_means.fit(vectors).transform(vectors).drop("features")
+
+
+def _describe(days: DataFrame, width: int) -> list[Row]:
+    """Each cluster's size and mean day, the largest first."""
+    figures = days.groupBy("cluster").agg(
         F.count("*").alias("diaries"),
         F.min("case_id").alias("first_case"),
         F.array(*(F.avg(F.col("day")[position]) for position in range(width))).alias("mean"),
@@ -81,13 +69,10 @@ def _clusters(days: DataFrame, centers: Sequence[Sequence[float]], width: int) -
     return sorted(figures.collect(), key=lambda cluster: (-cluster.diaries, cluster.first_case))
 
 
-def _nearest(centers: Sequence[Sequence[float]]) -> Column:
-    def measure(center: Column, position: Column) -> Column:
-        return F.struct(_squared_distance(center).alias("distance"), position.alias("center"))
-
-    return F.array_min(F.transform(constant(centers, _DAYS), measure))
-
-
-def _squared_distance(center: Column) -> Column:
-    squares = F.zip_with("day", center, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+def _with_type(days: DataFrame, clusters: Sequence[Row]) -> DataFrame:
+    by_size = constant([row.cluster for row in clusters], "array<int>")
+    means = constant([row.mean for row in clusters], "array<array<double>>")
+    day_type = (F.array_position(by_size, F.col("cluster")) - 1).cast("int")
+    squares = F.zip_with("day", F.get(means, day_type), lambda own, mean: (own - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return days.withColumns({"day_type": day_type, "squared_distance": distance})

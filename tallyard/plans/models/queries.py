@@ -1,4 +1,7 @@
-"""The models, learnt from and applied to a folder of input tables."""
+"""The models, learnt from and applied to a folder of input tables.
+
+``output_dir`` is where a job stores its tables, by default a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

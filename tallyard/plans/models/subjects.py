@@ -18,7 +18,8 @@ from tallyard.workspace import materialize
 
 _HASH_BUCKETS = 2**16
 _TOPIC_VOCABULARY = 20_000
-_TOPIC_PASSES = 12
+_TOPIC_UPDATES = 12
+_MIN_ARTICLES_PER_UPDATE = 1500
 _TOPICS_SCHEMA = "lang string, topic int, articles bigint, share double, top_tokens array<string>"
 
 
@@ -33,7 +34,7 @@ def predict_subjects(articles: DataFrame, languages: Languages) -> DataFrame:
         "article_id",
         F.when(F.size("langs") == 1, F.get("langs", 0)).alias("named_lang"),
         held_out("article_id"),
-        _without_names(text.distinct_tokens("text"), languages).alias("words"),
+        _words(languages),
     )
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
     hashed = hashing.transform(described).drop("words")
@@ -59,19 +60,21 @@ def language_topics(
     """
     langs = evaluated_once(text.mentioned("text", languages.names))
     relevant = distinct_articles(articles.withColumn("langs", langs).where(F.size("langs") > 0))
-    words = _without_names(text.tokens("text"), languages).alias("words")
-    corpus = materialize(relevant.select("article_id", "langs", words), "topic-corpus")
+    corpus = materialize(relevant.select("article_id", "langs", _words(languages)), "topic-corpus")
+    size = corpus.count()
     counting = CountVectorizer(
         inputCol="words", outputCol="features", vocabSize=_TOPIC_VOCABULARY, minDF=2
     )
-    counter = counting.setMaxDF(max(2, corpus.count() // 3)).fit(corpus)
+    counter = counting.setMaxDF(max(2, size // 3)).fit(corpus)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return local_table(articles.sparkSession, [], _TOPICS_SCHEMA)
 
     counted = counter.transform(corpus).drop("words").repartition(task_count(corpus), "article_id")
     documents = materialize(counted.sortWithinPartitions("article_id"), "topic-documents")
-    lda = LDA(k=topics, seed=seed, maxIter=_TOPIC_PASSES, subsamplingRate=1.0, learningOffset=1.0)
+    # The online updates add up to one pass over a large corpus, and to several over a small one.
+    rate = min(1.0, max(1 / _TOPIC_UPDATES, _MIN_ARTICLES_PER_UPDATE / size))
+    lda = LDA(k=topics, seed=seed, maxIter=_TOPIC_UPDATES, subsamplingRate=rate, learningOffset=1.0)
     model = lda.fit(documents)
     terms = constant(vocabulary, "array<string>")
     descriptions = model.describeTopics(top_tokens).select(
@@ -94,5 +97,5 @@ def _mean_mixes(inferred: DataFrame) -> DataFrame:
     )
 
 
-def _without_names(tokens: Column, languages: Languages) -> Column:
-    return F.filter(tokens, lambda token: ~text.contains_any(token, languages.names))
+def _words(languages: Languages) -> Column:
+    return text.tokens(text.without_tokens_containing("text", languages.names)).alias("words")

@@ -1,4 +1,7 @@
-"""The question-and-answer jobs, run on a folder of input tables."""
+"""The question-and-answer jobs, run on a folder of input tables.
+
+``output_dir`` is where a job stores its tables, by default a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +76,11 @@ def language_popularity_comparison(spark: SparkSession, data_dir: str) -> DataFr
     return by_language.compare_popularity(articles, *_postings_and_languages(spark, data_dir))
 
 
-def posting_changes_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def posting_changes_merge(
+    spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Store the postings and merge the change feed into them, in batches by time of arrival."""
-    store = Store(spark, scratch_folder(spark, "postings"))
+    store = Store(spark, output_dir or scratch_folder(spark, "postings"))
     changes.store_postings(store, read_table(spark, data_dir, "postings"))
     feed = read_table(spark, data_dir, "posting_changes")
     arrival = epoch_micros(F.col("received_at"))
@@ -85,9 +90,11 @@ def posting_changes_merge(spark: SparkSession, data_dir: str, batches: int = 3)
     return changes.current_postings(store)
 
 
-def high_score_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_score_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the high scores, rescore the questions that the feed touches, and compare."""
-    store = Store(spark, scratch_folder(spark, "high-scores"))
+    store = Store(spark, output_dir or scratch_folder(spark, "high-scores"))
     changes.store_postings(store, read_table(spark, data_dir, "postings"), with_high_scores=True)
     before = store.read(changes.HIGH_SCORES)
     changes.apply_changes(store, read_table(spark, data_dir, "posting_changes"), "feed")

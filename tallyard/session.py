@@ -1,15 +1,36 @@
-"""A Spark session for the command line. The jobs themselves run in whatever session they get."""
+"""Session settings. The jobs run in whatever session they get, and leave it as they found it."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_RECOMMENDED = {
     # Recording the Python line behind every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A fit or a stream runs the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Fewer rows per batch keep hundreds of diary columns, or long texts, within the CPU's caches.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
 def session_builder(app_name: str = "tallyard") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; master and sizes are the cluster's."""
-    return SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=_RECOMMENDED)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

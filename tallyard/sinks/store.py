@@ -35,18 +35,33 @@ class Table:
     """A table's name and, if it has a ``key``, the rule for rows that share one.
 
     The row with the highest ``version`` wins; without version columns, the row written last does.
-    ``summed`` columns add up over all rows of the key. A winner whose ``is_deleted`` column is true
-    hides the key, and stays stored so that an older row that comes late cannot bring it back.
+    ``summed`` and ``highest`` columns take their sum and maximum over all rows of the key instead.
+
+    A winner whose ``is_deleted`` column is true hides the key, and stays stored so that an older
+    row that comes late cannot bring it back. A key is also hidden until all its ``shown_if``
+    columns are true. Readers see none of these flags.
     """
 
     name: str
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = (WRITE_NUMBER,)
     summed: tuple[str, ...] = ()
+    highest: tuple[str, ...] = ()
+    shown_if: tuple[str, ...] = ()
 
     def resolve(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with one winner per key, deletions included."""
-        return latest_per_key(rows, self.key, self.version, self.summed) if self.key else rows
+        """``rows`` with one winner per key, hidden ones included."""
+        if not self.key:
+            return rows
+        return latest_per_key(rows, self.key, self.version, self.summed, self.highest)
+
+    def visible(self, winners: DataFrame) -> DataFrame:
+        """The resolved rows as readers see them."""
+        for flag in self.shown_if:
+            winners = winners.where(flag)
+        if DELETED in winners.columns:
+            winners = winners.where(~F.col(DELETED))
+        return winners.drop(WRITE_NUMBER, DELETED, *self.shown_if)
 
 
 class Store:
@@ -90,8 +105,7 @@ class Store:
             return rows
         if keys is not None:
             rows = lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-        winners = table.resolve(rows).drop(WRITE_NUMBER)
-        return winners.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else winners
+        return table.visible(table.resolve(rows))
 
     def versions(self, table: Table) -> DataFrame:
         """Every stored row of ``table``, including superseded rows and deletions."""

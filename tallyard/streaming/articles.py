@@ -10,7 +10,8 @@ from tallyard.plans.articles.ranking import mention_counts, rank_counts
 from tallyard.sinks.store import Store, Table
 from tallyard.sources.article_dump import parse_articles
 from tallyard.sources.languages import Languages
-from tallyard.streaming.target import StreamTarget, add_to_totals, upsert_with_retractions
+from tallyard.streaming.increments import add_to_totals, upsert_with_retractions
+from tallyard.streaming.target import StreamTarget
 
 RANKING = Table("language_ranking")
 EDITED_ARTICLES = Table("edited_articles", key=("article_id",))

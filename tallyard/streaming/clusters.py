@@ -15,7 +15,8 @@ from tallyard.plans.clusters import reports
 from tallyard.plans.clusters.centers import Center, with_nearest
 from tallyard.plans.clusters.points import LanguageAxis, question_points
 from tallyard.sinks.store import Store, Table
-from tallyard.streaming.target import StreamTarget, add_to_totals, upsert_with_retractions
+from tallyard.streaming.increments import add_to_totals, upsert_with_retractions
+from tallyard.streaming.target import StreamTarget
 
 POINTS = Table("points", key=("question_id",))
 LOCATIONS = Table("locations")

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.plans.diaries.summary import group_averages, summarize
-from tallyard.sinks.store import Table
+from tallyard.plans.diaries.groups import group_totals, pooled_averages
+from tallyard.plans.diaries.summary import LABELS, summarize
+from tallyard.sinks.store import Store, Table
+from tallyard.streaming.increments import add_to_totals, first_sightings
 from tallyard.streaming.target import StreamTarget
 
+TOTALS = Table("time_use_totals")
 AVERAGES = Table("time_use_averages")
 
 
 def start_averages(diaries: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Publish ``AVERAGES`` after every batch. The state is the case ids seen and a sum per group."""
-    cases = summarize(diaries, keep=["case_id"]).dropDuplicates(["case_id"])
-    averages = group_averages(cases)
-    return target.start(averages, "complete", lambda store, batch: store.replace(AVERAGES, batch))
+    """Publish ``AVERAGES`` after every batch. The state is one narrow summary per case."""
+
+    def publish(store: Store, new_cases: DataFrame) -> None:
+        totals = add_to_totals(store, TOTALS, group_totals(new_cases), LABELS)
+        store.replace(AVERAGES, totals.groupBy(*LABELS).agg(*pooled_averages()))
+
+    return target.start(first_sightings(summarize(diaries, keep=["case_id"])), "update", publish)

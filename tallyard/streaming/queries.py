@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from a folder of input tables; each returns its final result."""
+"""The streaming jobs, backfilled from a folder of input tables; each returns its final result.
+
+``output_dir`` is a new folder for a job's checkpoint and tables, by default a scratch one.
+"""
 
 from functools import partial
 
@@ -9,68 +12,86 @@ from tallyard.functions.times import epoch_micros
 from tallyard.plans.clusters.centers import read_centers
 from tallyard.plans.clusters.points import LanguageAxis
 from tallyard.sources.languages import read_languages
-from tallyard.sources.tables import read_table
 from tallyard.streaming import articles, clusters, diaries, questions
-from tallyard.streaming.replay import replay
+from tallyard.streaming.replay import Replay
 
 
-def stream_language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_language_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the language ranking current while the dump arrives."""
     job = partial(articles.start_ranking, languages=read_languages(spark, data_dir))
-    lines = read_table(spark, data_dir, "article_lines")
-    return replay(lines, F.col("line_id"), job).read(articles.RANKING)
+    replay = Replay(spark, data_dir, "article_lines", output_dir)
+    return replay.in_any_order(job, F.col("line_id")).read(articles.RANKING)
 
 
-def stream_edit_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_language_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the edited articles that mention each language, taking back what is edited away."""
     job = partial(articles.start_edit_counts, languages=read_languages(spark, data_dir))
-    edits = read_table(spark, data_dir, "article_edits")
-    return replay(edits, _arrival(), job).read(articles.EDIT_COUNTS)
+    replay = Replay(spark, data_dir, "article_edits", output_dir)
+    return replay.in_any_order(job, _arrival()).read(articles.EDIT_COUNTS)
 
 
-def stream_posting_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posting_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest the posting export as it arrives, into a table with one row per posting."""
-    lines = read_table(spark, data_dir, "posting_lines")
-    return replay(lines, F.col("line_id"), questions.start_ingest).read(questions.POSTINGS)
+    replay = Replay(spark, data_dir, "posting_lines", output_dir)
+    return replay.in_any_order(questions.start_ingest, F.col("line_id")).read(questions.POSTINGS)
 
 
-def stream_question_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_question_high_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every question's high score current while postings arrive in any order."""
-    postings = read_table(spark, data_dir, "postings")
-    return replay(postings, _arrival(), questions.start_high_scores).read(questions.HIGH_SCORES)
+    replay = Replay(spark, data_dir, "postings", output_dir)
+    return replay.in_any_order(questions.start_high_scores, _arrival()).read(questions.HIGH_SCORES)
 
 
-def stream_daily_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_question_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count new questions per language and day, from repeated and late deliveries."""
-    job = partial(questions.start_daily_counts, languages=read_languages(spark, data_dir))
-    postings = read_table(spark, data_dir, "postings")
-    return replay(postings, _arrival(), partial(job, forget_after="7 days")).read(questions.DAILY_COUNTS)
+    languages = read_languages(spark, data_dir)
+    job = partial(questions.start_daily_counts, languages=languages, forget_after="7 days")
+    replay = Replay(spark, data_dir, "postings", output_dir)
+    return replay.in_order(job, _arrival()).read(questions.DAILY_COUNTS)
 
 
-def stream_unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unanswered_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise an alert for each question that gets no answer within a day."""
-    postings = read_table(spark, data_dir, "postings")
-    return replay(postings, _arrival(), questions.start_alerts).read(questions.ALERTS)
+    replay = Replay(spark, data_dir, "postings", output_dir)
+    return replay.in_order(questions.start_alerts, _arrival()).read(questions.ALERTS)
 
 
-def stream_cluster_sizes(spark: SparkSession, data_dir: str, centers: str = "start_1") -> DataFrame:
+def stream_cluster_sizes(
+    spark: SparkSession, data_dir: str, centers: str = "start_1", output_dir: str | None = None
+) -> DataFrame:
     """Keep cluster sizes current as better answers move questions between fixed centers."""
     job = partial(clusters.start_sizes, **_cluster_parameters(spark, data_dir, centers))
-    postings = read_table(spark, data_dir, "postings")
-    return replay(postings, _arrival(), job).read(clusters.CLUSTER_SIZES)
+    replay = Replay(spark, data_dir, "postings", output_dir)
+    return replay.in_any_order(job, _arrival()).read(clusters.CLUSTER_SIZES)
 
 
-def stream_kmeans_update(spark: SparkSession, data_dir: str, start: str = "start_1") -> DataFrame:
+def stream_kmeans_update(
+    spark: SparkSession, data_dir: str, start: str = "start_1", output_dir: str | None = None
+) -> DataFrame:
     """Move the cluster centers with every batch, letting old questions fade, to follow drift."""
     job = partial(clusters.start_moving_centers, **_cluster_parameters(spark, data_dir, start))
-    postings = read_table(spark, data_dir, "postings")
-    return replay(postings, _arrival(), job).read(clusters.MOVING_CENTERS)
+    replay = Replay(spark, data_dir, "postings", output_dir)
+    return replay.in_order(job, _arrival()).read(clusters.MOVING_CENTERS)
 
 
-def stream_time_use_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_use_averages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the time-use averages current while diaries arrive, some of them twice."""
-    rows = read_table(spark, data_dir, "diaries")
-    return replay(rows, F.col("survey_year"), diaries.start_averages).read(diaries.AVERAGES)
+    replay = Replay(spark, data_dir, "diaries", output_dir)
+    return replay.in_any_order(diaries.start_averages, F.col("case_id")).read(diaries.AVERAGES)
 
 
 def _arrival() -> Column:

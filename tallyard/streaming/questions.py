@@ -20,15 +20,23 @@ from tallyard.sinks.store import DELETED, Store, Table
 from tallyard.sources.languages import Languages
 from tallyard.sources.lines import number_lines, with_read_order
 from tallyard.sources.posting_export import FIELDS, parse_postings
-from tallyard.streaming.target import StreamTarget, add_to_totals
+from tallyard.streaming.increments import add_to_totals, first_sightings
+from tallyard.streaming.target import StreamTarget
 from tallyard.workspace import cached
 
 POSTINGS = Table("postings", key=("id",), version=("line_id",), summed=("deliveries",))
-HIGH_SCORES = Table("high_scores", key=("question_id",))
+HIGH_SCORES = Table(
+    "high_scores",
+    key=("question_id",),
+    summed=("answers",),
+    highest=("tag", "high_score", "is_asked", "is_answered"),
+    shown_if=("is_asked", "is_answered"),
+)
 DAILY_COUNTS = Table("daily_question_counts")
 LATE_QUESTIONS = Table("late_questions")
 ALERTS = Table("unanswered_alerts", key=("question_id",))
 
+_CHANGED_THREADS = Table("changed_threads")
 _NOT_YET_DUE = Table("questions_not_yet_due")
 _LINE_IDS_PER_BATCH = 2**40
 
@@ -53,21 +61,22 @@ def start_ingest(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
 def start_high_scores(postings: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep every answered question's tag, number of answers and high score in ``HIGH_SCORES``.
 
-    An answer may come any time before or after its question, so no state expires.
+    A batch upserts what its new postings add to their threads. An answer may come any time before
+    or after its question; the thread's row shows once both are there.
     """
-    needed = in_threads(postings).select("id", "posting_type", "parent_id", "score", "tag")
-    threads = (
-        needed.dropDuplicates(["id"])
-        .groupBy(thread_id())
-        .agg(
-            F.bool_or(is_question()).alias("is_asked"),
+
+    def score(store: Store, new_postings: DataFrame) -> None:
+        additions = new_postings.groupBy(thread_id()).agg(
             of_question(F.col("tag")).alias("tag"),
             F.count_if(is_answer()).alias("answers"),
             high_score(),
+            F.bool_or(is_question()).alias("is_asked"),
+            F.bool_or(is_answer()).alias("is_answered"),
         )
-    )
-    scored = threads.where(F.col("is_asked") & (F.col("answers") > 0)).drop("is_asked")
-    return target.start(scored, "update", lambda store, changed: store.upsert(HIGH_SCORES, changed))
+        store.upsert(HIGH_SCORES, additions)
+
+    needed = in_threads(postings).select("id", "posting_type", "parent_id", "score", "tag")
+    return target.start(first_sightings(needed), "update", score)
 
 
 def start_daily_counts(
@@ -79,7 +88,7 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Count questions per language and day in ``DAILY_COUNTS``; late ones go to ``LATE_QUESTIONS``.
 
-    Ids are remembered in order to count copies once. If the stream is in order of ``received_at``
+    Questions are remembered so that copies count once. If the stream is in order of ``received_at``
     to within some time, such as "7 days", ``forget_after`` that time keeps the state bounded.
     """
     delay = micros_between(F.col("created_at"), F.col("received_at"))
@@ -104,7 +113,7 @@ def start_daily_counts(
             add_to_totals(store, DAILY_COUNTS, ones, ["lang", "created_on"])
             store.upsert(LATE_QUESTIONS, batch.where("is_late").drop("is_late"))
 
-    return target.start(asked.dropDuplicates(["question_id", "received_at"]), "append", count)
+    return target.start(first_sightings(asked), "update", count)
 
 
 def start_alerts(postings: DataFrame, target: StreamTarget, within_hours: int = 24) -> StreamingQuery:
@@ -121,8 +130,8 @@ def start_alerts(postings: DataFrame, target: StreamTarget, within_hours: int =
     )
 
     def alert(store: Store, changed: DataFrame) -> None:
-        with cached(changed):
-            _update_alerts(store, changed, within_hours * MICROS_PER_HOUR)
+        stored = store.replace(_CHANGED_THREADS, changed)
+        _update_alerts(store, stored, within_hours * MICROS_PER_HOUR)
 
     return target.start(threads, "update", alert)
 
@@ -141,7 +150,9 @@ def _update_alerts(store: Store, threads: DataFrame, allowed_micros: int) -> Non
         (epoch_micros(F.col("answered_at")) <= deadline).eqNullSafe(True).alias("in_time"),
     )
     if store.has(_NOT_YET_DUE):
-        unchanged = store.read(_NOT_YET_DUE).join(threads, "question_id", "left_anti")
+        was_waiting = before.between(F.col("deadline") - allowed_micros, F.col("deadline"))
+        superseding = candidates.where(was_waiting)
+        unchanged = store.read(_NOT_YET_DUE).join(superseding, "question_id", "left_anti")
         candidates = candidates.unionByName(unchanged)
 
     in_time, is_due = F.col("in_time"), F.col("deadline") < now

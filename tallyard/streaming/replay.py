@@ -1,48 +1,78 @@
-"""Backfilling a streaming job: a stored table is delivered to it in order, a part at a time."""
+"""Backfilling a streaming job from a stored table, in several batches."""
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyard import files
 from tallyard.operators.joins import task_count
 from tallyard.operators.positions import range_bounds, range_of
 from tallyard.sinks.store import Store
+from tallyard.sources.tables import read_table, table_path
 from tallyard.streaming.target import StreamTarget
 from tallyard.workspace import scratch_folder
 
-DELIVERIES = 3
+StartJob = Callable[[DataFrame, StreamTarget], StreamingQuery]
 
-_BYTES_PER_STATE_PARTITION = 2**20
+BATCHES = 3
 
+_MIN_BYTES_PER_STATE_PARTITION = 2**19
 
-def replay(
-    rows: DataFrame,
-    order: Column,
-    start: Callable[[DataFrame, StreamTarget], StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> Store:
-    """Stream all ``rows`` through the job that ``start`` starts, and return the job's tables.
 
-    The rows arrive unchanged, in about equally large deliveries by the integer ``order``. The job
-    is stopped after each delivery and resumes from its checkpoint for the next.
+class Replay:
+    """Streams all rows of an input table, unchanged, through a job that keeps its state in a new
+    ``folder``, by default a scratch one.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    pending, inbox = f"{folder}/pending", f"{folder}/inbox"
-    delivery = range_of(order, range_bounds(rows, order, deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
-    if not files.names_in(spark, pending):
-        # Without rows, one empty delivery still lets the job publish its tables.
-        rows.write.parquet(f"{pending}/delivery=0")
-
-    needed = math.ceil(files.size_of(spark, pending) / _BYTES_PER_STATE_PARTITION)
-    target = StreamTarget(f"{folder}/job", state_partitions=min(needed, task_count(rows)))
-    for number in range(deliveries):
-        if files.exists(spark, f"{pending}/delivery={number}"):
-            files.move(spark, f"{pending}/delivery={number}", f"{inbox}/{number}")
-            stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-            start(stream, target).awaitTermination()
-    return target.store(spark)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        folder: str | None = None,
+        batches: int = BATCHES,
+    ):
+        self.spark = spark
+        self.source = table_path(data_dir, table)
+        self.rows = read_table(spark, data_dir, table)
+        self.batches = batches
+        filled = math.ceil(files.size_of(spark, self.source) / _MIN_BYTES_PER_STATE_PARTITION)
+        self.target = StreamTarget(
+            folder or scratch_folder(spark, "replay"),
+            state_partitions=max(1, min(filled, task_count(self.rows))),
+        )
+
+    def in_order(self, start: StartJob, order: Column) -> Store:
+        """Deliver the rows in batches by the integer ``order``, and return the job's tables.
+
+        The job is stopped after each delivery, and resumes from its checkpoint for the next.
+        """
+        spark, rows = self.spark, self.rows
+        pending, inbox = f"{self.target.path}/pending", f"{self.target.path}/inbox"
+        batch = range_of(order, range_bounds(rows, order, self.batches))
+        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(pending)
+        if not files.names_in(spark, pending):
+            # Without rows, one empty delivery still lets the job publish its tables.
+            rows.write.parquet(f"{pending}/batch=0")
+        for number in range(self.batches):
+            if files.exists(spark, f"{pending}/batch={number}"):
+                files.move(spark, f"{pending}/batch={number}", f"{inbox}/{number}")
+                self._catch_up(start, inbox, recursiveFileLookup=True)
+        return self.target.store(spark)
+
+    def in_any_order(self, start: StartJob, cut_by: Column) -> Store:
+        """Stream the table's files where they lie, and return the job's tables.
+
+        Only a table with too few files for the batches is copied, cut by the integer ``cut_by``.
+        """
+        files_per_batch = len(self.rows.inputFiles()) / self.batches
+        if files_per_batch < 1:
+            return self.in_order(start, cut_by)
+        self._catch_up(start, self.source, maxFilesPerTrigger=math.ceil(files_per_batch))
+        return self.target.store(self.spark)
+
+    def _catch_up(self, start: StartJob, folder: str, **options) -> None:
+        stream = self.spark.readStream.schema(self.rows.schema).options(**options).parquet(folder)
+        start(stream, self.target).awaitTermination()

@@ -1,14 +1,13 @@
 """Where a stream keeps its checkpoint and its tables, and how batches get there exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyard.sinks.store import Store, Table
+from tallyard.session import settings
+from tallyard.sinks.store import Store
 
 # State grows with the keys seen, so unless the session says otherwise it is kept off the heap.
 _STATE_DEFAULTS = {
@@ -16,6 +15,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,48 +52,11 @@ class StreamTarget:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_once)
-        with _settings(rows.sparkSession, self._state_settings(rows.sparkSession)):
+        with settings(rows.sparkSession, self._state_settings(rows.sparkSession)):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def _state_settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        values = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
         if self.state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return settings
-
-
-def upsert_with_retractions(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Upsert ``rows``; return them with ``sign`` 1, and the rows that they replace with -1.
-
-    Adding these to a running total keeps it current without aggregating the whole table again.
-    """
-    committed = Store(store.spark, store.path)
-    written = store.upsert(table, rows)
-    changes = written.withColumn("sign", F.lit(1))
-    if not committed.has(table):
-        return changes
-    replaced = committed.read(table, written.select(*table.key))
-    return changes.unionByName(replaced.withColumn("sign", F.lit(-1)))
-
-
-def add_to_totals(store: Store, table: Table, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Add all other columns of ``changes`` to a small table of totals per ``key``; return it."""
-    rows = changes.unionByName(store.read(table)) if store.has(table) else changes
-    sums = (F.sum(name).alias(name) for name in changes.columns if name not in key)
-    return store.replace(table, rows.groupBy(*key).agg(*sums))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session when it starts, so these need to hold only for that moment."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+            values["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return values

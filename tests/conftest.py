@@ -50,8 +50,9 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Makes small tables take the paths of huge ones: nothing is broadcast, and keys are hot."""
-    monkeypatch.setattr("tallyard.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("tallyard.operators.small.BROADCAST_BYTES", -1)
     monkeypatch.setattr("tallyard.operators.joins.PROFILE_FRACTION", 1.0)
+    monkeypatch.setattr("tallyard.operators.joins.HOT_KEY_ROWS", 5)
     monkeypatch.setattr("tallyard.operators.joins.ROWS_PER_SALT", 5)
     monkeypatch.setattr("tallyard.plans.clusters.fitting._DISTANCES_PER_TASK", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

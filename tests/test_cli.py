@@ -59,8 +59,11 @@ def test_watch(spark, dump, tmp_path):
 
 
 def test_run_and_list(awkward_dir, capsys):
-    assert main(["run", "cluster_report", awkward_dir]) == 0
+    assert main(["run", "cluster_report", awkward_dir, "--set", "centers=start_2"]) == 0
     assert "report_line" in capsys.readouterr().out
+    assert main(["run", "question_vectors", awkward_dir, "--set", "spread=0"]) == 1
+    assert main(["run", "question_vectors", awkward_dir, "--set", "colour=red"]) == 1
+    assert "no parameter colour" in capsys.readouterr().err
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in listed] == list(named_queries())

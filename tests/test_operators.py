@@ -57,10 +57,12 @@ def test_evenly_spread_keys_are_not_hot(spark):
     assert joins.hot_keys(spark.range(500_000), ["id"]) is None
 
 
-def test_broadcast_check_counts_text(spark):
+def test_broadcast_check_counts_text(spark, monkeypatch):
     table = local_table(spark, [(1, "x" * 1000), (2, None)], "id int, name string")
-    assert small.fits_broadcast(table, 2000)
-    assert not small.fits_broadcast(table, 1000)
+    monkeypatch.setattr(small, "BROADCAST_BYTES", 2000)
+    assert small.fits_broadcast(table)
+    monkeypatch.setattr(small, "BROADCAST_BYTES", 1000)
+    assert not small.fits_broadcast(table)
 
 
 def test_a_large_table_is_refused_as_a_parameter(spark):
