@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.catalog import named_queries
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyard").setLevel(logging.INFO if options.verbose else logging.WARNING)
     try:
         options.command(options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"tallyard: {error}", file=sys.stderr)
         return 1
     return 0
@@ -53,7 +54,9 @@ def _cluster_questions(options: argparse.Namespace) -> None:
     """Cluster the questions of a posting export by language and best answer."""
     stop = StopRule(options.threshold, options.max_rounds)
     languages = Languages(options.languages)
-    job = ClusteringJob(languages, options.spread, options.clusters, stop, options.seed, options.strict)
+    job = ClusteringJob(
+        languages, options.spread, options.clusters, stop, options.seed, options.strict
+    )
     if options.check_only:
         lines = read_lines(_spark(), options.export, "the posting export")
         _deliver(job.check_input(lines), options.output)
@@ -129,7 +132,7 @@ def _assignment(text: str) -> tuple[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyard", description=__doc__)
-    parser.add_argument("-v", "--verbose", action="store_true", help="log progress and center moves")
+    parser.add_argument("-v", "--verbose", action="store_true", help="log counts and center moves")
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "--languages": {"nargs": "+", "default": DEFAULT_NAMES, "help": "the names, in list order"},
@@ -152,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     option("export", help="a text file or a folder of them")
     option("--spread", type=int, default=points.SPREAD, help="the distance between languages")
     option("--clusters", type=int, default=seeds.CLUSTERS, help="a multiple of the language count")
-    option("--threshold", type=float, default=StopRule.threshold, help="stop under this total shift")
+    option("--threshold", type=float, default=StopRule.threshold, help="stop under this shift")
     option("--max-rounds", type=int, default=StopRule.max_rounds, help="stop here at the latest")
     option("--seed", type=int, default=seeds.SEED, help="decides the start centers")
     option("--check-only", action="store_true", help="only list what --strict would fail on")

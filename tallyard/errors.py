@@ -1,5 +1,16 @@
-"""Errors that the jobs raise."""
+"""How the jobs respond to bad input."""
+
+import logging
+
+log = logging.getLogger(__name__)
 
 
 class InputError(ValueError):
     """The data a job was given is missing or breaks a rule that the job enforces."""
+
+
+def report_left_out(count: int, what: str, strict: bool) -> None:
+    """Log how much input a job cannot use. For a ``strict`` job, any at all is an error."""
+    if count and strict:
+        raise InputError(f"found {count} {what}")
+    log.log(logging.WARNING if count else logging.INFO, "left out %d %s", count, what)

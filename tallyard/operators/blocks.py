@@ -56,7 +56,8 @@ def recut_runs(runs: DataFrame, group: Sequence[str], name: str, block_size: int
 
 def _each_block(start: Column, size: Column, block_size: int) -> Column:
     """Generates the numbers of the blocks that a stretch of positions touches."""
-    return F.explode(F.sequence(block_of(start, block_size), block_of(start + size - 1, block_size)))
+    first, last = block_of(start, block_size), block_of(start + size - 1, block_size)
+    return F.explode(F.sequence(first, last))
 
 
 def _overlap(start: Column, size: Column, block_size: int) -> tuple[Column, Column]:

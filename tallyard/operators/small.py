@@ -22,7 +22,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def parameter_rows(table: DataFrame, at_most: int, what: str) -> list[Row]:
     """All rows of a parameter table, or an error if it is too large to be one."""
-    rows = table.coalesce(1).take(at_most + 1)
+    rows = table.take(at_most + 1)
     if len(rows) > at_most:
         raise InputError(f"{what} has more than {at_most} rows")
     return rows

@@ -9,7 +9,8 @@ dump AS (
 ),
 dump_counts AS (
     SELECT lang, lang_index,
-           (SELECT count(*) FROM dump WHERE list_contains(string_split(text, ' '), lang)) AS articles
+           (SELECT count(*) FROM dump WHERE list_contains(string_split(text, ' '), lang))
+               AS articles
     FROM languages
 )"""
 
@@ -114,7 +115,8 @@ TOKEN_INDEX_BLOCKS = f"""
 WITH {_TERMS},
 numbered AS (
     SELECT token, article_id,
-           ((row_number() OVER (PARTITION BY token ORDER BY article_id) - 1) // 1000)::INT AS block_no,
+           ((row_number() OVER (PARTITION BY token ORDER BY article_id) - 1) // 1000)::INT
+               AS block_no,
            count(*) OVER (PARTITION BY token) AS token_articles
     FROM terms
 )
@@ -147,7 +149,9 @@ QUALIFY place <= 10
 
 LANGUAGE_RANKING_LOOSE_MATCH = """
 WITH alphabet AS (SELECT 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS capitals),
-texts AS (SELECT text, translate(text, capitals, lower(capitals)) AS folded FROM articles, alphabet),
+texts AS (
+    SELECT text, translate(text, capitals, lower(capitals)) AS folded FROM articles, alphabet
+),
 patterns AS (
     SELECT lang, lang_index,
            '(^|[^a-z0-9+#])' || regexp_escape(translate(lang, capitals, lower(capitals)))

@@ -1,12 +1,11 @@
 """The ranking job: from the dump's text files to a stored index and a ranking."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.errors import InputError
+from tallyard.errors import report_left_out
 from tallyard.functions.text import mentioned
 from tallyard.operators.small import local_table
 from tallyard.plans.articles.index import entry_sizes, read_index, write_index
@@ -16,8 +15,6 @@ from tallyard.sources.languages import Languages
 from tallyard.sources.lines import read_lines
 from tallyard.workspace import scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class DumpRanking:
@@ -42,9 +39,7 @@ def rank_dump(
     """
     articles = parse_articles(read_lines(spark, path, "the article dump"))
     counts, malformed = _count(articles, languages)
-    if malformed and strict:
-        raise InputError(f"the article dump at {path} has {malformed} malformed lines")
-    log.log(logging.WARNING if malformed else logging.INFO, "%d malformed lines", malformed)
+    report_left_out(malformed, f"malformed lines in {path}", strict)
 
     index_path = index_path or scratch_folder(spark, "language-index")
     write_index(language_mentions(articles, languages, "title", "text"), index_path)
@@ -62,5 +57,6 @@ def _count(articles: DataFrame, languages: Languages) -> tuple[DataFrame, int]:
     tallies = articles.select(each, "problem").groupBy("lang", "problem").count().collect()
     per_language = {lang: count for lang, _, count in tallies}
     rows = [(index, name, per_language.get(name, 0)) for index, name in languages]
-    counts = local_table(articles.sparkSession, rows, "lang_index int, lang string, articles bigint")
-    return counts, sum(count for _, problem, count in tallies if problem)
+    schema = "lang_index int, lang string, articles bigint"
+    malformed = sum(count for _, problem, count in tallies if problem)
+    return local_table(articles.sparkSession, rows, schema), malformed

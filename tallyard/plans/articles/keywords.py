@@ -42,13 +42,13 @@ def _search_in_scan(articles: DataFrame, keywords: DataFrame) -> DataFrame:
         F.max_by("keyword", F.length("keyword")).alias("token"),
         F.collect_list("keyword").alias("keywords"),
     )
-    found = articles.select("article_id", "title", text.tokens("text").alias("tokens")).withColumn(
-        "token", F.explode(F.array_distinct("tokens"))
-    )
+    split = articles.select("article_id", "title", text.tokens("text").alias("tokens"))
+    found = split.withColumn("token", F.explode(F.array_distinct("tokens")))
     tried = found.join(F.broadcast(lists), "token")
     complete = tried.where(F.size(F.array_except("keywords", "tokens")) == 0)
     hits = F.size(F.filter("tokens", lambda token: F.array_contains("keywords", token)))
-    return complete.select("list_id", "article_id", "title", hits.cast("bigint").alias("hits")).distinct()
+    matches = complete.select("list_id", "article_id", "title", hits.cast("bigint").alias("hits"))
+    return matches.distinct()
 
 
 def _search_by_join(articles: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def language_ranking_from_index(spark: SparkSession, data_dir: str) -> DataFrame
     return index.rank_from_index(_stored_index(articles, languages), languages)
 
 
-def articles_mentioning_language(spark: SparkSession, data_dir: str, lang: str = "C++") -> DataFrame:
+def articles_mentioning_language(
+    spark: SparkSession, data_dir: str, lang: str = "C++"
+) -> DataFrame:
     """Select the articles that mention one language, and count them."""
     return mentions.mentioning_with_count(read_table(spark, data_dir, "articles"), lang)
 

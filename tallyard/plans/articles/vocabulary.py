@@ -45,7 +45,8 @@ def write_token_blocks(blocks: DataFrame, path: str) -> DataFrame:
 
 def articles_with_token(blocks: DataFrame, token: str) -> DataFrame:
     """The ids of the articles that have ``token``, from the index alone."""
-    return blocks.where(F.col("token") == token).select(F.explode("article_ids").alias("article_id"))
+    own = blocks.where(F.col("token") == token)
+    return own.select(F.explode("article_ids").alias("article_id"))
 
 
 def frequent_tokens(articles: DataFrame, one_in: int = 100) -> DataFrame:
@@ -54,7 +55,8 @@ def frequent_tokens(articles: DataFrame, one_in: int = 100) -> DataFrame:
     There are at most ``one_in`` times as many as the average article has tokens, whatever the size
     of the table, so the final ranking is small.
     """
-    found = distinct_articles(articles).select(F.explode(text.distinct_tokens("text")).alias("token"))
+    each_token = F.explode(text.distinct_tokens("text")).alias("token")
+    found = distinct_articles(articles).select(each_token)
     counts = found.groupBy("token").agg(F.count("*").alias("articles"))
     frequent = counts.where(F.col("articles") * one_in >= _article_count(articles))
     return frequent.withColumn("place", place([F.desc("articles"), "token"]))

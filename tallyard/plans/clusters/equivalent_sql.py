@@ -13,7 +13,8 @@ points AS (
 # Every point with its nearest center in each set.
 ASSIGNED = f"""{_POINTS},
 closest AS (
-    SELECT set_name, p.x, p.y, center_index, pow(p.x - c.x, 2) + pow(p.y - c.y, 2) AS squared_distance
+    SELECT set_name, p.x, p.y, center_index,
+           pow(p.x - c.x, 2) + pow(p.y - c.y, 2) AS squared_distance
     FROM (SELECT DISTINCT x, y FROM points) p, center_sets c
     QUALIFY row_number() OVER (
         PARTITION BY set_name, p.x, p.y ORDER BY squared_distance, center_index

@@ -78,18 +78,20 @@ def _means(assigned: DataFrame) -> DataFrame:
 
 
 def _lower_medians(assigned: DataFrame) -> DataFrame:
-    size = "sum(questions) OVER (PARTITION BY fit, center_index {})"
-    from_middle = (
-        f"if(2 * {size.format(f'ORDER BY {axis}')} >= {size.format('')}, {axis}, NULL) AS {axis}"
-        for axis in "xy"
-    )
-    upper_halves = assigned.selectExpr("fit", "center_index", *from_middle)
+    """The lowest coordinates that at least half of a cluster's questions are at or below."""
+    cluster = "PARTITION BY fit, center_index"
+
+    def from_middle_on(axis: str) -> str:
+        so_far = f"sum(questions) OVER ({cluster} ORDER BY {axis})"
+        return f"if(2 * {so_far} >= sum(questions) OVER ({cluster}), {axis}, NULL) AS {axis}"
+
+    upper_halves = assigned.selectExpr("fit", "center_index", *map(from_middle_on, "xy"))
     return upper_halves.groupBy("fit", "center_index").min("x", "y")
 
 
 @dataclass(frozen=True)
 class Method:
-    """The distance by which points choose their center, and where a center goes given its points."""
+    """The distance by which points choose their center, and where centers then move."""
 
     power: int
     relocate: Callable[[DataFrame], DataFrame]
@@ -134,7 +136,9 @@ def fit(locations: DataFrame, start: Sequence[Center], **options) -> Round:
     return fit_all(locations, {"fit": start}, **options)["fit"]
 
 
-def step(locations: DataFrame, centers: Sequence[Center], stop: StopRule = UNTIL_SETTLED) -> DataFrame:
+def step(
+    locations: DataFrame, centers: Sequence[Center], stop: StopRule = UNTIL_SETTLED
+) -> DataFrame:
     """One k-means round as a table: each center's questions, new place and squared move."""
     means = with_nearest(locations, centers).groupBy("center_index").agg(
         F.sum("questions").alias("questions"),
@@ -167,11 +171,12 @@ def fitted_centers(locations: DataFrame, last: Round, method: Method = K_MEANS)
 def compare_fits(locations: DataFrame, fits: Mapping[str, Round]) -> DataFrame:
     """Per k-means ``fit``: its ``rounds``, its summed squared distances and its centers in use."""
     finals = {name: last.new for name, last in fits.items()}
+    used = F.size(F.collect_set("center_index"))
     costs = (
         CenterSearch(locations)
         .assign(locations, finals)
         .groupBy("fit")
-        .agg(total_cost().alias("cost"), F.size(F.collect_set("center_index")).alias("used_centers"))
+        .agg(total_cost().alias("cost"), used.alias("used_centers"))
     )
     lengths = [(name, last.number) for name, last in fits.items()]
     rounds = local_table(locations.sparkSession, lengths, "fit string, rounds int")
@@ -194,7 +199,7 @@ def _sized_for(locations: DataFrame, comparisons: int) -> DataFrame:
 def _log_round(name: str, done: Round, stop: StopRule) -> None:
     if log.isEnabledFor(logging.INFO):
         moves = "".join(
-            f"\n  center {old.center_index}: ({old.x}, {old.y}) -> ({new.x}, {new.y}), shift {shift}"
+            f"\n  center {old.center_index}: {old.x, old.y} -> {new.x, new.y}, shift {shift}"
             for old, new, shift in zip(done.old, done.new, done.shifts, strict=True)
         )
         summary = "%s, round %d: shift %d, stopping under %s%s"

@@ -1,12 +1,11 @@
 """The clustering job: from the posting export to a report of the question clusters."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.errors import InputError
+from tallyard.errors import report_left_out
 from tallyard.plans.clusters import reports, seeds
 from tallyard.plans.clusters.centers import centers_table
 from tallyard.plans.clusters.fitting import UNTIL_SETTLED, StopRule, fit
@@ -23,8 +22,6 @@ from tallyard.sources.lines import read_lines
 from tallyard.sources.posting_export import FIELDS, parse_postings
 from tallyard.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -68,9 +65,7 @@ class ClusteringJob:
         """Cluster the questions in the export's text files; each distinct record is a point."""
         parsed = _parsed_once(read_lines(spark, path, "the posting export"))
         malformed = parsed.where(F.col("problem").isNotNull()).count()
-        if malformed and self.strict:
-            raise InputError(f"the posting export at {path} has {malformed} malformed lines")
-        log.log(logging.WARNING if malformed else logging.INFO, "%d malformed lines", malformed)
+        report_left_out(malformed, f"malformed lines in {path}", self.strict)
         x = self.axis.x_of(self.axis.languages.index_of("tag"))
         answered = high_scores(parsed).withColumn("x", x).withColumnRenamed("high_score", "y")
         return self._cluster(answered.drop("tag"), malformed)
@@ -113,7 +108,8 @@ class ClusteringJob:
             )
             .fillna(0, "questions")
         )
-        return Clustering(clusters, last.number, self.stop.converged(last), malformed_lines, unlisted)
+        converged = self.stop.converged(last)
+        return Clustering(clusters, last.number, converged, malformed_lines, unlisted)
 
 
 def _parsed_once(lines: DataFrame) -> DataFrame:

@@ -5,18 +5,14 @@ with the number of ``questions`` at each, and gets exactly the results that all
 Their number hardly grows: a million different scores in a language take 500 billion votes.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.errors import InputError
+from tallyard.errors import report_left_out
 from tallyard.plans.questions.scores import scored_questions
 from tallyard.sources.languages import Languages
 from tallyard.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 SPREAD = 50_000
 _MAX_COORDINATE = 2**31 - 1
 
@@ -63,10 +59,7 @@ def screen_points(answered: DataFrame, strict: bool = False) -> tuple[DataFrame,
     """
     stored = materialize(answered, "points")
     unlisted = stored.where(F.col("x").isNull()).count()
-    finding = f"{unlisted} answered questions have a null or unlisted tag"
-    if unlisted and strict:
-        raise InputError(finding)
-    log.log(logging.WARNING if unlisted else logging.INFO, finding)
+    report_left_out(unlisted, "answered questions with a null or unlisted tag", strict)
     return stored.where(F.col("x").isNotNull()), unlisted
 
 

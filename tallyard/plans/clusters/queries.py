@@ -75,7 +75,9 @@ def seed_sample_spread_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeds.spread_out(points)
 
 
-def nearest_center_assignment(spark: SparkSession, data_dir: str, centers: str = "fine") -> DataFrame:
+def nearest_center_assignment(
+    spark: SparkSession, data_dir: str, centers: str = "fine"
+) -> DataFrame:
     """Label every question with the nearest of several thousand centers."""
     points, _ = _points_and_axis(spark, data_dir)
     return reports.assign(points, read_centers(spark, data_dir, centers))
@@ -103,7 +105,11 @@ def kmedians_fit(spark: SparkSession, data_dir: str, start: str = "start_3") ->
 
 
 def kmeans_trace_with_restart(
-    spark: SparkSession, data_dir: str, start: str = "start_2", pause_after: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "start_2",
+    pause_after: int = 2,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit k-means with a stored history, stop early, resume from it, and list every move."""
     locations = materialize(_locations(spark, data_dir), "locations")
@@ -148,9 +154,13 @@ def cluster_report(spark: SparkSession, data_dir: str, centers: str = "coarse")
     return reports.with_report_lines(described)
 
 
-def cluster_score_quartiles(spark: SparkSession, data_dir: str, centers: str = "start_1") -> DataFrame:
+def cluster_score_quartiles(
+    spark: SparkSession, data_dir: str, centers: str = "start_1"
+) -> DataFrame:
     """Give each cluster's true median and quartiles of the high score, which a mean hides."""
-    return reports.score_quartiles(_locations(spark, data_dir), read_centers(spark, data_dir, centers))
+    return reports.score_quartiles(
+        _locations(spark, data_dir), read_centers(spark, data_dir, centers)
+    )
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, centers: str = "start_1") -> DataFrame:

@@ -74,7 +74,7 @@ def random_start(
 
 
 def ladder_start(axis: LanguageAxis, per_language: int, ratio: int = 4) -> list[Center]:
-    """Start centers that need no data: at each language, the scores 1, ratio, ratio**2 and so on."""
+    """Start centers that need no data: at each language, scores that are powers of ``ratio``."""
     return [
         Center(index * per_language + rung, index * axis.spread, ratio**rung)
         for index in axis.languages.indexes

@@ -21,7 +21,21 @@ CODE_LENGTHS = (CATEGORY_LENGTH, 5, 7)
 # Activity code prefixes of each group. Category t18 is travel, subdivided by its purpose.
 _NEEDS_CODES = ("t01", "t03", "t11", "t1801", "t1803")
 _WORK_CODES = ("t05", "t1805")
-_OTHER_CODES = tuple("t02 t04 t06 t07 t08 t09 t10 t12 t13 t14 t15 t16 t18".split())
+_OTHER_CODES = (
+    "t02",
+    "t04",
+    "t06",
+    "t07",
+    "t08",
+    "t09",
+    "t10",
+    "t12",
+    "t13",
+    "t14",
+    "t15",
+    "t16",
+    "t18",
+)
 
 
 def minute_columns(columns: Iterable[str]) -> list[str]:

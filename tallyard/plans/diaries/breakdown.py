@@ -49,22 +49,29 @@ def column_groups(diaries: DataFrame) -> DataFrame:
 
 
 def hierarchy_totals(diaries: DataFrame) -> DataFrame:
-    """Minutes and participants for every category, subcategory and activity, unused ones too."""
+    """Minutes and participants for every category, subcategory and activity, unused ones too.
+
+    Removing copies leaves each case's entries in one task, which counts it once per prefix.
+    """
     prefixes = [[name[:n] for n in CODE_LENGTHS] for name in minute_columns(diaries.columns)]
     each_level = F.explode(F.get(constant(prefixes, "array<array<string>>"), F.col("position")))
-    used = (
+    per_case = (
         _done(diaries, "case_id")
+        .groupBy("case_id")
+        .agg(F.collect_set(F.struct("position", "minutes")).alias("entries"))
+        .select("case_id", F.inline("entries"))
         .withColumn("code_prefix", each_level)
-        .groupBy("code_prefix")
-        .agg(
-            F.sum("minutes").alias("total_minutes"),
-            F.count_distinct("case_id").alias("participants"),
-        )
+        .groupBy("case_id", "code_prefix")
+        .agg(F.sum("minutes").alias("minutes"))
+    )
+    used = per_case.groupBy("code_prefix").agg(
+        F.sum("minutes").alias("total_minutes"), F.count("*").alias("participants")
     )
     codes = sorted({(prefix,) for levels in prefixes for prefix in levels})
     listed = local_table(diaries.sparkSession, codes, "code_prefix string")
     cases = diaries.agg(F.count_distinct("case_id")).scalar()
-    return listed.join(F.broadcast(used), "code_prefix", "left").fillna(0).withColumns(
+    totals = listed.join(F.broadcast(used), "code_prefix", "left").fillna(0)
+    return totals.withColumns(
         {
             "participation": F.try_divide("participants", cases),
             "minutes_per_participant": F.try_divide("total_minutes", "participants"),
@@ -78,6 +85,7 @@ def top_activities(diaries: DataFrame, count: int = 10) -> DataFrame:
     sizes = kept.groupBy(*labels()).agg(F.count_distinct("case_id").alias("diaries"))
     totals = (
         _done(kept, "case_id", *labels())
+        .distinct()
         .groupBy(*LABELS, "position")
         .agg(F.sum("minutes").alias("total_minutes"))
     )
@@ -94,13 +102,12 @@ def top_activities(diaries: DataFrame, count: int = 10) -> DataFrame:
 def _entries(diaries: DataFrame, *keep: Column | str) -> DataFrame:
     """The values other than 0, as ``minutes`` and the ``position`` of their minute column."""
     packed = diaries.select(*keep, row_array(minute_columns(diaries.columns)).alias("day"))
-    values = packed.select(*packed.columns[:-1], F.posexplode_outer("day").alias("position", "minutes"))
+    values = packed.select("*", F.posexplode_outer("day").alias("position", "minutes")).drop("day")
     return values.where(~F.col("minutes").eqNullSafe(0))
 
 
 def _done(diaries: DataFrame, *keep: Column | str) -> DataFrame:
-    """The positive entries, without copies."""
-    return _entries(diaries, *keep).where(F.col("minutes") > 0).distinct()
+    return _entries(diaries, *keep).where(F.col("minutes") > 0)
 
 
 def _at_position(values: Sequence[str]) -> Column:

@@ -191,7 +191,8 @@ totals AS (
     FROM entries
     GROUP BY activity
 )
-SELECT totals.rule_set, column_name, coalesce(activity_group, 'none') AS activity_group, total_minutes
+SELECT totals.rule_set, column_name, coalesce(activity_group, 'none') AS activity_group,
+       total_minutes
 FROM totals
 LEFT JOIN rules ON rules.rule_set = totals.rule_set AND regexp_matches(column_name, pattern)
 """
@@ -234,7 +235,8 @@ ACTIVITY_CORRELATIONS = f"""
 WITH {_ENTRIES},
 cases AS (SELECT DISTINCT * FROM entries),
 full_days AS (
-    SELECT case_id FROM cases GROUP BY case_id HAVING count(minutes) = count(*) AND sum(minutes) = 1440
+    SELECT case_id FROM cases GROUP BY case_id
+    HAVING count(minutes) = count(*) AND sum(minutes) = 1440
 ),
 days AS (
     SELECT case_id, activity[:3] AS category, sum(minutes) AS minutes

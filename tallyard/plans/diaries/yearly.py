@@ -15,7 +15,8 @@ def load_years(store: Store, diaries: DataFrame) -> None:
     totals = group_totals(summarize(diaries, keep=["survey_year"]), "survey_year")
     if store.has(YEARLY_TOTALS):
         years = diaries.select("survey_year").distinct()
-        totals = totals.unionByName(store.read(YEARLY_TOTALS).join(years, "survey_year", "left_anti"))
+        other_years = store.read(YEARLY_TOTALS).join(years, "survey_year", "left_anti")
+        totals = totals.unionByName(other_years)
     store.replace(YEARLY_TOTALS, totals)
     store.commit()
 

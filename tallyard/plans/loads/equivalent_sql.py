@@ -39,7 +39,8 @@ SELECT line_id, problem FROM judged WHERE problem IS NOT NULL
 # The header's columns, the data lines, and one cell per data line and column.
 CELLS = r"""
 header AS (
-    SELECT string_split(min(line), ',') AS names FROM survey_lines WHERE starts_with(line, 'case_id,')
+    SELECT string_split(min(line), ',') AS names
+    FROM survey_lines WHERE starts_with(line, 'case_id,')
 ),
 data_lines AS (
     SELECT line_id, string_split(line, ',') AS f

@@ -60,7 +60,9 @@ def load_articles(
 
 def load_postings(store: Store, lines: DataFrame, strict: bool = False) -> LoadReport:
     """Add the typed fields of export lines to ``POSTINGS``; repeated lines and ids stay."""
-    return _load(store, lines, posting_export.parse_postings, POSTINGS, posting_export.FIELDS, strict)
+    return _load(
+        store, lines, posting_export.parse_postings, POSTINGS, posting_export.FIELDS, strict
+    )
 
 
 def load_survey(store: Store, survey: SurveyLines, strict: bool = False) -> LoadReport:
@@ -144,7 +146,7 @@ def _load(
     report = LoadReport(*counts)
     if strict and report.quarantined:
         store.rollback()
-        raise InputError(f"{report.quarantined} of {report.lines} lines are bad; nothing was loaded")
+        raise InputError(f"{report.quarantined} of {report.lines} lines are bad; none was loaded")
     store.properties["last_line_id"] = max(last_line_id, highest_id)
     store.commit()
     log.info("loaded into %s: %s", store.path, report)

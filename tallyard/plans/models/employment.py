@@ -1,4 +1,4 @@
-"""Predicting a person's working status from their day, and their working hours from who they are."""
+"""Predicting working status from a person's day, and working hours from who they are."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -51,12 +51,16 @@ def predict_work_hours(diaries: DataFrame) -> DataFrame:
     if training.isEmpty():
         predicted = stored.withColumn("prediction", F.lit(0.0))
     else:
-        examples = training.groupBy(*_TRAITS).agg(mean_hours.alias("label"), F.count("*").alias("count"))
+        examples = training.groupBy(*_TRAITS).agg(
+            mean_hours.alias("label"), F.count("*").alias("count")
+        )
         regression = LinearRegression(weightCol="count", regParam=0.01, solver="normal")
         model = regression.fit(materialize(examples, "trait-means").select("*", features))
         predicted = model.transform(stored.select("*", features))
     within_day = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(24.0))
-    return predicted.select("case_id", "work_hours", "held_out", within_day.alias("predicted_hours"))
+    return predicted.select(
+        "case_id", "work_hours", "held_out", within_day.alias("predicted_hours")
+    )
 
 
 def _trait_inputs() -> Column:

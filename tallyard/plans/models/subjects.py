@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tallyard.workspace import materialize
 
 _HASH_BUCKETS = 2**16
 _TOPIC_VOCABULARY = 20_000
+_MIN_ARTICLES_PER_TOKEN = 5
 _TOPIC_UPDATES = 12
 _MIN_ARTICLES_PER_UPDATE = 1500
 _TOPICS_SCHEMA = "lang string, topic int, articles bigint, share double, top_tokens array<string>"
@@ -36,7 +37,9 @@ def predict_subjects(articles: DataFrame, languages: Languages) -> DataFrame:
         held_out("article_id"),
         _words(languages),
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    )
     hashed = hashing.transform(described).drop("words")
     examples = materialize(distinct_articles(training_rows(hashed, "named_lang")), "named-articles")
     classes = sorted(row.named_lang for row in examples.select("named_lang").distinct().collect())
@@ -46,26 +49,29 @@ def predict_subjects(articles: DataFrame, languages: Languages) -> DataFrame:
         names = constant(classes, "array<string>")
         labelled = examples.withColumn("label", F.array_position(names, F.col("named_lang")) - 1)
         scored = NaiveBayes(modelType="complement").fit(labelled).transform(hashed)
-        predicted = scored.withColumn("predicted_lang", F.get(names, F.col("prediction").cast("int")))
+        predicted = scored.withColumn(
+            "predicted_lang", F.get(names, F.col("prediction").cast("int"))
+        )
     return predicted.select("article_id", "named_lang", "held_out", "predicted_lang").distinct()
 
 
 def language_topics(
-    articles: DataFrame, languages: Languages, topics: int = 15, top_tokens: int = 10, seed: int = 42
+    articles: DataFrame,
+    languages: Languages,
+    topics: int = 15,
+    top_tokens: int = 10,
+    seed: int = 42,
 ) -> DataFrame:
     """Topics of the articles that mention a language, and each language's mean ``share`` of them.
 
     The topics come from latent Dirichlet allocation over the tokens that are neither rare nor in
-    more than a third of those articles. An article with no such token counts for no language.
+    more than a quarter of those articles. An article with no such token counts for no language.
     """
     langs = evaluated_once(text.mentioned("text", languages.names))
     relevant = distinct_articles(articles.withColumn("langs", langs).where(F.size("langs") > 0))
     corpus = materialize(relevant.select("article_id", "langs", _words(languages)), "topic-corpus")
     size = corpus.count()
-    counting = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_TOPIC_VOCABULARY, minDF=2
-    )
-    counter = counting.setMaxDF(max(2, size // 3)).fit(corpus)
+    counter = _fit_vocabulary(corpus, size)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return local_table(articles.sparkSession, [], _TOPICS_SCHEMA)
@@ -76,13 +82,23 @@ def language_topics(
     rate = min(1.0, max(1 / _TOPIC_UPDATES, _MIN_ARTICLES_PER_UPDATE / size))
     lda = LDA(k=topics, seed=seed, maxIter=_TOPIC_UPDATES, subsamplingRate=rate, learningOffset=1.0)
     model = lda.fit(documents)
+
     terms = constant(vocabulary, "array<string>")
     descriptions = model.describeTopics(top_tokens).select(
         "topic", F.transform("termIndices", lambda at: F.get(terms, at)).alias("top_tokens")
     )
-    return _mean_mixes(model.transform(documents)).join(F.broadcast(descriptions), "topic").select(
-        "lang", "topic", "articles", "share", "top_tokens"
-    )
+    mixes = _mean_mixes(model.transform(documents)).join(F.broadcast(descriptions), "topic")
+    return mixes.select("lang", "topic", "articles", "share", "top_tokens")
+
+
+def _fit_vocabulary(corpus: DataFrame, size: int) -> CountVectorizerModel:
+    return CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_TOPIC_VOCABULARY,
+        minDF=_MIN_ARTICLES_PER_TOKEN,
+        maxDF=max(_MIN_ARTICLES_PER_TOKEN, size // 4),
+    ).fit(corpus)
 
 
 def _mean_mixes(inferred: DataFrame) -> DataFrame:

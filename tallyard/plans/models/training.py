@@ -30,6 +30,7 @@ def with_probability(rows: DataFrame, examples: DataFrame, label: str, penalty:
         return rows.withColumn("probability", F.lit(rate))
     features = array_to_vector(F.col("inputs")).alias("features")
     labelled = examples.select(features, F.col(label).cast("double").alias("label"), "count")
-    model = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-5).fit(labelled)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-5)
+    model = regression.fit(labelled)
     terms = (F.col("inputs")[at] * float(weight) for at, weight in enumerate(model.coefficients))
     return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

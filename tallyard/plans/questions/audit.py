@@ -26,7 +26,8 @@ def broken_links(postings: DataFrame) -> DataFrame:
     )
 
     is_unknown = F.col("target_type").isNull()
-    is_own_answer = (F.col("target_type") == ANSWER) & F.col("target_parent").eqNullSafe(F.col("id"))
+    links_back = F.col("target_parent").eqNullSafe(F.col("id"))
+    is_own_answer = (F.col("target_type") == ANSWER) & links_back
     of_question = F.when(is_unknown, "accepted_unknown").when(~is_own_answer, "accepted_elsewhere")
     of_answer = (
         F.when(F.col("linked_id").isNull(), "no_parent")

@@ -41,7 +41,8 @@ def answer_stats(postings: DataFrame, languages: Languages) -> DataFrame:
     )
     medians = exact_median(stored, ["lang_index"], "wait")
     counts = ["questions", "unanswered", "answers", "accepted"]
-    return languages.complete(totals.join(F.broadcast(medians), "lang_index", "left"), counts).select(
+    figures = totals.join(F.broadcast(medians), "lang_index", "left")
+    return languages.complete(figures, counts).select(
         "lang", *counts, (F.col("median") / MICROS_PER_SECOND).alias("median_wait_seconds")
     )
 

@@ -1,9 +1,10 @@
-"""Keeping the stored postings, and the high scores derived from them, current with a change feed."""
+"""Keeping the stored postings and their high scores current with a change feed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup_join
+from tallyard.operators.small import fits_broadcast
 from tallyard.plans.questions.postings import is_question, thread_id
 from tallyard.plans.questions.scores import high_score
 from tallyard.sinks.store import DELETED, Store, Table
@@ -63,20 +64,26 @@ def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _scores(postings: DataFrame) -> DataFrame:
-    threads = postings.groupBy(thread_id()).agg(F.bool_or(is_question()).alias("asked"), high_score())
-    return threads.where("asked").select("question_id", "high_score").dropna()
+    is_asked = F.bool_or(is_question()).alias("is_asked")
+    threads = postings.groupBy(thread_id()).agg(is_asked, high_score())
+    return threads.where("is_asked").select("question_id", "high_score").dropna()
 
 
 def _rescored(store: Store, changed_ids: DataFrame) -> DataFrame:
     """New scores or deletions for the threads that the changed postings are or were in.
 
-    A score can fall, so those threads are scored again from all their postings. The other threads
-    are scanned past without being shuffled.
+    A score can fall, so those threads are scored again from all their postings. If they are few,
+    the snapshot's other rows are dropped in the scan; every change stays, since any of them may
+    have moved a posting out of such a thread.
     """
-    memberships = store.versions(POSTINGS).select("id", thread_id()).dropna()
+    versions = store.versions(POSTINGS).select("*", thread_id())
+    memberships = versions.select("id", "question_id").dropna()
     threads = lookup_join(memberships, changed_ids, ["id"], "left_semi").select("question_id")
     touched = materialize(threads.distinct(), "touched-questions")
-    members = lookup_join(memberships, touched, ["question_id"], "left_semi").select("id")
-    scores = _scores(store.read(POSTINGS, materialize(members.distinct(), "touched-postings")))
+    if fits_broadcast(touched):
+        is_change = F.col("last_change_id").isNotNull()
+        snapshot = versions.where(~is_change).join(F.broadcast(touched), "question_id", "left_semi")
+        versions = snapshot.unionByName(versions.where(is_change))
+    scores = _scores(POSTINGS.visible(POSTINGS.resolve(versions)))
     rescored = touched.join(scores, "question_id", "left")
     return rescored.withColumn(DELETED, F.col("high_score").isNull())

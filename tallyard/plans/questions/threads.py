@@ -102,7 +102,8 @@ def outscored_acceptances(postings: DataFrame) -> DataFrame:
 
 
 def _number_ordinary(asked: DataFrame, given: DataFrame, block_size: int) -> DataFrame:
-    numbered = with_positions(given.join(asked, "question_id"), ["question_id"], "answer_id", F.lit(1))
+    entries = given.join(asked, "question_id")
+    numbered = with_positions(entries, ["question_id"], "answer_id", F.lit(1))
     return numbered.withColumn("block_no", block_of(F.col("position"), block_size))
 
 
@@ -110,8 +111,8 @@ def _number_huge(asked: DataFrame, given: DataFrame, block_size: int) -> DataFra
     """There is one distinct question per hot key, so the questions are few enough to broadcast."""
     askings = asked.groupBy(*asked.columns).agg(F.count("*").alias("askings"))
     counted = given.groupBy(*given.columns).count().join(F.broadcast(askings), "question_id")
-    copies = F.col("count") * F.col("askings")
-    entries = materialize(counted.select(*given.columns, "tag", copies.alias("copies")), "huge-threads")
+    copies = (F.col("count") * F.col("askings")).alias("copies")
+    entries = materialize(counted.select(*given.columns, "tag", copies), "huge-threads")
     id_range = range_of(F.col("answer_id"), range_bounds(entries, "answer_id"))
     numbered = with_positions_by_range(
         entries.withColumn("range", id_range), ["question_id"], "answer_id", F.col("copies")

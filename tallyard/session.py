@@ -1,5 +1,6 @@
 """Session settings. The jobs run in whatever session they get, and leave it as they found it."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ _RECOMMENDED = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def session_builder(app_name: str = "tallyard") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs; master and sizes are the cluster's."""
@@ -22,15 +25,19 @@ def session_builder(app_name: str = "tallyard") -> SparkSession.Builder:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name, None) for name in values}
+    """Change session settings for the length of a short ``with`` block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in values}
+        try:
+            _apply(spark, values)
+            yield
+        finally:
+            _apply(spark, previous)
+
+
+def _apply(spark: SparkSession, values: Mapping[str, str | None]) -> None:
     for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

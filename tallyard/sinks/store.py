@@ -151,6 +151,15 @@ class Store:
         """Rewrite ``table`` with one row per key."""
         self._fold(table, list(self._tables[table.name]["parts"]))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this revision does not need, for an operator to clear away.
+
+        That is safe once no job is writing to the store or reading an earlier revision.
+        """
+        used = {part.split("/")[1] for entry in self._tables.values() for part in entry["parts"]}
+        present = files.names_in(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in present if name not in used]
+
     def commit(self, batch: str | None = None) -> None:
         """Publish all changes as the next revision, noting the ``batch`` that they came from."""
         if batch is not None:

@@ -31,7 +31,8 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     is_bad = ~F.col("line").rlike(rf"^{','.join(shapes)}(?:,|\z)")
     for name, _, _ in _INTEGERS:
         is_bad |= written[name].isNotNull() & values[name].isNull()
-    problem = F.when(F.size("fields") < len(_INTEGERS), "too_few_fields").when(is_bad, "bad_integer")
+    is_short = F.size("fields") < len(_INTEGERS)
+    problem = F.when(is_short, "too_few_fields").when(is_bad, "bad_integer")
 
     judged = split.withColumn("problem", evaluated_once(problem))
     typed = (F.when(F.col("problem").isNull(), values[name]).alias(name) for name in FIELDS)

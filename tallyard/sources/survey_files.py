@@ -56,7 +56,8 @@ def parse_survey(survey: SurveyLines) -> DataFrame:
     """
     id_column, *measures = survey.names
     lines = survey.lines
-    blanked = lines.withColumn("blanked", evaluated_once(F.regexp_replace("line", _NOT_A_NUMBER, ",")))
+    only_numbers = F.regexp_replace("line", _NOT_A_NUMBER, ",")
+    blanked = lines.withColumn("blanked", evaluated_once(only_numbers))
     numbers = F.split("blanked", ",", len(survey.names) + 1).try_cast("array<double>")
     split = blanked.withColumn("numbers", evaluated_once(numbers))
     problem = (

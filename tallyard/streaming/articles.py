@@ -27,7 +27,9 @@ def start_ranking(lines: DataFrame, target: StreamTarget, languages: Languages)
     return target.start(mention_counts(parse_articles(lines), languages), "complete", publish)
 
 
-def start_edit_counts(edits: DataFrame, target: StreamTarget, languages: Languages) -> StreamingQuery:
+def start_edit_counts(
+    edits: DataFrame, target: StreamTarget, languages: Languages
+) -> StreamingQuery:
     """Publish ``EDIT_COUNTS``: per language, the edited articles that mention it or used to.
 
     The state of an article is the languages of its newest edit and those of all its edits, never a

@@ -116,7 +116,9 @@ def start_daily_counts(
     return target.start(first_sightings(asked), "update", count)
 
 
-def start_alerts(postings: DataFrame, target: StreamTarget, within_hours: int = 24) -> StreamingQuery:
+def start_alerts(
+    postings: DataFrame, target: StreamTarget, within_hours: int = 24
+) -> StreamingQuery:
     """Keep one row in ``ALERTS`` for each question that got no answer in time.
 
     Time is the latest ``created_at`` seen. A question waits in a table of its own until its

@@ -22,8 +22,9 @@ _MIN_BYTES_PER_STATE_PARTITION = 2**19
 
 
 class Replay:
-    """Streams all rows of an input table, unchanged, through a job that keeps its state in a new
-    ``folder``, by default a scratch one.
+    """Streams all rows of an input table, unchanged, through a job.
+
+    The job keeps its checkpoint and tables in a new ``folder``, by default a scratch one.
     """
 
     def __init__(

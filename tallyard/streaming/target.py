@@ -9,13 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyard.session import settings
 from tallyard.sinks.store import Store
 
-# State grows with the keys seen, so unless the session says otherwise it is kept off the heap.
-_STATE_DEFAULTS = {
+# What a stream runs with where the session says nothing else.
+_DEFAULTS = {
+    # State grows with the keys seen, so it is kept off the heap and saved change by change.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a metric would cost a read per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result here waits for a watermark, so a batch without data has nothing to publish.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -51,12 +55,18 @@ class StreamTarget:
                 store.commit(name)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_once)
-        with settings(rows.sparkSession, self._state_settings(rows.sparkSession)):
-            return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
+        writer = (
+            rows.writeStream.outputMode(output_mode)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .foreachBatch(commit_once)
+        )
+        # A query copies the session when it starts, so the settings are needed only until then.
+        with settings(rows.sparkSession, self._settings(rows.sparkSession)):
+            return writer.start()
 
-    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
-        values = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        values = {name: spark.conf.get(name, value) for name, value in _DEFAULTS.items()}
         if self.state_partitions is not None:
             values["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return values

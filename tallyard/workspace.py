@@ -20,11 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{configured.rstrip('/')}/tallyard-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if configured is None and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyard-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
     return context.getCheckpointDir()
 
 
@@ -43,7 +44,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a while. Their lineage stays, to recompute what is lost."""
+    """Keep ``rows`` on the executors for a while, with the lineage to recompute what is lost."""
     rows.persist()
     try:
         yield rows

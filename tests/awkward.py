@@ -210,7 +210,9 @@ def _posting_lines(rng: random.Random) -> list[str]:
     junk += [str(2**31), str(-(2**31)), str(2**63), str(2**63 - 1)]
     numbers = [*range(200), *rng.choices(range(200), k=80)]
     records = ((_identifier(number), _record(rng, number)) for number in numbers)
-    return _with_copies(rng, [_corrupted(rng, [kind, id_, *rest], junk) for id_, (kind, *rest) in records])
+    return _with_copies(
+        rng, [_corrupted(rng, [kind, id_, *rest], junk) for id_, (kind, *rest) in records]
+    )
 
 
 def _survey_header() -> str:

@@ -29,7 +29,19 @@ def export_points(data_dir: str) -> np.ndarray:
     return _coordinates(_EXPORT_POINTS, data_dir)
 
 
-def assign(points: np.ndarray, centers: np.ndarray, power: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def dated_points(postings: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The x and y of every point in some postings, and the number of the month it was asked in."""
+    best = postings[postings.posting_type == 2].groupby("parent_id").score.max().to_dict()
+    asked = postings[postings.posting_type == 1].drop_duplicates("id").dropna(subset="tag")
+    kept = [row for row in asked.itertuples() if row.id in best and row.tag in DEFAULT_NAMES]
+    points = [(DEFAULT_NAMES.index(row.tag) * 50_000, max(best[row.id], 0)) for row in kept]
+    months = [row.created_at.year * 12 + row.created_at.month for row in kept]
+    return np.array(points), np.array(months)
+
+
+def assign(
+    points: np.ndarray, centers: np.ndarray, power: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest center, the first of equals, and the distance to it."""
     distances = (np.abs(points[:, None] - centers[None]) ** power).sum(axis=2)
     return distances.argmin(axis=1), distances.min(axis=1)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyard.session import session_builder
+from tallyard.session import session_builder, settings
 from tests import awkward
 
 
@@ -55,6 +55,5 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr("tallyard.operators.joins.HOT_KEY_ROWS", 5)
     monkeypatch.setattr("tallyard.operators.joins.ROWS_PER_SALT", 5)
     monkeypatch.setattr("tallyard.plans.clusters.fitting._DISTANCES_PER_TASK", 10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard import InputError
+from tallyard.operators.ranking import is_drawn
 from tallyard.plans.articles import index, mentions, queries, ranking, refresh, vocabulary
 from tallyard.plans.articles.equivalent_sql import LANGUAGE_INDEX_REFRESH
 from tallyard.plans.articles.job import rank_dump
@@ -27,7 +28,9 @@ def in_order(frame):
 
 @pytest.fixture
 def index_path(spark, tmp_path):
-    entries = ranking.language_mentions(articles(spark, *TEXTS), LANGUAGES, "article_id", "title", "text")
+    entries = ranking.language_mentions(
+        articles(spark, *TEXTS), LANGUAGES, "article_id", "title", "text"
+    )
     index.write_index(entries, f"{tmp_path}/index")
     return f"{tmp_path}/index"
 
@@ -41,7 +44,8 @@ def test_rankings_agree_and_break_ties_in_list_order(spark, index_path):
     rows = articles(spark, *TEXTS)
     assert in_order(ranking.rank_languages(rows, LANGUAGES)) == RANKING
     assert in_order(ranking.rank_languages(rows, LANGUAGES, True)) == [*RANKING, ("Ruby", 0, 5)]
-    assert in_order(index.rank_from_index(index.read_index(spark, index_path), LANGUAGES)) == RANKING
+    stored = index.read_index(spark, index_path)
+    assert in_order(index.rank_from_index(stored, LANGUAGES)) == RANKING
 
 
 def test_an_empty_language_list_ranks_nothing(spark):
@@ -112,7 +116,9 @@ def test_vocabulary_sizes_against_counting(spark, data_dir):
 
 
 def test_preview_is_close_repeatable_and_blind_to_copies(spark):
-    rows = spark.range(30_000).selectExpr("id * 10 AS article_id", "if(id % 3 = 0, 'C#', 'Perl') AS text")
+    rows = spark.range(30_000).selectExpr(
+        "id * 10 AS article_id", "if(id % 3 = 0, 'C#', 'Perl') AS text"
+    )
     preview = rows_of(ranking.preview_ranking(rows, LANGUAGES))
     assert preview == rows_of(ranking.preview_ranking(rows.union(rows).repartition(3), LANGUAGES))
     for lang, sampled, estimated, _ in preview:
@@ -120,7 +126,20 @@ def test_preview_is_close_repeatable_and_blind_to_copies(spark):
         assert estimated == 10 * sampled and abs(estimated - true) <= 12 * math.sqrt(true)
 
 
-def test_refresh_gives_the_same_index_in_any_batches_and_when_repeated(spark, awkward_dir, tmp_path):
+def test_preview_counts_exactly_the_drawn_articles(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "articles")
+    drawn = set(rows.where(is_drawn("article_id", 0.1, seed=42)).collect())
+    counts = {
+        name: sum(name in (row.text or "").split(" ") for row in drawn)
+        for name in read_languages(spark, awkward_dir).names
+    }
+    ranked = enumerate(sorted(counts, key=counts.get, reverse=True), start=1)
+    expected = [(name, counts[name], 10 * counts[name], place) for place, name in ranked]
+    assert any(counts.values())
+    assert in_order(queries.sampled_language_ranking(spark, awkward_dir)) == expected
+
+
+def test_edits_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     languages = read_languages(spark, awkward_dir)
     edits = read_table(spark, awkward_dir, "article_edits")
     store = Store(spark, str(tmp_path))
@@ -134,5 +153,7 @@ def test_refresh_gives_the_same_index_in_any_batches_and_when_repeated(spark, aw
 
     after = Store(spark, store.path).read(refresh.INDEX)
     assert_matches_sql(refresh.compare_indexes(before, after), LANGUAGE_INDEX_REFRESH, awkward_dir)
-    rebuilt = ranking.language_mentions(store.read(refresh.ARTICLES), languages, "article_id", "title")
+    rebuilt = ranking.language_mentions(
+        store.read(refresh.ARTICLES), languages, "article_id", "title"
+    )
     assert rows_of(after, *rebuilt.columns) == rows_of(rebuilt)

@@ -43,7 +43,7 @@ def test_time_use_report(tmp_path, capsys):
     header = "case_id,telfs,tesex,teage,t010101,t020101,t050101,t180501"
     folder = write_lines(tmp_path / "a.csv", header, "1,1,2,40,480,60,420,30")
     assert main(["time-use-report", folder, "--rules", "documented"]) == 0
-    assert capsys.readouterr().out.split()[-6:] == ["working", "female", "active", "8.0", "7.5", "1.0"]
+    assert capsys.readouterr().out.split()[-6:] == "working female active 8.0 7.5 1.0".split()
 
 
 def test_load(export, tmp_path, capsys):
@@ -54,7 +54,8 @@ def test_load(export, tmp_path, capsys):
 
 def test_watch(spark, dump, tmp_path):
     target = f"{tmp_path}/job"
-    assert main(["watch", "ranking", dump, target, "--languages", "Zig", "--batch-bytes", "10"]) == 0
+    options = ["--languages", "Zig", "--batch-bytes", "10"]
+    assert main(["watch", "ranking", dump, target, *options]) == 0
     assert rows_of(StreamTarget(target).store(spark).read(RANKING)) == [("Zig", 2, 1)]
 
 
@@ -73,3 +74,10 @@ def test_run_and_list(awkward_dir, capsys):
 def test_a_missing_input_is_explained(tmp_path, capsys):
     assert main(["time-use-report", f"{tmp_path}/nowhere"]) == 1
     assert "the time-use data is missing" in capsys.readouterr().err
+
+
+def test_an_existing_output_is_left_alone(dump, tmp_path, capsys):
+    output = write_lines(tmp_path / "output/keep.txt", "keep")
+    assert main(["rank-languages", dump, "--output", output]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert (tmp_path / "output/keep.txt").exists()

@@ -71,7 +71,7 @@ def test_the_job_reports_what_it_left_out_and_logs_its_rounds(spark, tmp_path, c
     ("flawed", "clusters", "message"),
     [
         (["1,2"], 2, "1 malformed lines"),
-        (["1,7,,,0,COBOL", "2,8,,7,1"], 2, "1 answered questions have a null or unlisted tag"),
+        (["1,7,,,0,COBOL", "2,8,,7,1"], 2, "1 answered questions with a null or unlisted tag"),
         ([], 4, "fewer than 2 points for C#"),
     ],
 )
@@ -116,7 +116,9 @@ def test_draws_are_points_numbered_by_question(spark, data_dir):
         assert len(rows) == min(3, len(own))
 
 
-@pytest.mark.parametrize("draw", [seeds.draw_overall, lambda rows: seeds.draw_per_language(rows, AXIS)])
+@pytest.mark.parametrize(
+    "draw", [seeds.draw_overall, lambda rows: seeds.draw_per_language(rows, AXIS)]
+)
 def test_draws_are_unbiased_and_ignore_order_and_copies(spark, sample_dir, draw):
     postings = read_table(spark, sample_dir, "postings")
     points = question_points(postings, AXIS)

@@ -36,12 +36,14 @@ def test_activity_rules(column, documented, as_coded):
         ("teage", "age", {14: "elder", 15: "young", 22: "young", 23: "active", 55: "active"}),
         ("teage", "age", {56: "elder", None: "elder"}),
         ("tesex", "sex", {1: "male", 2: "female", None: "female"}),
-        ("telfs", "working", {0: "not working", 2: "working", 4: "not working", 5: None, None: None}),
+        ("telfs", "working", {0: "not working", 2: "working", 4: "not working"}),
+        ("telfs", "working", {1: "working", 5: None, None: None}),
     ],
 )
 def test_labels(spark, code, label, expected):
     summary = summarize(diaries(spark, ({code: value} for value in expected)), keep=[code])
-    assert dict(rows_of(summary, code, label)) == {key: name for key, name in expected.items() if name}
+    kept = {value: name for value, name in expected.items() if name}
+    assert dict(rows_of(summary, code, label)) == kept
 
 
 @pytest.mark.parametrize(
@@ -60,7 +62,14 @@ def test_the_summary_filters_in_the_scan_and_skips_ungrouped_columns(spark, awkw
 
 @pytest.mark.parametrize(
     ("minutes", "expected"),
-    [([1, 5], 0.1), ([-1, -5], -0.1), ([1, 4], 0.0), ([6, 36], 0.4), ([87, None], 1.5), ([None], None)],
+    [
+        ([1, 5], 0.1),
+        ([-1, -5], -0.1),
+        ([1, 4], 0.0),
+        ([6, 36], 0.4),
+        ([87, None], 1.5),
+        ([None], None),
+    ],
 )
 def test_halves_round_away_from_zero(spark, minutes, expected):
     summary = summarize(diaries(spark, ({"t050101": value} for value in minutes)))
@@ -93,7 +102,8 @@ def test_the_report_takes_its_columns_from_the_header(spark, tmp_path):
         ("not working", "male", "elder", 0.1, None, 0.1, 1),
         ("working", "female", "young", 0.5, 1.5, 1.5, 2),
     ]
-    assert report.report_text(averages).splitlines()[2].split() == "working female young 0.5 1.5 1.5".split()
+    last_line = report.report_text(averages).splitlines()[2]
+    assert last_line.split() == "working female young 0.5 1.5 1.5".split()
     with pytest.raises(InputError, match=OTHER):
         report.report_from_files(spark, folder, DOCUMENTED)
 
@@ -129,12 +139,24 @@ def test_bootstrap_intervals_match_the_normal_approximation(spark):
     intervals = rows_of(groups.bootstrap_work_hours(rows))
     assert intervals == rows_of(groups.bootstrap_work_hours(rows.union(rows).repartition(3)))
     assert intervals[0] == ("not working", "male", "active", 1, 0.5, 0.5, 0.5)
-    for (*_, size, mean, low, high), hours in zip(intervals[1:], [minutes[2] / 60, minutes[1] / 60]):
+    for (*_, size, mean, low, high), sex in zip(intervals[1:], [2, 1], strict=True):
+        hours = minutes[sex] / 60
         error = hours.std(ddof=1) / len(hours) ** 0.5
         assert (size, mean) == (len(hours), pytest.approx(hours.mean()))
         assert [low, high] == pytest.approx([mean - 1.96 * error, mean + 1.96 * error], abs=error)
 
 
+def test_bootstrap_intervals_lie_within_each_groups_values(spark, data_dir):
+    cases = queries.time_use_summary(spark, data_dir).distinct().toPandas().dropna(subset=WORK)
+    hours = cases.groupby(["working", "sex", "age"])[WORK]
+    intervals = rows_of(queries.time_use_bootstrap_intervals(spark, data_dir))
+    assert [row[:3] for row in intervals] == sorted(hours.groups)
+    for *group, size, mean, low, high in intervals:
+        own = hours.get_group(tuple(group))
+        assert (size, mean) == (len(own), pytest.approx(own.mean()))
+        assert own.min() - 1e-9 <= low <= high <= own.max() + 1e-9
+
+
 def test_principal_components_against_singular_values(spark, data_dir):
     days = brute_force.full_days(data_dir)
     _, singular, directions = np.linalg.svd(days - days.mean(), full_matrices=False)
@@ -145,8 +167,10 @@ def test_principal_components_against_singular_values(spark, data_dir):
         signed = direction * np.sign(direction[np.abs(direction).argmax()])
         assert list(rows.category) == list(days.columns)
         assert list(rows.loading) == pytest.approx(signed, abs=1e-8)
-        assert rows.variance_share.mean() == pytest.approx(singular[number - 1] ** 2 / sum(singular**2))
+        share = singular[number - 1] ** 2 / sum(singular**2)
+        assert rows.variance_share.mean() == pytest.approx(share)
 
 
 def test_too_few_days_have_no_components(spark, sample_dir):
-    assert categories.principal_components(read_table(spark, sample_dir, "diaries").limit(19)).isEmpty()
+    few = read_table(spark, sample_dir, "diaries").limit(19)
+    assert categories.principal_components(few).isEmpty()

@@ -45,12 +45,16 @@ def final_rows(points, start, medians):
 
 
 def test_kmeans_fit(spark, data_dir):
-    expected = final_rows(brute_force.table_points(data_dir), read_centers(spark, data_dir, "start_1"), False)
+    expected = final_rows(
+        brute_force.table_points(data_dir), read_centers(spark, data_dir, "start_1"), False
+    )
     assert rows_of(queries.kmeans_fit(spark, data_dir)) == [(*row, True) for row in expected]
 
 
 def test_kmedians_fit(spark, data_dir):
-    expected = final_rows(brute_force.table_points(data_dir), read_centers(spark, data_dir, "start_3"), True)
+    expected = final_rows(
+        brute_force.table_points(data_dir), read_centers(spark, data_dir, "start_3"), True
+    )
     assert rows_of(queries.kmedians_fit(spark, data_dir)) == expected
 
 
@@ -85,7 +89,9 @@ def test_a_resumed_trace_equals_an_unbroken_one(spark, data_dir):
     for number, (old, new) in enumerate(zip(history, history[1:]), start=1):
         shifts = ((new - old) ** 2).sum(axis=1)
         for at, center in enumerate(start):
-            expected.append((number, center.center_index, *old[at], *new[at], shifts[at], shifts.sum()))
+            expected.append(
+                (number, center.center_index, *old[at], *new[at], shifts[at], shifts.sum())
+            )
     assert_same_rows(rows_of(queries.kmeans_trace_with_restart(spark, data_dir)), expected)
 
 

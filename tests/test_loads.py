@@ -6,7 +6,6 @@ from tallyard import InputError
 from tallyard.plans.loads import loading
 from tallyard.plans.loads.loading import LoadReport
 from tallyard.sinks.store import Store
-from tallyard.sources.lines import read_lines
 from tallyard.sources.survey_files import read_survey_files
 from tests.builders import dump_line, table, write_lines
 from tests.comparing import rows_of
@@ -26,7 +25,8 @@ def test_only_new_files_are_loaded(spark, store):
     ]
     assert reports == [LoadReport(1, 3, 1), LoadReport(0, 0, 0), LoadReport(1, 1, 0)]
     published = Store(spark, store.path)
-    assert rows_of(published.read(loading.ARTICLES), "line_id", "title") == [(1, "A"), (2, "A"), (4, "B")]
+    articles = published.read(loading.ARTICLES)
+    assert rows_of(articles, "line_id", "title") == [(1, "A"), (2, "A"), (4, "B")]
     assert rows_of(published.read(loading.QUARANTINE)) == [(3, "a", " cut ", "no_mark")]
 
 

@@ -23,6 +23,11 @@ def area_under_curve(rows, label) -> float:
     return (rank_sum - positives * (positives + 1) / 2) / (positives * (len(rows) - positives))
 
 
+def assert_same_predictions(first, second) -> None:
+    key, *_, prediction = first.columns
+    assert_same_rows(rows_of(first, key, prediction), rows_of(second, key, prediction))
+
+
 def themed_texts(count: int) -> list[tuple[str, str]]:
     """Pairs of a language and a text of invented words, partly that language's own."""
     rng = random.Random(2)
@@ -43,7 +48,7 @@ def test_working_status(spark, sample_dir):
 
     flipped = rows.withColumn("telfs", F.expr("if(case_id % 5 = 0 AND telfs IN (1, 2), 3, telfs)"))
     again = employment.predict_working_status(flipped)
-    assert_same_rows(*(rows_of(result, "case_id", "probability") for result in (again, predicted)))
+    assert_same_predictions(again, predicted)
 
 
 def test_work_hours(spark, sample_dir):
@@ -57,13 +62,33 @@ def test_work_hours(spark, sample_dir):
 
     longer = rows.withColumn("t050101", F.expr("t050101 + if(case_id % 5 = 0, 300, 0)"))
     again = employment.predict_work_hours(longer)
-    assert_same_rows(*(rows_of(result, "case_id", "predicted_hours") for result in (again, predicted)))
+    assert_same_predictions(again, predicted)
+
+
+def test_a_planted_working_week_is_learnt(spark):
+    people = [
+        {"telfs": status, "diary_day": day, "t050101": 480 * (status == 1 and 1 < day < 7)}
+        for _ in range(10)
+        for status in (1, 3)
+        for day in range(1, 8)
+    ]
+    odd = [{"telfs": None, "t050101": 480, "t010101": None}, {"telfs": 0, "t020101": -30}]
+    rows = diaries(spark, [*people, *odd, {"telfs": 5}])
+    rows = rows.union(rows.where("case_id < 20"))
+
+    hours = employment.predict_work_hours(rows).where("held_out").toPandas()
+    assert list(hours.predicted_hours) == pytest.approx(list(hours.work_hours), abs=0.2)
+    status = employment.predict_working_status(rows).orderBy("case_id").toPandas()
+    assert list(status.case_id) == list(range(1, 143))
+    assert area_under_curve(status[status.held_out], "is_working") > 0.8
+    assert status.probability[140] > 0.9 > 0.5 > status.probability[141]
 
 
 def test_work_hours_with_unknown_traits_and_nothing_to_learn(spark):
     people = [{"t050101": 60, "t180501": 30, "teage": None, "tesex": None}, {"t180501": None}]
     assert rows_of(employment.predict_work_hours(diaries(spark, people))) == [(1, 1.5, False, 1.5)]
-    assert rows_of(employment.predict_work_hours(diaries(spark, [{"case_id": 5}]))) == [(5, 0, True, 0)]
+    only_held_out = diaries(spark, [{"case_id": 5}])
+    assert rows_of(employment.predict_work_hours(only_held_out)) == [(5, 0, True, 0)]
 
 
 def test_answer_acceptance(spark, sample_dir):
@@ -77,7 +102,18 @@ def test_answer_acceptance(spark, sample_dir):
 
     hidden = postings.withColumn("accepted_answer", F.expr("if(id % 5 = 0, NULL, accepted_answer)"))
     again = acceptance.predict_acceptance(hidden)
-    assert_same_rows(*(rows_of(result, "answer_id", "probability") for result in (again, predicted)))
+    assert_same_predictions(again, predicted)
+
+
+def test_a_planted_preference_for_the_best_answer_is_learnt(spark):
+    postings = [question(-10, accepted=7, tag=None), answer(-9, -10, -(2**31)), answer(-8, None)]
+    for number in range(60):
+        asked, best = 4 * number, 4 * number + 1 + number % 3
+        postings += [question(asked, accepted=best)] * 2
+        postings += [answer(id_, asked, 9 * (id_ == best)) for id_ in range(asked + 1, asked + 4)]
+    found = acceptance.predict_acceptance(table(spark, "postings", postings)).toPandas()
+    assert len(found) == 181
+    assert area_under_curve(found[found.held_out], "is_accepted") == 1
 
 
 def test_acceptance_with_a_single_outcome_to_learn_from(spark):
@@ -116,7 +152,7 @@ def test_topics_find_planted_themes(spark):
         mix = found[found.lang == lang]
         assert len(mix) == 6 and mix.share.sum() == pytest.approx(1)
         assert set(mix.articles) == {sum(text.startswith(lang) for text in texts)}
-        is_own = [all(word.startswith(f"theme{theme}") for word in words) for words in mix.top_tokens]
+        is_own = [all(f"theme{theme}" in word for word in words) for words in mix.top_tokens]
         assert mix.share[is_own].sum() > 0.8
 
 

@@ -11,18 +11,16 @@ from tallyard import InputError
 from tallyard.operators import blocks, joins, positions, quantiles, ranking, small
 from tallyard.operators.small import local_table
 from tallyard.operators.versions import latest_per_key
+from tallyard.session import settings
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
 def plain_shuffles(spark):
     """Turns off what Spark would do about skew by itself."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, off):
+        yield
 
 
 def largest_task_share(frame) -> float:
@@ -127,8 +125,11 @@ def test_positions_by_range_equal_plain_positions(spark):
 def test_copies_are_expanded_across_blocks(spark):
     schema = "key int, item string, position bigint, copies bigint, group_size bigint"
     rows = local_table(spark, [(1, "a", 0, 2, 10), (1, "b", 2, 7, 10), (1, "c", 9, 1, 10)], schema)
-    packed = blocks.pack_blocks(blocks.expand_copies(rows, ["key"], 4), ["key"], F.col("item"), "items")
-    assert rows_of(packed, "block_no", "items") == list(enumerate(map(list, ["aabb", "bbbb", "bc"])))
+    packed = blocks.pack_blocks(
+        blocks.expand_copies(rows, ["key"], 4), ["key"], F.col("item"), "items"
+    )
+    expected = [(0, list("aabb")), (1, list("bbbb")), (2, list("bc"))]
+    assert rows_of(packed, "block_no", "items") == expected
 
 
 def test_exact_median(spark):
@@ -141,12 +142,16 @@ def test_exact_median(spark):
         "even": [rng.randrange(40) for _ in range(300)],
     }
     values = [(name, value) for name, group in groups.items() for value in [*group, None]]
-    medians = quantiles.exact_median(local_table(spark, values, "name string, v bigint"), ["name"], "v")
+    medians = quantiles.exact_median(
+        local_table(spark, values, "name string, v bigint"), ["name"], "v"
+    )
     expected = [(name, float(statistics.median(group))) for name, group in groups.items()]
     assert_same_rows(rows_of(medians), expected)
 
 
 def test_histogram_percentiles_are_values_that_occur(spark):
-    histogram = local_table(spark, [(0, -3, 25), (0, 5, 74), (0, 90, 1)], "key int, v int, n bigint")
+    histogram = local_table(
+        spark, [(0, -3, 25), (0, 5, 74), (0, 90, 1)], "key int, v int, n bigint"
+    )
     found = quantiles.histogram_percentiles(histogram, ["key"], "v", "n", [25, 26, 99, 100])
     assert rows_of(found, "percentile", "v") == [(25, -3), (26, 5), (99, 5), (100, 90)]

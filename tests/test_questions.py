@@ -52,7 +52,7 @@ def test_threads_hold_every_pair_in_order(spark, awkward_dir, request, huge):
     assert rows_of(threads.flatten_threads(nested)) == pairs
 
 
-def test_changes_give_the_same_tables_in_any_batches_and_when_repeated(spark, awkward_dir, tmp_path):
+def test_changes_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     changes.store_postings(store, read_table(spark, awkward_dir, "postings"), with_high_scores=True)
     before = store.read(changes.HIGH_SCORES)

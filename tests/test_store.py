@@ -76,7 +76,9 @@ def test_small_parts_are_folded_without_changing_sums(spark, reopen, monkeypatch
     counted = Table("counted", key=("id",), version=("version",), summed=("seen",))
     for version in range(7):
         store = reopen()
-        store.upsert(counted, local_table(spark, [(1, version, 1)], "id int, version int, seen bigint"))
+        store.upsert(
+            counted, local_table(spark, [(1, version, 1)], "id int, version int, seen bigint")
+        )
         store.commit()
     assert reopen().revision == 7
     assert rows_of(reopen().read(counted)) == [(1, 6, 7)]
@@ -90,6 +92,15 @@ def test_route_also_creates_the_tables_that_get_no_rows(reopen, records):
     assert store.read(other).columns == ["id"] and store.read(other).isEmpty()
 
 
+def test_only_superseded_folders_are_unused(reopen, records):
+    store = reopen()
+    superseded = store.replace(LOG, records((1, 1, False)))
+    store.replace(LOG, records((2, 1, False)))
+    store.route(records((3, 1, False)), F.lit(LOG.name), {LOG: superseded.columns})
+    [folder] = store.unused_folders()
+    assert all(folder in name for name in superseded.inputFiles())
+
+
 def test_rows_with_other_columns_are_refused(reopen, records):
     store = reopen()
     store.upsert(LOG, records((1, 1, False)))
