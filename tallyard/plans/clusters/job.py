@@ -67,8 +67,8 @@ class ClusteringJob:
         malformed = parsed.where(F.col("problem").isNotNull()).count()
         report_left_out(malformed, f"malformed lines in {path}", self.strict)
         x = self.axis.x_of(self.axis.languages.index_of("tag"))
-        answered = high_scores(parsed).withColumn("x", x).withColumnRenamed("high_score", "y")
-        return self._cluster(answered.drop("tag"), malformed)
+        scored = high_scores(parsed, versions_differ=True).withColumnRenamed("high_score", "y")
+        return self._cluster(scored.withColumn("x", x).drop("tag"), malformed)
 
     def run_on_table(self, postings: DataFrame) -> Clustering:
         """Cluster the questions in a typed postings table."""
@@ -79,7 +79,8 @@ class ClusteringJob:
         languages = self.axis.languages
         parsed = _parsed_once(lines)
         malformed = parsed.where(F.col("problem").isNotNull()).groupBy("file_name").count()
-        per_tag = high_scores(parsed).groupBy(F.col("tag").alias("lang")).count()
+        scored = high_scores(parsed, versions_differ=True)
+        per_tag = scored.groupBy(F.col("tag").alias("lang")).count()
         tags = per_tag.join(languages.table(lines.sparkSession), "lang", "full").fillna(0, "count")
         problem = (
             F.when(F.col("lang").isNull(), "no_tag")

@@ -37,8 +37,11 @@ def covariances(diaries: DataFrame) -> DataFrame:
         .select("a", "minutes_a", F.posexplode("day").alias("b", "minutes_b"))
         .where(F.col("a") <= F.col("b"))
     )
+    # Merging the tasks' means can leave a constant category with a variance just above 0.
+    varies = F.min("minutes_a") < F.max("minutes_a")
+    covariance = F.when(varies, F.covar_pop("minutes_a", "minutes_b")).otherwise(0.0)
     return cells.groupBy("a", "b").agg(
-        F.count("*").alias("diaries"), F.covar_pop("minutes_a", "minutes_b").alias("covariance")
+        F.count("*").alias("diaries"), covariance.alias("covariance")
     )
 
 

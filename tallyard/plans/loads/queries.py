@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.plans.loads import loading
 from tallyard.sinks.store import Store
-from tallyard.sources.survey_files import archived_survey, infer_columns
+from tallyard.sources.survey_files import archived_survey, infer_columns, with_inferred_types
 from tallyard.sources.tables import read_table
 from tallyard.workspace import scratch_folder
 
@@ -42,3 +42,8 @@ def survey_file_load(
 def survey_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the time-use files' column names and types from the header and all the data."""
     return infer_columns(archived_survey(read_table(spark, data_dir, "survey_lines")))
+
+
+def survey_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every time-use data line with the column types that fit, to explore a new edition."""
+    return with_inferred_types(archived_survey(read_table(spark, data_dir, "survey_lines")))

@@ -51,6 +51,8 @@ FROM numbered
 GROUP BY ALL
 """
 
+THREAD_ANSWERS = f"SELECT question_id, tag, answer_id, answer_score FROM ({QUESTION_ANSWER_PAIRS})"
+
 QUESTION_HIGH_SCORES = f"""
 WITH {THREADS}
 SELECT question_id, accepted_answer, parent_id, score, tag, high_score FROM scored WHERE answers > 0

@@ -25,6 +25,11 @@ def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.nest_threads(read_table(spark, data_dir, "postings"))
 
 
+def thread_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten nested threads into one row per question and answer, for tools that need that."""
+    return threads.flatten_threads(question_threads(spark, data_dir))
+
+
 def thread_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the questions from their nested threads, for teams that keep postings that way."""
     return threads.score_threads(question_threads(spark, data_dir))

@@ -20,12 +20,13 @@ def high_score() -> Column:
     return F.max(F.when(is_answer(), _floored_score())).alias("high_score")
 
 
-def high_scores(postings: DataFrame) -> DataFrame:
-    """Every distinct question record that has answers, with its ``high_score``.
+def high_scores(postings: DataFrame, versions_differ: bool = False) -> DataFrame:
+    """Every question that has answers, with its own fields and its ``high_score``.
 
-    Records are compared whole, so two versions of a question in a raw export both get a row.
+    If ``versions_differ``, as in a raw export, each distinct record of a question gets a row.
     """
-    records = questions(postings, "accepted_answer", "parent_id", "score", "tag").distinct()
+    asked = questions(postings, "accepted_answer", "parent_id", "score", "tag")
+    records = asked.distinct() if versions_differ else asked.dropDuplicates(["question_id"])
     best = answers(postings, "score").groupBy("question_id")
     return records.join(best.agg(F.max(_floored_score()).alias("high_score")), "question_id")
 

@@ -8,11 +8,12 @@ from tallyard import InputError
 from tallyard.plans.diaries import categories, groups, queries, report, validation, yearly
 from tallyard.plans.diaries.activities import AS_CODED, DOCUMENTED, OTHER, PRIMARY_NEEDS, WORK
 from tallyard.plans.diaries.summary import summarize
+from tallyard.session import settings
 from tallyard.sinks.store import Store
 from tallyard.sources.tables import read_table
 from tests import brute_force
 from tests.builders import diaries, write_lines
-from tests.comparing import plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -157,6 +158,15 @@ def test_bootstrap_intervals_lie_within_each_groups_values(spark, data_dir):
         assert own.min() - 1e-9 <= low <= high <= own.max() + 1e-9
 
 
+@pytest.mark.parametrize("count", [330, 397, 440, 455])
+def test_a_constant_category_has_no_correlation(spark, count):
+    constant = {"t010101": 487, "t020101": 29, "t180101": 61}
+    days = ({**constant, "t050101": n, "t120101": 863 - n} for n in range(count))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = categories.correlations(diaries(spark, days)).dropna()
+        assert_same_rows(rows_of(found), [("t05", "t12", count, -1.0)])
+
+
 def test_principal_components_against_singular_values(spark, data_dir):
     days = brute_force.full_days(data_dir)
     _, singular, directions = np.linalg.svd(days - days.mean(), full_matrices=False)

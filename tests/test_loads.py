@@ -1,14 +1,15 @@
 """Loading raw files into a store. The broken lines here are made up for the tests."""
 
+import pandas as pd
 import pytest
 
 from tallyard import InputError
-from tallyard.plans.loads import loading
+from tallyard.plans.loads import loading, queries
 from tallyard.plans.loads.loading import LoadReport
 from tallyard.sinks.store import Store
 from tallyard.sources.survey_files import read_survey_files
 from tests.builders import dump_line, table, write_lines
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -53,3 +54,15 @@ def test_a_later_good_release_replaces_a_case(spark, store, tmp_path):
         assert rows_of(cases) == [("01", 21, None), ("02", 40, 3), ("1", 31, 4)]
         quarantine = store.read(loading.QUARANTINE)
         assert rows_of(quarantine, "line", "problem") == [("02,85+,5", "not_numeric")]
+
+
+def test_inferred_types_keep_every_value(spark, data_dir):
+    typed = queries.survey_inferred_table(spark, data_dir)
+    converters = [{"string": str, "double": float}.get(kind, int) for _, kind in typed.dtypes]
+    expected = []
+    for line in pd.read_parquet(f"{data_dir}/survey_lines.parquet").line:
+        fields = line.split(",")
+        if line and fields != typed.columns:
+            padded = zip(converters, fields + [""] * len(converters))
+            expected.append(tuple(convert(field) if field else None for convert, field in padded))
+    assert_same_rows(rows_of(typed), expected)
