@@ -15,6 +15,7 @@ from tallyard.operators.joins import task_count
 
 ROWS_PER_RANGE = 2_000_000
 _PROFILE_ROWS_PER_RANGE = 200
+_FEW_BOUNDS = 8
 
 
 def range_bounds(rows: DataFrame, value: Column | str, ranges: int | None = None) -> list[int]:
@@ -34,7 +35,9 @@ def range_bounds(rows: DataFrame, value: Column | str, ranges: int | None = None
 
 
 def range_of(value: Column, bounds: Sequence[int]) -> Column:
-    """The number of ``bounds`` below ``value``, found by binary search."""
+    """The number of ``bounds`` below ``value``; found by binary search unless they are few."""
+    if len(bounds) <= _FEW_BOUNDS:
+        return sum((F.when(value > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
     table = constant(list(bounds), "array<bigint>")
     steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
     found = F.aggregate(

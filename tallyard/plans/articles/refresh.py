@@ -13,7 +13,7 @@ INDEX = Table("language_index", key=("lang", "article_id"))
 
 
 def store_articles(store: Store, articles: DataFrame, languages: Languages) -> None:
-    """Store a snapshot of the articles, which any edit outranks, and its index."""
+    """Start the store from a snapshot of the articles, which any edit outranks, and index it."""
     unedited = articles.select(
         "article_id",
         "title",
@@ -22,8 +22,10 @@ def store_articles(store: Store, articles: DataFrame, languages: Languages) -> N
         F.lit(None).cast("timestamp_ntz").alias("edited_at"),
         F.lit(None).cast("bigint").alias("edit_id"),
     )
-    store.replace(INDEX, _entries(store.replace(ARTICLES, unedited), languages))
-    store.commit()
+    with store.transaction():
+        store.start_over()
+        stored = store.upsert(ARTICLES, unedited)
+        store.upsert(INDEX, _entries(stored, languages))
 
 
 def apply_edits(store: Store, edits: DataFrame, languages: Languages, batch: str) -> None:
@@ -35,15 +37,9 @@ def apply_edits(store: Store, edits: DataFrame, languages: Languages, batch: str
     if store.has_applied(batch):
         return
     versions = edits.select("article_id", "title", "text", DELETED, *ARTICLES.version)
-    written = store.upsert(ARTICLES, ARTICLES.resolve(versions))
-    touched = written.select("article_id")
-    current = store.read(ARTICLES, touched).select("article_id", "edit_id")
-
-    fresh = _entries(written, languages).join(current, current.columns, "left_semi")
-    stale = store.read(INDEX, touched).join(current, current.columns, "left_anti")
-    changes = fresh.unionByName(stale.withColumn(DELETED, F.lit(True)))
-    store.upsert(INDEX, top_per_group(changes, INDEX.key, [DELETED], 1).drop("place"))
-    store.commit(batch)
+    with store.transaction(batch):
+        written = store.upsert(ARTICLES, ARTICLES.resolve(versions))
+        store.upsert(INDEX, _index_changes(store, written, languages))
 
 
 def compare_indexes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -60,6 +56,16 @@ def compare_indexes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _index_changes(store: Store, edits: DataFrame, languages: Languages) -> DataFrame:
+    """The entries of the stored ``edits`` that are now current, and deletions of outdated ones."""
+    touched = edits.select("article_id")
+    current = store.read(ARTICLES, touched).select("article_id", "edit_id")
+    fresh = _entries(edits, languages).join(current, current.columns, "left_semi")
+    stale = store.read(INDEX, touched).join(current, current.columns, "left_anti")
+    changes = fresh.unionByName(stale.withColumn(DELETED, F.lit(True)))
+    return top_per_group(changes, INDEX.key, [DELETED], 1).drop("place")
+
+
 def _entries(versions: DataFrame, languages: Languages) -> DataFrame:
     """Index entries, each naming the edit that it came from."""
     return language_mentions(versions, languages, "article_id", "title", "edit_id", DELETED)

@@ -30,13 +30,11 @@ def validate(store: Store, diaries: DataFrame) -> DataFrame:
         "problems",
     )
     is_clean = F.size(F.array_remove("problems", _REPEATED)) == 0
-    store.drop(CLEAN, QUARANTINE)
-    stored = store.route(
-        judged,
-        F.when(is_clean, CLEAN.name).otherwise(QUARANTINE.name),
-        dict.fromkeys((CLEAN, QUARANTINE), judged.columns),
-    )
-    store.commit()
+    destination = F.when(is_clean, CLEAN.name).otherwise(QUARANTINE.name)
+    with store.transaction():
+        store.drop(CLEAN, QUARANTINE)
+        columns = dict.fromkeys((CLEAN, QUARANTINE), judged.columns)
+        stored = store.route(judged, destination, columns)
     clean, quarantined = (rows.select("case_id", "problems") for rows in stored.values())
     return clean.union(quarantined).select("case_id", F.explode("problems").alias("problem"))
 

@@ -17,8 +17,8 @@ def load_years(store: Store, diaries: DataFrame) -> None:
         years = diaries.select("survey_year").distinct()
         other_years = store.read(YEARLY_TOTALS).join(years, "survey_year", "left_anti")
         totals = totals.unionByName(other_years)
-    store.replace(YEARLY_TOTALS, totals)
-    store.commit()
+    with store.transaction():
+        store.replace(YEARLY_TOTALS, totals)
 
 
 def cumulative_averages(store: Store) -> DataFrame:

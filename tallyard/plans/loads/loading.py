@@ -28,6 +28,8 @@ POSTINGS = Table("postings")
 QUARANTINE = Table("quarantine")
 LOADED_FILES = Table("loaded_files")
 
+_LAST_LINE_ID = "last_line_id"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -125,29 +127,31 @@ def _load(
     fields: Sequence[str],
     strict: bool,
 ) -> LoadReport:
-    last_line_id = store.properties.get("last_line_id", 0)
     if store.has(LOADED_FILES):
         loaded = store.read(LOADED_FILES).select("file_name")
         lines = lookup_join(lines, loaded, ["file_name"], "left_anti")
     if "line_id" not in lines.columns:
-        lines = number_lines(lines, after=last_line_id)
+        lines = number_lines(lines, after=store.properties.get(_LAST_LINE_ID, 0))
+    with store.transaction():
+        good, bad = store_parsed(store, parse(lines), table, ["line_id", "file_name", *fields])
+        report = _note_files(store, good, bad)
+        if strict and report.quarantined:
+            raise InputError(f"{report.quarantined} of {report.lines} lines are malformed")
+    log.info("loaded into %s: %s", store.path, report)
+    return report
 
-    good, bad = store_parsed(store, parse(lines), table, ["line_id", "file_name", *fields])
+
+def _note_files(store: Store, good: DataFrame, bad: DataFrame) -> LoadReport:
+    """Record which files the new lines came from and the highest line id, and count them."""
     outcomes = good.select("line_id", "file_name").unionByName(bad, allowMissingColumns=True)
     per_file = outcomes.groupBy("file_name").agg(
         F.count("*").alias("lines"),
         F.count("problem").alias("quarantined"),
-        F.max("line_id").alias("last_line_id"),
+        F.max("line_id").alias(_LAST_LINE_ID),
     )
     totals = store.upsert(LOADED_FILES, per_file).agg(
-        F.count("*"), F.sum("lines"), F.sum("quarantined"), F.max("last_line_id")
+        F.count("*"), F.sum("lines"), F.sum("quarantined"), F.max(_LAST_LINE_ID)
     )
     *counts, highest_id = (value or 0 for value in totals.first())
-    report = LoadReport(*counts)
-    if strict and report.quarantined:
-        store.rollback()
-        raise InputError(f"{report.quarantined} of {report.lines} lines are bad; none was loaded")
-    store.properties["last_line_id"] = max(last_line_id, highest_id)
-    store.commit()
-    log.info("loaded into %s: %s", store.path, report)
-    return report
+    store.properties[_LAST_LINE_ID] = max(store.properties.get(_LAST_LINE_ID, 0), highest_id)
+    return LoadReport(*counts)

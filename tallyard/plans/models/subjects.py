@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import text
 from tallyard.functions.columns import constant, evaluated_once
-from tallyard.operators.joins import task_count
 from tallyard.operators.small import local_table
 from tallyard.plans.articles.vocabulary import distinct_articles
 from tallyard.plans.models.training import held_out, training_rows
@@ -21,6 +20,7 @@ _TOPIC_VOCABULARY = 20_000
 _MIN_ARTICLES_PER_TOKEN = 5
 _TOPIC_UPDATES = 12
 _MIN_ARTICLES_PER_UPDATE = 1500
+_ARTICLES_PER_TASK = 200_000
 _TOPICS_SCHEMA = "lang string, topic int, articles bigint, share double, top_tokens array<string>"
 
 
@@ -49,9 +49,7 @@ def predict_subjects(articles: DataFrame, languages: Languages) -> DataFrame:
         names = constant(classes, "array<string>")
         labelled = examples.withColumn("label", F.array_position(names, F.col("named_lang")) - 1)
         scored = NaiveBayes(modelType="complement").fit(labelled).transform(hashed)
-        predicted = scored.withColumn(
-            "predicted_lang", F.get(names, F.col("prediction").cast("int"))
-        )
+        predicted = scored.withColumn("predicted_lang", names[F.col("prediction").cast("int")])
     return predicted.select("article_id", "named_lang", "held_out", "predicted_lang").distinct()
 
 
@@ -76,7 +74,9 @@ def language_topics(
     if not vocabulary:
         return local_table(articles.sparkSession, [], _TOPICS_SCHEMA)
 
-    counted = counter.transform(corpus).drop("words").repartition(task_count(corpus), "article_id")
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, size // _ARTICLES_PER_TASK)
+    counted = counter.transform(corpus).drop("words").repartition(tasks, "article_id")
     documents = materialize(counted.sortWithinPartitions("article_id"), "topic-documents")
     # The online updates add up to one pass over a large corpus, and to several over a small one.
     rate = min(1.0, max(1 / _TOPIC_UPDATES, _MIN_ARTICLES_PER_UPDATE / size))

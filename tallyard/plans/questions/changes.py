@@ -17,7 +17,7 @@ _FIELDS = ("posting_type", "accepted_answer", "parent_id", "score", "tag")
 
 
 def store_postings(store: Store, postings: DataFrame, with_high_scores: bool = False) -> None:
-    """Store a snapshot of the postings, which any change outranks, and if wanted its scores."""
+    """Start the store from a snapshot, which any change outranks, and if wanted score it."""
     unchanged = postings.select(
         "id",
         *_FIELDS,
@@ -25,10 +25,11 @@ def store_postings(store: Store, postings: DataFrame, with_high_scores: bool = F
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("last_change_id"),
     )
-    stored = store.replace(POSTINGS, unchanged)
-    if with_high_scores:
-        store.replace(HIGH_SCORES, _scores(stored).withColumn(DELETED, F.lit(False)))
-    store.commit()
+    with store.transaction():
+        store.start_over()
+        stored = store.upsert(POSTINGS, unchanged)
+        if with_high_scores:
+            store.upsert(HIGH_SCORES, _scores(stored).withColumn(DELETED, F.lit(False)))
 
 
 def apply_changes(store: Store, changes: DataFrame, batch: str) -> None:
@@ -46,10 +47,10 @@ def apply_changes(store: Store, changes: DataFrame, batch: str) -> None:
         "changed_at",
         F.col("change_id").alias("last_change_id"),
     )
-    written = store.upsert(POSTINGS, POSTINGS.resolve(versions))
-    if store.has(HIGH_SCORES):
-        store.upsert(HIGH_SCORES, _rescored(store, written.select("id")))
-    store.commit(batch)
+    with store.transaction(batch):
+        written = store.upsert(POSTINGS, POSTINGS.resolve(versions))
+        if store.has(HIGH_SCORES):
+            store.upsert(HIGH_SCORES, _rescored(store, written.select("id")))
 
 
 def current_postings(store: Store) -> DataFrame:

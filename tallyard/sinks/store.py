@@ -5,12 +5,13 @@ make up each table, and publishing that file is the only step that readers can s
 half-way therefore leaves the previous revision intact, and nothing is ever overwritten or deleted.
 
 An upsert writes only its own rows. Reading a keyed table picks the winning row of each key, and
-``compact`` stores that outcome so that later reads have less to resolve.
+``compact`` stores that outcome so that reading is a plain scan again.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,6 +87,16 @@ class Store:
         self._batches: list[str] = stored.get("batches", [])
         self.properties: dict = stored.get("properties", {})
 
+    @contextmanager
+    def transaction(self, batch: str | None = None) -> Iterator[None]:
+        """Commit the changes made in a ``with`` block, or roll them back if it fails."""
+        try:
+            yield
+            self.commit(batch)
+        except BaseException:
+            self.rollback()
+            raise
+
     def has(self, table: Table) -> bool:
         """Whether ``table`` has been written."""
         return table.name in self._tables
@@ -105,7 +116,8 @@ class Store:
             return rows
         if keys is not None:
             rows = lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-        return table.visible(table.resolve(rows))
+        is_compact = self._tables[table.name]["compact"]
+        return table.visible(rows if is_compact else table.resolve(rows))
 
     def versions(self, table: Table) -> DataFrame:
         """Every stored row of ``table``, including superseded rows and deletions."""
@@ -131,10 +143,17 @@ class Store:
         for table in tables:
             self._tables.pop(table.name, None)
 
+    def start_over(self) -> None:
+        """Leave all tables out of the next revision, and forget which batches were applied."""
+        self._tables, self._batches = {}, []
+
     def route(
         self, rows: DataFrame, table_name: Column, columns: Mapping[Table, Sequence[str]]
     ) -> dict[Table, DataFrame]:
-        """Upsert each row into the table that it names, all in a single pass over ``rows``."""
+        """Upsert each row into the table that it names, all in a single pass over ``rows``.
+
+        Each table keeps only its ``columns``, which for a keyed table include its version.
+        """
         folder = self._new_part()
         routed = rows.withColumn("destination", table_name)
         routed.write.partitionBy("destination").parquet(f"{self.path}/{folder}")
@@ -149,7 +168,9 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite ``table`` with one row per key."""
-        self._fold(table, list(self._tables[table.name]["parts"]))
+        entry = self._tables[table.name]
+        self._fold(table, list(entry["parts"]))
+        entry["compact"] = True
 
     def unused_folders(self) -> list[str]:
         """The data folders that this revision does not need, for an operator to clear away.
@@ -194,6 +215,7 @@ class Store:
         entry = self._tables.setdefault(table.name, {"schema": schema.jsonValue(), "parts": {}})
         if _column_types(schema) != _column_types(StructType.fromJson(entry["schema"])):
             raise InputError(f"the new rows do not have the columns of table {table.name}")
+        entry["compact"] = False
         for part in parts:
             entry["parts"][part] = files.size_of(self.spark, f"{self.path}/{part}")
 

@@ -51,8 +51,8 @@ class StreamTarget:
                 # The tables got this batch before a crash, but the stream's state still needs it.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(store, batch)
-                store.commit(name)
+                with store.transaction(name):
+                    apply(store, batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (

@@ -99,7 +99,7 @@ def test_latest_per_key_takes_the_winner_whole(spark, summed):
     assert rows_of(latest) == [(1, 2, None, 3 if summed else 1), (2, None, "only", 1)]
 
 
-@pytest.mark.parametrize("bounds", [[], [3], [-5, 0, 1, 7, 8], list(range(-8, 8))])
+@pytest.mark.parametrize("bounds", [[], [3], [-5, 0, 1, 7, 8], range(-8, 8), range(-9, 12, 2)])
 def test_range_of_counts_the_lower_bounds(spark, bounds):
     found = spark.range(-10, 10).select("id", positions.range_of(F.col("id"), bounds))
     assert rows_of(found) == [(v, sum(bound < v for bound in bounds)) for v in range(-10, 10)]

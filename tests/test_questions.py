@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyard.plans.questions import changes, scores, threads
+from tallyard.plans.questions import changes, queries, scores, threads
 from tallyard.plans.questions.equivalent_sql import HIGH_SCORE_REFRESH, POSTING_CHANGES_MERGE
 from tallyard.sinks.store import Store
 from tallyard.sources.languages import Languages
@@ -69,6 +69,12 @@ def test_changes_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path)
     assert_matches_sql(compared, HIGH_SCORE_REFRESH, awkward_dir)
 
 
+def test_a_job_can_run_again_on_the_same_store(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        merged = queries.posting_changes_merge(spark, awkward_dir, output_dir=str(tmp_path))
+        assert_matches_sql(merged, POSTING_CHANGES_MERGE, awkward_dir)
+
+
 def test_a_failed_merge_leaves_the_previous_tables(spark, awkward_dir, tmp_path, monkeypatch):
     store = Store(spark, str(tmp_path))
     changes.store_postings(store, read_table(spark, awkward_dir, "postings"), with_high_scores=True)
@@ -77,6 +83,6 @@ def test_a_failed_merge_leaves_the_previous_tables(spark, awkward_dir, tmp_path,
     monkeypatch.setattr(changes, "_rescored", lambda *_: failing)
     with pytest.raises(PySparkException, match="out of luck"):
         changes.apply_changes(store, read_table(spark, awkward_dir, "posting_changes"), "feed")
-    published = Store(spark, store.path)
-    assert rows_of(changes.current_postings(published)) == before
-    assert not published.has_applied("feed")
+    for view in (Store(spark, store.path), store):
+        assert rows_of(changes.current_postings(view)) == before
+        assert not view.has_applied("feed")

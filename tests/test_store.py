@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyard import InputError, files, workspace
 from tallyard.operators.small import local_table
 from tallyard.sinks.store import Store, Table
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 LOG = Table("log")
 LAST_WRITTEN = Table("last_written", key=("id",))
@@ -45,6 +45,15 @@ def test_an_older_row_undoes_neither_a_change_nor_a_deletion(reopen, records):
     assert rows_of(store.read(VERSIONED)) == [(1, 5), (3, 6)]
 
 
+def test_a_compacted_table_is_read_without_a_shuffle(reopen, records):
+    store = reopen()
+    with store.transaction():
+        store.upsert(VERSIONED, records((1, 1, False), (1, 2, False), (2, 1, True)))
+        store.compact(VERSIONED)
+    assert rows_of(reopen().read(VERSIONED)) == [(1, 2)]
+    assert "Exchange" not in plan_of(reopen().read(VERSIONED))
+
+
 def test_without_a_version_the_last_write_wins(reopen, records):
     store = reopen()
     for version in (9, 3, 5):
