@@ -108,7 +108,7 @@ def _run(options: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
-        print(f"{name:<36}{query.__doc__}")
+        print(f"{name:<36}{query.__doc__.splitlines()[0]}")
 
 
 def _spark() -> SparkSession:

@@ -15,18 +15,28 @@ from tallyard.workspace import scratch_folder
 
 
 def language_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole ranking job on the archived dump: read its files, index them, rank."""
+    """Run the whole ranking job on the archived dump: read its files, index them, rank.
+
+    Every language gets a row. ``articles`` is counted in the dump and ``indexed_articles`` in the
+    index, where a language that nobody mentions has no entry. A repeated line is another article.
+    """
     dump = export_lines(read_table(spark, data_dir, "article_lines"))
     return rank_dump(spark, dump, read_languages(spark, data_dir)).ranking
 
 
 def language_ranking_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the mentioned languages straight from the texts, the cheapest way to a ranking."""
+    """Rank the mentioned languages straight from the texts, the cheapest way to a ranking.
+
+    Every article row counts, copies too. Languages that nobody mentions are left out.
+    """
     return ranking.rank_languages(*_articles_and_languages(spark, data_dir))
 
 
 def language_ranking_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the language index, then rank the languages by the sizes of its entries."""
+    """Store the language index, then rank the languages by the sizes of its entries.
+
+    The rows are those of ``language_ranking_one_pass``, so this also checks the index.
+    """
     articles, languages = _articles_and_languages(spark, data_dir)
     return index.rank_from_index(_stored_index(articles, languages), languages)
 
@@ -34,14 +44,21 @@ def language_ranking_from_index(spark: SparkSession, data_dir: str) -> DataFrame
 def articles_mentioning_language(
     spark: SparkSession, data_dir: str, lang: str = "C++"
 ) -> DataFrame:
-    """Select the articles that mention one language, and count them."""
+    """Pull out everything written about one language, C++ unless another is named.
+
+    The rows come back as they are, copies too, and each carries their total as ``matches``.
+    """
     return mentions.mentioning_with_count(read_table(spark, data_dir, "articles"), lang)
 
 
 def language_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the index from languages to articles, and list its entries with their sizes."""
+    """File the articles under the languages that they mention, for lookups without a scan.
+
+    There is an entry per language and article row that mentions it, copies too. The stored index
+    also has the texts; ``index.read_index`` reads one language of it.
+    """
     stored = _stored_index(*_articles_and_languages(spark, data_dir), output_dir)
     return index.with_entry_sizes(stored).select("lang", "article_id", "title", "lang_articles")
 
@@ -49,7 +66,11 @@ def language_index(
 def language_index_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the edits to the stored articles and index, and show which entries came and went."""
+    """Bring the stored index up to date from the edit feed, without searching old texts again.
+
+    An article's newest edit decides its state. ``status`` tells whether an entry was kept, added or
+    removed, and a removed one shows the title it last had.
+    """
     articles, languages = _articles_and_languages(spark, data_dir)
     store = Store(spark, output_dir or scratch_folder(spark, "articles"))
     refresh.store_articles(store, articles, languages)
@@ -59,13 +80,21 @@ def language_index_refresh(
 
 
 def keyword_list_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the keywords of every user's list by the articles that mention them."""
+    """Give every user's keyword list its own ranking, all from one pass over the texts.
+
+    Each list has a row per distinct keyword, also for those found nowhere. Copies of an article all
+    count, and equal counts keep their order in the list.
+    """
     lists = read_table(spark, data_dir, "keyword_lists")
     return keywords.rank_keywords(read_table(spark, data_dir, "articles"), lists)
 
 
 def keyword_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every keyword list as a search for the articles that mention all of its keywords."""
+    """Answer saved searches: a list matches an article that has each of its keywords.
+
+    There is a row per list and distinct article. ``hits`` is how often the list's keywords occur in
+    the article altogether.
+    """
     lists = read_table(spark, data_dir, "keyword_lists")
     return keywords.search(read_table(spark, data_dir, "articles"), lists)
 
@@ -73,43 +102,74 @@ def keyword_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_index_blocks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the index of all tokens in blocks, to answer later keywords without the texts."""
+    """Index every token ahead of time, so that a new keyword needs no scan of the texts.
+
+    A row holds up to 1,000 ascending ``article_ids`` of one token. ``token_articles`` is the
+    token's number of distinct articles.
+    """
     blocks = vocabulary.token_blocks(read_table(spark, data_dir, "articles"))
     return vocabulary.write_token_blocks(blocks, output_dir or scratch_folder(spark, "token-index"))
 
 
 def language_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the languages that share articles, and how strongly they overlap."""
+    """See which languages tend to be written about together.
+
+    Each pair appears once, in list order, with its counts of distinct articles. ``jaccard`` is the
+    share of their articles that mention both.
+    """
     return mentions.co_mentions(*_articles_and_languages(spark, data_dir))
 
 
 def language_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten articles that name each language most often."""
+    """Get a reading list per language: the ten articles with the most mentions of it.
+
+    ``mentions`` and ``tokens`` count occurrences. The lower id wins a tie, and copies count once.
+    """
     return mentions.top_articles(*_articles_and_languages(spark, data_dir))
 
 
 def language_ranking_loose_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the token rule misses through case, punctuation and markup."""
+    """Check whether the ranking holds up when ``java`` and ``[[Java]]`` count as well.
+
+    Every language gets a count of article rows and a place under each rule. A loose match ignores
+    ASCII case, and needs only that no letter, digit, ``+`` or ``#`` touches the name.
+    """
     return ranking.compare_loose_matching(*_articles_and_languages(spark, data_dir))
 
 
 def sampled_language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the ranking from a repeatable tenth of the articles."""
+    """Get a quick estimate of the ranking by searching a 10% sample of the articles.
+
+    Articles are drawn by a hash of their id. Every language gets its count in the sample and the
+    estimate that follows from it.
+    """
     return ranking.preview_ranking(*_articles_and_languages(spark, data_dir))
 
 
 def language_associated_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest keywords: the twenty tokens most characteristic of each language's articles."""
+    """Propose twenty more keywords per language, from the words that go with its name.
+
+    ``lift`` is how many times likelier an article is to mention the language if it has the token. A
+    token must share five distinct articles with the language to be considered.
+    """
     return vocabulary.associated_tokens(*_articles_and_languages(spark, data_dir))
 
 
 def approx_language_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each language's vocabulary and the whole table's, to size an index."""
+    """Gauge how large a token index would be, per language and overall.
+
+    ``articles`` and ``tokens`` are exact, without copies. ``distinct_tokens`` comes from a sketch
+    and is typically within 1%. The row ``all`` covers every article.
+    """
     return vocabulary.vocabulary_sizes(*_articles_and_languages(spark, data_dir))
 
 
 def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank keywords without a list: every token that one article in a hundred mentions."""
+    """Discover candidate keywords: all tokens that occur in 1% of the articles or more.
+
+    ``articles`` is the number of distinct articles with the token. An estimate would do for this
+    purpose, but the count is exact.
+    """
     return vocabulary.frequent_tokens(read_table(spark, data_dir, "articles"))
 
 

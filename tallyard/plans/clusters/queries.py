@@ -27,7 +27,11 @@ START_SETS = tuple(f"start_{number}" for number in range(1, 9))
 
 
 def question_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole clustering job on the archived export's files, and print its report."""
+    """Run the whole clustering job on the archived export's files, and print its report.
+
+    Each center has a row with where it started, where it ended and what its cluster holds. The
+    start is three random points per language; a center without points has null figures.
+    """
     export = export_lines(read_table(spark, data_dir, "posting_lines"))
     result = ClusteringJob(read_languages(spark, data_dir)).run(spark, export)
     print(result.report())
@@ -35,7 +39,11 @@ def question_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_clustering_low_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster with the languages only 10 apart, so that clusters mix them, and print the report."""
+    """Cluster with the languages only 10 apart, so that clusters mix them, and print the report.
+
+    The columns are those of ``question_clustering_job``. The points come from the postings table,
+    and the start is drawn regardless of language.
+    """
     job = ClusteringJob(read_languages(spark, data_dir), spread=10)
     result = job.run_on_table(read_table(spark, data_dir, "postings"))
     print(result.report())
@@ -43,7 +51,11 @@ def question_clustering_low_spread_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def clustering_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything in the posting export that would abort a strict clustering run."""
+    """Dry-run the strict clustering job, collecting all its objections instead of the first.
+
+    A row counts the malformed lines of a file, the answered questions with no tag or with one
+    unlisted tag, or the points of a language that has too few. A clean export gives no rows.
+    """
     job = ClusteringJob(read_languages(spark, data_dir))
     return job.check_input(read_table(spark, data_dir, "posting_lines"))
 
@@ -51,7 +63,11 @@ def clustering_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_vectors(
     spark: SparkSession, data_dir: str, spread: int = SPREAD, strict: bool = False
 ) -> DataFrame:
-    """Turn answered questions into (language, score) points, reporting those without a language."""
+    """Prepare the input of clustering: a point for each answered question of a listed language.
+
+    There is a row per question. Tags must equal a language exactly; with ``strict``, any other tag
+    on an answered question is an error.
+    """
     axis = LanguageAxis(read_languages(spark, data_dir), spread)
     answered = answered_questions(read_table(spark, data_dir, "postings"), axis)
     points, _ = screen_points(answered, strict)
@@ -59,18 +75,28 @@ def question_vectors(
 
 
 def seed_sample_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw start centers: three random points of each language, however skewed they are."""
+    """Pick a stratified start for k-means, with three points for even the rarest language.
+
+    The draw is repeatable. ``draw_no`` numbers a language's points by question id.
+    """
     return seeds.draw_per_language(*_points_and_axis(spark, data_dir))
 
 
 def seed_sample_global(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw start centers regardless of language: 45 random points."""
+    """Pick a start for k-means as a simple random sample of 45 points.
+
+    The draw is repeatable. ``draw_no`` numbers the points by question id.
+    """
     points, _ = _points_and_axis(spark, data_dir)
     return seeds.draw_overall(points)
 
 
 def seed_sample_spread_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose 45 start centers that also cover rare languages and rare high scores."""
+    """Pick a start for k-means greedily, so that small languages and top scores get centers.
+
+    The chosen points lie at different places. Each row says how many ``questions`` are nearest to
+    its point, and their summed squared distances as ``cost``.
+    """
     points, _ = _points_and_axis(spark, data_dir)
     return seeds.spread_out(points)
 
@@ -78,18 +104,29 @@ def seed_sample_spread_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_center_assignment(
     spark: SparkSession, data_dir: str, centers: str = "fine"
 ) -> DataFrame:
-    """Label every question with the nearest of several thousand centers."""
+    """Map the questions onto a given set of centers, which may be thousands strong.
+
+    There is a row per point, with its squared distance to that center of the set ``centers``.
+    """
     points, _ = _points_and_axis(spark, data_dir)
     return reports.assign(points, read_centers(spark, data_dir, centers))
 
 
 def kmeans_step(spark: SparkSession, data_dir: str, centers: str = "coarse") -> DataFrame:
-    """Run one k-means update: the new centers, their moves, and whether they have converged."""
+    """Inspect a single round of k-means: where each center would go, and how far.
+
+    There is a row per center of the set ``centers``. Moves are squared distances, and
+    ``total_shift`` and ``converged`` are the same on all rows.
+    """
     return fitting.step(_locations(spark, data_dir), read_centers(spark, data_dir, centers))
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, start: str = "start_1") -> DataFrame:
-    """Fit k-means from given start centers until they converge."""
+    """Iterate k-means from a stored set of centers until they settle.
+
+    A row gives a center's final place and the questions nearest to it there. ``rounds`` and
+    ``converged`` describe the whole fit.
+    """
     locations = materialize(_locations(spark, data_dir), "locations")
     last = fitting.fit(locations, read_centers(spark, data_dir, start))
     converged = F.lit(fitting.UNTIL_SETTLED.converged(last))
@@ -97,7 +134,11 @@ def kmeans_fit(spark: SparkSession, data_dir: str, start: str = "start_1") -> Da
 
 
 def kmedians_fit(spark: SparkSession, data_dir: str, start: str = "start_3") -> DataFrame:
-    """Cluster around medians, so that a few extreme scores do not drag the centers."""
+    """Iterate k-medians, which the long tail of the scores disturbs less than k-means.
+
+    Points choose their center by Manhattan distance, and the fit ends when nothing moves. A row
+    gives a center's final place and its questions.
+    """
     locations = materialize(_locations(spark, data_dir), "locations")
     centers = read_centers(spark, data_dir, start)
     last = fitting.fit(locations, centers, stop=fitting.UNTIL_STILL, method=fitting.K_MEDIANS)
@@ -111,7 +152,11 @@ def kmeans_trace_with_restart(
     pause_after: int = 2,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit k-means with a stored history, stop early, resume from it, and list every move."""
+    """Run a fit that can be interrupted: pause it, pick it up again, and return its history.
+
+    There is a row per round and center, with its place before and after. Given the ``output_dir``
+    of an earlier run on the same data, the fit carries on from there.
+    """
     locations = materialize(_locations(spark, data_dir), "locations")
     centers = read_centers(spark, data_dir, start)
     folder = output_dir or scratch_folder(spark, "fit-history")
@@ -124,7 +169,11 @@ def kmeans_trace_with_restart(
 def kmeans_best_of_starts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit k-means from eight starts, compare their costs, and store the best fit's centers."""
+    """Guard against a poor local optimum: fit eight starts and store the cheapest one's centers.
+
+    There is a row per start. ``cost`` sums the squared distances from all points to their final
+    centers, and ``used_centers`` counts the centers that have points.
+    """
     locations = materialize(_locations(spark, data_dir), "locations")
     fits = fitting.fit_all(locations, read_center_sets(spark, data_dir, START_SETS))
     compared = materialize(fitting.compare_fits(locations, fits), "fits")
@@ -137,7 +186,11 @@ def kmeans_best_of_starts(
 def kmeans_cluster_count_sweep(
     spark: SparkSession, data_dir: str, max_per_language: int = 6
 ) -> DataFrame:
-    """Fit k-means with one to six centers per language, to choose the number of clusters."""
+    """Get the data for an elbow plot, by fitting one to six centers per language.
+
+    There is a row per number of ``clusters``, with the figures of ``kmeans_best_of_starts``. Each
+    language's centers start at the scores 1, 4, 16 and so on.
+    """
     points, axis = _points_and_axis(spark, data_dir)
     locations = materialize(locations_of(points), "locations")
     ladders = (seeds.ladder_start(axis, each) for each in range(1, max_per_language + 1))
@@ -148,7 +201,11 @@ def kmeans_cluster_count_sweep(
 
 
 def cluster_report(spark: SparkSession, data_dir: str, centers: str = "coarse") -> DataFrame:
-    """Report each cluster's dominant language, its share, the size and the mean score."""
+    """Summarise what is in each cluster: its main language, its size and its typical score.
+
+    Centers without points are left out. Percentages and means are truncated, the order is by
+    ascending mean score, and ``report_line`` is the row ready to print.
+    """
     points, axis = _points_and_axis(spark, data_dir)
     described = reports.describe(locations_of(points), read_centers(spark, data_dir, centers), axis)
     return reports.with_report_lines(described)
@@ -157,21 +214,32 @@ def cluster_report(spark: SparkSession, data_dir: str, centers: str = "coarse")
 def cluster_score_quartiles(
     spark: SparkSession, data_dir: str, centers: str = "start_1"
 ) -> DataFrame:
-    """Give each cluster's true median and quartiles of the high score, which a mean hides."""
+    """Get a box plot's figures per cluster, since scores are too skewed for a mean alone.
+
+    Centers without points are left out. The quantiles are exact, interpolating between neighbours.
+    """
     return reports.score_quartiles(
         _locations(spark, data_dir), read_centers(spark, data_dir, centers)
     )
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, centers: str = "start_1") -> DataFrame:
-    """Measure how well separated the clusters are, by the silhouette of all their points."""
+    """Score a clustering by whether its points sit closer to their own cluster than to others.
+
+    Each cluster with points gets their mean silhouette: near 1 if they are far from all other
+    clusters, and below 0 if they are closer to another than to their own.
+    """
     return reports.silhouette(_locations(spark, data_dir), read_centers(spark, data_dir, centers))
 
 
 def cluster_migration(
     spark: SparkSession, data_dir: str, old: str = "start_1", new: str = "start_2"
 ) -> DataFrame:
-    """Count the questions that move from each cluster of one center set to each of another."""
+    """Preview a change of centers, as the flows of questions between old and new clusters.
+
+    There is a row per pair of centers that share questions, with the part of the old cluster that
+    these make up and the squared distance between the two centers.
+    """
     sets = read_center_sets(spark, data_dir, [old, new])
     return reports.migration(_locations(spark, data_dir), sets[old], sets[new])
 
@@ -179,7 +247,10 @@ def cluster_migration(
 def cluster_outlying_questions(
     spark: SparkSession, data_dir: str, centers: str = "start_1"
 ) -> DataFrame:
-    """List the five questions in each cluster that its center describes worst."""
+    """Surface the five least typical questions of every cluster.
+
+    These are the points farthest from their center; the lower question id wins a tie.
+    """
     points, axis = _points_and_axis(spark, data_dir)
     return reports.outliers(points, read_centers(spark, data_dir, centers), axis)
 

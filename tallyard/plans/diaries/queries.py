@@ -16,7 +16,11 @@ from tallyard.workspace import scratch_folder
 
 
 def time_use_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole report job on the archived CSV files, grouping as coded, and print it."""
+    """Run the whole report job on the archived CSV files, grouping as coded, and print it.
+
+    There is a row per population group of employable people, with mean daily hours to one decimal.
+    Every data line counts, and a total with an unreadable field stays out of its mean.
+    """
     archive = archived_survey(read_table(spark, data_dir, "survey_lines"))
     folder = export_lines(archive.lines, archive.header)
     averages = report.report_from_files(spark, folder)
@@ -27,45 +31,74 @@ def time_use_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_use_report_sql(
     spark: SparkSession, data_dir: str, view: str = "time_use_summary"
 ) -> DataFrame:
-    """Publish the per-person summary as a view, and report from it in SQL."""
+    """Serve analysts who work in SQL: register the summary as a view and query that.
+
+    Each population group gets its mean hours to one decimal, under the documented grouping and with
+    copies counted. ``report.report_sql`` gives the statement.
+    """
     return report.report_from_view(summarize(read_table(spark, data_dir, "diaries")), view)
 
 
 def time_use_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on schema-checked records: the summary and the result share one row type."""
+    """Produce the report behind a schema check, with the same row type going in and out.
+
+    The figures are those of ``time_use_report_sql``; the groups come in ascending order.
+    """
     summary = summarize(read_table(spark, data_dir, "diaries"))
     return report.in_order(report.typed_averages(summary))
 
 
 def time_use_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each employable person's diary to three labels and three totals in hours."""
+    """Condense every employable person's diary to who they are and their hours per group.
+
+    Copies stay. A total is null if one of its minute columns is, and nothing is rounded.
+    """
     return summarize(read_table(spark, data_dir, "diaries"), keep=["case_id"])
 
 
 def time_use_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the coded grouping of travel moves the averages from the documented one."""
+    """Quantify what switching between the two rule sets for travel does to the report.
+
+    Each population group gets its unrounded mean hours of work and of other activities under both
+    rule sets, with copies counted.
+    """
     return groups.compare_rules(read_table(spark, data_dir, "diaries"))
 
 
 def time_use_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give mean hours and median work per group, with all subtotals and a grand total."""
+    """Break the report down by any of its three labels, adding the median hours of work.
+
+    The label ``all`` marks a subtotal, which averages over people and not over groups. Copies count
+    once.
+    """
     return groups.subtotals(read_table(spark, data_dir, "diaries"))
 
 
 def time_use_weighted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each year's population averages, and the change in work from the year before."""
+    """Track time use over the years, scaled from the respondents up to the population.
+
+    There is a row per year and population group. Each case counts once, by its weight if that is
+    positive and finite; ``people`` is the sum of the weights.
+    """
     return groups.weighted_trend(read_table(spark, data_dir, "diaries"))
 
 
 def time_use_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95% confidence intervals on each group's mean working hours by resampling."""
+    """Say how certain the mean working hours are, with a 95% bootstrap interval per group.
+
+    The bounds come from 200 repeatable resamples of the distinct cases whose work is fully
+    recorded.
+    """
     return groups.bootstrap_work_hours(read_table(spark, data_dir, "diaries"))
 
 
 def time_use_yearly_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the earlier years' totals, add the last year, and report the running averages."""
+    """Extend the running report by the newest year, using stored totals for the others.
+
+    A row covers a population group's diaries, copies too, from the first year up to its own.
+    """
     diaries = read_table(spark, data_dir, "diaries")
     [(last_year,)] = diaries.agg(F.max("survey_year")).collect()
     store = Store(spark, output_dir or scratch_folder(spark, "yearly-totals"))
@@ -77,36 +110,63 @@ def time_use_yearly_refresh(
 def diary_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the diaries into clean and quarantined ones, and list every problem found."""
+    """Sort the diaries into a clean table and a quarantine, and say what is wrong with which.
+
+    There is a row per case and problem: a repeated case, a bad status, sex or age, missing or
+    negative minutes, or a day that does not have 1,440 minutes.
+    """
     store = Store(spark, output_dir or scratch_folder(spark, "validated-diaries"))
     return validation.validate(store, read_table(spark, data_dir, "diaries"))
 
 
 def diary_long_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the wide, sparse diaries into one row per diary and activity."""
+    """Unpivot the minute columns, for tools that want a row per case and activity.
+
+    Zeros are left out, while null and negative minutes stay. Copies count once.
+    """
     return breakdown.long_format(read_table(spark, data_dir, "diaries"))
 
 
 def activity_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each minute column's groups under both rule sets, and how much time it holds."""
+    """Audit the grouping rules: where each column's minutes end up under either rule set.
+
+    There is a row per rule set, column and group, where the group may be ``none``.
+    ``total_minutes`` sums the column over all rows as they are.
+    """
     return breakdown.column_groups(read_table(spark, data_dir, "diaries"))
 
 
 def activity_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report time and participation per category, subcategory and single activity."""
+    """Drill down the activity codes, with the minutes and the people at each of the three levels.
+
+    There is a row per code prefix. Only positive minutes count, and a case takes part in a prefix
+    once, however many of its activities fall under it.
+    """
     return breakdown.hierarchy_totals(read_table(spark, data_dir, "diaries"))
 
 
 def top_activities_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten activities on which each population group spends the most time."""
+    """Profile each population group by its ten most time-consuming activities.
+
+    Only positive minutes count, and copies count once. ``mean_minutes`` is per person of the group,
+    whether or not they did the activity.
+    """
     return breakdown.top_activities(read_table(spark, data_dir, "diaries"))
 
 
 def activity_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of activity crowd each other out, as correlations of all categories."""
+    """Find the trade-offs within a day, by correlating the minutes of the categories.
+
+    There is a row per pair of categories. Only the distinct cases that account for all 1,440
+    minutes are used.
+    """
     return categories.correlations(read_table(spark, data_dir, "diaries"))
 
 
 def activity_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the three main directions in which people's days differ."""
+    """Boil the variation between days down to its first three principal components.
+
+    There is a row per component and category, from the cases that account for all 1,440 minutes.
+    ``variance_share`` is the part of all variance that the component explains.
+    """
     return categories.principal_components(read_table(spark, data_dir, "diaries"))

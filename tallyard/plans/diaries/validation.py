@@ -24,7 +24,7 @@ def validate(store: Store, diaries: DataFrame) -> DataFrame:
     others = [name for name in diaries.columns if name not in activities]
     packed = diaries.select(*others, row_array(activities).alias("day"), F.lit(1).alias("copies"))
     cases = latest_per_key(packed, ["case_id"], version=["case_id"], summed=["copies"])
-    judged = cases.withColumn("problems", _problems()).selectExpr(
+    checked = cases.withColumn("problems", _problems()).selectExpr(
         *map(quoted, others),
         *(f"day[{position}] AS {name}" for position, name in enumerate(activities)),
         "problems",
@@ -33,8 +33,8 @@ def validate(store: Store, diaries: DataFrame) -> DataFrame:
     destination = F.when(is_clean, CLEAN.name).otherwise(QUARANTINE.name)
     with store.transaction():
         store.drop(CLEAN, QUARANTINE)
-        columns = dict.fromkeys((CLEAN, QUARANTINE), judged.columns)
-        stored = store.route(judged, destination, columns)
+        columns = dict.fromkeys((CLEAN, QUARANTINE), checked.columns)
+        stored = store.route(checked, destination, columns)
     clean, quarantined = (rows.select("case_id", "problems") for rows in stored.values())
     return clean.union(quarantined).select("case_id", F.explode("problems").alias("problem"))
 

@@ -2,7 +2,7 @@
 
 ARTICLE_DUMP_LOAD = """
 WITH marked AS (SELECT *, instr(line, '</title><text>') AS mark FROM article_lines),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN mark = 0 THEN 'no_mark'
                    WHEN mark - 1 < 14 THEN 'short_head'
                    WHEN length(line) - (mark + 13) < 16 THEN 'short_tail' END AS problem
@@ -12,7 +12,7 @@ SELECT line_id,
        CASE WHEN problem IS NULL THEN substr(line, 15, mark - 15) END AS title,
        CASE WHEN problem IS NULL THEN substr(line, mark + 14, length(line) - mark - 29) END AS text,
        problem
-FROM judged
+FROM checked
 """
 
 POSTING_FILE_LOAD = """
@@ -22,7 +22,7 @@ numbers AS (
                FOR v IN f[1:5]] AS n
     FROM split
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN len(f) < 5 THEN 'too_few_fields'
                    WHEN try_cast(n[1] AS INT) IS NULL OR n[2] IS NULL
                      OR (n[3] IS NULL AND f[3] <> '') OR (n[4] IS NULL AND f[4] <> '')
@@ -31,9 +31,9 @@ judged AS (
 )
 SELECT line_id, n[1]::INT AS posting_type, n[2] AS id, n[3] AS accepted_answer, n[4] AS parent_id,
        n[5]::INT AS score, nullif(f[6], '') AS tag, problem
-FROM judged WHERE problem IS NULL
+FROM checked WHERE problem IS NULL
 UNION ALL BY NAME
-SELECT line_id, problem FROM judged WHERE problem IS NOT NULL
+SELECT line_id, problem FROM checked WHERE problem IS NOT NULL
 """
 
 # The header's columns, the data lines, and one cell per data line and column.

@@ -15,7 +15,11 @@ from tallyard.workspace import scratch_folder
 def article_dump_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the article dump, and list every line's title and text or else its problem."""
+    """Load the article dump, and list every line's title and text or else its problem.
+
+    A line's problem is that it has no mark between title and text, or too little before or after
+    it. Such lines are kept unchanged in the quarantine table.
+    """
     store = Store(spark, output_dir or scratch_folder(spark, "article-load"))
     loading.load_articles(store, read_table(spark, data_dir, "article_lines"))
     return loading.line_outcomes(store, loading.ARTICLES)
@@ -24,7 +28,11 @@ def article_dump_load(
 def posting_file_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the posting export, and list every line's typed fields or else its problem."""
+    """Load the posting export, and list every line's typed fields or else its problem.
+
+    A line's problem is too few fields or a bad integer. Such lines are kept unchanged in the
+    quarantine table; repeated lines and ids are all loaded.
+    """
     store = Store(spark, output_dir or scratch_folder(spark, "posting-load"))
     loading.load_postings(store, read_table(spark, data_dir, "posting_lines"))
     return loading.line_outcomes(store, loading.POSTINGS)
@@ -33,17 +41,28 @@ def posting_file_load(
 def survey_file_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the time-use files into a wide table, and describe each case's latest release."""
+    """Load the time-use files into a wide table, and describe each case's latest release.
+
+    A row gives the line that a case's stored values come from, its codes, its total minutes and its
+    number of empty fields. A bad line is quarantined and replaces nothing.
+    """
     store = Store(spark, output_dir or scratch_folder(spark, "diary-load"))
     loading.load_survey(store, archived_survey(read_table(spark, data_dir, "survey_lines")))
     return loading.case_overview(store)
 
 
 def survey_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the time-use files' column names and types from the header and all the data."""
+    """Profile the time-use files, to learn their schema before loading a new edition.
+
+    Each column gets the narrowest of int, bigint, double and string that fits all its values, and
+    the number of lines in which it is empty or missing.
+    """
     return infer_columns(archived_survey(read_table(spark, data_dir, "survey_lines")))
 
 
 def survey_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every time-use data line with the column types that fit, to explore a new edition."""
+    """Read every time-use data line with the column types that fit, to explore a new edition.
+
+    The types are those of ``survey_schema_inference``. Empty and missing fields are null.
+    """
     return with_inferred_types(archived_survey(read_table(spark, data_dir, "survey_lines")))

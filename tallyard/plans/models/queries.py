@@ -14,34 +14,58 @@ from tallyard.workspace import scratch_folder
 def diary_day_type_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Label each full diary with one of eight typical kinds of day, and store their profiles."""
+    """Segment the diaries into eight day types, and store a profile of each type.
+
+    Day type 0 is the commonest. ``squared_distance`` is how far the diary's minutes per category
+    are from its type's mean.
+    """
     found = day_types.find_day_types(read_table(spark, data_dir, "diaries"))
     found.profiles.write.parquet(output_dir or scratch_folder(spark, "day-types"))
     return found.diaries
 
 
 def working_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell employed from unemployed people by their day, also where the status is missing."""
+    """Impute employment from how a day was spent, with logistic regression.
+
+    Each case gets the ``probability`` of having a job. The ``held_out`` fifth is never learnt from,
+    so it shows how good the model is.
+    """
     return employment.predict_working_status(read_table(spark, data_dir, "diaries"))
 
 
 def work_hours_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a person's hours of work from status, sex, age and weekday."""
+    """Model hours of work more finely than group means can, by also using the day of the week.
+
+    Each employable case whose work is fully recorded gets ``predicted_hours`` beside the true ones.
+    The ``held_out`` fifth is never learnt from.
+    """
     return employment.predict_work_hours(read_table(spark, data_dir, "diaries"))
 
 
 def answer_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which answers get accepted, and score every answer."""
+    """Estimate each answer's chance of being the accepted one, from its place in its thread.
+
+    Each distinct answer to a known question gets its ``probability``. A fifth of the threads is
+    ``held_out`` and never learnt from.
+    """
     return acceptance.predict_acceptance(read_table(spark, data_dir, "postings"))
 
 
 def article_subject_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which language each article is about, without looking at language names."""
+    """Assign every article to a language by its vocabulary, with the language names hidden.
+
+    ``named_lang`` is set where an article mentions exactly one language; those articles, less the
+    ``held_out`` fifth, are the examples. Every distinct article gets a prediction.
+    """
     articles = read_table(spark, data_dir, "articles")
     return subjects.predict_subjects(articles, read_languages(spark, data_dir))
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the topics of the articles that mention languages, and each language's mix."""
+    """Model the themes that run through the articles on languages.
+
+    There is a row per language and topic, with the topic's ``top_tokens`` and its mean ``share`` in
+    the language's ``articles``. A language's shares add up to 1.
+    """
     articles = read_table(spark, data_dir, "articles")
     return subjects.language_topics(articles, read_languages(spark, data_dir))

@@ -37,5 +37,5 @@ def broken_links(postings: DataFrame) -> DataFrame:
     )
     problem = F.when(is_question(), of_question).otherwise(of_answer)
     linked = spread_join(sources, targets, ["target_id"], "left")
-    judged = linked.select("id", problem.alias("problem"), "linked_id")
-    return judged.where(F.col("problem").isNotNull()).distinct()
+    checked = linked.select("id", problem.alias("problem"), "linked_id")
+    return checked.where(F.col("problem").isNotNull()).distinct()

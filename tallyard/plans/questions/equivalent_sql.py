@@ -72,13 +72,17 @@ QUALIFY place <= 3
 """
 
 ACCEPTED_VERSUS_BEST_ANSWER = f"""
-WITH {THREADS}
-SELECT q.id AS question_id, q.accepted_answer, accepted.score AS accepted_score,
-       first(better.id ORDER BY better.score DESC, better.id) AS best_answer,
-       max(better.score) AS best_score, count(*) AS better_answers
-FROM questions q
-JOIN answers accepted ON accepted.id = q.accepted_answer AND accepted.parent_id = q.id
-JOIN answers better ON better.parent_id = q.id AND better.score > accepted.score
+WITH {THREADS},
+compared AS (
+    SELECT q.id AS question_id, q.accepted_answer, a.id, a.score,
+           max(a.score) FILTER (a.id = q.accepted_answer) OVER (PARTITION BY q.id) AS accepted_score
+    FROM questions q JOIN answers a ON a.parent_id = q.id
+)
+SELECT question_id, accepted_answer, accepted_score,
+       first(id ORDER BY score DESC, id) AS best_answer, max(score) AS best_score,
+       count(*) AS better_answers
+FROM compared
+WHERE score > accepted_score
 GROUP BY ALL
 """
 

@@ -16,67 +16,115 @@ from tallyard.workspace import scratch_folder
 
 
 def question_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every question with each of its answers."""
+    """Join the answers to their questions, a row for each combination.
+
+    This is a plain join, so copies multiply. Unanswered questions and orphaned answers drop out.
+    """
     return threads.pairs(read_table(spark, data_dir, "postings"))
 
 
 def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nest the answers under their question, in blocks so that a huge thread stays usable."""
+    """Turn the flat postings into threads, split so that no record grows without bound.
+
+    A row holds up to 1,000 ``answers`` of one question, in order of id; ``thread_size`` counts
+    those of all its rows. Copies multiply as in ``question_answer_pairs``.
+    """
     return threads.nest_threads(read_table(spark, data_dir, "postings"))
 
 
 def thread_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten nested threads into one row per question and answer, for tools that need that."""
+    """Flatten nested threads into one row per question and answer, for tools that need that.
+
+    Nesting loses nothing: these are the pairs of ``question_answer_pairs``.
+    """
     return threads.flatten_threads(question_threads(spark, data_dir))
 
 
 def thread_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the questions from their nested threads, for teams that keep postings that way."""
+    """Score the questions from their nested threads, for teams that keep postings that way.
+
+    The scores are those of ``question_high_scores``.
+    """
     return threads.score_threads(question_threads(spark, data_dir))
 
 
 def question_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every answered question by its best answer."""
+    """Work out the high score of each question that has been answered.
+
+    Each question appears once, whatever its tag, with its own fields. ``high_score`` is 0 where all
+    its answers are voted down.
+    """
     return scores.high_scores(read_table(spark, data_dir, "postings"))
 
 
 def top_answers_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each question's three best answers and how far each trails the best."""
+    """Pick the top three answers of every thread, with their gap to the leader.
+
+    The lower id wins a tie. ``answers`` is the size of the whole thread, without copies.
+    """
     return threads.top_answers(read_table(spark, data_dir, "postings"))
 
 
 def accepted_versus_best_answer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the questions whose accepted answer is outscored by another."""
+    """Spot the threads in which the voters prefer another answer than the asker did.
+
+    Only an accepted answer from the question's own thread counts. A row names the best answer and
+    says how many distinct answers beat the accepted one.
+    """
     return threads.outscored_acceptances(read_table(spark, data_dir, "postings"))
 
 
 def posting_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the broken links between questions and answers."""
+    """Check referential integrity: the postings whose link does not lead where it should.
+
+    An answer can have no parent, an unknown one, one that is no question, or one that is younger
+    than itself. A question can accept an unknown posting, or one that does not answer it.
+    """
     return audit.broken_links(read_table(spark, data_dir, "postings"))
 
 
 def language_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how well and how fast each language's questions get answered."""
+    """Compare the languages' communities by how often and how fast they answer.
+
+    Every language gets a row, and copies count once. The wait runs from a question to its first
+    answer and is never negative.
+    """
     return by_language.answer_stats(*_postings_and_languages(spark, data_dir))
 
 
 def high_score_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every answered question within its language, so that scores compare across them."""
+    """Make high scores comparable, by giving each question its standing in its own language.
+
+    Equal scores share a ``place``. ``share_below`` is the part of the language's answered questions
+    that score lower.
+    """
     return by_language.standings(*_postings_and_languages(spark, data_dir))
 
 
 def language_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each language's question volume, share and high score month by month."""
+    """Chart the rise and fall of the languages: a monthly series of questions and scores.
+
+    Every language has a row for every UTC month from the first question to the last. A question's
+    high score counts in the month in which it was asked.
+    """
     return by_language.monthly_trend(*_postings_and_languages(spark, data_dir))
 
 
 def approx_answer_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the quartiles and upper percentiles of each language's answer scores."""
+    """Describe how answers are voted on in each language, from the 25th to the 99th percentile.
+
+    An answer takes its question's language. There is a row per language and percentile, whose
+    ``score`` occurs in the data. An estimate would do for this purpose, but it is exact.
+    """
     return by_language.answer_score_percentiles(*_postings_and_languages(spark, data_dir))
 
 
 def language_popularity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each language's standing in the encyclopedia with that on the question site."""
+    """Set how much a language is written about beside how much it is asked about.
+
+    Every language gets its distinct articles and questions, a place by each, and the mean high
+    score of its answered questions.
+    """
     articles = read_table(spark, data_dir, "articles")
     return by_language.compare_popularity(articles, *_postings_and_languages(spark, data_dir))
 
@@ -84,7 +132,11 @@ def language_popularity_comparison(spark: SparkSession, data_dir: str) -> DataFr
 def posting_changes_merge(
     spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the postings and merge the change feed into them, in batches by time of arrival."""
+    """Roll a snapshot of the postings forward through the change feed, a batch at a time.
+
+    The result is the merged table. A posting takes all fields of its newest change, or is gone if
+    that deletes it; ``last_change_id`` is null for one that never changed.
+    """
     store = Store(spark, output_dir or scratch_folder(spark, "postings"))
     changes.store_postings(store, read_table(spark, data_dir, "postings"))
     feed = read_table(spark, data_dir, "posting_changes")
@@ -98,7 +150,11 @@ def posting_changes_merge(
 def high_score_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the high scores, rescore the questions that the feed touches, and compare."""
+    """Rescore just the threads that the change feed touches, and show the effect.
+
+    A question is listed if it has a high score before or after the changes. The score is null on
+    the side where it does not exist or has no answer.
+    """
     store = Store(spark, output_dir or scratch_folder(spark, "high-scores"))
     changes.store_postings(store, read_table(spark, data_dir, "postings"), with_high_scores=True)
     before = store.read(changes.HIGH_SCORES)

@@ -34,6 +34,6 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     is_short = F.size("fields") < len(_INTEGERS)
     problem = F.when(is_short, "too_few_fields").when(is_bad, "bad_integer")
 
-    judged = split.withColumn("problem", evaluated_once(problem))
+    checked = split.withColumn("problem", evaluated_once(problem))
     typed = (F.when(F.col("problem").isNull(), values[name]).alias(name) for name in FIELDS)
-    return judged.select(*lines.columns, *typed, "problem")
+    return checked.select(*lines.columns, *typed, "problem")

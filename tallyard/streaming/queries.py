@@ -19,7 +19,10 @@ from tallyard.streaming.replay import Replay
 def stream_language_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the language ranking current while the dump arrives."""
+    """Maintain a live ranking of the languages over incoming dump lines.
+
+    The result has the mentioned languages only, with the counts of ``language_ranking_job``.
+    """
     job = partial(articles.start_ranking, languages=read_languages(spark, data_dir))
     replay = Replay(spark, data_dir, "article_lines", output_dir)
     return replay.in_any_order(job, F.col("line_id")).read(articles.RANKING)
@@ -28,7 +31,11 @@ def stream_language_ranking(
 def stream_edit_language_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the edited articles that mention each language, taking back what is edited away."""
+    """Maintain live mention counts over the edit feed, which go down as well as up.
+
+    Every language gets a row. ``current_articles`` mention it in their newest edit, and
+    ``former_articles`` only in an older one.
+    """
     job = partial(articles.start_edit_counts, languages=read_languages(spark, data_dir))
     replay = Replay(spark, data_dir, "article_edits", output_dir)
     return replay.in_any_order(job, _arrival()).read(articles.EDIT_COUNTS)
@@ -37,7 +44,10 @@ def stream_edit_language_counts(
 def stream_posting_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the posting export as it arrives, into a table with one row per posting."""
+    """Maintain a table of postings by id from incoming export lines, with a quarantine.
+
+    A posting has the fields of its last well-formed line, and ``deliveries`` counts those lines.
+    """
     replay = Replay(spark, data_dir, "posting_lines", output_dir)
     return replay.in_any_order(questions.start_ingest, F.col("line_id")).read(questions.POSTINGS)
 
@@ -45,7 +55,10 @@ def stream_posting_ingest(
 def stream_question_high_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every question's high score current while postings arrive in any order."""
+    """Maintain live high scores, even where answers overtake their question.
+
+    There is a row per answered question, with its tag and its number of distinct answers.
+    """
     replay = Replay(spark, data_dir, "postings", output_dir)
     return replay.in_any_order(questions.start_high_scores, _arrival()).read(questions.HIGH_SCORES)
 
@@ -53,7 +66,11 @@ def stream_question_high_scores(
 def stream_daily_question_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count new questions per language and day, from repeated and late deliveries."""
+    """Maintain a daily tally of questions that is robust to copies and delays.
+
+    There is a row per language and UTC day of asking. A question that took over 24 hours to arrive
+    counts under ``late_questions`` and is also kept in a table of its own.
+    """
     languages = read_languages(spark, data_dir)
     job = partial(questions.start_daily_counts, languages=languages, forget_after="7 days")
     replay = Replay(spark, data_dir, "postings", output_dir)
@@ -63,7 +80,11 @@ def stream_daily_question_counts(
 def stream_unanswered_questions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each question that gets no answer within a day."""
+    """Watch for questions that are left without an answer for 24 hours.
+
+    The result is the alerts that stand at the end. What matters is when an answer was written, not
+    when it arrived; a question whose day is not over yet has no alert.
+    """
     replay = Replay(spark, data_dir, "postings", output_dir)
     return replay.in_order(questions.start_alerts, _arrival()).read(questions.ALERTS)
 
@@ -71,7 +92,10 @@ def stream_unanswered_questions(
 def stream_cluster_sizes(
     spark: SparkSession, data_dir: str, centers: str = "start_1", output_dir: str | None = None
 ) -> DataFrame:
-    """Keep cluster sizes current as better answers move questions between fixed centers."""
+    """Maintain a live census of fixed clusters, between which rising scores move questions.
+
+    Every center gets its number of questions and their truncated mean high score.
+    """
     job = partial(clusters.start_sizes, **_cluster_parameters(spark, data_dir, centers))
     replay = Replay(spark, data_dir, "postings", output_dir)
     return replay.in_any_order(job, _arrival()).read(clusters.CLUSTER_SIZES)
@@ -80,7 +104,11 @@ def stream_cluster_sizes(
 def stream_kmeans_update(
     spark: SparkSession, data_dir: str, start: str = "start_1", output_dir: str | None = None
 ) -> DataFrame:
-    """Move the cluster centers with every batch, letting old questions fade, to follow drift."""
+    """Run k-means online, favouring recent questions, so that the centers track change.
+
+    A row gives a center's last place, the ``questions`` that moved it there and their ``weight``,
+    which halves with every six months of age.
+    """
     job = partial(clusters.start_moving_centers, **_cluster_parameters(spark, data_dir, start))
     replay = Replay(spark, data_dir, "postings", output_dir)
     return replay.in_order(job, _arrival()).read(clusters.MOVING_CENTERS)
@@ -89,7 +117,10 @@ def stream_kmeans_update(
 def stream_time_use_averages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the time-use averages current while diaries arrive, some of them twice."""
+    """Maintain a live time-use report over incoming diaries, ignoring redeliveries.
+
+    Each population group gets its number of distinct cases and their unrounded mean hours.
+    """
     replay = Replay(spark, data_dir, "diaries", output_dir)
     return replay.in_any_order(diaries.start_averages, F.col("case_id")).read(diaries.AVERAGES)
 
