@@ -1,6 +1,6 @@
 """Arithmetic that stays exact on large tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def exact_product(left: str, right: str) -> Column:
     return F.expr(f"CAST({quoted(left)} AS DECIMAL(19, 0)) * {quoted(right)}")
 
 
-def row_sum(names: Sequence[str], null_as_zero: bool = False) -> Column:
+def row_sum(names: Iterable[str], null_as_zero: bool = False) -> Column:
     """The sum of many columns of one row as a double; by default null if any of them is.
 
     The additions form a balanced tree, because a chain of several hundred overflows the stack

@@ -49,17 +49,11 @@ def column_groups(diaries: DataFrame) -> DataFrame:
 
 
 def hierarchy_totals(diaries: DataFrame) -> DataFrame:
-    """Minutes and participants for every category, subcategory and activity, unused ones too.
-
-    Removing copies leaves each case's entries in one task, which counts it once per prefix.
-    """
+    """Minutes and participants for every category, subcategory and activity, unused ones too."""
     prefixes = [[name[:n] for n in CODE_LENGTHS] for name in minute_columns(diaries.columns)]
     each_level = F.explode(F.get(constant(prefixes, "array<array<string>>"), F.col("position")))
     per_case = (
-        _done(diaries, "case_id")
-        .groupBy("case_id")
-        .agg(F.collect_set(F.struct("position", "minutes")).alias("entries"))
-        .select("case_id", F.inline("entries"))
+        _done(diaries)
         .withColumn("code_prefix", each_level)
         .groupBy("case_id", "code_prefix")
         .agg(F.sum("minutes").alias("minutes"))
@@ -84,8 +78,7 @@ def top_activities(diaries: DataFrame, count: int = 10) -> DataFrame:
     kept = employable(diaries)
     sizes = kept.groupBy(*labels()).agg(F.count_distinct("case_id").alias("diaries"))
     totals = (
-        _done(kept, "case_id", *labels())
-        .distinct()
+        _done(kept, *labels())
         .groupBy(*LABELS, "position")
         .agg(F.sum("minutes").alias("total_minutes"))
     )
@@ -107,7 +100,11 @@ def _entries(diaries: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def _done(diaries: DataFrame, *keep: Column | str) -> DataFrame:
-    return _entries(diaries, *keep).where(F.col("minutes") > 0)
+    """The positive entries without copies, shuffled as one row per case and partitioned by case."""
+    positive = _entries(diaries, "case_id", *keep).where(F.col("minutes") > 0)
+    case = positive.drop("position", "minutes").columns
+    entries = F.collect_set(F.struct("position", "minutes")).alias("entries")
+    return positive.groupBy(*case).agg(entries).select(*case, F.inline("entries"))
 
 
 def _at_position(values: Sequence[str]) -> Column:

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions.numbers import row_sum
 from tallyard.plans.diaries.activities import AS_CODED, DOCUMENTED, GROUPS, OTHER, WORK
 from tallyard.plans.diaries.summary import LABELS, employable, hours, labels, summarize_cases
 
@@ -33,12 +34,19 @@ def pooled_averages() -> list[Column]:
 
 def compare_rules(diaries: DataFrame) -> DataFrame:
     """Each group's mean hours of work and of other activities under both rule sets."""
-    means = (
-        F.avg(hours(diaries, group, rules)).alias(f"{name}_{rules.name}")
-        for name, group in (("work", WORK), ("other", OTHER))
-        for rules in (AS_CODED, DOCUMENTED)
-    )
-    return employable(diaries).groupBy(*labels()).agg(F.count("*").alias("diaries"), *means)
+    totals = {}
+    for name, group in (("work", WORK), ("other", OTHER)):
+        members = {
+            rules.name: set(rules.columns_of(group, diaries.columns))
+            for rules in (AS_CODED, DOCUMENTED)
+        }
+        # The rule sets agree on most columns, whose sum Spark then computes only once.
+        shared = set.intersection(*members.values())
+        for rule_set, columns in members.items():
+            totals[f"{name}_{rule_set}"] = (row_sum(shared) + row_sum(columns - shared)) / 60
+    means = (F.avg(name).alias(name) for name in totals)
+    summary = employable(diaries).withColumns(totals)
+    return summary.groupBy(*labels()).agg(F.count("*").alias("diaries"), *means)
 
 
 def subtotals(diaries: DataFrame) -> DataFrame:
