@@ -1,6 +1,7 @@
 """Cluster centers, and finding the nearest one."""
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ MAX_CENTERS = 100_000
 MANHATTAN = 1
 SQUARED_EUCLIDEAN = 2
 
+_DISTANCES_PER_TASK = 200_000
 _CENTERS = "array<struct<center_index: int, x: double, y: double>>"
 
 
@@ -84,7 +86,7 @@ def with_nearest(
 
 
 class CenterSearch:
-    """Finds nearest centers for the same locations again and again, skipping hopeless centers.
+    """Finds the nearest centers for a stored table of locations, skipping hopeless centers.
 
     The locations of a language lie on one vertical stretch. A center that is farther from all of
     the stretch than another is from its far end gets none of them, so they do not try it.
@@ -93,6 +95,7 @@ class CenterSearch:
     def __init__(self, locations: DataFrame, power: int = SQUARED_EUCLIDEAN):
         stretches = locations.groupBy("x").agg(F.min("y"), F.max("y"), F.count("*"))
         self._stretches = parameter_rows(stretches, MAX_LANGUAGES, "the language axis")
+        self._locations = locations
         self._power = power
 
     def comparisons(self, center_sets: Iterable[Sequence[Center]]) -> int:
@@ -103,6 +106,13 @@ class CenterSearch:
             for x, low, high, locations in self._stretches
         )
 
+    def balanced(self, fits: Mapping[str, Sequence[Center]]) -> DataFrame:
+        """The locations in as many partitions as assigning them to ``fits`` has work for."""
+        locations = self._locations
+        cores = locations.sparkSession.sparkContext.defaultParallelism
+        tasks = min(math.ceil(self.comparisons(fits.values()) / _DISTANCES_PER_TASK), cores)
+        return locations.repartition(tasks, "x", "y") if tasks > 1 else locations.coalesce(1)
+
     def assign(self, locations: DataFrame, fits: Mapping[str, Sequence[Center]]) -> DataFrame:
         """One row per location and named ``fit``, with the columns of ``nearest``."""
         by_x = {

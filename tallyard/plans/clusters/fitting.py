@@ -5,7 +5,6 @@ Several fits share their rounds, so trying eight starts takes as many jobs as th
 """
 
 import logging
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,8 +25,6 @@ from tallyard.workspace import cached
 
 log = logging.getLogger(__name__)
 
-_DISTANCES_PER_TASK = 200_000
-
 
 @dataclass(frozen=True)
 class Round:
@@ -116,7 +113,7 @@ def fit_all(
     """
     running, last, number = dict(starts), {}, first_round
     search = CenterSearch(locations, method.power)
-    with cached(_sized_for(locations, search.comparisons(starts.values()))) as in_memory:
+    with cached(search.balanced(starts)) as in_memory:
         while running:
             rows = method.relocate(search.assign(in_memory, running)).collect()
             moved = {(name, index): Center(index, x, y) for name, index, x, y in rows}
@@ -189,13 +186,6 @@ def total_cost() -> Column:
     return F.sum(exact).cast("double")
 
 
-def _sized_for(locations: DataFrame, comparisons: int) -> DataFrame:
-    """The locations in as many partitions as a round has work for."""
-    cores = locations.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(comparisons / _DISTANCES_PER_TASK), cores)
-    return locations.repartition(tasks, "x", "y") if tasks > 1 else locations.coalesce(1)
-
-
 def _log_round(name: str, done: Round, stop: StopRule) -> None:
     if log.isEnabledFor(logging.INFO):
         moves = "".join(

@@ -54,6 +54,6 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr("tallyard.operators.joins.PROFILE_FRACTION", 1.0)
     monkeypatch.setattr("tallyard.operators.joins.HOT_KEY_ROWS", 5)
     monkeypatch.setattr("tallyard.operators.joins.ROWS_PER_SALT", 5)
-    monkeypatch.setattr("tallyard.plans.clusters.fitting._DISTANCES_PER_TASK", 10)
+    monkeypatch.setattr("tallyard.plans.clusters.centers._DISTANCES_PER_TASK", 10)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
