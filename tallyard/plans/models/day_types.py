@@ -55,7 +55,8 @@ def _with_cluster(days: DataFrame, count: int, seed: int) -> DataFrame:
     if days.isEmpty():
         return days.withColumn("cluster", F.lit(0))
     vectors = days.withColumn("features", array_to_vector(F.col("day")))
-    k_means = KMeans(k=count, seed=seed, maxIter=30, tol=1.0, predictionCol="cluster")
+    # The block solver fails if it finds fewer different days than it is asked for centers.
+    k_means = KMeans(k=count, seed=seed, maxIter=30, tol=1.0, solver="row", predictionCol="cluster")
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 

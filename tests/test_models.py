@@ -181,6 +181,14 @@ def test_no_day_type_stays_empty(spark, different):
     assert sorted(set(found.day_type)) == list(range(min(different, 8)))
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_fewer_days_than_types_each_get_their_own(spark, count):
+    busy = dict.fromkeys(["t020101", "t120101", "t180101"], 100)
+    rows = diaries(spark, ({**busy, "t010101": 1139 - n, "t050101": 1 + n} for n in range(count)))
+    found = day_types.find_day_types(rows).diaries
+    assert rows_of(found) == [(n + 1, n, 0.0) for n in range(count)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
