@@ -29,7 +29,9 @@ def find_day_types(diaries: DataFrame, count: int = 8, seed: int = 42) -> DayTyp
     types only if there are fewer different days.
     """
     categories = list(category_columns(diaries))
-    days = _with_cluster(materialize(full_days(diaries), "full-days"), count, seed)
+    # K-means draws its start by position, so the same days should come in the same order.
+    ordered = full_days(diaries).sortWithinPartitions("case_id")
+    days = _with_cluster(materialize(ordered, "full-days"), count, seed)
     clusters = _describe(days, len(categories))
     while 0 < len(clusters) < count:
         worst = _with_type(days, clusters).orderBy(F.desc("squared_distance"), "case_id").first()

@@ -114,6 +114,13 @@ def test_resuming_repeats_only_a_half_written_round(spark, tmp_path, caplog):
         history.resume(slow, start[:2])
 
 
+def test_a_fit_survives_losing_its_cache(spark):
+    rows = locations(spark, [(0, y * y, 1) for y in range(20)])
+    start = numbered_centers([(0, 0), (0, 1)])
+    disturbed = fitting.fit(rows, start, after_round=lambda _: spark.catalog.clearCache())
+    assert disturbed.number > 1 and disturbed == fitting.fit(rows, start)
+
+
 def test_a_round_truncates_toward_zero_and_leaves_empty_centers(spark):
     rows = locations(spark, [(-3, 3, 1), (-4, 4, 1), (700_000, 2**31 - 1, 10**15)])
     start = [Center(0, 0, 0), Center(1, 0, 0), Center(2, 700_000, 2**30)]
