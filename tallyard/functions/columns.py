@@ -1,6 +1,7 @@
 """Helpers for building expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +24,8 @@ def evaluated_once(value: Column) -> Column:
     would split or scan a long text several times. It pushes no filter past a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if a lambda in ``body`` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

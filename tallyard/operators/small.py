@@ -3,14 +3,16 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyard.errors import InputError
+from tallyard.functions.columns import quoted
 
 BROADCAST_BYTES = 64 * 2**20
+_SLOT_BYTES = 16
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -29,8 +31,20 @@ def parameter_rows(table: DataFrame, at_most: int, what: str) -> list[Row]:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of numbers and strings takes at most ``BROADCAST_BYTES`` in memory."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(table.columns)
+    """Whether a table takes at most ``BROADCAST_BYTES`` in memory, measured over all its rows."""
+    row_bytes = sum(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in table.schema)
     [(total,)] = table.agg(F.sum(row_bytes)).collect()
     return (total or 0) <= BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(slot + F.octet_length(value), slot)
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType(elementType=element):
+            filled = F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, element))
+            return F.coalesce(filled, slot)
+    return slot
