@@ -1,0 +1,59 @@
+"""Support for the steps that run in the executors' Python workers."""
+
+import io
+import itertools
+import weakref
+import zipfile
+from collections.abc import Iterator
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+import tallyard
+from tallyard import files
+from tallyard.workspace import scratch_folder
+
+TEXT_SLICE_BYTES = 6 * 2**20
+
+_supplied_contexts = weakref.WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable by the workers, once per application.
+
+    A library that was itself imported from an archive came with ``--py-files``, and is there.
+    """
+    package = Path(tallyard.__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'library')}/tallyard-modules.zip"
+    files.publish_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied_contexts.add(spark.sparkContext)
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of ``sizes`` that each total less than ``limit`` plus their last item."""
+    before = np.cumsum(sizes, dtype=np.int64) - sizes
+    starts = np.flatnonzero(np.diff(before // limit, prepend=-1)).tolist()
+    return itertools.starmap(slice, itertools.pairwise([*starts, len(sizes)]))
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.StringArray]:
+    """``texts``, with null as empty, in portions that keep a worker's memory small."""
+    texts = texts.fill_null("").cast(pa.string())
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_SLICE_BYTES):
+        yield texts[part]
+
+
+def list_offsets(lists: pa.Array) -> np.ndarray:
+    """Where each list starts in ``lists.flatten()``, and where the last one ends."""
+    offsets = lists.offsets.to_numpy()
+    return offsets - offsets[0]
