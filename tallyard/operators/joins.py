@@ -28,8 +28,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """
     keys = rows.select(*key).dropna()
     profile = keys.sample(fraction=PROFILE_FRACTION, seed=0)
-    sizes = profile.groupBy(*key).agg((F.count("*") / PROFILE_FRACTION).alias("size"))
-    hottest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    sizes = profile.groupBy(*key).agg((F.count("*") / PROFILE_FRACTION).alias("key_rows"))
+    hot = sizes.where(F.col("key_rows") > HOT_KEY_ROWS)
+    hottest = hot.orderBy(F.desc("key_rows")).take(MAX_HOT_KEYS)
     if not hottest:
         return None
     max_salts = 8 * task_count(rows)

@@ -1,14 +1,15 @@
 """Comparing Spark results with DuckDB's or with plain Python values."""
 
+import contextlib
+import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyard.sources.tables import SCHEMAS
-
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted."""
@@ -19,10 +20,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -49,6 +48,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanged_columns(frame: DataFrame) -> set[str]:
+    """The names of all columns that the plan shuffles or broadcasts."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, _type_name(field.type)) for field in table.schema]
 
