@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.workers import ship_library
 from tallyard.operators.joins import spread_join
+from tallyard.workers import ship_library
 from tallyard.workspace import materialize
 
 LINKS = "a bigint, b bigint"

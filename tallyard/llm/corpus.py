@@ -31,7 +31,7 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 
 def folded_words(text: Column) -> Column:
-    """The runs of letters and digits in ``text``, in a form that ignores case, even ß against SS."""
+    """The runs of letters and digits in ``text``, in a form without case: ß equals SS."""
     return F.array_remove(F.split(F.lower(F.upper(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 

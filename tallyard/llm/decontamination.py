@@ -6,7 +6,8 @@ Jaccard similarity of the shingles decides on each such candidate.
 
 A shingle weighs less the more items share it, so that the wording of a question template proves
 little. One that no item has counts in full against the similarity, but has no vote in a
-fingerprint. Those, nearly all of a corpus, can therefore be left behind in the scan.
+fingerprint. Those, nearly all of a corpus, can therefore be left behind in the scan. Equal
+windows are judged once, however many documents quote the same passage.
 """
 
 from dataclasses import dataclass
@@ -72,8 +73,10 @@ def find_leaks(
     """
     items = _Benchmark(benchmark, search)
     windows = _windows(_known_shingles(documents, items), items.longest, search)
-    verified = _with_similarity(_candidates(windows, items.index, search), items.shingles)
-    leaks = verified.where(F.col("similarity") >= search.min_similarity)
+    contents = windows.drop("doc_id", "position").distinct()
+    verified = _with_similarity(_candidates(contents, items.index, search), items.shingles)
+    matches = materialize(verified.where(F.col("similarity") >= search.min_similarity), "matches")
+    leaks = lookup_join(windows.select("doc_id", "position", "content"), matches, ["content"])
     window = F.struct("similarity", "distance", F.col("position").alias("word_start"))
     best = F.min_by(window, F.struct(-F.col("similarity"), "position", "distance")).alias("best")
     named = lookup_join(leaks, items.names, ["item"])
@@ -94,7 +97,7 @@ class _Benchmark:
     def __init__(self, benchmark: DataFrame, search: LeakSearch):
         worded = benchmark.select("item_id", folded_words(whole_text()).alias("words"))
         width = F.least(F.size("words"), F.lit(search.shingle_words))
-        worded = worded.withColumns({"item": F.xxhash64("words"), "width": width}).where("width > 0")
+        worded = worded.where(width > 0).withColumns({"item": F.xxhash64("words"), "width": width})
         self.names = worded.select("item", "item_id")
 
         occurrences = _shingles(worded.select("item", "words", "width").distinct(), ["item"])
@@ -122,7 +125,8 @@ class _Benchmark:
             for block, bits in enumerate(search.block_bits)
             for flip in flips_within(bits, search.block_radius)
         ]
-        varied = hashed.select("*", F.inline(constant(variants, "array<struct<block:int,flip:long>>")))
+        each_variant = F.inline(constant(variants, "array<struct<block:int,flip:bigint>>"))
+        varied = hashed.select("*", each_variant)
         own_key = search.block_keys(F.col("item_fingerprint"))[F.col("block")]
         return varied.withColumn("key", own_key.bitwiseXOR(F.col("flip"))).drop("votes", "flip")
 
@@ -138,17 +142,19 @@ def _shingles(texts: DataFrame, key: list[str]) -> DataFrame:
 
 def _known_shingles(documents: DataFrame, items: _Benchmark) -> DataFrame:
     """The shingles of the documents that the benchmark has too, with their weights."""
-    worded = identified_texts(documents).withColumn("text_hash", F.xxhash64("text")).select(
-        "doc_id", "text_hash", evaluated_once(folded_words(F.col("text"))).alias("words")
-    )
+    hashed = identified_texts(documents).withColumn("text_hash", F.xxhash64("text"))
+    worded = hashed.withColumn("words", evaluated_once(folded_words(F.col("text"))))
     texts = worded.withColumn("width", F.explode(constant(items.widths, "array<int>")))
     known = lookup_join(_shingles(texts, ["doc_id", "text_hash"]), items.lexicon, ["shingle"])
-    # All later steps group by document, so this is their only shuffle.
+    # The windows need the same partitioning, so removing repeated rows costs no further shuffle.
     return known.repartition("doc_id").distinct()
 
 
 def _windows(known: DataFrame, longest: int, search: LeakSearch) -> DataFrame:
-    """The windows in which enough is known to reach the similarity, with their ``fingerprint``."""
+    """Store the windows in which enough is known to reach the similarity.
+
+    A row has the known shingles as ``votes``, and ``content``, a digest of all but its place.
+    """
     text = Window.partitionBy("doc_id", "text_hash", "width").orderBy("position")
     vote = F.struct("position", "shingle", "weight")
     starts = known.withColumn("ahead", F.collect_list(vote).over(text.rangeBetween(0, longest - 1)))
@@ -160,16 +166,17 @@ def _windows(known: DataFrame, longest: int, search: LeakSearch) -> DataFrame:
     unknown = end - F.col("position") - F.size("votes")
     weighed = windows.withColumn("window_weight", known_weight + unknown.cast("long") * FULL_WEIGHT)
     hopeful = weighed.where(known_weight / F.col("window_weight") >= search.min_similarity)
-    return hopeful.select(
-        *("doc_id", "text_hash", "position", "width", "size", "votes", "window_weight"),
-        evaluated_once(_simhash(F.col("votes"))).alias("fingerprint"),
-    )
+    votes = F.transform("votes", lambda placed: placed.dropFields("position")).alias("votes")
+    described = hopeful.select("doc_id", "position", "width", "size", "window_weight", votes)
+    content = F.xxhash64("width", "size", "window_weight", "votes")
+    return materialize(described.withColumn("content", content), "windows")
 
 
 def _candidates(windows: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
     """Each window with the items of its size whose fingerprints are within the radius."""
+    hashed = windows.withColumn("fingerprint", evaluated_once(_simhash(F.col("votes"))))
     keys = F.posexplode(search.block_keys(F.col("fingerprint"))).alias("block", "key")
-    met = lookup_join(windows.select("*", keys), index, ["width", "size", "block", "key"])
+    met = lookup_join(hashed.select("*", keys), index, ["width", "size", "block", "key"])
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     close = F.transform(
         search.block_keys(difference), lambda bits: F.bit_count(bits) <= search.block_radius
@@ -182,7 +189,7 @@ def _candidates(windows: DataFrame, index: DataFrame, search: LeakSearch) -> Dat
 
 def _with_similarity(candidates: DataFrame, item_shingles: DataFrame) -> DataFrame:
     """The weight of the shingles that window and item share, over that of those in either."""
-    pair = ["doc_id", "text_hash", "position", "item", "distance", "window_weight", "item_weight"]
+    pair = ["content", "item", "distance", "window_weight", "item_weight"]
     votes = candidates.select(*pair, F.explode("votes").alias("vote"))
     counted = votes.select(*pair, "vote.shingle", "vote.weight").groupBy(*pair, "shingle", "weight")
     both = lookup_join(

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tallyard.llm.bits import BITS, flips_within, mask_of
 from tallyard.llm.components import LINKS, reduce_links
 from tallyard.llm.pigeonhole import SearchPlan, plan_search
-from tallyard.llm.workers import bounded_slices, list_offsets, ship_library
 from tallyard.operators.joins import task_count
 from tallyard.operators.small import local_table
+from tallyard.workers import bounded_slices, list_offsets, ship_library
 from tallyard.workspace import materialize
 
 BLOCK_SIZE = 256
@@ -27,7 +27,9 @@ _BUCKET = ["part", "key", "threshold"]
 _BUCKET_TYPES = "part bigint, key bigint, threshold bigint"
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, partitions: int | None = None) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, radius: int, partitions: int | None = None
+) -> DataFrame:
     """Links ``a``, ``b`` with the same components as all pairs within ``radius`` bits have.
 
     ``fingerprints`` is a stored table of distinct ``fingerprint`` values. ``partitions`` changes
@@ -85,8 +87,8 @@ def _block_pairs(blocks: DataFrame, plan: SearchPlan) -> DataFrame:
         for threshold in range(plan.highest_threshold + 1)
         for flip in flips_within(partition.bits, threshold)
     ]
-    flip_table = local_table(blocks.sparkSession, flips, "part bigint, threshold bigint, flip bigint")
-    probes = blocks.join(F.broadcast(flip_table), ["part", "threshold"]).alias("probe")
+    table = local_table(blocks.sparkSession, flips, "part bigint, threshold bigint, flip bigint")
+    probes = blocks.join(F.broadcast(table), ["part", "threshold"]).alias("probe")
     # Every fingerprint finds all its neighbours, so it need only look for the greater ones. Bits
     # on which both blocks are unanimous, and disagree, give a lower bound of all their distances.
     may_link = F.expr(

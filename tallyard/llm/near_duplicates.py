@@ -12,8 +12,8 @@ from tallyard.llm.bits import BITS
 from tallyard.llm.components import with_components
 from tallyard.llm.corpus import identified_texts, with_ids, without_ids
 from tallyard.llm.hamming_join import spanning_links
-from tallyard.llm.workers import ship_library
 from tallyard.operators.joins import spread_join
+from tallyard.workers import ship_library
 from tallyard.workspace import materialize
 
 HASH_SEED = 42
@@ -36,14 +36,18 @@ def simhash(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest ``doc_id`` that links lead to. No link is missed, and copies are merged before the
     search. Null, empty and blank texts have the fingerprint 0, and so form a group. Rows without
-    an id are left out; a repeated row is listed each time. See ``spanning_links`` on ``partitions``.
+    an id are left out; a repeated row is listed each time. ``partitions`` tunes the search,
+    as described at ``spanning_links``.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -66,7 +70,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id, with all its columns.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import identified_texts
 from tallyard.llm.tokenizing import DocumentEncoder, id_bytes
-from tallyard.llm.workers import list_offsets, ship_library, text_slices
+from tallyard.workers import list_offsets, ship_library, text_slices
 from tallyard.workspace import materialize
 
 _PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -40,7 +40,8 @@ class Packer:
     nearly_full: float = 0.99
 
     def __post_init__(self):
-        if self.capacity < 1 or self.fan_in < 2 or not 0 < self.group_size < 2 ** (_GROUP_SHIFT - 1):
+        numberable = 0 < 2 * self.group_size < 2**_GROUP_SHIFT
+        if self.capacity < 1 or self.fan_in < 2 or not numberable:
             raise ValueError(f"cannot pack with {self}")
 
     def cut(self, documents: DataFrame, encoder: DocumentEncoder) -> DataFrame:
@@ -71,7 +72,8 @@ class Packer:
             groups = math.ceil(groups / self.fan_in)
             items = materialize(self._underfull_bins(levels[-1]), "underfull-bins")
             # Where few bins fill up, a level keeps more groups than the tree gives it.
-            levels.append(self._pack_level(items, max(groups, self._groups_for(items)), len(levels)))
+            needed = max(groups, self._groups_for(items))
+            levels.append(self._pack_level(items, needed, len(levels)))
         placed = levels.pop()
         while levels:
             placed = _follow_moves(levels.pop(), placed)
@@ -113,7 +115,8 @@ class Packer:
         return materialize(placed, "placements")
 
     def _underfull_bins(self, placed: DataFrame) -> DataFrame:
-        bins = placed.groupBy(F.col("sequence_id").alias("bin")).agg(F.sum("length").alias("length"))
+        contents = placed.groupBy(F.col("sequence_id").alias("bin"))
+        bins = contents.agg(F.sum("length").alias("length"))
         return bins.where(F.col("length") < self.nearly_full * self.capacity)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import whole_text
 from tallyard.llm.identifiers import BASE_KINDS, LEARNT_KIND, TELLTALE_CHARACTERS, mentions
-from tallyard.llm.workers import ship_library
 from tallyard.operators.joins import lookup_join, spread_join
+from tallyard.workers import ship_library
 from tallyard.workspace import materialize
 
 _TEXT_KEY = ["id_or_zero", "text_hash"]
@@ -84,7 +84,8 @@ class PersonalData:
         return joined.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
     def _joined(self, carried: Column) -> DataFrame:
-        return lookup_join(self.documents.select(*_text_key(), carried), self.spans, _TEXT_KEY, "left")
+        keyed = self.documents.select(*_text_key(), carried)
+        return lookup_join(keyed, self.spans, _TEXT_KEY, "left")
 
 
 def find_personal_data(
@@ -154,7 +155,8 @@ def _spans_per_text(confirmed: DataFrame) -> DataFrame:
 
 def _text_key() -> list[Column]:
     """Tells apart even the texts of rows that have the same id, or none."""
-    return [F.coalesce("doc_id", F.lit(0)).alias("id_or_zero"), F.xxhash64(whole_text()).alias("text_hash")]
+    values = F.coalesce("doc_id", F.lit(0)), F.xxhash64(whole_text())
+    return [value.alias(name) for value, name in zip(values, _TEXT_KEY, strict=True)]
 
 
 def _value_key(value: Column) -> Column:

@@ -22,7 +22,12 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-SITE_VERDICTS = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+SITE_VERDICTS = {
+    "net/": BLOCK,
+    "example.net/en/": ALLOW,
+    "example.com/de/": BLOCK,
+    "org/fr/": ALLOW,
+}
 # Hosts that advertise spam and paths of programs, blocked where no site rule speaks.
 UNWANTED_GLOBS = ("*casino**", "*-pills.**", "*.adult-**", "**/*.exe", "**/*.apk")
 
@@ -82,7 +87,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_token_ids(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the corpus as token files, and list from them each document's place and checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -96,7 +104,9 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay out the corpus in sequences of 4,096 tokens: where each piece of each document goes."""
     documents, packer = read_corpus_table(spark, data_dir, "documents"), Packer()
     return packer.place(packer.cut(documents, training_encoder(tokenizer_dir)))
@@ -108,7 +118,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Score every document, learning from at most ``max_examples`` labels that are not held out."""
     documents = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())

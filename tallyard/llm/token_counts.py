@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.word_cache import WordCache
-from tallyard.llm.workers import ship_library, text_slices
+from tallyard.workers import ship_library, text_slices
 
 SPACE_MARK = "▁"
 # Unigram tokenizers score a character without a piece this far below their worst piece.

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import identified_texts
 from tallyard.llm.tokenizing import DocumentEncoder
-from tallyard.llm.workers import list_offsets, ship_library, text_slices
 from tallyard.operators.joins import lookup_join
+from tallyard.workers import list_offsets, ship_library, text_slices
 
 _DOCUMENTS = "doc_id bigint, shard int, shard_offset bigint, shard_end bigint, ids array<int>"
 _SHARDS = (
@@ -75,8 +75,8 @@ class TokenFiles:
 
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The tokens of the corpus from ``start`` up to ``stop``: ``documents()``, cut to fit."""
-        shard_start = F.col("shard_start")
-        touched = self.shards().where((shard_start < stop) & (shard_start + F.col("tokens") > start))
+        before = F.col("shard_start")
+        touched = self.shards().where((before < stop) & (before + F.col("tokens") > start))
         shard = F.struct("shard", "shard_start")
         [(first, last)] = touched.agg(F.min(shard), F.max(shard)).collect()
         if first is None or start >= stop:
@@ -90,7 +90,8 @@ class TokenFiles:
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
         ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), length.cast("int"))
-        return self._positioned(stored).withColumns({"start": begin, "n_tokens": length, "ids": ids})
+        whole = self._positioned(stored)
+        return whole.withColumns({"start": begin, "n_tokens": length, "ids": ids})
 
     def _positioned(self, stored: DataFrame) -> DataFrame:
         return lookup_join(stored, self.shards().select("shard", "shard_start"), ["shard"]).select(
@@ -112,8 +113,9 @@ def write_token_files(
     spark = documents.sparkSession
     ship_library(spark)
     ranges = identified_texts(documents).repartitionByRange("doc_id")
-    ordered = ranges.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id())
-    encoded = ordered.mapInArrow(lambda batches: _encode_shard(batches, encoder), _DOCUMENTS)
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
+    sharded = ordered.withColumn("shard", F.spark_partition_id())
+    encoded = sharded.mapInArrow(lambda batches: _encode_shard(batches, encoder), _DOCUMENTS)
     encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
     _describe_shards(_stored_documents(spark, folder)).write.parquet(f"{folder}/shards")
     return TokenFiles(spark, folder)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyard.llm.word_cache import WordCache
-from tallyard.llm.workers import list_offsets
+from tallyard.workers import list_offsets
 
 # The text preparation of lower-casing word tokenizers, as their files state it.
 _WORD_NORMALIZERS = [

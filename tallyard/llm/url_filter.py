@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.glob_automaton import GlobAutomaton, escape
-from tallyard.llm.workers import ship_library
+from tallyard.workers import ship_library
 
 ALLOW, BLOCK = "allow", "block"
 # Bounds the masks that every task receives to 64 MiB.

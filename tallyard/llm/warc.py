@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from tallyard import files
 from tallyard.errors import report_left_out
 from tallyard.llm.warc_format import RESPONSE, REVISIT, decode_records, encode_record
-from tallyard.llm.workers import bounded_slices, ship_library
 from tallyard.operators.joins import lookup_join, spread_join
+from tallyard.workers import bounded_slices, ship_library
 from tallyard.workspace import materialize
 
 MIN_REVISIT_BYTES = 100
@@ -29,7 +29,9 @@ UNKNOWN_URL = "about:blank"
 
 _BATCH_BYTES = 8 * 2**20
 _HEADER_BYTES = 500
-_HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HEADERS = (
     "record_id string, record_type string, page_id bigint, url string, date string, "
     "payload_digest string, payload_bytes bigint"
@@ -79,12 +81,13 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """The response and revisit records of the archives at ``path``, each file read by one task.
 
-    A row has ``record_id``, ``record_type``, ``page_id`` (null in other writers' archives), ``url``,
-    ``date``, the labelled ``payload_digest`` and ``payload_bytes``; with ``payloads``, also
+    A row has ``record_id``, ``record_type``, ``page_id`` (null in other writers' archives),
+    ``url``, ``date``, the labelled ``payload_digest`` and ``payload_bytes``; with ``payloads``, also
     ``http_head`` and ``payload``. A revisit has no payload yet, nor its size.
     """
     ship_library(spark)
-    schema = StructType.fromDDL(_HEADERS + (", http_head binary, payload binary" if payloads else ""))
+    content = ", http_head binary, payload binary" if payloads else ""
+    schema = StructType.fromDDL(_HEADERS + content)
     arrow_schema = to_arrow_schema(schema)
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
     return archives.mapInArrow(lambda batches: _parse_batches(batches, arrow_schema), schema)
@@ -162,7 +165,9 @@ def _open_ended_member(record: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _parse_batches(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):

@@ -55,8 +55,9 @@ class Winnower:
         with the same id, null included, count as one text.
         """
         marks = F.inline(self.fingerprint(F.col("text")))
-        wanted = passages.select("passage_id", marks).select("passage_id", "hash").distinct()
-        found = lookup_join(documents.select("doc_id", marks), materialize(wanted, "marks"), ["hash"])
+        hashes = passages.select("passage_id", marks).drop("position")
+        wanted = materialize(hashes.distinct(), "passage-marks")
+        found = lookup_join(documents.select("doc_id", marks), wanted, ["hash"])
         return found.groupBy("doc_id", "passage_id").agg(
             F.count_distinct("hash").alias("shared_marks"),
             F.min("position").alias("word_start"),
