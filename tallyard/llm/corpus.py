@@ -31,8 +31,8 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 
 def folded_words(text: Column) -> Column:
-    """The runs of letters and digits in ``text``, in a form without case: ß equals SS."""
-    return F.array_remove(F.split(F.lower(F.upper(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """The runs of letters and digits in ``text``, in upper case, where ß equals ss too."""
+    return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:

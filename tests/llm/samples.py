@@ -37,7 +37,8 @@ CLASHING_NAMES = (
 def documents(spark: SparkSession, texts: Iterable[str | None], ids=None) -> DataFrame:
     """A document per text, by default with ids from 0."""
     rows = enumerate(texts) if ids is None else zip(ids, texts, strict=True)
-    return local_table(spark, rows, "doc_id bigint, text string")
+    # Straight on a local table, Spark would evaluate expressions before it has optimized them.
+    return local_table(spark, rows, "doc_id bigint, text string").coalesce(2)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

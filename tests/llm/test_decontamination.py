@@ -21,17 +21,18 @@ def benchmark(spark, rows):
     return local_table(spark, rows, "item_id bigint, text string")
 
 
-def shingles(text: str) -> list[tuple]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.upper().lower())
-    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+def shingles(text: str) -> list[str]:
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.upper())
+    return [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
 
 
 def all_leaks(texts: dict[int, str], items: dict[int, str]) -> list[tuple]:
     bags = {item_id: Counter(shingles(text)) for item_id, text in items.items()}
     owners = Counter(shingle for bag in bags.values() for shingle in bag)
+    weights = {shingle: math.ceil(1000 / (1 + math.log(n))) for shingle, n in owners.items()}
 
     def weight(bag: Counter) -> int:
-        return sum(n * math.ceil(1000 / (1 + math.log(owners[s] or 1))) for s, n in bag.items())
+        return sum(count * weights.get(shingle, 1000) for shingle, count in bag.items())
 
     best = {}
     for doc_id, text in texts.items():

@@ -18,7 +18,7 @@ def rotated(value: int, by: int) -> int:
 
 
 def textbook_marks(text: str | None, k: int, w: int) -> list[tuple[int, int]]:
-    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").upper().lower())
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").upper())
     values = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
     rolling, hashes = 0, []
     for at, value in enumerate(values):
@@ -62,7 +62,7 @@ def test_likeness_and_the_text_form(spark):
     rows = local_table(spark, pairs, "x string, y string")
     found = rows.select(likeness(first, second), as_text(second)).collect()
     assert [share for share, _ in found] == [0.4, 1.0, 1.0, 0.0]
-    assert [text for _, text in found[1:]] == [f"0:{xxhash.xxh64_intdigest(b'a', 42):X}", "", ""]
+    assert [text for _, text in found[1:]] == [f"0:{xxhash.xxh64_intdigest(b'A', 42):X}", "", ""]
 
 
 def test_an_empty_corpus(spark):
