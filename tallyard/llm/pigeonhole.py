@@ -17,23 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.bits import BITS, flips_within
+from tallyard.llm.bits import BITS, flips_within, mask_of
 
 # A probe is a shuffled row, which costs about as much as verifying this many candidates.
 PROBE_COST = 50
 _HISTOGRAM_BITS = 11
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Partition:
-    """Some ``bits`` of the fingerprints, with a histogram of the values in each run of them."""
+    """Some ``bits`` of the fingerprints, and how their values are distributed.
+
+    ``histograms`` count the values of each run of the bits, and ``crowding`` a hash of all of them.
+    """
 
     bits: tuple[int, ...]
     histograms: np.ndarray
+    crowding: np.ndarray
 
     def costs(self, fingerprints: np.ndarray, highest: int) -> np.ndarray:
         """Per fingerprint, the cost of probes and candidates at thresholds -1 to ``highest``."""
-        population = self.histograms[0].sum()
+        population = self.crowding.sum()
         at_distance = np.zeros((len(fingerprints), highest + 1))
         at_distance[:, 0] = population
         # The runs are taken to be independent, so their distances add up by convolution.
@@ -43,6 +48,9 @@ class Partition:
             for flip in flips_within(range(len(run)), highest):
                 share, further = histogram[values ^ flip, None] / population, flip.bit_count()
                 at_distance[:, further:] += share * before[:, : highest + 1 - further]
+        # In a crowd of near copies they are not, which shows as a surplus in the crowd's cell.
+        surplus = self.crowding[_cell(fingerprints, self.bits)] - 2 * self.crowding.mean()
+        at_distance[:, 0] = np.maximum(at_distance[:, 0], surplus)
         probes = np.array([math.comb(len(self.bits), flipped) for flipped in range(highest + 1)])
         return np.pad(np.cumsum(at_distance + PROBE_COST * probes, axis=1), [(0, 0), (1, 0)])
 
@@ -71,11 +79,14 @@ def plan_search(fingerprints: DataFrame, radius: int, partitions: int) -> Search
     runs = [run for bits in groups for run in _runs(bits)]
 
     def count_values(values: np.ndarray) -> np.ndarray:
-        cells = 2**_HISTOGRAM_BITS
-        return np.stack([np.bincount(_gather(values, run), minlength=cells) for run in runs])
-
-    histograms = dict(zip(runs, _total(fingerprints, count_values), strict=True))
-    parts = (Partition(bits, np.stack([histograms[run] for run in _runs(bits)])) for bits in groups)
+        cells = [_gather(values, run) for run in runs] + [_cell(values, bits) for bits in groups]
+        return np.stack([np.bincount(row, minlength=2**_HISTOGRAM_BITS) for row in cells])
+
+    counts = _total(fingerprints, count_values)
+    parts = (
+        Partition(bits, counts[[runs.index(run) for run in _runs(bits)]], crowding)
+        for bits, crowding in zip(groups, counts[len(runs) :], strict=True)
+    )
     return SearchPlan(radius, tuple(parts))
 
 
@@ -147,3 +158,9 @@ def _runs(bits: Sequence[int]) -> Iterator[tuple[int, ...]]:
 def _gather(fingerprints: np.ndarray, bits: Sequence[int]) -> np.ndarray:
     """The given bits of each fingerprint, moved together into a small number."""
     return sum((fingerprints >> bit & 1) << place for place, bit in enumerate(bits))
+
+
+def _cell(fingerprints: np.ndarray, bits: Sequence[int]) -> np.ndarray:
+    """A multiplicative hash of the given bits of each fingerprint, as wide as a run."""
+    mixed = (fingerprints & mask_of(bits)).view(np.uint64) * _GOLDEN_RATIO
+    return (mixed >> (BITS - _HISTOGRAM_BITS)).view(np.int64)
