@@ -9,7 +9,7 @@ from tallyard.sinks.store import DELETED, Store, Table
 from tallyard.sources.languages import Languages
 
 ARTICLES = Table("articles", key=("article_id",), version=("edited_at", "edit_id"))
-INDEX = Table("language_index", key=("lang", "article_id"))
+INDEX = Table("language_index", key=("article_id", "lang"))
 
 
 def store_articles(store: Store, articles: DataFrame, languages: Languages) -> None:
@@ -26,6 +26,8 @@ def store_articles(store: Store, articles: DataFrame, languages: Languages) -> N
         store.start_over()
         stored = store.upsert(ARTICLES, unedited)
         store.upsert(INDEX, _entries(stored, languages))
+        store.compact(ARTICLES)
+        store.compact(INDEX)
 
 
 def apply_edits(store: Store, edits: DataFrame, languages: Languages, batch: str) -> None:
@@ -51,8 +53,9 @@ def compare_indexes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .otherwise("kept")
     )
+    title = F.coalesce("new", "old")["title"]
     return old.join(new, list(INDEX.key), "full").select(
-        *INDEX.key, F.coalesce("new", "old")["title"].alias("title"), status.alias("status")
+        "lang", "article_id", title.alias("title"), status.alias("status")
     )
 
 

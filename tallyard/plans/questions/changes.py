@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.joins import lookup_join
-from tallyard.operators.small import fits_broadcast
-from tallyard.plans.questions.postings import is_question, thread_id
+from tallyard.operators.ranking import top_per_group
+from tallyard.plans.questions.postings import in_threads, is_question, thread_id
 from tallyard.plans.questions.scores import high_score
 from tallyard.sinks.store import DELETED, Store, Table
-from tallyard.workspace import materialize
 
 POSTINGS = Table("postings", key=("id",), version=("changed_at", "last_change_id"))
 HIGH_SCORES = Table("high_scores", key=("question_id",))
+# What scoring needs of the postings, laid out by thread so that one thread can be read alone.
+THREADS = Table("threads", key=("question_id", "id"))
 
 _FIELDS = ("posting_type", "accepted_answer", "parent_id", "score", "tag")
 
@@ -28,14 +28,18 @@ def store_postings(store: Store, postings: DataFrame, with_high_scores: bool = F
     with store.transaction():
         store.start_over()
         stored = store.upsert(POSTINGS, unchanged)
+        store.compact(POSTINGS)
         if with_high_scores:
-            store.upsert(HIGH_SCORES, _scores(stored).withColumn(DELETED, F.lit(False)))
+            members = store.upsert(THREADS, _members(stored, is_deleted=False))
+            store.upsert(HIGH_SCORES, _scores(members).withColumn(DELETED, F.lit(False)))
+            store.compact(THREADS)
+            store.compact(HIGH_SCORES)
 
 
 def apply_changes(store: Store, changes: DataFrame, batch: str) -> None:
     """Merge a batch of the feed into the postings and, if they are stored, the high scores.
 
-    A posting's latest change wins, whichever batch it comes in. Both tables change in one commit,
+    A posting's latest change wins, whichever batch it comes in. All tables change in one commit,
     and a batch that has been applied before changes nothing.
     """
     if store.has_applied(batch):
@@ -64,27 +68,26 @@ def compare_scores(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(after.withColumnRenamed("high_score", "new_high_score"), "question_id", "full")
 
 
-def _scores(postings: DataFrame) -> DataFrame:
+def _members(postings: DataFrame, is_deleted: bool) -> DataFrame:
+    members = in_threads(postings).select(thread_id(), "id", "posting_type", "parent_id", "score")
+    return members.withColumn(DELETED, F.lit(is_deleted))
+
+
+def _scores(members: DataFrame) -> DataFrame:
     is_asked = F.bool_or(is_question()).alias("is_asked")
-    threads = postings.groupBy(thread_id()).agg(is_asked, high_score())
+    threads = members.groupBy("question_id").agg(is_asked, high_score())
     return threads.where("is_asked").select("question_id", "high_score").dropna()
 
 
 def _rescored(store: Store, changed_ids: DataFrame) -> DataFrame:
-    """New scores or deletions for the threads that the changed postings are or were in.
+    """Move the changed postings between threads, and give those threads' scores or deletions.
 
-    A score can fall, so those threads are scored again from all their postings. If they are few,
-    the snapshot's other rows are dropped in the scan; every change stays, since any of them may
-    have moved a posting out of such a thread.
+    A score can fall, so a touched thread is scored again from all its postings. No other is read.
     """
-    versions = store.versions(POSTINGS).select("*", thread_id())
-    memberships = versions.select("id", "question_id").dropna()
-    threads = lookup_join(memberships, changed_ids, ["id"], "left_semi").select("question_id")
-    touched = materialize(threads.distinct(), "touched-questions")
-    if fits_broadcast(touched):
-        is_change = F.col("last_change_id").isNotNull()
-        snapshot = versions.where(~is_change).join(F.broadcast(touched), "question_id", "left_semi")
-        versions = snapshot.unionByName(versions.where(is_change))
-    scores = _scores(POSTINGS.visible(POSTINGS.resolve(versions)))
-    rescored = touched.join(scores, "question_id", "left")
+    committed = Store(store.spark, store.path)
+    left = _members(committed.read(POSTINGS, changed_ids), is_deleted=True)
+    joined = _members(store.read(POSTINGS, changed_ids), is_deleted=False)
+    moves = top_per_group(left.union(joined), THREADS.key, [DELETED], 1).drop("place")
+    touched = store.upsert(THREADS, moves).select("question_id").distinct()
+    rescored = touched.join(_scores(store.read(THREADS, touched)), "question_id", "left")
     return rescored.withColumn(DELETED, F.col("high_score").isNull())

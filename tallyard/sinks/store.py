@@ -4,31 +4,38 @@ Spark writes every batch into a new folder. A small JSON file per revision lists
 make up each table, and publishing that file is the only step that readers can see. A job that stops
 half-way therefore leaves the previous revision intact, and nothing is ever overwritten or deleted.
 
-An upsert writes only its own rows. Reading a keyed table picks the winning row of each key, and
-``compact`` stores that outcome so that reading is a plain scan again.
+An upsert writes only its own rows, as a new part. Parts are folded together once the newer ones
+outweigh an older one, so a table stays within a fixed multiple of its live size while each row is
+rewritten only a logarithmic number of times. A folded part has one row per key and a folder per
+range of keys, of which a lookup opens only those it needs.
 """
 
+import hashlib
 import json
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tallyard import files
 from tallyard.errors import InputError
 from tallyard.operators.joins import lookup_join
+from tallyard.operators.positions import range_bounds, range_of
+from tallyard.operators.small import fits_broadcast
 from tallyard.operators.versions import latest_per_key
 
 DELETED = "is_deleted"
 WRITE_NUMBER = "write_no"
 
+PARTS_PER_FOLD = 4
+RANGE_BYTES = 2**27
+# Without a key no row is ever superseded, so only parts below this size are worth folding.
 SMALL_PART_BYTES = 2**30
-MAX_SMALL_PARTS = 24
-REMEMBERED_BATCHES = 1000
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,8 @@ class Table:
     A winner whose ``is_deleted`` column is true hides the key, and stays stored so that an older
     row that comes late cannot bring it back. A key is also hidden until all its ``shown_if``
     columns are true. Readers see none of these flags.
+
+    The rows are laid out by the first key column, so lookups should go by that.
     """
 
     name: str
@@ -84,7 +93,8 @@ class Store:
         if self.revision:
             stored = json.loads(files.read_text(self.spark, self._revision_file(self.revision)))
         self._tables: dict = stored.get("tables", {})
-        self._batches: list[str] = stored.get("batches", [])
+        self._last_batch: str | None = stored.get("last_batch")
+        self._era: int = stored.get("era", 0)
         self.properties: dict = stored.get("properties", {})
 
     @contextmanager
@@ -102,36 +112,32 @@ class Store:
         return table.name in self._tables
 
     def has_applied(self, batch: str) -> bool:
-        """Whether one of the recent commits was made for ``batch``."""
-        return batch in self._batches
+        """Whether a commit has been made for ``batch``, however long ago."""
+        return batch == self._last_batch or files.exists(self.spark, self._marker_file(batch))
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of ``table``, or only those that match a row of ``keys``.
 
-        ``keys`` holds some or all of the key columns. They are matched before versions are
-        resolved, so looking up a batch does not shuffle the rest of the table.
+        ``keys`` is a stored table with the first key column and any others. They are matched before
+        versions are resolved, so looking up a batch does not shuffle the rest of the table.
         """
-        rows = self.versions(table)
         if not table.key:
-            return rows
-        if keys is not None:
-            rows = lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
-        is_compact = self._tables[table.name]["compact"]
-        return table.visible(rows if is_compact else table.resolve(rows))
+            return self.versions(table)
+        if keys is None:
+            return table.visible(self._winners(table))
+        return table.visible(table.resolve(self._matching(table, self._parts(table), keys)))
 
     def versions(self, table: Table) -> DataFrame:
         """Every stored row of ``table``, including superseded rows and deletions."""
-        if not self.has(table):
-            raise InputError(f"{self.path} holds no table named {table.name}")
-        return self._scan(table, list(self._tables[table.name]["parts"]))
+        return self._scan(table, self._parts(table))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` into ``table`` (append, if it has no key) and return them as stored."""
-        self._fold_small_parts(table)
-        if table.key and table.version == (WRITE_NUMBER,):
-            self.properties[WRITE_NUMBER] = number = self.properties.get(WRITE_NUMBER, 0) + 1
-            rows = rows.withColumn(WRITE_NUMBER, F.lit(number).cast("bigint"))
-        return self._scan(table, [self._write(table, rows)]).drop(WRITE_NUMBER)
+        self._fold_if_due(table)
+        numbered, part = self._numbered(table, rows), self._new_part()
+        numbered.write.parquet(f"{self.path}/{part}")
+        self._register(table, numbered.schema, [part])
+        return self._scan(table, [part]).drop(WRITE_NUMBER)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``table`` and return them as stored."""
@@ -145,7 +151,7 @@ class Store:
 
     def start_over(self) -> None:
         """Leave all tables out of the next revision, and forget which batches were applied."""
-        self._tables, self._batches = {}, []
+        self._tables, self._last_batch, self._era = {}, None, self.revision + 1
 
     def route(
         self, rows: DataFrame, table_name: Column, columns: Mapping[Table, Sequence[str]]
@@ -159,7 +165,7 @@ class Store:
         routed.write.partitionBy("destination").parquet(f"{self.path}/{folder}")
         added = {}
         for table, names in columns.items():
-            self._fold_small_parts(table)
+            self._fold_if_due(table)
             part = f"{folder}/destination={table.name}"
             parts = [part] if files.exists(self.spark, f"{self.path}/{part}") else []
             self._register(table, StructType([rows.schema[name] for name in names]), parts)
@@ -167,10 +173,8 @@ class Store:
         return added
 
     def compact(self, table: Table) -> None:
-        """Rewrite ``table`` with one row per key."""
-        entry = self._tables[table.name]
-        self._fold(table, list(entry["parts"]))
-        entry["compact"] = True
+        """Fold all of ``table`` now, which pays for a snapshot that many batches will change."""
+        self._fold(table, list(self._parts(table)))
 
     def unused_folders(self) -> list[str]:
         """The data folders that this revision does not need, for an operator to clear away.
@@ -183,11 +187,18 @@ class Store:
 
     def commit(self, batch: str | None = None) -> None:
         """Publish all changes as the next revision, noting the ``batch`` that they came from."""
-        if batch is not None:
-            self._batches = [*self._batches, batch][-REMEMBERED_BATCHES:]
-        content = {"tables": self._tables, "batches": self._batches, "properties": self.properties}
+        # A revision names its own batch, which gets a marker before the next revision hides it.
+        if self._last_batch is not None:
+            marker = self._marker_file(self._last_batch)
+            if not files.exists(self.spark, marker):
+                files.publish_text(self.spark, marker, self._last_batch)
+        content = {"tables": self._tables, "properties": self.properties}
+        content |= {"last_batch": batch, "era": self._era}
         files.publish_text(self.spark, self._revision_file(self.revision + 1), json.dumps(content))
-        self.revision += 1
+        self.revision, self._last_batch = self.revision + 1, batch
+
+    def _marker_file(self, batch: str) -> str:
+        return f"{self.path}/batches/{self._era}/{hashlib.sha256(batch.encode()).hexdigest()}"
 
     def _revision_file(self, revision: int) -> str:
         return f"{self.path}/revisions/{revision:010d}.json"
@@ -205,34 +216,93 @@ class Store:
     def _new_part(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        part = self._new_part()
-        rows.write.parquet(f"{self.path}/{part}")
-        self._register(table, rows.schema, [part])
-        return part
+    def _parts(self, table: Table) -> dict[str, dict]:
+        """From the oldest part on: its ``bytes`` and, if folded by key, its ranges' ``bounds``."""
+        if not self.has(table):
+            raise InputError(f"{self.path} holds no table named {table.name}")
+        return self._tables[table.name]["parts"]
 
-    def _register(self, table: Table, schema: StructType, parts: Sequence[str]) -> None:
+    def _numbered(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.key or table.version != (WRITE_NUMBER,):
+            return rows
+        self.properties[WRITE_NUMBER] = number = self.properties.get(WRITE_NUMBER, 0) + 1
+        return rows.withColumn(WRITE_NUMBER, F.lit(number).cast("bigint"))
+
+    def _register(self, table: Table, schema: StructType, parts: Sequence[str], **layout) -> None:
         entry = self._tables.setdefault(table.name, {"schema": schema.jsonValue(), "parts": {}})
         if _column_types(schema) != _column_types(StructType.fromJson(entry["schema"])):
             raise InputError(f"the new rows do not have the columns of table {table.name}")
-        entry["compact"] = False
         for part in parts:
-            entry["parts"][part] = files.size_of(self.spark, f"{self.path}/{part}")
+            size = files.size_of(self.spark, f"{self.path}/{part}")
+            entry["parts"][part] = {"bytes": size, **layout}
 
-    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
-
-    def _fold_small_parts(self, table: Table) -> None:
-        sizes = self._tables[table.name]["parts"] if self.has(table) else {}
-        small = [part for part, size in sizes.items() if size < SMALL_PART_BYTES]
-        if len(small) >= MAX_SMALL_PARTS:
-            self._fold(table, small)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _winners(self, table: Table) -> DataFrame:
+        """One row per key. Where the later parts have few keys, only those are shuffled."""
+        parts = self._parts(table)
+        base, later = list(parts)[:1], list(parts)[1:]
+        if not base or "bounds" not in parts[base[0]]:
+            return table.resolve(self.versions(table))
+        settled = self._scan(table, base)
+        if not later:
+            return settled
+        changes = self._scan(table, later)
+        keys = changes.select(*table.key)
+        if not fits_broadcast(keys):
+            return table.resolve(self.versions(table))
+        unchanged = settled.join(F.broadcast(keys), keys.columns, "left_anti")
+        contested = changes.union(self._matching(table, base, keys))
+        return table.resolve(contested).unionByName(unchanged)
+
+    def _matching(self, table: Table, parts: Iterable[str], keys: DataFrame) -> DataFrame:
+        """The rows of ``parts`` that match ``keys``, read from just the ranges of those."""
+        folders = []
+        for part in parts:
+            if bounds := self._parts(table)[part].get("bounds"):
+                asked = keys.select(range_of(_place(table, keys), bounds)).distinct().collect()
+                names = {f"key_range={number}" for (number,) in asked}
+                present = names.intersection(files.names_in(self.spark, f"{self.path}/{part}"))
+                folders += [f"{part}/{name}" for name in sorted(present)]
+            else:
+                folders.append(part)
+        rows = self._scan(table, folders)
+        return lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def _fold_if_due(self, table: Table) -> None:
+        """Fold from the oldest part on that the later ones outweigh, if those are enough."""
+        parts = self._parts(table) if self.has(table) else {}
+        names = [name for name in parts if table.key or parts[name]["bytes"] < SMALL_PART_BYTES]
+        sizes = [parts[name]["bytes"] for name in names]
+        for first in range(len(names) - PARTS_PER_FOLD + 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                self._fold(table, names[first:])
+                return
 
     def _fold(self, table: Table, parts: Sequence[str]) -> None:
-        self._write(table, table.resolve(self._scan(table, parts)))
-        for part in parts:
-            del self._tables[table.name]["parts"][part]
+        rows, part = self._scan(table, parts), self._new_part()
+        if table.key:
+            ranges = math.ceil(sum(self._parts(table)[old]["bytes"] for old in parts) / RANGE_BYTES)
+            place = _place(table, rows)
+            bounds = range_bounds(rows, place, ranges) if ranges > 1 else []
+            ranged = table.resolve(rows).withColumn("key_range", range_of(place, bounds))
+            writer = (ranged.repartition("key_range") if bounds else ranged).write
+            writer.partitionBy("key_range").parquet(f"{self.path}/{part}")
+            self._register(table, rows.schema, [part], bounds=bounds)
+        else:
+            rows.write.parquet(f"{self.path}/{part}")
+            self._register(table, rows.schema, [part])
+        for old in parts:
+            del self._parts(table)[old]
+
+
+def _place(table: Table, rows: DataFrame) -> Column:
+    """The integer by which rows are laid out: the first key column, or else its hash."""
+    name = table.key[0]
+    return F.col(name) if isinstance(rows.schema[name].dataType, IntegralType) else F.xxhash64(name)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

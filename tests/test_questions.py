@@ -11,7 +11,7 @@ from tallyard.plans.questions.equivalent_sql import HIGH_SCORE_REFRESH, POSTING_
 from tallyard.sinks.store import Store
 from tallyard.sources.languages import Languages
 from tallyard.sources.tables import read_table
-from tests.builders import answer, question, table
+from tests.builders import answer, hour, question, table
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 
@@ -69,6 +69,17 @@ def test_changes_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path)
     assert_matches_sql(compared, HIGH_SCORE_REFRESH, awkward_dir)
 
 
+def test_only_the_touched_threads_are_scored_again(spark, tmp_path, monkeypatch, as_if_huge):
+    store, scored, score = Store(spark, str(tmp_path)), [], changes._scores
+    postings = [row for n in (1, 2, 3) for row in (question(n), answer(10 + n, n, score=n))]
+    changes.store_postings(store, table(spark, "postings", postings), with_high_scores=True)
+    monkeypatch.setattr(changes, "_scores", lambda rows: scored.append(rows) or score(rows))
+    moved = (1, 12, False, 2, None, 1, 9, None, hour(5), hour(5))
+    changes.apply_changes(store, table(spark, "posting_changes", [moved]), "feed")
+    assert rows_of(store.read(changes.HIGH_SCORES)) == [(1, 9), (3, 3)]
+    assert rows_of(scored[0], "question_id", "id") == [(1, 1), (1, 11), (1, 12), (2, 2)]
+
+
 def test_a_job_can_run_again_on_the_same_store(spark, awkward_dir, tmp_path):
     for _ in range(2):
         merged = queries.posting_changes_merge(spark, awkward_dir, output_dir=str(tmp_path))

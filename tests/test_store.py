@@ -81,7 +81,7 @@ def test_a_frame_keeps_showing_the_revision_it_was_read_from(reopen, records):
 
 
 def test_small_parts_are_folded_without_changing_sums(spark, reopen, monkeypatch):
-    monkeypatch.setattr("tallyard.sinks.store.MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr("tallyard.sinks.store.PARTS_PER_FOLD", 3)
     counted = Table("counted", key=("id",), version=("version",), summed=("seen",))
     for version in range(7):
         store = reopen()
@@ -94,6 +94,48 @@ def test_small_parts_are_folded_without_changing_sums(spark, reopen, monkeypatch
     assert reopen().versions(counted).count() <= 3
 
 
+def test_large_parts_are_folded_too(reopen, records, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.store.SMALL_PART_BYTES", 0)
+    store = reopen()
+    for version in range(50):
+        store.upsert(VERSIONED, records(*((key, version, False) for key in range(10))).coalesce(1))
+    assert rows_of(store.read(VERSIONED)) == [(key, 49) for key in range(10)]
+    assert store.versions(VERSIONED).count() <= 40
+
+
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_lookups_and_small_changes_leave_a_large_base_alone(spark, reopen, monkeypatch, key_type):
+    monkeypatch.setattr("tallyard.sinks.store.RANGE_BYTES", 10_000)
+
+    def rows(start, stop, version):
+        numbers = spark.range(start, stop, numPartitions=1)
+        return numbers.selectExpr(f"CAST(id AS {key_type}) AS id", f"{version} AS version")
+
+    store = reopen()
+    store.upsert(VERSIONED, rows(0, 20_000, version=0))
+    store.compact(VERSIONED)
+    base = set(store.versions(VERSIONED).inputFiles())
+    for version in range(1, 7):
+        store.upsert(VERSIONED, rows(19_999, 20_001, version))
+    assert len(base) > 5 and base < set(store.versions(VERSIONED).inputFiles())
+    found = store.read(VERSIONED, rows(19_999, 20_000, 0).select("id"))
+    assert rows_of(found, "version") == [(6,)] and len(base & set(found.inputFiles())) == 1
+    whole = store.read(VERSIONED)
+    assert rows_of(whole.groupBy("version").count()) == [(0, 19_999), (6, 2)]
+    assert "LeftAnti, BuildRight" in plan_of(whole)
+
+
+def test_every_batch_is_remembered_until_the_store_starts_over(reopen):
+    store = reopen()
+    for batch in ["a/b", None, *map(str, range(30)), "0"]:
+        store.commit(batch)
+    assert all(map(reopen().has_applied, ["a/b", "0", "29"])) and not store.has_applied("30")
+    store.start_over()
+    assert reopen().has_applied("a/b")
+    store.commit()
+    assert not any(map(reopen().has_applied, ["a/b", "0", "29"]))
+
+
 def test_route_also_creates_the_tables_that_get_no_rows(reopen, records):
     store, other = reopen(), Table("other")
     store.route(records((1, 2, False)), F.lit(LOG.name), {LOG: ["version"], other: ["id"]})
