@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tallyard.plans.diaries.activities import AS_CODED, RULE_SETS
 from tallyard.plans.loads import loading
 from tallyard.session import session_builder
 from tallyard.sinks.store import Store
+from tallyard.sources.article_dump import HEAD_LENGTH, TAIL_LENGTH
 from tallyard.sources.languages import DEFAULT_NAMES, Languages
 from tallyard.sources.lines import read_lines, stream_lines
 from tallyard.sources.survey_files import read_survey_files
@@ -45,8 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _rank_languages(options: argparse.Namespace) -> None:
     """Index an article dump by language, and rank the languages."""
-    languages = Languages(options.languages)
-    result = rank_dump(_spark(), options.dump, languages, options.index, options.strict)
+    languages, offsets = Languages(options.languages), _offsets(options)
+    result = rank_dump(_spark(), options.dump, languages, options.index, options.strict, **offsets)
     _deliver(result.ranking, options.output)
 
 
@@ -78,7 +80,7 @@ def _time_use_report(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Load the raw files that a store does not have yet, and quarantine their bad lines."""
     read, load = {
-        "articles": (read_lines, loading.load_articles),
+        "articles": (read_lines, partial(loading.load_articles, **_offsets(options))),
         "postings": (read_lines, loading.load_postings),
         "diaries": (read_survey_files, loading.load_survey),
     }[options.kind]
@@ -91,7 +93,8 @@ def _watch(options: argparse.Namespace) -> None:
     lines = stream_lines(_spark(), options.folder, options.batch_bytes)
     target = StreamTarget(options.target, options.interval)
     if options.kind == "ranking":
-        start_ranking(lines, target, Languages(options.languages)).awaitTermination()
+        languages = Languages(options.languages)
+        start_ranking(lines, target, languages, **_offsets(options)).awaitTermination()
     else:
         start_ingest(lines, target).awaitTermination()
 
@@ -115,6 +118,10 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _offsets(options: argparse.Namespace) -> dict[str, int]:
+    return {"head": options.head, "tail": options.tail}
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -139,15 +146,19 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "fail on bad input instead of leaving it out"},
         "--output": {"help": "a new folder to write the result to, as Parquet"},
     }
+    dump = {
+        "--head": {"type": int, "default": HEAD_LENGTH, "help": "characters before a dump's title"},
+        "--tail": {"type": int, "default": TAIL_LENGTH, "help": "characters after a dump's text"},
+    }
 
     def command(name: str, run: Callable, *flags: str) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(command=run)
         for flag in flags:
-            subparser.add_argument(flag, **shared[flag])
+            subparser.add_argument(flag, **(shared | dump)[flag])
         return subparser.add_argument
 
-    option = command("rank-languages", _rank_languages, *shared)
+    option = command("rank-languages", _rank_languages, *shared, *dump)
     option("dump", help="a text file or a folder of them")
     option("--index", help="a new folder to keep the index in")
 
@@ -164,12 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     option("files", help="a CSV file or a folder of them")
     option("--rules", choices=RULE_SETS, default=AS_CODED.name, help="how to group the activities")
 
-    option = command("load", _load, "--strict")
+    option = command("load", _load, "--strict", *dump)
     option("kind", choices=["articles", "postings", "diaries"])
     option("files", help="a raw file or a folder of them")
     option("store", help="the folder of the stored tables")
 
-    option = command("watch", _watch, "--languages")
+    option = command("watch", _watch, "--languages", *dump)
     option("kind", choices=["ranking", "postings"])
     option("folder", help="where the files arrive")
     option("target", help="the folder for the checkpoint and the tables")

@@ -10,7 +10,7 @@ from tallyard.functions.text import mentioned
 from tallyard.operators.small import local_table
 from tallyard.plans.articles.index import entry_sizes, read_index, write_index
 from tallyard.plans.articles.ranking import language_mentions, language_place
-from tallyard.sources.article_dump import parse_articles
+from tallyard.sources.article_dump import HEAD_LENGTH, TAIL_LENGTH, parse_articles
 from tallyard.sources.languages import Languages
 from tallyard.sources.lines import read_lines
 from tallyard.workspace import scratch_folder
@@ -31,13 +31,16 @@ def rank_dump(
     languages: Languages,
     index_path: str | None = None,
     strict: bool = False,
+    head: int = HEAD_LENGTH,
+    tail: int = TAIL_LENGTH,
 ) -> DumpRanking:
     """Index the dump at ``path`` by language, and rank all languages by their articles.
 
     A first pass only counts, mentions and malformed lines alike, so a ``strict`` run that finds a
     malformed line has written nothing. The ranking sets those counts beside the index's own.
+    ``head`` and ``tail`` are the characters before a line's title and after its text.
     """
-    articles = parse_articles(read_lines(spark, path, "the article dump"))
+    articles = parse_articles(read_lines(spark, path, "the article dump"), head, tail)
     counts, malformed = _count(articles, languages)
     report_left_out(malformed, f"malformed lines in {path}", strict)
 

@@ -2,7 +2,8 @@
 
 Each takes lines, from ``sources.lines.read_lines`` or from an archive that has ``line_id``, parses
 them in one pass, and commits the records, the quarantined lines and the names of the loaded files
-together. Files that the store already has are skipped, so a load can always be run again.
+together. Files that the store already has are skipped unread, so a load can always be run
+again. One that has changed its size since is an error, because its old lines cannot be taken back.
 """
 
 import logging
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyard.errors import InputError
 from tallyard.functions.numbers import row_array
-from tallyard.operators.joins import lookup_join
 from tallyard.plans.diaries.activities import minute_columns
 from tallyard.sinks.store import Store, Table
 from tallyard.sources import article_dump, posting_export
@@ -78,15 +78,15 @@ def load_survey(store: Store, survey: SurveyLines, strict: bool = False) -> Load
 
 def store_parsed(
     store: Store, parsed: DataFrame, table: Table, columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Write good lines' ``columns`` to ``table`` and bad lines to the quarantine; return both."""
+) -> DataFrame:
+    """Write good lines' ``columns`` to ``table``, and quarantine and return the bad lines."""
     is_bad = F.col("problem").isNotNull()
     added = store.route(
         parsed.withColumn("line", F.when(is_bad, F.col("line"))),
         F.when(is_bad, QUARANTINE.name).otherwise(table.name),
         {table: columns, QUARANTINE: ["line_id", "file_name", "line", "problem"]},
     )
-    return added[table], added[QUARANTINE]
+    return added[QUARANTINE]
 
 
 def line_outcomes(store: Store, table: Table) -> DataFrame:
@@ -128,30 +128,48 @@ def _load(
     strict: bool,
 ) -> LoadReport:
     if store.has(LOADED_FILES):
-        loaded = store.read(LOADED_FILES).select("file_name")
-        lines = lookup_join(lines, loaded, ["file_name"], "left_anti")
+        lines = _not_yet_loaded(lines, store.read(LOADED_FILES))
     if "line_id" not in lines.columns:
         lines = number_lines(lines, after=store.properties.get(_LAST_LINE_ID, 0))
     with store.transaction():
-        good, bad = store_parsed(store, parse(lines), table, ["line_id", "file_name", *fields])
-        report = _note_files(store, good, bad)
+        bad = store_parsed(store, parse(lines), table, ["line_id", "file_name", *fields])
+        report = _note_files(store, lines, bad)
         if strict and report.quarantined:
             raise InputError(f"{report.quarantined} of {report.lines} lines are malformed")
     log.info("loaded into %s: %s", store.path, report)
     return report
 
 
-def _note_files(store: Store, good: DataFrame, bad: DataFrame) -> LoadReport:
+def _not_yet_loaded(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Leave out the loaded files that have kept their size, by a filter that reaches the scan.
+
+    What is collected is a value per file, as in Spark's own listing of the input.
+    """
+    if "file_bytes" in lines.columns:
+        stamp = "md5(concat_ws(' ', file_bytes, file_name))"
+        known = ", ".join(f"'{value}'" for (value,) in loaded.selectExpr(stamp).collect())
+        return lines.where(f"{stamp} NOT IN ({known})") if known else lines
+    offered = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+    new = offered.join(loaded, offered.columns, "left_anti").collect()
+    return lines.where(F.col("file_name").isin([row.file_name for row in new]))
+
+
+def _note_files(store: Store, lines: DataFrame, bad: DataFrame) -> LoadReport:
     """Record which files the new lines came from and the highest line id, and count them."""
-    outcomes = good.select("line_id", "file_name").unionByName(bad, allowMissingColumns=True)
+    size = F.col("file_bytes") if "file_bytes" in lines.columns else F.lit(None).cast("bigint")
+    origins = lines.select("line_id", "file_name", size.alias("file_bytes"))
+    outcomes = origins.unionByName(bad.select("file_name", "problem"), allowMissingColumns=True)
     per_file = outcomes.groupBy("file_name").agg(
-        F.count("*").alias("lines"),
+        F.count("line_id").alias("lines"),
         F.count("problem").alias("quarantined"),
         F.max("line_id").alias(_LAST_LINE_ID),
+        F.max("file_bytes").alias("file_bytes"),
     )
-    totals = store.upsert(LOADED_FILES, per_file).agg(
-        F.count("*"), F.sum("lines"), F.sum("quarantined"), F.max(_LAST_LINE_ID)
-    )
+    earlier = store.read(LOADED_FILES) if store.has(LOADED_FILES) else None
+    noted = store.upsert(LOADED_FILES, per_file)
+    if earlier is not None and (again := noted.join(earlier, "file_name", "left_semi").first()):
+        raise InputError(f"{again.file_name} has changed since it was loaded")
+    totals = noted.agg(F.count("*"), F.sum("lines"), F.sum("quarantined"), F.max(_LAST_LINE_ID))
     *counts, highest_id = (value or 0 for value in totals.first())
     store.properties[_LAST_LINE_ID] = max(store.properties.get(_LAST_LINE_ID, 0), highest_id)
     return LoadReport(*counts)

@@ -1,32 +1,39 @@
 """The loads, run on the archived lines in a folder of input tables.
 
-``output_dir`` is where a job stores its tables, by default a scratch folder.
+``output_dir`` is where a job stores its tables, by default a scratch folder. A ``strict`` load
+fails on any bad line and publishes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.plans.loads import loading
 from tallyard.sinks.store import Store
+from tallyard.sources.article_dump import HEAD_LENGTH, TAIL_LENGTH
 from tallyard.sources.survey_files import archived_survey, infer_columns, with_inferred_types
 from tallyard.sources.tables import read_table
 from tallyard.workspace import scratch_folder
 
 
 def article_dump_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    head: int = HEAD_LENGTH,
+    tail: int = TAIL_LENGTH,
 ) -> DataFrame:
     """Load the article dump, and list every line's title and text or else its problem.
 
-    A line's problem is that it has no mark between title and text, or too little before or after
-    it. Such lines are kept unchanged in the quarantine table.
+    A line's problem is that it has no mark between title and text, or fewer than ``head``
+    characters before it or ``tail`` after it. Such lines are kept unchanged in the quarantine.
     """
     store = Store(spark, output_dir or scratch_folder(spark, "article-load"))
-    loading.load_articles(store, read_table(spark, data_dir, "article_lines"))
+    loading.load_articles(store, read_table(spark, data_dir, "article_lines"), strict, head, tail)
     return loading.line_outcomes(store, loading.ARTICLES)
 
 
 def posting_file_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the posting export, and list every line's typed fields or else its problem.
 
@@ -34,12 +41,12 @@ def posting_file_load(
     quarantine table; repeated lines and ids are all loaded.
     """
     store = Store(spark, output_dir or scratch_folder(spark, "posting-load"))
-    loading.load_postings(store, read_table(spark, data_dir, "posting_lines"))
+    loading.load_postings(store, read_table(spark, data_dir, "posting_lines"), strict)
     return loading.line_outcomes(store, loading.POSTINGS)
 
 
 def survey_file_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the time-use files into a wide table, and describe each case's latest release.
 
@@ -47,7 +54,7 @@ def survey_file_load(
     number of empty fields. A bad line is quarantined and replaces nothing.
     """
     store = Store(spark, output_dir or scratch_folder(spark, "diary-load"))
-    loading.load_survey(store, archived_survey(read_table(spark, data_dir, "survey_lines")))
+    loading.load_survey(store, archived_survey(read_table(spark, data_dir, "survey_lines")), strict)
     return loading.case_overview(store)
 
 

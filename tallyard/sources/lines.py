@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, path: str, what: str = "the input") -> DataF
         if error.getCondition() == "PATH_NOT_FOUND":
             raise InputError(f"{what} is missing: there is nothing at {path}") from None
         raise
-    return with_read_order(_with_origin(text))
+    return _with_origin(text)
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -32,24 +32,20 @@ def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = Non
     return _with_origin(reader.text(folder))
 
 
-def with_read_order(lines: DataFrame) -> DataFrame:
-    """Add ``row``, which counts up within each piece of a file, to lines that were just read."""
-    return lines.withColumn("row", F.monotonically_increasing_id())
-
-
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Give lines with a read order an ascending ``line_id`` above ``after``.
+    """Give lines that were just read from files an ascending ``line_id`` above ``after``.
 
     The order is by file name, then by place in the file. Every piece of a file numbers its own
     lines, and only one row per piece is sorted to find where each piece starts.
     """
     piece = ["file_name", "piece_start"]
-    stored = materialize(lines, "lines")
+    stored = materialize(lines.withColumn("row", F.monotonically_increasing_id()), "lines")
     pieces = stored.groupBy(*piece).agg(F.min("row").alias("first"), F.max("row").alias("last"))
     last_id = after + F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy(*piece))
     shifts = pieces.select(*piece, (last_id - F.col("last")).alias("shift"))
     shifted = lookup_join(stored, materialize(shifts, "pieces"), piece)
-    return shifted.select((F.col("row") + F.col("shift")).alias("line_id"), "file_name", "line")
+    line_id = (F.col("row") + F.col("shift")).alias("line_id")
+    return shifted.select(line_id, "file_name", "file_bytes", "line")
 
 
 def export_lines(lines: DataFrame, header: str | None = None) -> str:
@@ -71,6 +67,7 @@ def export_lines(lines: DataFrame, header: str | None = None) -> str:
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.col("value").alias("line"),
     )

@@ -8,7 +8,7 @@ from tallyard.functions.columns import evaluated_once
 from tallyard.functions.text import mentioned
 from tallyard.plans.articles.ranking import mention_counts, rank_counts
 from tallyard.sinks.store import Store, Table
-from tallyard.sources.article_dump import parse_articles
+from tallyard.sources.article_dump import HEAD_LENGTH, TAIL_LENGTH, parse_articles
 from tallyard.sources.languages import Languages
 from tallyard.streaming.increments import add_to_totals, upsert_with_retractions
 from tallyard.streaming.target import StreamTarget
@@ -18,13 +18,20 @@ EDITED_ARTICLES = Table("edited_articles", key=("article_id",))
 EDIT_COUNTS = Table("edit_language_counts")
 
 
-def start_ranking(lines: DataFrame, target: StreamTarget, languages: Languages) -> StreamingQuery:
+def start_ranking(
+    lines: DataFrame,
+    target: StreamTarget,
+    languages: Languages,
+    head: int = HEAD_LENGTH,
+    tail: int = TAIL_LENGTH,
+) -> StreamingQuery:
     """Publish ``RANKING`` after every batch of dump lines. Malformed lines mention nothing."""
 
     def publish(store: Store, counts: DataFrame) -> None:
         store.replace(RANKING, rank_counts(counts, languages))
 
-    return target.start(mention_counts(parse_articles(lines), languages), "complete", publish)
+    articles = parse_articles(lines, head, tail)
+    return target.start(mention_counts(articles, languages), "complete", publish)
 
 
 def start_edit_counts(

@@ -18,7 +18,7 @@ from tallyard.plans.questions.postings import (
 from tallyard.plans.questions.scores import high_score
 from tallyard.sinks.store import DELETED, Store, Table
 from tallyard.sources.languages import Languages
-from tallyard.sources.lines import number_lines, with_read_order
+from tallyard.sources.lines import number_lines
 from tallyard.sources.posting_export import FIELDS, parse_postings
 from tallyard.streaming.increments import add_to_totals, first_sightings
 from tallyard.streaming.target import StreamTarget
@@ -50,7 +50,7 @@ def start_ingest(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
 
     def ingest(store: Store, batch: DataFrame) -> None:
         if "line_id" not in batch.columns:
-            batch = number_lines(with_read_order(batch), after=store.revision * _LINE_IDS_PER_BATCH)
+            batch = number_lines(batch, after=store.revision * _LINE_IDS_PER_BATCH)
         parsed = parse_postings(batch).withColumn("deliveries", F.lit(1).cast("bigint"))
         fields = [name for name in FIELDS if name != "id"]
         store_parsed(store, parsed, POSTINGS, ["id", *fields, "line_id", "deliveries"])

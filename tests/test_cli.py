@@ -29,6 +29,16 @@ def test_rank_languages(spark, dump, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [("Go", 1, 1, 2), ("Zig", 2, 2, 1)]
 
 
+def test_a_dump_with_other_offsets(spark, tmp_path):
+    dump = write_lines(tmp_path / "dump/a.dat", "<page><title></title><text>Go Zig</text></page>")
+    options = ["--languages", "Zig", "--head", "13", "--tail", "14"]
+    assert main(["rank-languages", dump, *options, "--output", f"{tmp_path}/ranking"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/ranking")) == [("Zig", 1, 1, 1)]
+    assert main(["watch", "ranking", dump, f"{tmp_path}/job", *options]) == 0
+    assert rows_of(StreamTarget(f"{tmp_path}/job").store(spark).read(RANKING)) == [("Zig", 1, 1)]
+    assert main(["load", "articles", dump, f"{tmp_path}/store", "--strict", *options[2:]]) == 0
+
+
 def test_cluster_questions(export, capsys):
     arguments = ["cluster-questions", export, "--languages", "Go", "--clusters", "1"]
     assert main(arguments) == 0

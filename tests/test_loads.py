@@ -1,5 +1,7 @@
 """Loading raw files into a store. The broken lines here are made up for the tests."""
 
+import gzip
+
 import pandas as pd
 import pytest
 
@@ -7,6 +9,7 @@ from tallyard import InputError
 from tallyard.plans.loads import loading, queries
 from tallyard.plans.loads.loading import LoadReport
 from tallyard.sinks.store import Store
+from tallyard.sources.lines import read_lines
 from tallyard.sources.survey_files import read_survey_files
 from tests.builders import dump_line, table, write_lines
 from tests.comparing import assert_same_rows, rows_of
@@ -31,6 +34,35 @@ def test_only_new_files_are_loaded(spark, store):
     assert rows_of(published.read(loading.QUARANTINE)) == [(3, "a", " cut ", "no_mark")]
 
 
+def test_a_second_load_opens_only_the_new_file(spark, store, tmp_path):
+    folder, old = write_lines(tmp_path / "in/a b.csv", "1,1,,,0"), tmp_path / "in/b.csv.gz"
+    old.write_bytes(gzip.compress(b"1,2,,,0\n"))
+    assert loading.load_postings(store, read_lines(spark, folder)) == LoadReport(2, 2, 0)
+    # Reading this file again would now fail.
+    old.write_bytes(b"?" * old.stat().st_size)
+    write_lines(tmp_path / "in/c.csv", "1,3,,,0")
+    assert loading.load_postings(store, read_lines(spark, folder)) == LoadReport(1, 1, 0)
+    assert rows_of(store.read(loading.POSTINGS), "line_id", "id") == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("archived", [False, True])
+def test_a_file_that_has_grown_is_refused(spark, store, tmp_path, archived):
+    def export(*lines):
+        if archived:
+            return table(spark, "posting_lines", [(n, "a.csv", s) for n, s in enumerate(lines)])
+        return read_lines(spark, write_lines(tmp_path / "in/a.csv", *lines))
+
+    loading.load_postings(store, export("1,1,,,0"))
+    with pytest.raises(InputError, match="a.csv has changed since it was loaded"):
+        loading.load_postings(store, export("1,1,,,0", "1,2,,,0"))
+    assert rows_of(store.read(loading.POSTINGS), "id") == [(1,)]
+
+
+def test_the_named_load_can_be_strict(spark, awkward_dir):
+    with pytest.raises(InputError, match="lines are malformed"):
+        queries.posting_file_load(spark, awkward_dir, strict=True)
+
+
 def test_a_strict_load_with_a_bad_line_publishes_nothing(spark, store):
     loading.load_postings(store, table(spark, "posting_lines", [(1, "a", "1,1,,,0")]), strict=True)
     mixed = table(spark, "posting_lines", [(2, "b", "1,2,,,0"), (3, "b", "1,x,,,0")])
