@@ -88,7 +88,11 @@ def typed_averages(summary: DataFrame) -> DataFrame:
 def _rounded_mean(hours: str) -> str:
     """Minutes are added as decimals and divided as integers, so a half is always seen as one.
 
-    A tenth of an hour is 6 minutes, and 3 more per row carry a half over to the next tenth.
+    A tenth of an hour is 6 minutes, and 3 more per row carry a half over to the next tenth. Values
+    beyond the decimals' range are added apart, as doubles.
     """
-    minutes, rows = f"sum(CAST({hours} * 60 AS DECIMAL(27, 9)))", f"count({hours})"
-    return f"({minutes} + if({minutes} < 0, -3, 3) * {rows}) div (6 * {rows}) / 10"
+    as_decimal, rows = f"try_cast({hours} * 60 AS DECIMAL(27, 9))", f"nullif(count({hours}), 0)"
+    minutes = f"coalesce(sum({as_decimal}), 0)"
+    exact = f"({minutes} + if({minutes} < 0, -3, 3) * {rows}) div (6 * {rows}) / 10"
+    outsized = f"sum(if({as_decimal} IS NULL, {hours}, 0))"
+    return f"if({outsized} != 0, round(({outsized} + double({minutes}) / 60) / {rows}, 1), {exact})"

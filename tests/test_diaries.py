@@ -109,6 +109,17 @@ def test_the_report_takes_its_columns_from_the_header(spark, tmp_path):
         report.report_from_files(spark, folder, DOCUMENTED)
 
 
+@pytest.mark.parametrize("digits", [19, 30])
+def test_an_enormous_field_counts_in_its_group_alone(spark, tmp_path, digits):
+    header, minutes = "case_id,telfs,tesex,teage,t010101,t020101,t050101", 6 * 10 ** (digits - 1)
+    lines = [f"1,1,1,30,{minutes},3,0", "2,1,1,30,0,3,0", "3,1,2,30,9,0,0"]
+    found = report.report_from_files(spark, write_lines(tmp_path / "a.csv", header, *lines))
+    assert_same_rows(
+        rows_of(found, "sex", PRIMARY_NEEDS, OTHER),
+        [("female", 0.2, 0.0), ("male", minutes / 120, 0.1)],
+    )
+
+
 def test_validation_stores_each_case_once_and_whole(spark, tmp_path):
     whole_day = {"t010101": 1000, "t180501": 440}
     rows = diaries(spark, [whole_day, {**whole_day, "case_id": 1}, {"teage": 14, "t020101": -5}])
