@@ -5,7 +5,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.plans.models import acceptance, day_types, employment, subjects
+from tallyard.plans.models import acceptance, day_types, employment, subjects, topics
 from tallyard.sources.languages import read_languages
 from tallyard.sources.tables import read_table
 from tallyard.workspace import scratch_folder
@@ -68,4 +68,4 @@ def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     the language's ``articles``. A language's shares add up to 1.
     """
     articles = read_table(spark, data_dir, "articles")
-    return subjects.language_topics(articles, read_languages(spark, data_dir))
+    return topics.language_topics(articles, read_languages(spark, data_dir))

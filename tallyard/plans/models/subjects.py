@@ -1,45 +1,33 @@
 """What articles are about, learnt from their words with the language names taken out."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import text
 from tallyard.functions.columns import constant, evaluated_once
-from tallyard.operators.small import local_table
 from tallyard.plans.articles.vocabulary import distinct_articles
 from tallyard.plans.models.training import held_out, training_rows
 from tallyard.sources.languages import Languages
 from tallyard.workspace import materialize
 
-_HASH_BUCKETS = 2**16
-_TOPIC_VOCABULARY = 20_000
-_MIN_ARTICLES_PER_TOKEN = 5
-_TOPIC_UPDATES = 12
-_MIN_ARTICLES_PER_UPDATE = 1500
-_ARTICLES_PER_TASK = 200_000
-_TOPICS_SCHEMA = "lang string, topic int, articles bigint, share double, top_tokens array<string>"
 
-
-def predict_subjects(articles: DataFrame, languages: Languages) -> DataFrame:
+def predict_subjects(articles: DataFrame, languages: Languages, buckets: int = 2**16) -> DataFrame:
     """The language that each article is most likely about, also where it names none.
 
     Complement naive Bayes, which copes with very unequal classes, learns from the articles that
-    name exactly one language. Only those are shuffled; all others are scored within the scan.
+    name exactly one language. Only those are shuffled; all others are scored within the scan. Every
+    token counts, hashed into one of ``buckets``, which bounds the size of the model.
     """
     langs = evaluated_once(text.mentioned("text", languages.names))
     described = articles.withColumn("langs", langs).select(
         "article_id",
         F.when(F.size("langs") == 1, F.get("langs", 0)).alias("named_lang"),
         held_out("article_id"),
-        _words(languages),
-    )
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+        other_words(languages),
     )
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
     hashed = hashing.transform(described).drop("words")
     examples = materialize(distinct_articles(training_rows(hashed, "named_lang")), "named-articles")
     classes = sorted(row.named_lang for row in examples.select("named_lang").distinct().collect())
@@ -53,65 +41,6 @@ def predict_subjects(articles: DataFrame, languages: Languages) -> DataFrame:
     return predicted.select("article_id", "named_lang", "held_out", "predicted_lang").distinct()
 
 
-def language_topics(
-    articles: DataFrame,
-    languages: Languages,
-    topics: int = 15,
-    top_tokens: int = 10,
-    seed: int = 42,
-) -> DataFrame:
-    """Topics of the articles that mention a language, and each language's mean ``share`` of them.
-
-    The topics come from latent Dirichlet allocation over the tokens that are neither rare nor in
-    more than a quarter of those articles. An article with no such token counts for no language.
-    """
-    langs = evaluated_once(text.mentioned("text", languages.names))
-    relevant = distinct_articles(articles.withColumn("langs", langs).where(F.size("langs") > 0))
-    corpus = materialize(relevant.select("article_id", "langs", _words(languages)), "topic-corpus")
-    size = corpus.count()
-    counter = _fit_vocabulary(corpus, size)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return local_table(articles.sparkSession, [], _TOPICS_SCHEMA)
-
-    cores = corpus.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, size // _ARTICLES_PER_TASK)
-    counted = counter.transform(corpus).drop("words").repartition(tasks, "article_id")
-    documents = materialize(counted.sortWithinPartitions("article_id"), "topic-documents")
-    # The online updates add up to one pass over a large corpus, and to several over a small one.
-    rate = min(1.0, max(1 / _TOPIC_UPDATES, _MIN_ARTICLES_PER_UPDATE / size))
-    lda = LDA(k=topics, seed=seed, maxIter=_TOPIC_UPDATES, subsamplingRate=rate, learningOffset=1.0)
-    model = lda.fit(documents)
-
-    terms = constant(vocabulary, "array<string>")
-    descriptions = model.describeTopics(top_tokens).select(
-        "topic", F.transform("termIndices", lambda at: F.get(terms, at)).alias("top_tokens")
-    )
-    mixes = _mean_mixes(model.transform(documents)).join(F.broadcast(descriptions), "topic")
-    return mixes.select("lang", "topic", "articles", "share", "top_tokens")
-
-
-def _fit_vocabulary(corpus: DataFrame, size: int) -> CountVectorizerModel:
-    return CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_TOPIC_VOCABULARY,
-        minDF=_MIN_ARTICLES_PER_TOKEN,
-        maxDF=max(_MIN_ARTICLES_PER_TOKEN, size // 4),
-    ).fit(corpus)
-
-
-def _mean_mixes(inferred: DataFrame) -> DataFrame:
-    mix = evaluated_once(vector_to_array(F.col("topicDistribution")))
-    return (
-        inferred.select("langs", mix.alias("mix"))
-        .where(F.array_max("mix") > 0)
-        .select(F.explode("langs").alias("lang"), "mix")
-        .select("lang", F.posexplode("mix").alias("topic", "share"))
-        .groupBy("lang", "topic")
-        .agg(F.count("*").alias("articles"), F.avg("share").alias("share"))
-    )
-
-
-def _words(languages: Languages) -> Column:
+def other_words(languages: Languages) -> Column:
+    """An article's tokens, as ``words``, less those in which a language's name occurs."""
     return text.tokens(text.without_tokens_containing("text", languages.names)).alias("words")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.plans.models import acceptance, day_types, employment, queries, subjects
+from tallyard.plans.models import acceptance, day_types, employment, queries, subjects, topics
 from tallyard.sources.languages import Languages
 from tallyard.sources.tables import read_table
 from tests import brute_force
@@ -147,7 +147,7 @@ def test_subjects_beat_the_commonest_label(spark, sample_dir):
 def test_topics_find_planted_themes(spark):
     texts = [f"{lang} {text}" for lang, text in themed_texts(300)]
     rows = articles(spark, *texts, "Perl", "no language here", None)
-    found = subjects.language_topics(rows, LANGUAGES, topics=6, top_tokens=5).toPandas()
+    found = topics.language_topics(rows, LANGUAGES, topics=6, top_tokens=5).toPandas()
     for theme, lang in enumerate(LANGUAGES.names):
         mix = found[found.lang == lang]
         assert len(mix) == 6 and mix.share.sum() == pytest.approx(1)
@@ -156,6 +156,28 @@ def test_topics_find_planted_themes(spark):
         assert mix.share[is_own].sum() > 0.8
 
 
+def test_topics_find_a_theme_in_the_rarest_of_many_tokens(spark):
+    # Each of 21,000 invented words is in 8 articles, and each of the 12 theme words in only 6.
+    common = [" ".join(f"w{n % 210}-{k}" for k in range(100)) for n in range(1_680)]
+    theme = [f"rare{k}" for k in range(12)]
+    texts = [f"{LANGUAGES.names[n % 2]} {text}" for n, text in enumerate(common)]
+    rows = articles(spark, *texts, *[" ".join(["Ruby", *theme])] * 6)
+    found = topics.language_topics(rows, LANGUAGES, topics=3, top_tokens=5).toPandas()
+    leading = found[found.lang == "Ruby"].nlargest(1, "share").iloc[0]
+    assert leading.share > 0.8 and set(leading.top_tokens) <= set(theme)
+    assert found.groupby("lang").articles.max().sum() == 1_686
+
+
+def test_topics_leave_the_languages_that_they_start_from(spark):
+    # Two of three articles name the language of their theme, and the others the next language.
+    themed = themed_texts(300)
+    following = dict(zip(LANGUAGES.names, [*LANGUAGES.names[1:], "Perl"], strict=True))
+    texts = [f"{own if n % 3 else following[own]} {text}" for n, (own, text) in enumerate(themed)]
+    found = topics.language_topics(articles(spark, *texts), LANGUAGES, topics=3).toPandas()
+    assert {len({word[:6] for word in words}) for words in found.top_tokens} == {1}
+    assert (found[found.lang == "C++"].share > 0.3).sum() == 2
+
+
 def test_day_types(spark, sample_dir, tmp_path):
     result = queries.diary_day_type_clusters(spark, sample_dir, f"{tmp_path}/profiles")
     found = result.toPandas().set_index("case_id").sort_index()
