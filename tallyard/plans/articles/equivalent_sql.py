@@ -201,3 +201,34 @@ FROM terms
 GROUP BY token
 HAVING 100 * count(*) >= {_ARTICLE_COUNT}
 """
+
+LANGUAGE_RANKING_HISTORY = """
+WITH days AS (
+    SELECT unnest(generate_series(min(edited_at)::DATE - 1, max(edited_at)::DATE,
+                                  INTERVAL 1 DAY))::DATE AS as_of
+    FROM article_edits
+), versions AS (
+    SELECT article_id, edited_at, edit_id,
+           list_intersect(string_split(text, ' '), (SELECT list(lang) FROM languages)) AS langs
+    FROM (
+        SELECT article_id, edited_at, edit_id, if(is_deleted, NULL, text) AS text FROM article_edits
+        UNION ALL SELECT article_id, TIMESTAMP '-infinity', 0, text FROM articles
+    )
+), states AS (
+    SELECT as_of, article_id, langs FROM days JOIN versions ON edited_at::DATE <= as_of
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, article_id ORDER BY edited_at DESC, edit_id DESC) = 1
+), mentions AS (
+    SELECT as_of, article_id, unnest(langs) AS lang, true AS now FROM states
+), compared AS (
+    SELECT * FROM mentions
+    FULL JOIN (SELECT as_of + 1 AS as_of, article_id, lang, true AS earlier FROM mentions)
+    USING (as_of, article_id, lang)
+)
+SELECT as_of, lang, count(now) AS articles,
+       count(now) FILTER (earlier IS NULL) AS gained, count(earlier) FILTER (now IS NULL) AS lost,
+       row_number() OVER (PARTITION BY as_of ORDER BY count(now) DESC, lang_index)::INTEGER AS place
+FROM days CROSS JOIN languages LEFT JOIN compared USING (as_of, lang)
+WHERE as_of > (SELECT min(as_of) FROM days)
+GROUP BY as_of, lang, lang_index
+"""

@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.plans.articles import index, keywords, mentions, ranking, refresh, vocabulary
+from tallyard.plans.articles.history import ranking_history
 from tallyard.plans.articles.job import rank_dump
 from tallyard.sinks.store import Store
 from tallyard.sources.languages import Languages, read_languages
@@ -41,6 +42,16 @@ def language_ranking_from_index(spark: SparkSession, data_dir: str) -> DataFrame
     return index.rank_from_index(_stored_index(articles, languages), languages)
 
 
+def language_ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the edit feed, to see how the ranking stood at the end of each of its days.
+
+    There is a row per UTC day and language. An edit counts on the day it was made, not when it
+    arrived, and only an article's last edit of a day matters. Copies count once.
+    """
+    articles, languages = _articles_and_languages(spark, data_dir)
+    return ranking_history(articles, read_table(spark, data_dir, "article_edits"), languages)
+
+
 def articles_mentioning_language(
     spark: SparkSession, data_dir: str, lang: str = "C++"
 ) -> DataFrame:

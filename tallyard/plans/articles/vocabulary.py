@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyard.functions import text
 from tallyard.functions.numbers import share_sort_key
 from tallyard.operators.blocks import BLOCK_SIZE, recut_runs
+from tallyard.operators.copies import count_once, with_suspect_id
 from tallyard.operators.positions import range_bounds, range_of
 from tallyard.operators.ranking import place, top_per_group
 from tallyard.sources.languages import Languages
@@ -56,8 +57,8 @@ def frequent_tokens(articles: DataFrame, one_in: int = 100) -> DataFrame:
     of the table, so the final ranking is small.
     """
     each_token = F.explode(text.distinct_tokens("text")).alias("token")
-    found = distinct_articles(articles).select(each_token)
-    counts = found.groupBy("token").agg(F.count("*").alias("articles"))
+    found = with_suspect_id(articles, "article_id").select("suspect_id", each_token)
+    counts = count_once(found, ["token"], "articles")
     frequent = counts.where(F.col("articles") * one_in >= _article_count(articles))
     return frequent.withColumn("place", place([F.desc("articles"), "token"]))
 
@@ -91,16 +92,15 @@ def associated_tokens(
     articles: DataFrame, languages: Languages, count: int = 20, min_shared: int = 5
 ) -> DataFrame:
     """For each language, the tokens with the highest lift among the articles that mention it."""
-    scoped = distinct_articles(articles).select(
-        text.distinct_tokens("text").alias("tokens"), _scopes(languages).alias("scopes")
-    )
-    counts = (
-        scoped.select(F.explode_outer("scopes").alias("lang"), "tokens")
-        .select("lang", F.explode_outer("tokens").alias("token"))
-        .groupBy("lang", "token")
-        .agg(F.count("*").alias("shared_articles"))
-        .where(F.col("shared_articles") >= min_shared)
+    scoped = with_suspect_id(articles, "article_id").select(
+        "suspect_id",
+        text.distinct_tokens("text").alias("tokens"),
+        _scopes(languages).alias("scopes"),
     )
+    per_scope = scoped.select("suspect_id", F.explode_outer("scopes").alias("lang"), "tokens")
+    found = per_scope.select("suspect_id", "lang", F.explode_outer("tokens").alias("token"))
+    counted = count_once(found, ["lang", "token"], "shared_articles")
+    counts = counted.where(F.col("shared_articles") >= min_shared)
     shared, overall = F.col("shared_articles"), F.col("token_articles")
     # The whole table is the scope in which a token is most frequent.
     pairs = counts.withColumn("token_articles", F.max(shared).over(Window.partitionBy("token")))

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from tallyard import InputError
 from tallyard.operators.ranking import is_drawn
-from tallyard.plans.articles import index, mentions, queries, ranking, refresh, vocabulary
-from tallyard.plans.articles.equivalent_sql import LANGUAGE_INDEX_REFRESH
+from tallyard.plans.articles import (
+    equivalent_sql,
+    index,
+    mentions,
+    queries,
+    ranking,
+    refresh,
+    vocabulary,
+)
 from tallyard.plans.articles.job import rank_dump
 from tallyard.sinks.store import Store
 from tallyard.sources.languages import Languages, read_languages
 from tallyard.sources.tables import read_table
 from tests.builders import articles, dump_line, write_lines
-from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.comparing import assert_matches_sql, exchanged_columns, plan_of, rows_of
 
 LANGUAGES = Languages(["Perl", "C#", "C++", "c#", "Ruby"])
 TEXTS = ("C++ then C# then C++", "only C++", "C#", "c# Perl", "Ruby, [[Ruby]]", None)
@@ -100,6 +107,24 @@ def test_token_blocks_list_every_article_once_and_in_order(spark, awkward_dir):
     assert rows_of(vocabulary.articles_with_token(blocks, "C#")) == sorted(zip(having["C#"]))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.approx_frequent_tokens, equivalent_sql.FREQUENT_TOKENS),
+        (queries.language_associated_tokens, equivalent_sql.LANGUAGE_ASSOCIATED_TOKENS),
+    ],
+    ids=["frequent", "associated"],
+)
+def test_no_text_is_shuffled_even_if_all_ids_look_repeated(
+    spark, awkward_dir, monkeypatch, query, sql
+):
+    monkeypatch.setattr("tallyard.operators.copies.FILTER_WORDS", 1)
+    result = query(spark, awkward_dir)
+    moved = exchanged_columns(result)
+    assert "token" in moved and moved.isdisjoint(["text", "tokens"])
+    assert_matches_sql(result, sql, awkward_dir)
+
+
 def test_vocabulary_sizes_against_counting(spark, data_dir):
     languages = set(read_languages(spark, data_dir).names)
     covered = defaultdict(list)
@@ -152,7 +177,7 @@ def test_edits_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     assert store.revision == revision
 
     after = Store(spark, store.path).read(refresh.INDEX)
-    assert_matches_sql(refresh.compare_indexes(before, after), LANGUAGE_INDEX_REFRESH, awkward_dir)
+    assert_matches_sql(refresh.compare_indexes(before, after), equivalent_sql.LANGUAGE_INDEX_REFRESH, awkward_dir)
     rebuilt = ranking.language_mentions(
         store.read(refresh.ARTICLES), languages, "article_id", "title"
     )
