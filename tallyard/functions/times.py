@@ -15,3 +15,9 @@ def micros_between(start: Column, end: Column) -> Column:
 def epoch_micros(moment: Column) -> Column:
     """The microseconds from the start of 1970 to ``moment``."""
     return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+
+
+def month_number(moment: Column) -> Column:
+    """The whole calendar months from the start of year 0 to ``moment``."""
+    day = moment.cast("date")
+    return F.year(day) * 12 + F.month(day) - 1

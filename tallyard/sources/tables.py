@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LINES = "line_id bigint, file_name string, line string"
 _POSTING = "posting_type int, accepted_answer bigint, parent_id bigint, score int, tag string"
+_POSTINGS = f"id bigint, {_POSTING}, created_at timestamp_ntz, received_at timestamp_ntz"
 
 # Declared schemas spare Spark a job that reads file footers. The diaries have none, because their
 # activity columns change between editions.
@@ -16,7 +17,8 @@ SCHEMAS = {
         "edit_id bigint, article_id bigint, is_deleted boolean, title string, text string, "
         "edited_at timestamp_ntz, received_at timestamp_ntz"
     ),
-    "postings": f"id bigint, {_POSTING}, created_at timestamp_ntz, received_at timestamp_ntz",
+    "postings": _POSTINGS,
+    "drifting_postings": _POSTINGS,
     "posting_changes": (
         f"change_id bigint, posting_id bigint, is_deleted boolean, {_POSTING}, "
         "changed_at timestamp_ntz, received_at timestamp_ntz"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyard.functions.times import month_number
 from tallyard.operators.small import local_table
 from tallyard.plans.clusters import reports
 from tallyard.plans.clusters.centers import Center, with_nearest
@@ -48,8 +49,7 @@ def start_moving_centers(
     ``half_life_months`` that it is older than the newest. A row gives a center's place, its
     ``questions`` and their faded ``weight``.
     """
-    asked_at = F.col("asked_at").cast("date")
-    month = (F.year(asked_at) * 12 + F.month(asked_at)).alias("month")
+    month = month_number(F.col("asked_at")).alias("month")
 
     def publish(store: Store, changed: DataFrame) -> None:
         current = centers

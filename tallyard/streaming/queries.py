@@ -1,6 +1,8 @@
 """The streaming jobs, backfilled from a folder of input tables; each returns its final result.
 
-``output_dir`` is a new folder for a job's checkpoint and tables, by default a scratch one.
+``output_dir`` is the folder for a job's checkpoint and tables, by default a scratch one. A job that
+was stopped resumes when it is called with the same folder. ``batches`` is the number of batches to
+cut the table into, which by default follows its size.
 """
 
 from functools import partial
@@ -8,28 +10,30 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.times import epoch_micros
+from tallyard.functions.times import epoch_micros, month_number
 from tallyard.plans.clusters.centers import read_centers
 from tallyard.plans.clusters.points import LanguageAxis
 from tallyard.sources.languages import read_languages
 from tallyard.streaming import articles, clusters, diaries, questions
 from tallyard.streaming.replay import Replay
 
+_NOT_IN_POINTS = ("accepted_answer", "received_at")
+
 
 def stream_language_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Maintain a live ranking of the languages over incoming dump lines.
 
     The result has the mentioned languages only, with the counts of ``language_ranking_job``.
     """
     job = partial(articles.start_ranking, languages=read_languages(spark, data_dir))
-    replay = Replay(spark, data_dir, "article_lines", output_dir)
+    replay = Replay(spark, data_dir, "article_lines", output_dir, batches)
     return replay.in_any_order(job, F.col("line_id")).read(articles.RANKING)
 
 
 def stream_edit_language_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Maintain live mention counts over the edit feed, which go down as well as up.
 
@@ -37,91 +41,110 @@ def stream_edit_language_counts(
     ``former_articles`` only in an older one.
     """
     job = partial(articles.start_edit_counts, languages=read_languages(spark, data_dir))
-    replay = Replay(spark, data_dir, "article_edits", output_dir)
+    replay = Replay(spark, data_dir, "article_edits", output_dir, batches)
     return replay.in_any_order(job, _arrival()).read(articles.EDIT_COUNTS)
 
 
 def stream_posting_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Maintain a table of postings by id from incoming export lines, with a quarantine.
 
     A posting has the fields of its last well-formed line, and ``deliveries`` counts those lines.
     """
-    replay = Replay(spark, data_dir, "posting_lines", output_dir)
+    replay = Replay(spark, data_dir, "posting_lines", output_dir, batches)
     return replay.in_any_order(questions.start_ingest, F.col("line_id")).read(questions.POSTINGS)
 
 
 def stream_question_high_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Maintain live high scores, even where answers overtake their question.
 
     There is a row per answered question, with its tag and its number of distinct answers.
     """
-    replay = Replay(spark, data_dir, "postings", output_dir)
+    unused = ["accepted_answer", "created_at", "received_at"]
+    replay = Replay(spark, data_dir, "postings", output_dir, batches, unused)
     return replay.in_any_order(questions.start_high_scores, _arrival()).read(questions.HIGH_SCORES)
 
 
 def stream_daily_question_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Maintain a daily tally of questions that is robust to copies and delays.
 
     There is a row per language and UTC day of asking. A question that took over 24 hours to arrive
-    counts under ``late_questions`` and is also kept in a table of its own.
+    counts under ``late_questions`` and is also kept in a table of its own. Every question counts
+    unless ``forget_after`` is set, which bounds the state but ignores rows further out of order.
     """
     languages = read_languages(spark, data_dir)
-    job = partial(questions.start_daily_counts, languages=languages, forget_after="7 days")
-    replay = Replay(spark, data_dir, "postings", output_dir)
+    job = partial(questions.start_daily_counts, languages=languages, forget_after=forget_after)
+    unused = ["accepted_answer", "parent_id", "score"]
+    replay = Replay(spark, data_dir, "postings", output_dir, batches, unused)
     return replay.in_order(job, _arrival()).read(questions.DAILY_COUNTS)
 
 
 def stream_unanswered_questions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Watch for questions that are left without an answer for 24 hours.
 
     The result is the alerts that stand at the end. What matters is when an answer was written, not
     when it arrived; a question whose day is not over yet has no alert.
     """
-    replay = Replay(spark, data_dir, "postings", output_dir)
+    unused = ["accepted_answer", "score", "received_at"]
+    replay = Replay(spark, data_dir, "postings", output_dir, batches, unused)
     return replay.in_order(questions.start_alerts, _arrival()).read(questions.ALERTS)
 
 
 def stream_cluster_sizes(
-    spark: SparkSession, data_dir: str, centers: str = "start_1", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    centers: str = "start_1",
+    output_dir: str | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
     """Maintain a live census of fixed clusters, between which rising scores move questions.
 
     Every center gets its number of questions and their truncated mean high score.
     """
     job = partial(clusters.start_sizes, **_cluster_parameters(spark, data_dir, centers))
-    replay = Replay(spark, data_dir, "postings", output_dir)
+    replay = Replay(spark, data_dir, "postings", output_dir, batches, _NOT_IN_POINTS)
     return replay.in_any_order(job, _arrival()).read(clusters.CLUSTER_SIZES)
 
 
 def stream_kmeans_update(
-    spark: SparkSession, data_dir: str, start: str = "start_1", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "start_1",
+    output_dir: str | None = None,
+    months_per_batch: int = 1,
+    table: str = "postings",
 ) -> DataFrame:
     """Run k-means online, favouring recent questions, so that the centers track change.
 
+    The centers move once for the postings received in each calendar month, or each so many months.
     A row gives a center's last place, the ``questions`` that moved it there and their ``weight``,
-    which halves with every six months of age.
+    which halves with every six months of age. ``table`` may name another site's postings.
     """
     job = partial(clusters.start_moving_centers, **_cluster_parameters(spark, data_dir, start))
-    replay = Replay(spark, data_dir, "postings", output_dir)
-    return replay.in_order(job, _arrival()).read(clusters.MOVING_CENTERS)
+    replay = Replay(spark, data_dir, table, output_dir, unused=_NOT_IN_POINTS)
+    period = F.floor(month_number(F.col("received_at")) / months_per_batch)
+    return replay.by_period(job, period).read(clusters.MOVING_CENTERS)
 
 
 def stream_time_use_averages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Maintain a live time-use report over incoming diaries, ignoring redeliveries.
 
     Each population group gets its number of distinct cases and their unrounded mean hours.
     """
-    replay = Replay(spark, data_dir, "diaries", output_dir)
+    replay = Replay(spark, data_dir, "diaries", output_dir, batches)
     return replay.in_any_order(diaries.start_averages, F.col("case_id")).read(diaries.AVERAGES)
 
 

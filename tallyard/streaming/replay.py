@@ -1,7 +1,8 @@
 """Backfilling a streaming job from a stored table, in several batches."""
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,15 +17,18 @@ from tallyard.workspace import scratch_folder
 
 StartJob = Callable[[DataFrame, StreamTarget], StreamingQuery]
 
-BATCHES = 3
+MIN_BATCHES = 3
+BATCH_BYTES = 2**38
 
 _MIN_BYTES_PER_STATE_PARTITION = 2**19
 
 
 class Replay:
-    """Streams all rows of an input table, unchanged, through a job.
+    """Streams all rows of an input table through a job, less the ``unused`` columns.
 
-    The job keeps its checkpoint and tables in a new ``folder``, by default a scratch one.
+    The job keeps its checkpoint and tables in ``folder``, by default a scratch one. A replay that
+    was stopped goes on from where it was when it is run again on the same folder. By default there
+    is a batch per ``BATCH_BYTES`` of the table, and at least ``MIN_BATCHES``.
     """
 
     def __init__(
@@ -33,47 +37,71 @@ class Replay:
         data_dir: str,
         table: str,
         folder: str | None = None,
-        batches: int = BATCHES,
+        batches: int | None = None,
+        unused: Sequence[str] = (),
     ):
+        if batches is not None and batches < 1:
+            raise ValueError(f"a replay needs at least one batch, not {batches}")
         self.spark = spark
         self.source = table_path(data_dir, table)
         self.rows = read_table(spark, data_dir, table)
-        self.batches = batches
-        filled = math.ceil(files.size_of(spark, self.source) / _MIN_BYTES_PER_STATE_PARTITION)
+        self.schema = self.rows.drop(*unused).schema
+        size = files.size_of(spark, self.source)
+        self.batches = batches or max(MIN_BATCHES, math.ceil(size / BATCH_BYTES))
+        filled = math.ceil(size / _MIN_BYTES_PER_STATE_PARTITION)
         self.target = StreamTarget(
             folder or scratch_folder(spark, "replay"),
             state_partitions=max(1, min(filled, task_count(self.rows))),
         )
 
     def in_order(self, start: StartJob, order: Column) -> Store:
-        """Deliver the rows in batches by the integer ``order``, and return the job's tables.
+        """Deliver about equal batches by the integer ``order``, and return the job's tables."""
+        return self.by_period(start, range_of(order, range_bounds(self.rows, order, self.batches)))
+
+    def by_period(self, start: StartJob, period: Column) -> Store:
+        """Deliver a batch per value of the integer ``period``, and return the job's tables.
 
         The job is stopped after each delivery, and resumes from its checkpoint for the next.
         """
-        spark, rows = self.spark, self.rows
-        pending, inbox = f"{self.target.path}/pending", f"{self.target.path}/inbox"
-        batch = range_of(order, range_bounds(rows, order, self.batches))
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(pending)
-        if not files.names_in(spark, pending):
-            # Without rows, one empty delivery still lets the job publish its tables.
-            rows.write.parquet(f"{pending}/batch=0")
-        for number in range(self.batches):
-            if files.exists(spark, f"{pending}/batch={number}"):
-                files.move(spark, f"{pending}/batch={number}", f"{inbox}/{number}")
-                self._catch_up(start, inbox, recursiveFileLookup=True)
-        return self.target.store(spark)
+        pending, inbox = self._staged(period), f"{self.target.path}/inbox"
+        if files.names_in(self.spark, inbox):
+            self._catch_up(start, inbox, recursiveFileLookup=True)
+        waiting = (int(name.removeprefix("batch=")) for name in files.names_in(self.spark, pending))
+        for number in sorted(waiting):
+            files.move(self.spark, f"{pending}/batch={number}", f"{inbox}/{number}")
+            self._catch_up(start, inbox, recursiveFileLookup=True)
+        return self.target.store(self.spark)
 
     def in_any_order(self, start: StartJob, cut_by: Column) -> Store:
         """Stream the table's files where they lie, and return the job's tables.
 
-        Only a table with too few files for the batches is copied, cut by the integer ``cut_by``.
+        Only a table with too few files for the batches is copied, cut by the integer ``cut_by``. A
+        replay that resumes keeps to the way in which it began.
         """
         files_per_batch = len(self.rows.inputFiles()) / self.batches
-        if files_per_batch < 1:
+        is_new = not files.exists(self.spark, self.target.checkpoint)
+        if files.exists(self.spark, self._staging_note) or is_new and files_per_batch < 1:
             return self.in_order(start, cut_by)
         self._catch_up(start, self.source, maxFilesPerTrigger=math.ceil(files_per_batch))
         return self.target.store(self.spark)
 
+    @property
+    def _staging_note(self) -> str:
+        return f"{self.target.path}/staged-in"
+
+    def _staged(self, batch: Column) -> str:
+        """The folder of the batches still to deliver. It is noted only once it is complete."""
+        if not files.exists(self.spark, self._staging_note):
+            name = f"pending-{uuid.uuid4().hex}"
+            folder = f"{self.target.path}/{name}"
+            rows = self.rows.select(*self.schema.names, batch.alias("batch"))
+            rows.write.partitionBy("batch").parquet(folder)
+            if not files.names_in(self.spark, folder):
+                # Without rows, one empty delivery still lets the job publish its tables.
+                rows.drop("batch").write.parquet(f"{folder}/batch=0")
+            files.publish_text(self.spark, self._staging_note, name)
+        return f"{self.target.path}/{files.read_text(self.spark, self._staging_note)}"
+
     def _catch_up(self, start: StartJob, folder: str, **options) -> None:
-        stream = self.spark.readStream.schema(self.rows.schema).options(**options).parquet(folder)
+        stream = self.spark.readStream.schema(self.schema).options(**options).parquet(folder)
         start(stream, self.target).awaitTermination()

@@ -36,6 +36,11 @@ class StreamTarget:
     interval: str | None = None
     state_partitions: int | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark keeps the stream's progress and state."""
+        return f"{self.path}/checkpoint"
+
     def store(self, spark: SparkSession) -> Store:
         """The stream's tables as of its last finished batch."""
         return Store(spark, f"{self.path}/tables")
@@ -58,7 +63,7 @@ class StreamTarget:
         writer = (
             rows.writeStream.outputMode(output_mode)
             .trigger(**trigger)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(commit_once)
         )
         # A query copies the session when it starts, so the settings are needed only until then.
