@@ -6,7 +6,7 @@ many questions are at each location, from which a batch takes the old points and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,8 @@ from tallyard.operators.small import local_table
 from tallyard.plans.clusters import reports
 from tallyard.plans.clusters.centers import Center, with_nearest
 from tallyard.plans.clusters.points import LanguageAxis, question_points
+from tallyard.plans.questions.postings import in_threads, of_question, thread_id
+from tallyard.plans.questions.scores import high_score
 from tallyard.sinks.store import Store, Table
 from tallyard.streaming.increments import add_to_totals, upsert_with_retractions
 from tallyard.streaming.target import StreamTarget
@@ -24,6 +26,12 @@ LOCATIONS = Table("locations")
 CLUSTER_SIZES = Table("cluster_sizes")
 MOVING_CENTERS = Table("moving_centers")
 
+_DATED_PLACE = ("x", "y", "month")
+_MOVING_CENTER = "center_index int, x double, y double, questions bigint, weight double"
+_THREADS = Table("threads", key=("question_id",), highest=_DATED_PLACE)
+_ARRIVALS = Table("monthly_arrivals")
+_MOVES = Table("monthly_moves")
+
 
 def start_sizes(
     postings: DataFrame, target: StreamTarget, axis: LanguageAxis, centers: Sequence[Center]
@@ -43,23 +51,30 @@ def start_moving_centers(
     centers: Sequence[Center],
     half_life_months: float = 6.0,
 ) -> StreamingQuery:
-    """Publish ``MOVING_CENTERS``, which every batch moves by one k-means round from ``centers`` on.
+    """Publish ``MOVING_CENTERS``, which start at ``centers`` and move with every batch.
 
-    Every question counts once, at its present high score, and its weight halves with every
-    ``half_life_months`` that it is older than the newest. A row gives a center's place, its
-    ``questions`` and their faded ``weight``.
+    A batch makes one k-means round for each month of ``received_at`` in it, on the postings up to
+    then, so a backlog is followed as closely as a live feed. Every question counts once, at its
+    high score so far, and its weight halves with every ``half_life_months`` that it is older than
+    the newest. A row gives a center's place, its ``questions`` and their faded ``weight``.
     """
-    month = month_number(F.col("asked_at")).alias("month")
 
-    def publish(store: Store, changed: DataFrame) -> None:
-        current = centers
+    def publish(store: Store, batch: DataFrame) -> None:
+        rows = [(*center, 0, 0.0) for center in centers]
         if store.has(MOVING_CENTERS):
-            stored = store.read(MOVING_CENTERS).select(*Center._fields)
-            current = [Center(*row) for row in stored.collect()]
-        moved = _faded_round(_move_points(store, changed), current, half_life_months)
-        store.replace(MOVING_CENTERS, moved)
+            rows = sorted(store.read(MOVING_CENTERS).collect())
+        arrivals = store.replace(_ARRIVALS, _monthly_arrivals(batch, axis))
+        moves = store.replace(_MOVES, _monthly_moves(store, arrivals))
+        newest = dict(moves.groupBy("received").agg(F.max("month")).collect())
+        for (until,) in sorted(arrivals.select("received").distinct().collect()):
+            now = max((month for at, month in newest.items() if at <= until), default=0)
+            fading = F.pow(0.5, (now - F.col("month")) / half_life_months)
+            rows = _faded_round(_locations(moves.where(F.col("received") <= until)), rows, fading)
+        store.upsert(_THREADS, arrivals.drop("received"))
+        store.replace(LOCATIONS, _locations(moves))
+        store.replace(MOVING_CENTERS, local_table(store.spark, rows, _MOVING_CENTER))
 
-    return target.start(question_points(postings, axis, month), "update", publish)
+    return target.start(postings, "append", publish)
 
 
 def _move_points(store: Store, points: DataFrame) -> DataFrame:
@@ -70,19 +85,47 @@ def _move_points(store: Store, points: DataFrame) -> DataFrame:
     return add_to_totals(store, LOCATIONS, counts, place).where(F.col("questions") > 0)
 
 
-def _faded_round(locations: DataFrame, centers: Sequence[Center], half_life: float) -> DataFrame:
-    age = locations.agg(F.max("month")).scalar() - F.col("month")
-    faded = locations.withColumn("weight", F.col("questions") * F.pow(0.5, age / half_life))
-    means = (
-        with_nearest(faded, centers)
-        .groupBy("center_index")
-        .agg(
-            F.sum("questions").alias("questions"),
-            F.sum("weight").alias("weight"),
-            *(F.sum(F.col("weight") * F.col(axis)).alias(f"sum_{axis}") for axis in "xy"),
-        )
+def _monthly_arrivals(postings: DataFrame, axis: LanguageAxis) -> DataFrame:
+    """What each month's postings say about each thread. Copies cannot change these maxima."""
+    received = month_number(F.col("received_at")).alias("received")
+    threads = in_threads(postings).groupBy(thread_id(), received)
+    return threads.agg(
+        of_question(axis.x_of(axis.languages.index_of("tag"))).alias("x"),
+        high_score().alias("y"),
+        of_question(month_number(F.col("created_at"))).alias("month"),
     )
-    before = local_table(locations.sparkSession, centers, "center_index int, x double, y double")
-    places = (F.coalesce(F.try_divide(f"sum_{axis}", "weight"), axis).alias(axis) for axis in "xy")
-    moved = before.join(means, "center_index", "left")
-    return moved.select("center_index", *places, "questions", "weight").fillna(0)
+
+
+def _monthly_moves(store: Store, arrivals: DataFrame) -> DataFrame:
+    """The ``questions`` that each location gains or loses per month; month 0 has those stored."""
+    past = F.lit(0).alias("received")
+    if store.has(_THREADS):
+        known = store.read(_THREADS, arrivals.select("question_id"))
+        arrivals = arrivals.unionByName(known.select("*", past))
+    in_order = Window.partitionBy("question_id").orderBy("received")
+
+    def point(rows_back: int, questions: int) -> Column:
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, -rows_back)
+        place = (F.max(name).over(so_far).alias(name) for name in _DATED_PLACE)
+        return F.struct(*place, F.lit(questions).alias("questions"))
+
+    steps = arrivals.select("received", F.array(point(0, 1), point(1, -1)).alias("steps"))
+    moves = steps.where(F.col("received") > 0).select("received", F.inline("steps")).dropna()
+    if store.has(LOCATIONS):
+        moves = moves.unionByName(store.read(LOCATIONS).select("*", past))
+    return moves.groupBy("received", *_DATED_PLACE).agg(F.sum("questions").alias("questions"))
+
+
+def _locations(moves: DataFrame) -> DataFrame:
+    totals = moves.groupBy(*_DATED_PLACE).agg(F.sum("questions").alias("questions"))
+    return totals.where(F.col("questions") > 0)
+
+
+def _faded_round(locations: DataFrame, rows: Sequence[tuple], fading: Column) -> list[tuple]:
+    """The ``rows`` of the centers after one round. A center without weight stays where it is."""
+    centers, weight = [Center(*row[:3]) for row in rows], F.col("questions") * fading
+    means = (F.try_divide(F.sum(weight * F.col(axis)), F.sum(weight)) for axis in "xy")
+    members = with_nearest(locations, centers).groupBy("center_index")
+    figures = members.agg(*means, F.sum("questions"), F.sum(weight).alias("weight")).collect()
+    moved = {row.center_index: tuple(row) for row in figures if row.weight}
+    return [moved.get(center.center_index, (*center, 0, 0.0)) for center in centers]

@@ -17,8 +17,6 @@ from tallyard.sources.languages import read_languages
 from tallyard.streaming import articles, clusters, diaries, questions
 from tallyard.streaming.replay import Replay
 
-_NOT_IN_POINTS = ("accepted_answer", "received_at")
-
 
 def stream_language_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int | None = None
@@ -113,7 +111,8 @@ def stream_cluster_sizes(
     Every center gets its number of questions and their truncated mean high score.
     """
     job = partial(clusters.start_sizes, **_cluster_parameters(spark, data_dir, centers))
-    replay = Replay(spark, data_dir, "postings", output_dir, batches, _NOT_IN_POINTS)
+    unused = ["accepted_answer", "received_at"]
+    replay = Replay(spark, data_dir, "postings", output_dir, batches, unused)
     return replay.in_any_order(job, _arrival()).read(clusters.CLUSTER_SIZES)
 
 
@@ -122,19 +121,18 @@ def stream_kmeans_update(
     data_dir: str,
     start: str = "start_1",
     output_dir: str | None = None,
-    months_per_batch: int = 1,
+    batches: int | None = None,
     table: str = "postings",
 ) -> DataFrame:
     """Run k-means online, favouring recent questions, so that the centers track change.
 
-    The centers move once for the postings received in each calendar month, or each so many months.
+    The centers move once per calendar month of arrivals, however the table is cut into batches.
     A row gives a center's last place, the ``questions`` that moved it there and their ``weight``,
     which halves with every six months of age. ``table`` may name another site's postings.
     """
     job = partial(clusters.start_moving_centers, **_cluster_parameters(spark, data_dir, start))
-    replay = Replay(spark, data_dir, table, output_dir, unused=_NOT_IN_POINTS)
-    period = F.floor(month_number(F.col("received_at")) / months_per_batch)
-    return replay.by_period(job, period).read(clusters.MOVING_CENTERS)
+    replay = Replay(spark, data_dir, table, output_dir, batches, unused=["accepted_answer"])
+    return replay.in_order(job, month_number(F.col("received_at"))).read(clusters.MOVING_CENTERS)
 
 
 def stream_time_use_averages(

@@ -55,15 +55,11 @@ class Replay:
         )
 
     def in_order(self, start: StartJob, order: Column) -> Store:
-        """Deliver about equal batches by the integer ``order``, and return the job's tables."""
-        return self.by_period(start, range_of(order, range_bounds(self.rows, order, self.batches)))
-
-    def by_period(self, start: StartJob, period: Column) -> Store:
-        """Deliver a batch per value of the integer ``period``, and return the job's tables.
+        """Deliver the rows in batches by the integer ``order``, and return the job's tables.
 
         The job is stopped after each delivery, and resumes from its checkpoint for the next.
         """
-        pending, inbox = self._staged(period), f"{self.target.path}/inbox"
+        pending, inbox = self._staged(order), f"{self.target.path}/inbox"
         if files.names_in(self.spark, inbox):
             self._catch_up(start, inbox, recursiveFileLookup=True)
         waiting = (int(name.removeprefix("batch=")) for name in files.names_in(self.spark, pending))
@@ -89,11 +85,12 @@ class Replay:
     def _staging_note(self) -> str:
         return f"{self.target.path}/staged-in"
 
-    def _staged(self, batch: Column) -> str:
+    def _staged(self, order: Column) -> str:
         """The folder of the batches still to deliver. It is noted only once it is complete."""
         if not files.exists(self.spark, self._staging_note):
             name = f"pending-{uuid.uuid4().hex}"
             folder = f"{self.target.path}/{name}"
+            batch = range_of(order, range_bounds(self.rows, order, self.batches))
             rows = self.rows.select(*self.schema.names, batch.alias("batch"))
             rows.write.partitionBy("batch").parquet(folder)
             if not files.names_in(self.spark, folder):
