@@ -73,8 +73,9 @@ def find_leaks(
     """
     items = _Benchmark(benchmark, search)
     windows = _windows(_known_shingles(documents, items), items.longest, search)
-    contents = windows.drop("doc_id", "position").distinct()
-    verified = _with_similarity(_candidates(contents, items.index, search), items.shingles)
+    contents = _contents(windows)
+    candidates = _candidates(contents, items.index, search)
+    verified = _with_similarity(candidates, contents, items.shingles)
     matches = materialize(verified.where(F.col("similarity") >= search.min_similarity), "matches")
     leaks = lookup_join(windows.select("doc_id", "position", "content"), matches, ["content"])
     window = F.struct("similarity", "distance", F.col("position").alias("word_start"))
@@ -114,11 +115,10 @@ class _Benchmark:
 
     def _multi_index(self, search: LeakSearch) -> DataFrame:
         """Each item under every value of a block that is within the block radius of its own."""
-        vote = F.struct("shingle", (F.col("weight") * F.col("in_item")).alias("weight"))
         weighted = spread_join(self.shingles, self.lexicon.drop("sizes"), ["shingle"])
-        items = weighted.groupBy("item", "width", "size").agg(F.collect_list(vote).alias("votes"))
-        hashed = items.withColumn("item_weight", _total_weight(F.col("votes"))).withColumn(
-            "item_fingerprint", evaluated_once(_simhash(F.col("votes")))
+        hashed = weighted.groupBy("item", "width", "size").agg(
+            F.sum(F.col("weight") * F.col("in_item")).alias("item_weight"),
+            _simhash("in_item").alias("item_fingerprint"),
         )
         variants = [
             {"block": block, "flip": flip}
@@ -128,7 +128,7 @@ class _Benchmark:
         each_variant = F.inline(constant(variants, "array<struct<block:int,flip:bigint>>"))
         varied = hashed.select("*", each_variant)
         own_key = search.block_keys(F.col("item_fingerprint"))[F.col("block")]
-        return varied.withColumn("key", own_key.bitwiseXOR(F.col("flip"))).drop("votes", "flip")
+        return varied.withColumn("key", own_key.bitwiseXOR(F.col("flip"))).drop("flip")
 
 
 def _shingles(texts: DataFrame, key: list[str]) -> DataFrame:
@@ -146,8 +146,7 @@ def _known_shingles(documents: DataFrame, items: _Benchmark) -> DataFrame:
     worded = hashed.withColumn("words", evaluated_once(folded_words(F.col("text"))))
     texts = worded.withColumn("width", F.explode(constant(items.widths, "array<int>")))
     known = lookup_join(_shingles(texts, ["doc_id", "text_hash"]), items.lexicon, ["shingle"])
-    # The windows need the same partitioning, so removing repeated rows costs no further shuffle.
-    return known.repartition("doc_id").distinct()
+    return known.distinct()
 
 
 def _windows(known: DataFrame, longest: int, search: LeakSearch) -> DataFrame:
@@ -162,7 +161,7 @@ def _windows(known: DataFrame, longest: int, search: LeakSearch) -> DataFrame:
     windows = starts.withColumn("size", F.explode("sizes")).withColumn(
         "votes", evaluated_once(F.filter("ahead", lambda later: later["position"] < end))
     )
-    known_weight = _total_weight(F.col("votes"))
+    known_weight = F.aggregate("votes.weight", F.lit(0).cast("bigint"), lambda a, b: a + b)
     unknown = end - F.col("position") - F.size("votes")
     weighed = windows.withColumn("window_weight", known_weight + unknown.cast("long") * FULL_WEIGHT)
     hopeful = weighed.where(known_weight / F.col("window_weight") >= search.min_similarity)
@@ -172,9 +171,18 @@ def _windows(known: DataFrame, longest: int, search: LeakSearch) -> DataFrame:
     return materialize(described.withColumn("content", content), "windows")
 
 
-def _candidates(windows: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
+def _contents(windows: DataFrame) -> DataFrame:
+    """Store each distinct window as a row per known shingle, with its count ``in_window``."""
+    distinct = windows.drop("doc_id", "position").distinct()
+    votes = distinct.select("*", F.inline("votes")).drop("votes")
+    counted = votes.groupBy(votes.columns).agg(F.count("*").alias("in_window"))
+    return materialize(counted, "window-contents")
+
+
+def _candidates(contents: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
     """Each window with the items of its size whose fingerprints are within the radius."""
-    hashed = windows.withColumn("fingerprint", evaluated_once(_simhash(F.col("votes"))))
+    windows = contents.groupBy("content", "width", "size", "window_weight")
+    hashed = materialize(windows.agg(_simhash("in_window").alias("fingerprint")), "simhashes")
     keys = F.posexplode(search.block_keys(F.col("fingerprint"))).alias("block", "key")
     met = lookup_join(hashed.select("*", keys), index, ["width", "size", "block", "key"])
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
@@ -187,35 +195,19 @@ def _candidates(windows: DataFrame, index: DataFrame, search: LeakSearch) -> Dat
     return measured.where(F.col("distance") <= search.radius)
 
 
-def _with_similarity(candidates: DataFrame, item_shingles: DataFrame) -> DataFrame:
+def _with_similarity(candidates: DataFrame, contents: DataFrame, items: DataFrame) -> DataFrame:
     """The weight of the shingles that window and item share, over that of those in either."""
     pair = ["content", "item", "distance", "window_weight", "item_weight"]
-    votes = candidates.select(*pair, F.explode("votes").alias("vote"))
-    counted = votes.select(*pair, "vote.shingle", "vote.weight").groupBy(*pair, "shingle", "weight")
-    both = lookup_join(
-        counted.agg(F.count("*").alias("in_window")),
-        item_shingles.select("item", "shingle", "in_item"),
-        ["item", "shingle"],
-    )
+    of_window = candidates.join(contents.drop("width", "size", "window_weight"), "content")
+    both = lookup_join(of_window, items.select("item", "shingle", "in_item"), ["item", "shingle"])
     shared = F.sum(F.least("in_window", "in_item") * F.col("weight"))
     either = F.col("window_weight") + F.col("item_weight") - shared
     return both.groupBy(*pair).agg((shared / either).alias("similarity"))
 
 
-def _simhash(votes: Column) -> Column:
-    """The bits that are set in the ``shingle`` hashes of most of the ``weight`` of ``votes``."""
-    zero = F.lit(0).cast("bigint")
-
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        def count(balance: Column, vote: Column) -> Column:
-            is_set = vote["shingle"].bitwiseAND(bit) != 0
-            return F.when(is_set, balance + vote["weight"]).otherwise(balance - vote["weight"])
-
-        return fingerprint.bitwiseOR(F.when(F.aggregate(votes, zero, count) > 0, bit).otherwise(0))
-
-    bits = constant([mask_of([bit]) for bit in range(BITS)], "array<bigint>")
-    return F.aggregate(bits, zero, with_bit)
-
-
-def _total_weight(votes: Column) -> Column:
-    return F.aggregate(votes, F.lit(0).cast("bigint"), lambda total, vote: total + vote["weight"])
+def _simhash(count: str) -> Column:
+    """Aggregates shingles that occur ``count`` times to the bits that most of their weight has."""
+    vote = f"weight * {count}"
+    majorities = (f"2 * sum(getbit(shingle, {bit}) * {vote}) > sum({vote})" for bit in range(BITS))
+    bits = (f"shiftleft(bigint({is_set}), {bit})" for bit, is_set in enumerate(majorities))
+    return F.expr(" | ".join(bits))

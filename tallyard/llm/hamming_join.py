@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.bits import BITS, flips_within, mask_of
 from tallyard.llm.components import LINKS, reduce_links
 from tallyard.llm.pigeonhole import SearchPlan, plan_search
-from tallyard.operators.joins import task_count
+from tallyard.operators.joins import spread_join, task_count
 from tallyard.operators.small import local_table
 from tallyard.workers import bounded_slices, list_offsets, ship_library
 from tallyard.workspace import materialize
@@ -88,17 +88,16 @@ def _block_pairs(blocks: DataFrame, plan: SearchPlan) -> DataFrame:
         for flip in flips_within(partition.bits, threshold)
     ]
     table = local_table(blocks.sparkSession, flips, "part bigint, threshold bigint, flip bigint")
-    probes = blocks.join(F.broadcast(table), ["part", "threshold"]).alias("probe")
+    flipped = blocks.join(F.broadcast(table), ["part", "threshold"])
+    probes = flipped.selectExpr("part", "key ^ flip AS key", "members", "in_all", "in_any")
+    index = blocks.select("part", "key", F.struct("members", "in_all", "in_any").alias("other"))
     # Every fingerprint finds all its neighbours, so it need only look for the greater ones. Bits
     # on which both blocks are unanimous, and disagree, give a lower bound of all their distances.
-    may_link = F.expr(
-        "probe.part = other.part AND (probe.key ^ probe.flip) = other.key "
-        "AND probe.members[0] < element_at(other.members, -1) "
-        "AND bit_count((probe.in_all & ~other.in_any) | (other.in_all & ~probe.in_any)) "
-        f"<= {plan.radius}"
+    met = spread_join(probes, index, ["part", "key"]).where(
+        "members[0] < element_at(other.members, -1) "
+        f"AND bit_count((in_all & ~other.in_any) | (other.in_all & ~in_any)) <= {plan.radius}"
     )
-    met = probes.join(blocks.alias("other"), may_link)
-    return met.select("probe.members", F.col("other.members").alias("others"))
+    return met.select("members", F.col("other.members").alias("others"))
 
 
 def _verified(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[np.ndarray]:

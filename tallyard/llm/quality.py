@@ -37,7 +37,7 @@ def fit_quality_model(
         "doc_id", "label", text_statistics(F.col("text")).alias("statistics")
     )
     # The forest draws its rows by position, so a fixed order makes the model repeatable.
-    examples = described.distinct().repartition(1).sortWithinPartitions("doc_id", "statistics")
+    examples = described.distinct().orderBy("doc_id", "statistics").limit(max_examples)
     return fit_rule_ensemble(materialize(examples, "quality-examples"))
 
 

@@ -37,8 +37,11 @@ def all_leaks(texts: dict[int, str], items: dict[int, str]) -> list[tuple]:
     best = {}
     for doc_id, text in texts.items():
         sequence = shingles(text)
-        for start in (at for at, shingle in enumerate(sequence) if shingle in owners):
-            for item_id, bag in bags.items():
+        starts = [at for at, shingle in enumerate(sequence) if shingle in owners]
+        known = Counter(sequence[at] for at in starts)
+        for item_id, bag in bags.items():
+            # No window shares more with an item than the whole text does.
+            for start in starts if known and 2 * weight(known & bag) > weight(bag) else []:
                 window = Counter(sequence[start : start + bag.total()])
                 similarity = weight(window & bag) / weight(window | bag)
                 if similarity >= 0.8 and similarity > best.get((doc_id, item_id), [0])[0]:
