@@ -16,6 +16,8 @@ from tallyard.llm.corpus import folded_words
 from tallyard.operators.joins import lookup_join
 from tallyard.workspace import materialize
 
+_LOWER_HALF = 2**32 - 1
+
 
 @dataclass(frozen=True)
 class Winnower:
@@ -41,7 +43,7 @@ class Winnower:
         """
         words = folded_words(F.coalesce(text, F.lit("")))
         word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-        return let(F.reverse(let(word_hashes, self._gram_hashes)), self._marks)
+        return let(let(word_hashes, self._gram_hashes), self._marks)
 
     def with_fingerprints(self, documents: DataFrame) -> DataFrame:
         """Add the ``fingerprint`` of ``text`` to every row, whatever its id."""
@@ -72,21 +74,23 @@ class Winnower:
             hashes = F.zip_with(hashes, F.slice(words, place, grams), _roll_in)
         return hashes
 
-    def _marks(self, backwards: Column) -> Column:
-        """Among hashes listed from right to left, a window's first minimum is its rightmost."""
-        grams = F.size(backwards)
+    def _marks(self, hashes: Column) -> Column:
+        """Find all windows' minima at once, in passes that each double the windows' width.
 
-        def chosen(start: Column) -> Column:
-            window = F.slice(backwards, start, self.window)
-            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+        A gram's key is the upper half of its hash and then its inverted position, so the smallest
+        key is the rightmost of equal hashes, and says where that is.
+        """
+        minima = F.transform(hashes, lambda gram, at: gram.bitwiseOR(_LOWER_HALF).bitwiseXOR(at))
+        width = 1
+        while step := min(width, self.window - width):
+            minima, width = _widened(minima, step), width + step
 
-        def mark(place: Column) -> Column:
-            gram = F.element_at(backwards, place)
-            return F.struct((grams - place).alias("position"), gram.alias("hash"))
+        def mark(key: Column) -> Column:
+            position = F.bitwise_not(key).bitwiseAND(_LOWER_HALF).cast("int")
+            return F.struct(position.alias("position"), F.get(hashes, position).alias("hash"))
 
-        starts = F.sequence(F.greatest(grams - self.window + 1, F.lit(1)), F.lit(1), F.lit(-1))
-        marks = F.transform(F.array_distinct(F.transform(starts, chosen)), mark)
-        return F.when(grams > 0, marks).otherwise(F.array())
+        windows = F.greatest(F.size(hashes) - self.window + 1, F.lit(1))
+        return F.transform(F.array_distinct(F.slice(minima, 1, windows)), mark)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -105,3 +109,13 @@ def as_text(fingerprint: Column) -> Column:
 def _roll_in(so_far: Column, word: Column) -> Column:
     rotated = F.shiftleft(so_far, 1).bitwiseOR(F.shiftrightunsigned(so_far, BITS - 1))
     return F.coalesce(rotated.bitwiseXOR(word), so_far)
+
+
+def _widened(minima: Column, step: int) -> Column:
+    """Each of ``minima``, or the one ``step`` places on if that is smaller."""
+
+    def merged(values: Column) -> Column:
+        later = F.slice(values, step + 1, F.size(values))
+        return F.zip_with(values, later, lambda here, there: F.least(here, there))
+
+    return let(minima, merged)
