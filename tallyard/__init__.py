@@ -1,4 +1,4 @@
-"""Spark jobs over encyclopedia articles, question-and-answer postings and time-use diaries."""
+"""Spark jobs over encyclopedia articles, questions and answers, time-use diaries and corpora."""
 
 from tallyard.errors import InputError
 
