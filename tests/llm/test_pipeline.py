@@ -16,7 +16,7 @@ def test_every_stage_acts_on_its_own_cases_and_on_no_others(spark, sample_dir, l
     planted = {
         -6: clean,
         -5: "BUY!! NOW!! " * 200,
-        -4: clean.lower().capitalize(),
+        -4: f"{clean} More.",
         -3: f"{quoting} {sample_rows(sample_dir, 'benchmark')[0]['text']} End.",
         -2: f"{private} Mail jo@example.com today.",
         None: clean,
