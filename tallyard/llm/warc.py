@@ -82,8 +82,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """The response and revisit records of the archives at ``path``, each file read by one task.
 
     A row has ``record_id``, ``record_type``, ``page_id`` (null in other writers' archives),
-    ``url``, ``date``, the labelled ``payload_digest`` and ``payload_bytes``; with ``payloads``, also
-    ``http_head`` and ``payload``. A revisit has no payload yet, nor its size.
+    ``url``, ``date``, the labelled ``payload_digest`` and ``payload_bytes``; with ``payloads``,
+    also ``http_head`` and ``payload``. A revisit has no payload yet, nor its size.
     """
     ship_library(spark)
     content = ", http_head binary, payload binary" if payloads else ""

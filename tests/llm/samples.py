@@ -17,7 +17,8 @@ AWKWARD_TEXTS = (
     " \t\n\x0b\x0c\r ",
     "a",
     "Word, WORD. word's 'tis don't' it'S...!",
-    "J\u030c \u01f0 e\u0301 \u00e9 \u0301alone Stra\u00dfe STRASSE \u00b5\u00aa\u00ff, \u00d7\u00f7",
+    "J\u030c \u01f0 e\u0301 \u00e9 \u0301alone Stra\u00dfe STRASSE "
+    "\u00b5\u00aa\u00ff, \u00d7\u00f7",
     "\u039f\u0394\u039f\u03a3 \u0130stanbul \ufb01ne \u212b",
     "no\u00a0break\u2003wide\u0085next\x1cfile\u2028line\x00nul",
     "\u6f22\u5b57\u304b\u306a \U0001f600\U0001f600 \U00010348\U00010349x 12345 3.14",

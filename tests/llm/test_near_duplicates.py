@@ -98,7 +98,8 @@ def test_the_allocation_is_the_cheapest_of_all():
 
 def test_a_chain_and_a_star_over_several_rounds(spark, monkeypatch, as_if_huge):
     monkeypatch.setattr("tallyard.llm.components.LINKS_PER_TASK", 25)
-    links = [*itertools.pairwise(range(150)), *((200, leaf) for leaf in range(201, 260)), (300, 300)]
+    star = [(200, leaf) for leaf in range(201, 260)]
+    links = [*itertools.pairwise(range(150)), *star, (300, 300)]
     random.Random(1).shuffle(links)
     labelled = with_components(spark.range(310), "id", local_table(spark, links, "a long, b long"))
     groups = itertools.groupby(rows_of(labelled, "component", "id"), key=lambda row: row[0])

@@ -61,9 +61,8 @@ def test_the_automaton_agrees_with_regular_expressions(globs, texts):
 def test_patterns_run_across_the_words_of_the_state():
     literals = [f"{number}*?" + "x" * (number % 150) for number in range(600)]
     automaton = GlobAutomaton([f"**/{escape(literal)}" for literal in literals])
-    assert automaton.first_matches([f"a/b/{literal}".encode() for literal in literals]).tolist() == [
-        *range(600)
-    ]
+    found = automaton.first_matches([f"a/b/{literal}".encode() for literal in literals])
+    assert found.tolist() == list(range(600))
 
 
 def test_the_sample_against_sql(spark, sample_dir):
