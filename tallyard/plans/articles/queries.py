@@ -33,11 +33,17 @@ def language_ranking_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_languages(*_articles_and_languages(spark, data_dir))
 
 
-def language_ranking_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_ranking_from_index(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
     """Store the language index, then rank the languages by the sizes of its entries.
 
-    The rows are those of ``language_ranking_one_pass``, so this also checks the index.
+    The rows are those of ``language_ranking_one_pass``, so this also checks the index. With
+    ``index_dir``, an index that ``language_index`` stored there is used, and no article is read.
     """
+    if index_dir is not None:
+        stored = index.read_index(spark, index_dir)
+        return index.rank_from_index(stored, read_languages(spark, data_dir))
     articles, languages = _articles_and_languages(spark, data_dir)
     return index.rank_from_index(_stored_index(articles, languages), languages)
 

@@ -32,20 +32,23 @@ def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.nest_threads(read_table(spark, data_dir, "postings"))
 
 
-def thread_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_answers(spark: SparkSession, data_dir: str, threads_dir: str | None = None) -> DataFrame:
     """Flatten nested threads into one row per question and answer, for tools that need that.
 
-    Nesting loses nothing: these are the pairs of ``question_answer_pairs``.
+    Nesting loses nothing: these are the pairs of ``question_answer_pairs``. ``threads_dir`` may
+    hold a stored result of ``question_threads``, which is then not built again.
     """
-    return threads.flatten_threads(question_threads(spark, data_dir))
+    return threads.flatten_threads(_nested(spark, data_dir, threads_dir))
 
 
-def thread_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_high_scores(
+    spark: SparkSession, data_dir: str, threads_dir: str | None = None
+) -> DataFrame:
     """Score the questions from their nested threads, for teams that keep postings that way.
 
-    The scores are those of ``question_high_scores``.
+    The scores are those of ``question_high_scores``. ``threads_dir`` is as in ``thread_answers``.
     """
-    return threads.score_threads(question_threads(spark, data_dir))
+    return threads.score_threads(_nested(spark, data_dir, threads_dir))
 
 
 def question_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +165,9 @@ def high_score_refresh(
     return changes.compare_scores(before, store.read(changes.HIGH_SCORES))
 
 
+def _nested(spark: SparkSession, data_dir: str, threads_dir: str | None) -> DataFrame:
+    return spark.read.parquet(threads_dir) if threads_dir else question_threads(spark, data_dir)
+
+
 def _postings_and_languages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Languages]:
     return read_table(spark, data_dir, "postings"), read_languages(spark, data_dir)

@@ -33,7 +33,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/tallyard-modules.zip"
+    path = f"{scratch_folder(spark, 'library')}.zip"
     files.publish_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)

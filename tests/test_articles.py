@@ -71,6 +71,12 @@ def test_one_language_is_read_from_the_index_alone(spark, index_path):
     assert "PartitionFilters: [isnotnull(lang_hex" in plan_of(entries)
 
 
+def test_the_named_ranking_can_use_a_stored_index(spark, tmp_path, index_path):
+    LANGUAGES.table(spark).write.parquet(f"{tmp_path}/tables/languages.parquet")
+    ranked = queries.language_ranking_from_index(spark, f"{tmp_path}/tables", index_path)
+    assert in_order(ranked) == RANKING
+
+
 def test_ranking_job(spark, tmp_path):
     # The last two lines are broken on purpose.
     lines = [*(dump_line("Ruby", text or "") for text in TEXTS), "Ruby C#", ""]
@@ -177,7 +183,8 @@ def test_edits_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     assert store.revision == revision
 
     after = Store(spark, store.path).read(refresh.INDEX)
-    assert_matches_sql(refresh.compare_indexes(before, after), equivalent_sql.LANGUAGE_INDEX_REFRESH, awkward_dir)
+    compared = refresh.compare_indexes(before, after)
+    assert_matches_sql(compared, equivalent_sql.LANGUAGE_INDEX_REFRESH, awkward_dir)
     rebuilt = ranking.language_mentions(
         store.read(refresh.ARTICLES), languages, "article_id", "title"
     )

@@ -178,6 +178,11 @@ def test_topics_leave_the_languages_that_they_start_from(spark):
     assert (found[found.lang == "C++"].share > 0.3).sum() == 2
 
 
+@pytest.mark.parametrize("texts", [[], ["Perl once"]], ids=["no article", "no common token"])
+def test_without_tokens_there_are_no_topics(spark, texts):
+    assert topics.language_topics(articles(spark, *texts), LANGUAGES).collect() == []
+
+
 def test_day_types(spark, sample_dir, tmp_path):
     result = queries.diary_day_type_clusters(spark, sample_dir, f"{tmp_path}/profiles")
     found = result.toPandas().set_index("case_id").sort_index()

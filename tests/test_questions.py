@@ -52,6 +52,14 @@ def test_threads_hold_every_pair_in_order(spark, awkward_dir, request, huge):
     assert rows_of(threads.flatten_threads(nested)) == pairs
 
 
+def test_stored_threads_need_no_postings(spark, tmp_path):
+    postings = table(spark, "postings", [question(1), answer(2, 1, score=7)])
+    threads.nest_threads(postings).write.parquet(f"{tmp_path}/threads")
+    arguments = spark, str(tmp_path), f"{tmp_path}/threads"
+    assert rows_of(queries.thread_answers(*arguments)) == [(1, "Java", 2, 7)]
+    assert rows_of(queries.thread_high_scores(*arguments)) == [(1, "Java", 7)]
+
+
 def test_changes_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     changes.store_postings(store, read_table(spark, awkward_dir, "postings"), with_high_scores=True)
