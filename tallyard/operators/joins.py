@@ -64,6 +64,19 @@ def spread_join(
     return dealt.join(repeated, [*key, "salt"], how).drop("salt")
 
 
+def two_sided_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may own much of either side.
+
+    The keys that are hot in ``right`` are joined apart from the rest, with the sides swapped.
+    """
+    hot = hot_keys(right, key)
+    if hot is None:
+        return spread_join(left, right, key)
+    usual = (side.join(hot, list(key), "left_anti") for side in (left, right))
+    swapped = (side.join(hot, list(key), "left_semi") for side in (right, left))
+    return spread_join(*usual, key).unionByName(spread_join(*swapped, key))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

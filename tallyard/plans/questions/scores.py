@@ -23,12 +23,18 @@ def high_score() -> Column:
 def high_scores(postings: DataFrame, versions_differ: bool = False) -> DataFrame:
     """Every question that has answers, with its own fields and its ``high_score``.
 
-    If ``versions_differ``, as in a raw export, each distinct record of a question gets a row.
+    That takes one scan and one shuffle. If ``versions_differ``, as in a raw export, each distinct
+    record of a question gets a row instead, through a join.
     """
-    asked = questions(postings, "accepted_answer", "parent_id", "score", "tag")
-    records = asked.distinct() if versions_differ else asked.dropDuplicates(["question_id"])
-    best = answers(postings, "score").groupBy("question_id")
-    return records.join(best.agg(F.max(_floored_score()).alias("high_score")), "question_id")
+    fields = ["accepted_answer", "parent_id", "score", "tag"]
+    if versions_differ:
+        per_thread = answers(postings, "score").groupBy("question_id")
+        best = per_thread.agg(F.max(_floored_score()).alias("high_score"))
+        return questions(postings, *fields).distinct().join(best, "question_id")
+    threads = in_threads(postings).groupBy(thread_id())
+    figures = threads.agg(of_question(F.struct(*fields)).alias("question"), high_score())
+    answered = figures.dropna(subset=["question", "high_score"])
+    return answered.select("question_id", "question.*", "high_score")
 
 
 def scored_questions(postings: DataFrame, languages: Languages) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.blocks import BLOCK_SIZE, block_of, expand_copies, pack_blocks
-from tallyard.operators.joins import hot_keys, spread_join
+from tallyard.operators.joins import hot_keys, two_sided_join
 from tallyard.operators.positions import (
     range_bounds,
     range_of,
@@ -20,7 +20,7 @@ def pairs(postings: DataFrame) -> DataFrame:
     """One row per question row and answer row of it, so copies on either side multiply."""
     asked = questions(postings, "accepted_answer", F.col("score").alias("question_score"), "tag")
     given = answers(postings, F.col("score").alias("answer_score"))
-    joined = spread_join(given, asked, ["question_id"])
+    joined = two_sided_join(given, asked, ["question_id"])
     return joined.select(*asked.columns, "answer_id", "answer_score")
 
 

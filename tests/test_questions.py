@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyard.plans.questions import changes, queries, scores, threads
 from tallyard.plans.questions.equivalent_sql import HIGH_SCORE_REFRESH, POSTING_CHANGES_MERGE
+from tallyard.session import settings
 from tallyard.sinks.store import Store
 from tallyard.sources.languages import Languages
 from tallyard.sources.tables import read_table
@@ -32,6 +33,25 @@ def test_scoring_is_one_scan_and_one_shuffle(spark, sample_dir):
     assert "partial_max" in plan and "Join" not in plan and "created_at" not in plan
 
 
+def test_scoring_with_all_fields_is_one_scan_and_one_shuffle_too(spark, sample_dir):
+    plan = plan_of(queries.question_high_scores(spark, sample_dir))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert "partial_max" in plan and "Join" not in plan
+
+
+def test_pairs_spread_a_much_repeated_question_like_a_much_answered_one(spark, as_if_huge):
+    repeated = [*[question(1)] * 80, answer(2, 1), answer(3, 1)]
+    answered = [question(4), *(answer(100 + n, 4) for n in range(80))]
+    postings = table(spark, "postings", [*repeated, *answered, question(5), answer(6, 5)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = threads.pairs(postings.repartition(8)).withColumn("task", F.spark_partition_id())
+        rows = rows_of(pairs, "question_id", "answer_id", "task")
+    expected = [*[(1, 2), (1, 3)] * 80, *((4, 100 + n) for n in range(80)), (5, 6)]
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    for hot in (1, 4):
+        assert len({task for question_id, _, task in rows if question_id == hot}) > 2
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_threads_hold_every_pair_in_order(spark, awkward_dir, request, huge):
     if huge:
