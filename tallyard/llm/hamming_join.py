@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.bits import BITS, flips_within, mask_of
 from tallyard.llm.components import LINKS, reduce_links
-from tallyard.llm.pigeonhole import SearchPlan, plan_search
+from tallyard.llm.pigeonhole import SearchPlan, partition_count, plan_search
 from tallyard.operators.joins import spread_join, task_count
 from tallyard.operators.small import local_table
 from tallyard.workers import bounded_slices, list_offsets, ship_library
@@ -33,11 +33,12 @@ def spanning_links(
     """Links ``a``, ``b`` with the same components as all pairs within ``radius`` bits have.
 
     ``fingerprints`` is a stored table of distinct ``fingerprint`` values. ``partitions`` changes
-    only the cost. The default lets thresholds of about 1 suffice; for billions of fingerprints, one
-    partition less pays for its further probes with far fewer candidates.
+    only the cost, and is by default chosen for the size of that table.
     """
-    partitions = partitions or radius // 2 + 1
-    if not (0 <= radius < BITS and (radius + 1) / 3 <= partitions <= BITS):
+    if not 0 <= radius < BITS:
+        raise ValueError(f"cannot search a radius of {radius} bits")
+    partitions = partitions or partition_count(fingerprints.count(), radius)
+    if not (radius + 1) / 3 <= partitions <= BITS:
         raise ValueError(f"cannot search a radius of {radius} bits in {partitions} partitions")
     ship_library(fingerprints.sparkSession)
     plan = plan_search(fingerprints, radius, partitions)

@@ -73,6 +73,22 @@ class SearchPlan:
         return cheapest_allocation(costs, self.radius + 1) - 1
 
 
+def partition_count(population: int, radius: int) -> int:
+    """The number of partitions in which to search ``population`` fingerprints.
+
+    At most as many as let thresholds of about 1 suffice. Fewer and wider partitions take more
+    probes, but keep the buckets of billions of fingerprints nearly empty.
+    """
+
+    def cost(partitions: int) -> float:
+        width = BITS // partitions
+        shares = ((radius + 1 + part) // partitions for part in range(partitions))
+        probes = sum(math.comb(width, flipped) for share in shares for flipped in range(share))
+        return probes * (PROBE_COST + population / 2**width)
+
+    return min(range(math.ceil((radius + 1) / 3), radius // 2 + 2), key=cost)
+
+
 def plan_search(fingerprints: DataFrame, radius: int, partitions: int) -> SearchPlan:
     """Plan from the statistics of all ``fingerprint`` values, which come to a few thousand sums."""
     groups = group_correlated_bits(_total(fingerprints, _bit_pair_counts), partitions)

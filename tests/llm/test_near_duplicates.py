@@ -13,7 +13,7 @@ from tallyard.llm.bits import mask_of
 from tallyard.llm.components import reduce_links, with_components
 from tallyard.llm.hamming_join import spanning_links
 from tallyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tallyard.llm.pigeonhole import cheapest_allocation, plan_search
+from tallyard.llm.pigeonhole import cheapest_allocation, partition_count, plan_search
 from tallyard.operators.small import local_table
 from tests.comparing import rows_of
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, sample_texts, with_clashing_columns
@@ -89,6 +89,12 @@ def test_the_plan_keeps_twin_bits_together_and_avoids_crowded_buckets(spark):
     assert (thresholds[0] == -1).all() and ((thresholds + 1).sum(axis=0) == 5).all()
 
 
+def test_billions_of_fingerprints_get_wider_partitions():
+    assert [partition_count(size, 4) for size in (0, 10**6, 10**9, 10**10)] == [3, 3, 3, 2]
+    for radius, size in itertools.product(range(64), (0, 10**12)):
+        assert (radius + 1) / 3 <= partition_count(size, radius) <= radius + 1
+
+
 def test_the_allocation_is_the_cheapest_of_all():
     costs = np.random.default_rng(1).random((3, 50, 4))
     ways = [way for way in itertools.product(range(4), repeat=3) if sum(way) == 5]
