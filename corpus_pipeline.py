@@ -6,9 +6,12 @@ table stays empty. Rows without a ``doc_id``, and all but one row of a repeated
 duplicates.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.errors import InputError
 from tallyard.llm.corpus import read_corpus_table
 from tallyard.llm.decontamination import drop_contaminated
 from tallyard.llm.near_duplicates import drop_near_duplicates
@@ -16,7 +19,9 @@ from tallyard.llm.packing import Packer
 from tallyard.llm.personal_data import find_personal_data
 from tallyard.llm.quality import drop_low_quality, fit_quality_model, is_held_out
 from tallyard.llm.queries import training_encoder
-from tallyard.workspace import materialize
+from tallyard.session import session_builder
+from tallyard.sinks.store import Store, Table
+from tallyard.workspace import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each one's result as Parquet under its name.
+
+    The store is in ``output_dir``, by default a scratch folder. Called again on the same folder,
+    a run carries on after the last stage that finished.
+    """
+    store = Store(spark, output_dir or scratch_folder(spark, "corpus"))
+    if (source := store.properties.setdefault("source", sf_dir)) != sf_dir:
+        raise InputError(f"{store.path} holds the stages of {source}, not those of {sf_dir}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = Table(name)
+        if not store.has(result):
+            with store.transaction():
+                store.replace(result, stage(spark, docs, sf_dir))
+        docs = store.read(result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as an application, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where to store the stages; a stopped run resumes there")
+    arguments = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run(spark, arguments.data_dir, arguments.output_dir)
+    store = Store(spark, arguments.output_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(Table(name)).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
