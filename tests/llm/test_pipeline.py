@@ -1,6 +1,9 @@
 """The whole pipeline on the sample documents, with made-up cases planted among them."""
 
+import pytest
+
 import corpus_pipeline
+from tallyard.errors import InputError
 from tallyard.llm.corpus import SCHEMAS, read_corpus_table
 from tallyard.operators.small import local_table
 from tallyard.workspace import materialize
@@ -45,3 +48,31 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         local_table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, sample_dir, tmp_path, monkeypatch, capsys
+):
+    calls = []
+
+    def keep_three(spark, docs, data_dir):
+        calls.append("first")
+        return docs.orderBy("doc_id").limit(3)
+
+    def fail_once(spark, docs, data_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("stopped")
+        return docs.orderBy("doc_id").limit(2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_three), ("second", fail_once)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", sample_dir, str(tmp_path)])
+    corpus_pipeline.main()
+    assert capsys.readouterr().out == "first: 3 rows\nsecond: 2 rows\n"
+    result = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert result.dtypes == read_corpus_table(spark, sample_dir, "documents").dtypes
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(InputError, match="holds the stages of"):
+        corpus_pipeline.run(spark, f"{sample_dir}-other", str(tmp_path))
