@@ -47,10 +47,11 @@ def with_quality_scores(
     """Add ``score``, the probability of good quality, and ``predicted``, 1 from ``min_score`` on.
 
     Every row is scored, whatever its id, and a null text like an empty one. That takes one scan,
-    with neither a shuffle nor Python.
+    with neither a shuffle nor Python, and computes only the statistics that the rules test.
     """
+    statistics = text_statistics(whole_text(), model.tested_statistics)
     # The statistics pass through the column that the score replaces, so no other name is taken.
-    described = documents.withColumn("score", evaluated_once(text_statistics(whole_text())))
+    described = documents.withColumn("score", evaluated_once(statistics))
     scored = described.withColumn("score", model.probability("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 

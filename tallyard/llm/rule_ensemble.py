@@ -37,6 +37,11 @@ class RuleEnsemble:
     intercept: float
     weighted_rules: tuple[tuple[float, Rule], ...] = ()
 
+    @property
+    def tested_statistics(self) -> list[str]:
+        """The names of the statistics on which the probability depends."""
+        return sorted({step.statistic for _, rule in self.weighted_rules for step in rule})
+
     def probability(self, statistics: str) -> Column:
         """The probability of label 1, from the struct column named ``statistics``."""
         terms = [

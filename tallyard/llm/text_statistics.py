@@ -1,5 +1,7 @@
 """Statistics of a text that tell prose from junk in any language."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,22 +10,31 @@ from tallyard.functions.columns import let
 _SHORT_WORD_CHARS = 3
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of doubles about a text that is not null. A share of nothing is 0."""
+def text_statistics(text: Column, names: Sequence[str] | None = None) -> Column:
+    """A struct of doubles about a text that is not null. A share of nothing is 0.
+
+    Most statistics take a pass over the text, so ``names`` may say which of them are needed.
+    """
+
+    def described(cut: Column) -> Column:
+        values = _statistics(text, cut["chars"], cut["words"], cut["lines"])
+        needed = values if names is None else names
+        return F.struct(*(values[name].cast("double").alias(name) for name in needed))
+
     parts = F.struct(
         F.length(text).alias("chars"),
         F.array_remove(F.split(text, r"\s+"), "").alias("words"),
         F.array_remove(F.split(text, "\n"), "").alias("lines"),
     )
-    return let(parts, lambda cut: _statistics(text, cut["chars"], cut["words"], cut["lines"]))
+    return let(parts, described)
 
 
-def _statistics(text: Column, chars: Column, words: Column, lines: Column) -> Column:
+def _statistics(text: Column, chars: Column, words: Column, lines: Column) -> dict[str, Column]:
     n_words, n_lines = F.size(words), F.size(lines)
     word_pairs = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
     stutters = F.filter(words, lambda word, at: word == F.get(words, at + 1))
     short_words = F.filter(words, lambda word: F.length(word) <= _SHORT_WORD_CHARS)
-    values = {
+    return {
         "words": n_words,
         "chars_per_word": _ratio(chars, n_words),
         "words_per_line": _ratio(n_words, n_lines),
@@ -36,7 +47,6 @@ def _statistics(text: Column, chars: Column, words: Column, lines: Column) -> Co
         "distinct_pair_share": _ratio(F.size(F.array_distinct(word_pairs)), n_words),
         "distinct_line_share": _ratio(F.size(F.array_distinct(lines)), n_lines),
     }
-    return F.struct(*(value.cast("double").alias(name) for name, value in values.items()))
 
 
 def _ratio(part: Column, whole: Column) -> Column:

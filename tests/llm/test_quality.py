@@ -68,6 +68,16 @@ def test_rules_compile_to_scores_for_odd_rows(spark):
     assert drop_low_quality(rows, model).collect() == rows.collect()[2:]
 
 
+def test_scoring_computes_only_the_statistics_that_the_rules_test(spark):
+    model = RuleEnsemble(1.0, ((-3.0, SHOUTING),))
+    assert model.tested_statistics == ["capital_share", "words"]
+    docs = documents(spark, ["BUY NOW", "", prose(40, seed=1)])
+    scored = with_quality_scores(docs, model).select("doc_id", "score")
+    assert "capital_share" in plan_of(scored) and "symbol_share" not in plan_of(scored)
+    described = docs.withColumn("all", text_statistics(F.col("text")))
+    assert rows_of(scored) == rows_of(described.select("doc_id", model.probability("all")))
+
+
 def test_the_lasso_keeps_few_rules_and_finds_a_conjunction(spark):
     # In this made-up corpus, a text is junk only if it is both short and in capitals.
     texts = [prose(5 if seed % 2 else 60, seed) for seed in range(200)]
