@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.columns import quoted
+from tallyard.workspace import materialize
 
 
 class Condition(NamedTuple):
@@ -74,10 +75,10 @@ def fit_rule_ensemble(
     rules = _candidate_rules(examples, trees, depth) if 0 < ones < total else []
     if not rules:
         return RuleEnsemble(math.log((ones + 1) / (total - ones + 1)))
-    holds = ", ".join(f"DOUBLE({_rule_sql(rule, 'statistics')})" for rule in rules)
-    lasso = LogisticRegression(
+    regression = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5
-    ).fit(_as_features(examples, F.expr(f"array({holds})")))
+    )
+    lasso = regression.setWeightCol("count").fit(_rule_outcomes(examples, rules))
     weighted = zip(lasso.coefficients.toArray().tolist(), rules, strict=True)
     return RuleEnsemble(lasso.intercept, tuple(pair for pair in weighted if pair[0]))
 
@@ -85,7 +86,7 @@ def fit_rule_ensemble(
 def _candidate_rules(examples: DataFrame, trees: int, depth: int) -> list[Rule]:
     names = examples.schema["statistics"].dataType.names
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=0).fit(
-        _as_features(examples, F.array("statistics.*"))
+        examples.select("label", array_to_vector(F.array("statistics.*")).alias("features"))
     )
     # PySpark has no accessor for a tree's nodes, but the model behind it does.
     roots = (tree._java_obj.rootNode() for tree in forest.trees)
@@ -111,5 +112,13 @@ def _rule_sql(rule: Rule, statistics: str) -> str:
     )
 
 
-def _as_features(examples: DataFrame, values: Column) -> DataFrame:
-    return examples.select("label", array_to_vector(values).alias("features"))
+def _rule_outcomes(examples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``count`` of the examples for each label and set of rules that hold.
+
+    Few sets occur, so the lasso's many passes read a small stored table with a short lineage.
+    """
+    holds = ", ".join(f"DOUBLE({_rule_sql(rule, 'statistics')})" for rule in rules)
+    outcome = ["label", "holds"]
+    counted = examples.selectExpr("label", f"array({holds}) AS holds").groupBy(*outcome).count()
+    stored = materialize(counted.coalesce(1).sortWithinPartitions(*outcome), "rule-outcomes")
+    return stored.select("label", "count", array_to_vector(F.col("holds")).alias("features"))
