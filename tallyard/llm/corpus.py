@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import lookup_join
+from tallyard.session import settings
 from tallyard.sources.tables import table_path
+from tallyard.workers import TEXT_SLICE_BYTES
+from tallyard.workspace import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -30,6 +33,16 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return identified.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
+def materialize_text_scan(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` a step that passes whole texts to Python, handing them over in small batches.
+
+    Both the executor and its worker hold a batch outside the heap, where Spark cannot spill it.
+    """
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_SLICE_BYTES)}
+    with settings(rows.sparkSession, small_batches):
+        return materialize(rows, label)
+
+
 def folded_words(text: Column) -> Column:
     """The runs of letters and digits in ``text``, in upper case, where ß equals ss too."""
     return F.array_remove(F.split(F.upper(text), r"[^\p{L}\p{M}\p{N}]+"), "")

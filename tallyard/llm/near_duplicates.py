@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.bits import BITS
 from tallyard.llm.components import with_components
-from tallyard.llm.corpus import identified_texts, with_ids, without_ids
+from tallyard.llm.corpus import identified_texts, materialize_text_scan, with_ids, without_ids
 from tallyard.llm.hamming_join import spanning_links
 from tallyard.operators.joins import spread_join
 from tallyard.workers import ship_library
@@ -59,7 +59,7 @@ def near_duplicate_groups(
         return pa.array([simhash(text.as_py(), shingle_words) for text in encoded], pa.int64())
 
     hashed = identified_texts(documents).select("doc_id", fingerprint("text").alias("fingerprint"))
-    members = materialize(hashed, "simhashes")
+    members = materialize_text_scan(hashed, "simhashes")
     firsts = members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = materialize(firsts, "distinct-simhashes")
     links = spanning_links(distinct, max_distance, partitions)

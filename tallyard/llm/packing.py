@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import identified_texts
+from tallyard.llm.corpus import identified_texts, materialize_text_scan
 from tallyard.llm.tokenizing import DocumentEncoder, id_bytes
 from tallyard.workers import list_offsets, ship_library, text_slices
 from tallyard.workspace import materialize
@@ -65,7 +65,7 @@ class Packer:
         documents, so the outcome does not depend on the order or partitioning of the input.
         """
         ship_library(pieces.sparkSession)
-        items = materialize(pieces.select(*_PIECE).distinct(), "pieces")
+        items = materialize_text_scan(pieces.select(*_PIECE).distinct(), "pieces")
         groups = self._groups_for(items)
         levels = [self._pack_level(items, groups, level=0)]
         while groups > 1:
@@ -81,7 +81,7 @@ class Packer:
 
     def sequences(self, documents: DataFrame, encoder: DocumentEncoder) -> DataFrame:
         """A row per sequence: ``sequence_id``, ``length``, its ``pieces`` in order, and ``ids``."""
-        pieces = materialize(self.cut(documents, encoder), "encoded-pieces")
+        pieces = materialize_text_scan(self.cut(documents, encoder), "encoded-pieces")
         placed = pieces.dropDuplicates(_PIECE).join(self.place(pieces), _PIECE)
         content = F.struct("offset", "doc_id", "piece", "length", "ids")
         gathered = placed.groupBy("sequence_id").agg(
@@ -161,6 +161,9 @@ def _cut_batches(
         for texts in text_slices(batch["text"]):
             yield _cut(batch["doc_id"].slice(row, len(texts)), encoder.encode(texts), capacity)
             row += len(texts)
+            # Workers outlive their tasks, and would keep the scratch memory of encoding for good.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.corpus import whole_text
+from tallyard.llm.corpus import materialize_text_scan, whole_text
 from tallyard.llm.identifiers import BASE_KINDS, LEARNT_KIND, TELLTALE_CHARACTERS, mentions
 from tallyard.operators.joins import lookup_join, spread_join
 from tallyard.workers import ship_library
@@ -98,7 +98,7 @@ def find_personal_data(
     Copies of a text add no evidence, because a value counts once per pattern.
     """
     ship_library(documents.sparkSession)
-    found = materialize(_mentions(documents), "mentions")
+    found = materialize_text_scan(_mentions(documents), "mentions")
     is_base = F.col("kind") != LEARNT_KIND
     seeds = found.where(is_base).select("value")
     if known_values is not None:
