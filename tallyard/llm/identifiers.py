@@ -1,6 +1,9 @@
 """What in one text is, or could be, a personal identifier, and the words around it."""
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Container, Iterable, Iterator
+from functools import cached_property
+from itertools import accumulate, compress, count, repeat
 from typing import NamedTuple
 
 import regex
@@ -8,11 +11,12 @@ import regex
 BASE_KINDS = ("email", "ip", "card", "phone")
 # The kind of whatever is recognized by its context instead of its form.
 LEARNT_KIND = "identifier"
-# A text without any of these has no mentions.
-TELLTALE_CHARACTERS = "[0-9@_]"
+# Every base form has one of these in its last token.
+SEED_CHARACTERS = "[0-9@]"
 
-_MIN_CANDIDATE_CHARS = 6
-_CONTEXT_CHARS = 60
+Pattern = tuple[str, ...]
+_SLOT = "_"
+_BREAK = "\n"
 
 # The look-behinds and possessive repeats change no match. They keep the search linear, by not
 # trying again inside a run of characters on whose start it failed.
@@ -23,14 +27,17 @@ _IP = regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = regex.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = regex.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_TELLTALE = regex.compile(TELLTALE_CHARACTERS)
-_TOKEN_START = regex.compile(r"(?r)[\w.@+/-]*")
-_TOKEN_END = regex.compile(r"[\w.@+/-]*")
-_WORD = regex.compile(r"\p{L}+|\p{N}+")
+_SEED_CHARACTER = regex.compile(SEED_CHARACTERS)
+_TOKEN = regex.compile(r"([\w@+][\w.@+/-]*(?<![./-])|\n)")
+_DIGITS = regex.compile(r"\p{N}+")
+_CODE_GROUP = regex.compile(r"\+?\p{Lu}*+\d[\p{Lu}\d./-]*")
+_BLANK = regex.compile(r"\p{Zs}")
+_GROUP_GAP = regex.compile(r"\)?[\p{Zs}-]?\(?")
+_INNER_GAP = regex.compile(r"['\u2019#$%&*!?^~]+")
 
 
 class Mention(NamedTuple):
-    """A span in code points. It is certain if it has a base ``kind``, and else a candidate."""
+    """A span in code points, with its ``normal_form`` and the patterns that it fills."""
 
     kind: str
     start: int
@@ -47,43 +54,156 @@ def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def mentions(text: str) -> list[Mention]:
-    """The base spans, and as candidates the other long tokens with a digit, ``@`` or ``_``."""
-    spans = list(base_spans(text))
-    taken = bytearray(len(text))
-    for _, start, end in spans:
-        taken[start:end] = b"\1" * (end - start)
-    for start, end in _telltale_tokens(text):
-        if end - start >= _MIN_CANDIDATE_CHARS and not any(taken[start:end]):
-            spans.append((LEARNT_KIND, start, end))
-    return [
-        Mention(kind, start, end, text[start:end], _patterns(text, start, end))
-        for kind, start, end in spans
-    ]
-
-
-def _telltale_tokens(text: str) -> Iterator[tuple[int, int]]:
-    end = 0
-    while found := _TELLTALE.search(text, end):
-        start = _TOKEN_START.match(text, end, found.start()).start()
-        end = _TOKEN_END.match(text, found.start()).end()
-        token = text[start:end]
-        yield end - len(token.lstrip("./-")), start + len(token.rstrip("./-"))
-
-
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The one or two words before a span, the two after it, and those on either side of it."""
-    before = _context(text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2])[-2:]
-    after = _context(text[end : end + _CONTEXT_CHARS].partition("\n")[0])[:2]
-    patterns = [[*before[at:], "_"] for at in range(len(before))]
-    if len(after) == 2:
-        patterns.append(["_", *after])
-    if before and after:
-        patterns.append([before[-1], "_", after[0]])
-    return [" ".join(pattern) for pattern in patterns]
-
-
-def _context(text: str) -> list[str]:
-    return [word if word.isalpha() else "0" for word in _WORD.findall(text.lower())]
+    """The seeds in ``text``: its base spans, and the forms that a neighbouring one had hidden."""
+    if not (spans := _seed_spans(text)):
+        return []
+    tokens, found = _Tokens(text), []
+    for kind, start, end in spans:
+        patterns = tokens.patterns(*tokens.touching(start, end))
+        found.append(Mention(kind, start, end, normal_form(text[start:end]), patterns))
+    return found
+
+
+def normal_form(value: str) -> str:
+    """The tokens of ``value`` in lower case, with one blank between them."""
+    return " ".join(word for word in _Tokens(value).words if word != _BREAK)
+
+
+def could_end_seed(word: str) -> bool:
+    """Whether a value of a base form can have ``word`` as its last token."""
+    return not word.isalpha() and bool(_SEED_CHARACTER.search(word))
+
+
+def phrases(text: str, widths: Iterable[int], is_last: Callable[[str], bool]) -> list[Mention]:
+    """Every sequence of ``widths`` tokens whose last one ``is_last``, unless seeds cover it."""
+    tokens, found = _Tokens(text), []
+    words = tokens.words
+    for stop in compress(count(1), map(is_last, words)):
+        for first in (stop - width for width in widths if width <= stop):
+            if _BREAK not in words[first:stop] and not all(tokens.taken[first:stop]):
+                span, value = tokens.span(first, stop), " ".join(words[first:stop])
+                found.append(Mention(LEARNT_KIND, *span, value, tokens.patterns(first, stop)))
+    return found
+
+
+def fillers(text: str, wanted: Container[Pattern] | None = None) -> Iterator[tuple[Pattern, str]]:
+    """Each of the ``wanted`` patterns, by default all, with what fills it, if that is no seed.
+
+    Any token fills a slot, together with those that continue it away from the pattern's words:
+    further groups of a number, capitalized words of a name, or parts joined by a symbol.
+    """
+    tokens = _Tokens(text)
+    context, (firsts, stops) = tokens.context, tokens.runs()
+    before, after = context[1:-3], context[3:-1]
+    after_run = after.copy()
+    for at, stop in stops.items():
+        after_run[at] = context[stop + 2]
+    slot = repeat(_SLOT)
+    is_wanted = (lambda pattern: _BREAK not in pattern) if wanted is None else wanted.__contains__
+    shapes = (before, slot), (context, before, slot), (before, slot, after_run)
+    for shape in (*shapes, (slot, after, context[4:])):
+        for at in compress(count(), map(is_wanted, zip(*shape))):
+            if tokens.taken[at]:
+                continue
+            if shape[0] is slot:
+                words = tokens.words[firsts.get(at, at) : at + 1]
+            else:
+                words = tokens.words[at : stops.get(at, at + 1)]
+            yield tuple(_SLOT if part is slot else part[at] for part in shape), " ".join(words)
+
+
+class _Tokens:
+    """The tokens of a text. A line break is one too, and no pattern or value reaches across it."""
+
+    def __init__(self, text: str):
+        self._text = text
+        # Gaps and tokens in turn, with a gap at either end.
+        self._parts = _TOKEN.split(text)
+        self.words = list(map(str.lower, self._parts[1::2]))
+
+    @cached_property
+    def context(self) -> list[str]:
+        """The tokens as patterns name them, between two line breaks on either side."""
+        named = [word if word.isalpha() else _generalized(word) for word in self.words]
+        return [_BREAK, _BREAK, *named, _BREAK, _BREAK]
+
+    @cached_property
+    def taken(self) -> bytearray:
+        """For each token, whether it is a line break or belongs to a seed."""
+        taken = bytearray(map(_BREAK.__eq__, self.words))
+        for _, start, end in _seed_spans(self._text):
+            first, stop = self.touching(start, end)
+            taken[first:stop] = b"\1" * (stop - first)
+        return taken
+
+    @cached_property
+    def _offsets(self) -> tuple[list[int], list[int]]:
+        offsets = list(accumulate(map(len, self._parts)))
+        return offsets[:-1:2], offsets[1::2]
+
+    def span(self, first: int, stop: int) -> tuple[int, int]:
+        """The code points of a range of tokens."""
+        starts, ends = self._offsets
+        return starts[first], ends[stop - 1]
+
+    def touching(self, start: int, end: int) -> tuple[int, int]:
+        """The range of tokens that overlap a span of code points."""
+        starts, ends = self._offsets
+        return bisect_right(ends, start), bisect_left(starts, end)
+
+    def patterns(self, first: int, stop: int) -> list[str]:
+        """The one or two tokens before a range, the two after it, and those on either side."""
+        before, after = self.context[first : first + 2], self.context[stop + 2 : stop + 4]
+        around = before[1], _SLOT, after[0]
+        patterns = (*before, _SLOT), (before[1], _SLOT), (_SLOT, *after), around
+        return [" ".join(pattern) for pattern in patterns if _BREAK not in pattern]
+
+    def runs(self) -> tuple[dict[int, int], dict[int, int]]:
+        """Where the value of a token starts, and where it stops, if that is beyond the token."""
+        gaps, tokens = self._parts[2::2], self._parts[1::2]
+        links = [
+            at
+            for at, gap, token in zip(count(1), gaps, tokens[1:])
+            if (gap != " " or not token.islower())
+            and _continues(tokens[at - 1], gap, token)
+            and not any(self.taken[at - 1 : at + 1])
+        ]
+        firsts, stops = {}, {}
+        for at in links:
+            firsts[at] = firsts.get(at - 1, at - 1)
+        for at in reversed(links):
+            stops[at - 1] = stops.get(at, at + 1)
+        return firsts, stops
+
+
+def _seed_spans(text: str) -> list[tuple[str, int, int]]:
+    spans = list(base_spans(text)) if _SEED_CHARACTER.search(text) else []
+    if not spans:
+        return []
+    # A number right beside an address reads as one overlong match, until the address is cut away.
+    hidden, done = [], 0
+    for start, end in [*sorted(span[1:] for span in spans), (len(text), len(text))]:
+        if _SEED_CHARACTER.search(rest := text[done:start]):
+            hidden += [(LEARNT_KIND, done + at, done + to) for _, at, to in base_spans(rest)]
+        done = max(done, end)
+    return spans + hidden
+
+
+def _continues(earlier: str, gap: str, token: str) -> bool:
+    if gap in (", ", ". ") or _BREAK in (earlier, token):
+        return False
+    if earlier[0].isupper() and token[0].isupper() and _BLANK.fullmatch(gap):
+        return True
+    if _CODE_GROUP.fullmatch(earlier) and _CODE_GROUP.fullmatch(token):
+        return bool(_GROUP_GAP.fullmatch(gap) or _INNER_GAP.fullmatch(gap))
+    return bool(_INNER_GAP.fullmatch(gap))
+
+
+def _generalized(word: str) -> str:
+    """Numbers and addresses all read as ``0`` in a pattern."""
+    if word == _BREAK:
+        return word
+    return _DIGITS.sub("0", word) if "@" not in word and any(map(str.isalpha, word)) else "0"
 
 
 def _is_address(match: str) -> bool:

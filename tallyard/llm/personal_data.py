@@ -4,20 +4,45 @@ E-mail and IP addresses, card and phone numbers are known by their form, and are
 words around them are patterns, such as ``reach me _``. Patterns and the values that fill them make
 a graph over the whole corpus, on which confidence flows back and forth for a few rounds: a pattern
 is trusted if most of its values are, and a value is if it fills a trusted pattern.
+
+Every token of every text is in that graph, so it is never stored whole. A round reads from the
+texts the part that confidence can reach: what fills the patterns of the values so far, and where
+else the new values occur.
 """
 
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.corpus import materialize_text_scan, whole_text
-from tallyard.llm.identifiers import BASE_KINDS, LEARNT_KIND, TELLTALE_CHARACTERS, mentions
+from tallyard.llm.identifiers import (
+    BASE_KINDS,
+    LEARNT_KIND,
+    SEED_CHARACTERS,
+    Mention,
+    could_end_seed,
+    fillers,
+    mentions,
+    normal_form,
+    phrases,
+)
 from tallyard.operators.joins import lookup_join, spread_join
 from tallyard.workers import ship_library
 from tallyard.workspace import materialize
 
+# Up to so many patterns or values go to the workers, which then leave all others behind in the
+# scan. Beyond that they hand over everything, and a join gives the same result.
+MAX_SHIPPED_KEYS = 250_000
+# A worker passes on its distinct fillers whenever it holds so many.
+HELD_FILLERS = 200_000
+
+_BATCH_ROWS = 10_000
 _TEXT_KEY = ["id_or_zero", "text_hash"]
 _MENTIONS = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
 _ARROW_MENTIONS = pa.list_(
@@ -40,6 +65,11 @@ class Bootstrap:
     A pattern's confidence is the sum of its distinct values' confidences over their number plus
     one. It is trusted from ``min_confidence`` on, if at least ``min_support`` of its values are.
     A seed has the confidence 1, and any other value that of its best trusted pattern.
+
+    Whatever fills a trusted pattern is marked there. It is trusted itself, and marked everywhere,
+    if half of its distinct contexts have a trusted pattern, or if it cannot be ordinary wording:
+    six or more characters with a digit, ``@`` or ``_``. So "reach me at the office" does not mask
+    every "the" of the corpus.
     """
 
     rounds: int = 3
@@ -93,57 +123,177 @@ def find_personal_data(
 ) -> PersonalData:
     """Search all ``documents``. ``known_values`` has further seeds in a column ``value``.
 
-    A value that has been discovered is marked wherever it occurs, in any letter case. Every row is
-    searched and kept, whether its id is null or repeated, and null or empty texts have no spans.
-    Copies of a text add no evidence, because a value counts once per pattern.
+    A known or trusted value is marked wherever its tokens follow each other in a line, in any
+    letter case. Every row is searched and kept, whether its id is null or repeated, and null or
+    empty texts have no spans. Copies of a text add no evidence, because a value counts once per
+    pattern.
     """
     ship_library(documents.sparkSession)
-    found = materialize_text_scan(_mentions(documents), "mentions")
-    is_base = F.col("kind") != LEARNT_KIND
-    seeds = found.where(is_base).select("value")
+    texts = documents.select(*_text_key(), whole_text().alias("text"))
+    seeds, found = _seeds(texts, known_values)
+    values = certain = seeds.select("value", F.lit(1.0).alias("confidence"))
+    searched, contexts = seeds.select("value"), _contexts(found)
+    for _ in range(bootstrap.rounds):
+        patterns, filled = _trusted_patterns(texts, contexts, values, bootstrap)
+        if patterns.isEmpty():
+            marked = lookup_join(found, values, ["value"])
+            break
+        extracted = lookup_join(filled, patterns.select("pattern"), ["pattern"], "left_semi")
+        unseen = extracted.drop("pattern").distinct().join(searched, "value", "left_anti")
+        if not (new := materialize(unseen, "new-values")).isEmpty():
+            found = found.unionByName(_occurrences(texts, new, _last_token_test(new)))
+            searched, contexts = searched.union(new.select("value")), _contexts(found)
+        judged = _judged_contexts(contexts, patterns)
+        earlier, values = values, _trusted_values(judged, certain)
+        marked = _with_confidence(found, judged, values)
+        if values.count() == earlier.count():
+            break
+    return PersonalData(documents, patterns, materialize(_spans_per_text(marked), "spans"))
+
+
+def _seeds(texts: DataFrame, known_values: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The distinct seeds, and all their mentions."""
+
+    @F.arrow_udf("string")
+    def normalize(values: pa.Array) -> pa.Array:
+        return pa.array([normal_form(value or "") for value in values.to_pylist()], pa.string())
+
+    with_forms = texts.where(F.col("text").rlike(SEED_CHARACTERS))
+    found = materialize_text_scan(_mentions(with_forms, mentions), "mentions")
+    seeds = materialize(found.select(*_value_keys()).distinct(), "seeds")
+    found = found.unionByName(_occurrences(with_forms, seeds, could_end_seed))
     if known_values is not None:
-        seeds = seeds.union(known_values.select(_value_key(F.col("value"))))
-    edges = found.select(F.explode("patterns").alias("pattern"), "value").distinct()
-    patterns, values = _propagate(materialize(edges, "pattern-graph"), seeds, bootstrap)
-    confirmed = spread_join(found.drop("patterns"), values, ["value"])
-    return PersonalData(documents, patterns, materialize(_spans_per_text(confirmed), "spans"))
+        normal = known_values.select(normalize(F.col("value").cast("string")).alias("value"))
+        keyed = normal.where(F.col("value") != "").withColumns(_value_keys())
+        known = materialize(keyed.distinct().join(seeds, "value", "left_anti"), "known-values")
+        found = found.unionByName(_occurrences(texts, known, _last_token_test(known)))
+        seeds = seeds.unionByName(known)
+    return seeds, found
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
+def _mentions(texts: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
     @F.arrow_udf(_MENTIONS)
     def extract(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([mentions(t.as_py())], _ARROW_MENTIONS) for t in texts])
+        return pa.concat_arrays([pa.array([find(t.as_py())], _ARROW_MENTIONS) for t in texts])
 
-    suspects = documents.where(F.col("text").rlike(TELLTALE_CHARACTERS))
-    found = suspects.select(*_text_key(), "text").select(*_TEXT_KEY, F.inline(extract("text")))
-    return found.withColumn("value", _value_key(F.col("value")))
+    found = texts.select(*_TEXT_KEY, F.inline(extract("text")))
+    is_code = (F.length("value") >= 6) & F.col("value").rlike("[0-9@_]")
+    described = found.withColumns({"is_code": is_code, "context": F.xxhash64("patterns")})
+    return described.withColumns(_value_keys())
 
 
-def _propagate(
-    edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
-) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and values after the last round, or the first that discovers nothing."""
-    certain = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)), "seeds")
-    values = certain
-    for _ in range(bootstrap.rounds):
-        patterns = materialize(_trusted_patterns(edges, values, bootstrap), "patterns")
-        filled = spread_join(edges, patterns, ["pattern"]).select("value", "confidence")
-        best = filled.union(certain).groupBy("value").agg(F.max("confidence").alias("confidence"))
-        earlier, values = values, materialize(best, "values")
-        if values.count() == earlier.count():
-            break
-    return patterns, values
+def _occurrences(texts: DataFrame, values: DataFrame, is_last: Callable[[str], bool]) -> DataFrame:
+    """Store the mentions of ``values``, whose last tokens must all pass ``is_last``."""
+    [(widths,)] = values.agg(F.collect_set("width")).collect()
+    candidates = _mentions(texts, lambda text: phrases(text, widths, is_last))
+    found = lookup_join(candidates, values.select("value"), ["value"], "left_semi")
+    return materialize_text_scan(found, "occurrences")
+
 
+def _last_token_test(values: DataFrame) -> Callable[[str], bool]:
+    if values.count() > MAX_SHIPPED_KEYS:
+        return bool
+    checksums = {checksum for (checksum,) in values.select("last_token").collect()}
+    return lambda word: zlib.crc32(word.encode()) in checksums
 
-def _trusted_patterns(edges: DataFrame, values: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+
+def _contexts(found: DataFrame) -> DataFrame:
+    """Store each distinct context of each value, as a row per pattern."""
+    pattern = F.explode_outer("patterns").alias("pattern")
+    return materialize(found.select("value", "is_code", "context", pattern).distinct(), "contexts")
+
+
+def _trusted_patterns(
+    texts: DataFrame, contexts: DataFrame, values: DataFrame, bootstrap: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The patterns that hold up against all their fillers, and a table that has those fillers."""
+    edges = contexts.select("pattern", "value").dropna().distinct()
     # Decimals add up to the same sum in any order.
-    evidence = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
-    patterns = spread_join(edges, values, ["value"], "left").groupBy("pattern")
-    scored = patterns.agg(
-        F.count("confidence").alias("support"), (evidence / (F.count("*") + 1)).alias("confidence")
+    evidence = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double").alias("evidence")
+    seeded = lookup_join(edges, values, ["value"]).groupBy("pattern")
+    counted = seeded.agg(F.count("*").alias("support"), evidence)
+    supported = materialize(counted.where(F.col("support") >= bootstrap.min_support), "supported")
+
+    filled = _fillers(texts, supported, bootstrap.min_confidence)
+    all_edges = filled.select("pattern", "value").union(edges).distinct()
+    sizes = all_edges.groupBy("pattern").agg(
+        F.count("*").alias("fillers"), F.bool_or(F.isnull("value")).alias("is_refuted")
     )
-    supported = scored.where(F.col("support") >= bootstrap.min_support)
-    return supported.where(F.col("confidence") >= bootstrap.min_confidence)
+    confidence = (F.col("evidence") / (F.col("fillers") + 1)).alias("confidence")
+    standing = supported.join(sizes.where(~F.col("is_refuted")), "pattern")
+    scored = standing.select("pattern", "support", confidence)
+    trusted = scored.where(F.col("confidence") >= bootstrap.min_confidence)
+    return materialize(trusted, "patterns"), filled
+
+
+def _fillers(texts: DataFrame, patterns: DataFrame, min_confidence: float) -> DataFrame:
+    """Store what fills ``patterns`` in all texts. A null ``value`` marks a refuted pattern."""
+    evidence = None
+    if patterns.count() <= MAX_SHIPPED_KEYS:
+        evidence = dict(patterns.select("pattern", "evidence").collect())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each_text = (text.as_py() for batch in batches for text in batch["text"])
+        if evidence is None:
+            rows = (row for text in each_text for row in set(fillers(text)))
+        else:
+            rows = _fillers_until_refuted(each_text, evidence, min_confidence)
+        for batch in batched(rows, _BATCH_ROWS):
+            names = pa.array([" ".join(pattern) for pattern, _ in batch], pa.string())
+            values = pa.array([value for _, value in batch], pa.string())
+            yield pa.record_batch({"pattern": names, "value": values})
+
+    found = texts.select("text").mapInArrow(scan, "pattern string, value string")
+    if evidence is None:
+        found = lookup_join(found, patterns.select("pattern"), ["pattern"], "left_semi")
+    return materialize_text_scan(found.withColumns(_value_keys()), "fillers")
+
+
+def _fillers_until_refuted(
+    texts: Iterable[str], evidence: dict[str, float], min_confidence: float
+) -> Iterator[tuple]:
+    """Each pattern with its fillers, or with ``None`` once they are too many for its evidence.
+
+    Further fillers only lower a confidence, so what these texts refute, all texts do.
+    """
+    standing = {tuple(pattern.split(" ")): total for pattern, total in evidence.items()}
+    seen, held = defaultdict(set), 0
+    for text in texts:
+        for pattern, value in fillers(text, standing) if standing else ():
+            held += value not in seen[pattern]
+            seen[pattern].add(value)
+            if standing[pattern] / (len(seen[pattern]) + 1) < min_confidence:
+                del standing[pattern]
+                held -= len(seen.pop(pattern))
+                yield pattern, None
+        if held >= HELD_FILLERS:
+            yield from ((pattern, value) for pattern in seen for value in seen[pattern])
+            seen, held = defaultdict(set), 0
+    yield from ((pattern, value) for pattern in seen for value in seen[pattern])
+
+
+def _judged_contexts(contexts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Store each context of each value with the confidence of its best trusted pattern, if any."""
+    met = lookup_join(contexts, patterns.drop("support"), ["pattern"], "left")
+    best = met.groupBy("value", "is_code", "context").agg(F.max("confidence").alias("confidence"))
+    return materialize(best, "judged-contexts")
+
+
+def _trusted_values(judged: DataFrame, certain: DataFrame) -> DataFrame:
+    best = F.max("confidence").alias("confidence")
+    is_specific = F.bool_or("is_code") | (2 * F.count("confidence") >= F.count("*"))
+    scored = judged.groupBy("value").agg(is_specific.alias("is_specific"), best)
+    learnt = scored.where("is_specific").select("value", "confidence").dropna()
+    return materialize(learnt.union(certain).groupBy("value").agg(best), "values")
+
+
+def _with_confidence(found: DataFrame, judged: DataFrame, values: DataFrame) -> DataFrame:
+    """The mentions that have a trusted value, or else a trusted pattern."""
+    in_context = judged.select("value", "context", F.col("confidence").alias("in_context"))
+    confidence = F.coalesce("confidence", "in_context").alias("confidence")
+    rated = spread_join(in_context, values, ["value"], "left")
+    key = ["value", "context"]
+    return spread_join(found, rated.select(*key, confidence).dropna(), key)
 
 
 def _spans_per_text(confirmed: DataFrame) -> DataFrame:
@@ -159,9 +309,13 @@ def _text_key() -> list[Column]:
     return [value.alias(name) for value, name in zip(values, _TEXT_KEY, strict=True)]
 
 
-def _value_key(value: Column) -> Column:
-    """A digest, so that the intermediate tables do not list the values themselves."""
-    return F.unhex(F.md5(F.lower(value)))
+def _value_keys() -> dict[str, Column]:
+    """Digests to search by, so that the intermediate tables do not list the values themselves."""
+    return {
+        "value": F.unhex(F.md5("value")),
+        "last_token": F.crc32(F.substring_index("value", " ", -1)),
+        "width": F.size(F.split("value", " ")),
+    }
 
 
 def _masked(text: str | None, spans: list[dict] | None) -> str | None:

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -91,6 +92,38 @@ def test_known_values_are_seeds_too(spark):
     assert redacted_texts(spark, texts, known_values=known) == ["patient [IDENTIFIER]"] * 5
 
 
+@pytest.mark.parametrize("setting", [None, "MAX_SHIPPED_KEYS", "HELD_FILLERS"])
+def test_patterns_see_all_their_fillers_whatever_the_shape(spark, monkeypatch, setting):
+    if setting:
+        monkeypatch.setattr(f"tallyard.llm.personal_data.{setting}", 0)
+    values = ["john.smith", "ab123", "06 12 34 56 78", "+1 (826) 555", "zed", "Ann O'Neil"]
+    masked = {f"contact u{n}@example.com": "contact [EMAIL]" for n in range(24)}
+    masked |= {f"contact {value}, please": "contact [IDENTIFIER], please" for value in values}
+    masked |= {f"ask {value.lower()} now": "ask [IDENTIFIER] now" for value in values}
+    masked |= {f"the 10.0.0.{n}": "the [IP]" for n in range(5)}
+    masked["contact us"] = "contact [IDENTIFIER]"
+    ordinary = ["the cat", "the dog", "the end", "the X100421", "join us", "tell us more"]
+    found = find_personal_data(documents(spark, [*masked, *ordinary]).coalesce(1))
+    assert [text for _, text in rows_of(found.redacted())] == [*masked.values(), *ordinary]
+    learnt = 6 * 24 / 32
+    assert sorted(rows_of(found.patterns)) == [
+        ("ask _ now", 6, learnt / 7),
+        ("contact _", 30, (24 + learnt) / 32),
+        ("contact _ please", 6, learnt / 7),
+    ]
+
+
+def test_known_values_of_any_shape_are_masked(spark):
+    values = ["john.smith", "ab123", "06 12 34 56 78", "ann van der zed"]
+    known = local_table(spark, [(value,) for value in [*values, ""]], "value string")
+    texts = [*(f"({value.upper()})" for value in values), "ann van ab1234"]
+    assert redacted_texts(spark, texts, known_values=known) == [*["([IDENTIFIER])"] * 4, texts[-1]]
+
+
+def test_a_phone_number_beside_an_address_is_masked_whole(spark):
+    assert redacted_texts(spark, ["a +1 (555) 555-0199 192.168.100.200"]) == ["a [IDENTIFIER] [IP]"]
+
+
 def test_odd_rows_are_all_kept_and_masked(spark, as_if_huge):
     masked = {
         "\U0001f600 a@b.c": "\U0001f600 [EMAIL]",
