@@ -30,13 +30,14 @@ class LeakSearch:
     """What counts as a leak, and how candidates are found.
 
     A window at a similarity of 0.8 is about 7 bits from its item, and an unrelated one about 32.
+    One that the end of its text cuts short is about 9 bits away, which the radius must allow for.
     ``blocks`` changes only the cost of finding everything within ``radius`` bits.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
-    blocks: int = 5
+    radius: int = 17
+    blocks: int = 6
 
     def __post_init__(self):
         searchable = 2 <= self.blocks <= BITS and 0 <= self.radius < 4 * self.blocks

@@ -87,6 +87,16 @@ def test_edited_quotes_are_found_down_to_the_similarity(spark, edited_copies):
     assert {leak for leak in leaks if leak.distance <= 4} <= set(rows_of(narrow[0])) != set(leaks)
 
 
+def test_quotes_cut_off_by_the_end_of_the_text_are_found(spark):
+    items = {n: prose(24, seed=n) for n in range(150)}
+    # Twenty words hold 16 of an item's 20 shingles, which is just similar enough.
+    texts = {n: " ".join(item.split()[:20]) for n, item in items.items()}
+    leaks = find_leaks(documents(spark, texts.values()), benchmark(spark, items.items())).collect()
+    expected = all_leaks(texts, items)
+    assert_same_rows([tuple(leak[name] for name in FOUND) for leak in leaks], expected)
+    assert len(expected) == len(items) and max(leak.distance for leak in leaks) > 14
+
+
 def test_odd_rows_on_both_sides(spark, as_if_huge):
     item, chant = prose(20, seed=1) + " Stra\u00dfe", "la " * 30
     wordless = [(4, None), (5, "?")]
