@@ -7,10 +7,12 @@ duplicates.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard import files
 from tallyard.errors import InputError
 from tallyard.llm.corpus import read_corpus_table
 from tallyard.llm.decontamination import drop_contaminated
@@ -20,7 +22,6 @@ from tallyard.llm.personal_data import find_personal_data
 from tallyard.llm.quality import drop_low_quality, fit_quality_model, is_held_out
 from tallyard.llm.queries import training_encoder
 from tallyard.session import session_builder
-from tallyard.sinks.store import Store, Table
 from tallyard.workspace import scratch_folder
 
 
@@ -64,19 +65,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, storing each one's result as Parquet under its name.
 
-    The store is in ``output_dir``, by default a scratch folder. Called again on the same folder,
+    The stages lie in ``output_dir``, by default a scratch folder. Called again on the same folder,
     a run carries on after the last stage that finished.
     """
-    store = Store(spark, output_dir or scratch_folder(spark, "corpus"))
-    if (source := store.properties.setdefault("source", sf_dir)) != sf_dir:
-        raise InputError(f"{store.path} holds the stages of {source}, not those of {sf_dir}")
+    folder = output_dir or scratch_folder(spark, "corpus")
+    source_file = f"{folder}/source.txt"
+    if not files.exists(spark, source_file):
+        if taken := [name for name, _ in STAGES if files.exists(spark, f"{folder}/{name}")]:
+            raise InputError(f"{folder} already holds {taken[0]}, from an unknown source")
+        files.publish_text(spark, source_file, sf_dir)
+    if (source := files.read_text(spark, source_file)) != sf_dir:
+        raise InputError(f"{folder} holds the stages of {source}, not those of {sf_dir}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = Table(name)
-        if not store.has(result):
-            with store.transaction():
-                store.replace(result, stage(spark, docs, sf_dir))
-        docs = store.read(result)
+        result = f"{folder}/{name}"
+        if not files.exists(spark, result):
+            # Only a finished stage gets its name, so a stopped one is never taken for whole.
+            draft = f"{result}-draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(spark, draft, result)
+        docs = spark.read.parquet(result)
     return docs
 
 
@@ -88,9 +96,9 @@ def main() -> None:
     arguments = parser.parse_args()
     spark = session_builder("corpus-pipeline").getOrCreate()
     run(spark, arguments.data_dir, arguments.output_dir)
-    store = Store(spark, arguments.output_dir)
     for name, _ in STAGES:
-        print(f"{name}: {store.read(Table(name)).count()} rows")
+        rows = spark.read.parquet(f"{arguments.output_dir}/{name}").count()
+        print(f"{name}: {rows} rows")
 
 
 if __name__ == "__main__":

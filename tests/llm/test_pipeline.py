@@ -1,6 +1,7 @@
 """The whole pipeline on the sample documents, with made-up cases planted among them."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tallyard.errors import InputError
@@ -50,6 +51,18 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_only_a_finished_stage_is_a_parquet_folder_of_its_name(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    results = [spark.range(3), spark.range(3).where("assert_true(id < 2, 'stopped') IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("numbers", lambda *_: results.pop())])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert not (tmp_path / "numbers").exists()
+    corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert sorted(spark.read.parquet(f"{tmp_path}/numbers").collect()) == [(0,), (1,), (2,)]
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(
     spark, sample_dir, tmp_path, monkeypatch, capsys
 ):
