@@ -34,6 +34,8 @@ WRITE_NUMBER = "write_no"
 
 PARTS_PER_FOLD = 4
 RANGE_BYTES = 2**27
+# A task sorts its range in memory, where narrow rows take many times their compressed size.
+RANGE_ROWS = 1_000_000
 # Without a key no row is ever superseded, so only parts below this size are worth folding.
 SMALL_PART_BYTES = 2**30
 
@@ -285,12 +287,14 @@ class Store:
     def _fold(self, table: Table, parts: Sequence[str]) -> None:
         rows, part = self._scan(table, parts), self._new_part()
         if table.key:
-            ranges = math.ceil(sum(self._parts(table)[old]["bytes"] for old in parts) / RANGE_BYTES)
+            size = sum(self._parts(table)[old]["bytes"] for old in parts)
+            ranges = math.ceil(max(size / RANGE_BYTES, rows.count() / RANGE_ROWS))
             place = _place(table, rows)
             bounds = range_bounds(rows, place, ranges) if ranges > 1 else []
             ranged = table.resolve(rows).withColumn("key_range", range_of(place, bounds))
-            writer = (ranged.repartition("key_range") if bounds else ranged).write
-            writer.partitionBy("key_range").parquet(f"{self.path}/{part}")
+            if bounds:
+                ranged = ranged.repartitionById(len(bounds) + 1, "key_range")
+            ranged.write.partitionBy("key_range").parquet(f"{self.path}/{part}")
             self._register(table, rows.schema, [part], bounds=bounds)
         else:
             rows.write.parquet(f"{self.path}/{part}")

@@ -125,6 +125,22 @@ def test_lookups_and_small_changes_leave_a_large_base_alone(spark, reopen, monke
     assert "LeftAnti, BuildRight" in plan_of(whole)
 
 
+def rows_per_writing_task(stored) -> list[int]:
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1).alias("task")
+    return [count for _, count in stored.select(task).groupBy("task").count().collect()]
+
+
+def test_no_task_folds_much_more_than_one_range_of_rows(spark, reopen, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.store.RANGE_ROWS", 1_000)
+    store = reopen()
+    store.upsert(VERSIONED, spark.range(12_000).withColumn("version", F.lit(0)))
+    store.upsert(VERSIONED, spark.range(0, 12_000, 100).withColumn("version", F.lit(1)))
+    store.compact(VERSIONED)
+    assert max(rows_per_writing_task(store.versions(VERSIONED))) < 1_500
+    assert rows_of(store.read(VERSIONED)) == [(n, int(n % 100 == 0)) for n in range(12_000)]
+    assert rows_of(store.read(VERSIONED, spark.range(7_000, 7_002))) == [(7_000, 1), (7_001, 0)]
+
+
 def test_every_batch_is_remembered_until_the_store_starts_over(reopen):
     store = reopen()
     for batch in ["a/b", None, *map(str, range(30)), "0"]:
