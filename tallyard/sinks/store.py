@@ -11,6 +11,7 @@ range of keys, of which a lookup opens only those it needs.
 """
 
 import hashlib
+import itertools
 import json
 import math
 import uuid
@@ -24,6 +25,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tallyard import files
 from tallyard.errors import InputError
+from tallyard.functions.columns import constant
 from tallyard.operators.joins import lookup_join
 from tallyard.operators.positions import range_bounds, range_of
 from tallyard.operators.small import fits_broadcast
@@ -293,7 +295,7 @@ class Store:
             bounds = range_bounds(rows, place, ranges) if ranges > 1 else []
             ranged = table.resolve(rows).withColumn("key_range", range_of(place, bounds))
             if bounds:
-                ranged = ranged.repartitionById(len(bounds) + 1, "key_range")
+                ranged = ranged.repartitionById(*_writing_tasks(table, rows, bounds, ranges))
             ranged.write.partitionBy("key_range").parquet(f"{self.path}/{part}")
             self._register(table, rows.schema, [part], bounds=bounds)
         else:
@@ -309,5 +311,21 @@ def _place(table: Table, rows: DataFrame) -> Column:
     return F.col(name) if isinstance(rows.schema[name].dataType, IntegralType) else F.xxhash64(name)
 
 
+def _writing_tasks(
+    table: Table, rows: DataFrame, bounds: Sequence[int], shares: int
+) -> tuple[int, Column]:
+    """How many tasks write about one of ``shares`` each, and which a row goes to by ``key_range``.
+
+    A range has a task to itself. No bound can cut a frequent value of the first key column, so an
+    overfull range is dealt out over several tasks by the whole key.
+    """
+    sizes = dict(rows.groupBy(range_of(_place(table, rows), bounds)).count().collect())
+    share = sum(sizes.values()) / shares
+    tasks = [max(1, round(sizes.get(number, 0) / share)) for number in range(len(bounds) + 1)]
+    *starts, total = itertools.accumulate(tasks, initial=0)
+    start, count = (constant(each, "array<int>")[F.col("key_range")] for each in (starts, tasks))
+    return total, start + F.pmod(F.xxhash64(*table.key), count).cast("int")
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

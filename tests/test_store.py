@@ -141,6 +141,17 @@ def test_no_task_folds_much_more_than_one_range_of_rows(spark, reopen, monkeypat
     assert rows_of(store.read(VERSIONED, spark.range(7_000, 7_002))) == [(7_000, 1), (7_001, 0)]
 
 
+def test_a_frequent_first_key_is_folded_by_several_tasks(spark, reopen, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.store.RANGE_ROWS", 1_000)
+    store, members = reopen(), Table("members", key=("thread", "id"))
+    store.upsert(members, spark.range(12_000).selectExpr("IF(id % 2 = 0, 500, id) AS thread", "id"))
+    store.compact(members)
+    written = rows_per_writing_task(store.versions(members))
+    assert sum(written) == 12_000 and max(written) < 1_600
+    found = store.read(members, local_table(spark, [(500,), (501,)], "thread bigint"))
+    assert rows_of(found) == [*((500, n) for n in range(0, 12_000, 2)), (501, 501)]
+
+
 def test_every_batch_is_remembered_until_the_store_starts_over(reopen):
     store = reopen()
     for batch in ["a/b", None, *map(str, range(30)), "0"]:
