@@ -7,7 +7,8 @@ topics nor stop once it has settled.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ MAX_SHARE_OF_ARTICLES = 0.25
 _MIX_PRIOR = 0.1
 _TOKEN_PRIOR = 0.01
 _STEPS_PER_ARTICLE = 12
-_TOKENS_PER_SLICE = 50_000
+# The chances of this many tokens stay in the CPU's cache for all steps.
+_TOKENS_PER_BLOCK = 8_000
 
 
 class _Model:
@@ -40,23 +42,67 @@ class _Model:
 
     def __init__(self, buckets: np.ndarray, counts: np.ndarray):
         self.buckets, self.counts = buckets, counts
-        self.chances = (counts + _TOKEN_PRIOR) / (counts + _TOKEN_PRIOR).sum(axis=0)
-
-    def infer(self, articles: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The articles' known buckets, each one's shares of the topics, and the articles' sums."""
-        buckets = articles.flatten().to_numpy()
-        known = np.isin(buckets, self.buckets)
-        owner = np.repeat(np.arange(len(articles)), np.diff(list_offsets(articles)))[known]
-        chances = self.chances[np.searchsorted(self.buckets, buckets[known])]
-        owners, starts = np.unique(owner, return_index=True)
-        sums = np.zeros((len(articles), chances.shape[1]))
+
+    @cached_property
+    def chances(self) -> np.ndarray:
+        """Each topic's distribution over the buckets."""
+        smoothed = self.counts + _TOKEN_PRIOR
+        return smoothed / smoothed.sum(axis=0)
+
+    @cached_property
+    def _row_of_bucket(self) -> np.ndarray:
+        """-1 for an unknown bucket; the last entry stands for all beyond the known ones."""
+        rows = np.full(int(self.buckets.max(initial=0)) + 2, -1, dtype=np.int32)
+        rows[self.buckets] = np.arange(len(self.buckets))
+        return rows
+
+    def article_sums(self, articles: pa.ListArray) -> np.ndarray:
+        """How many of each article's known tokens are expected under each topic."""
+        sums = np.zeros((len(articles), self.counts.shape[1]))
+        for members, rows, present in self._blocks(articles):
+            sums[members], _, _ = self._infer(rows, present)
+        return sums
+
+    def bucket_sums(self, batches: Iterable[pa.ListArray]) -> np.ndarray:
+        """How many of each bucket's tokens in all these articles are expected under each topic."""
+        factors = np.zeros(self.counts.shape[::-1])
+        for articles in batches:
+            for _, rows, present in self._blocks(articles):
+                _, weights, scales = self._infer(rows, present)
+                for factor, weight in zip(factors, weights.T, strict=True):
+                    np.add.at(factor, rows.ravel(), (scales * weight[:, None]).ravel())
+        return self.chances * factors.T
+
+    def _blocks(self, articles: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Articles of about one length, their known tokens' rows, and which are not padding."""
+        rows = self._row_of_bucket.take(articles.flatten().to_numpy(), mode="clip")
+        known = np.flatnonzero(rows >= 0)
+        rows, offsets = rows[known].astype(np.intp), np.searchsorted(known, list_offsets(articles))
+        lengths = np.diff(offsets)
+        grades = np.ceil(4 * np.log2(lengths + 1))
+        for grade in np.unique(grades[lengths > 0]):
+            alike = np.flatnonzero(grades == grade)
+            for part in bounded_slices(lengths[alike], _TOKENS_PER_BLOCK):
+                members = alike[part]
+                places = np.arange(lengths[members].max())
+                padded = rows.take(offsets[members, None] + places, mode="clip")
+                yield members, padded, places < lengths[members, None]
+
+    def _infer(self, rows: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A block's sums and weights per article and topic, and its scales per token.
+
+        A token's share of a topic is its chance times the weight times the scale. The steps need
+        only the sums of those shares, which two matrix products give without forming any of them.
+        """
+        chances = self.chances.take(rows, axis=0)
+        sums = np.zeros((len(rows), chances.shape[2]))
         for _ in range(_STEPS_PER_ARTICLE):
             # This is close to exp(digamma), by which variational inference favours few topics.
             mix = sums + _MIX_PRIOR
-            shares = chances * np.where(mix > 1, mix - 0.5, mix**2 / 2)[owner]
-            shares /= shares.sum(axis=1, keepdims=True)
-            sums[owners] = np.add.reduceat(shares, starts)
-        return buckets[known], shares, sums
+            weights = np.where(mix > 1, mix - 0.5, mix**2 / 2)
+            scales = present / (chances @ weights[:, :, None])[:, :, 0]
+            sums = weights * (scales[:, None, :] @ chances)[:, 0, :]
+        return sums, weights, scales
 
 
 def language_topics(
@@ -128,10 +174,7 @@ def _next_model(corpus: DataFrame, model: _Model) -> _Model:
 
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = shared.value
-        counts = np.zeros_like(current.counts)
-        for batch in batches:
-            for buckets, shares, _ in map(current.infer, _slices(batch["buckets"])):
-                np.add.at(counts, np.searchsorted(current.buckets, buckets), shares)
+        counts = current.bucket_sums(batch["buckets"] for batch in batches)
         seen = counts.any(axis=1)
         yield pa.record_batch({"bucket": current.buckets[seen], "counts": _as_lists(counts[seen])})
 
@@ -166,7 +209,7 @@ def _describe(vocabulary: DataFrame, shared: Broadcast, top_tokens: int) -> Data
 def _mean_mixes(corpus: DataFrame, shared: Broadcast) -> DataFrame:
     @F.arrow_udf("array<double>")
     def topic_mix(buckets: pa.Array) -> pa.Array:
-        sums = np.vstack([shared.value.infer(part)[2] for part in _slices(buckets)])
+        sums = shared.value.article_sums(buckets)
         tokens = sums.sum(axis=1, keepdims=True)
         return _as_lists(sums / np.maximum(tokens, 1), missing=tokens[:, 0] == 0)
 
@@ -175,11 +218,6 @@ def _mean_mixes(corpus: DataFrame, shared: Broadcast) -> DataFrame:
     return per_language.agg(F.count("*").alias("articles"), F.avg("share").alias("share"))
 
 
-def _slices(articles: pa.ListArray) -> Iterator[pa.ListArray]:
-    sizes = np.diff(list_offsets(articles))
-    return (articles[part] for part in bounded_slices(sizes, _TOKENS_PER_SLICE))
-
-
 def _as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     mask = None if missing is None else pa.array(missing)

@@ -1,8 +1,10 @@
 """The models, by their accuracy on held-out rows and on patterns planted for them to find."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +180,42 @@ def test_topics_leave_the_languages_that_they_start_from(spark):
     assert (found[found.lang == "C++"].share > 0.3).sum() == 2
 
 
+def random_topics(buckets: np.ndarray) -> topics._Model:
+    return topics._Model(buckets, np.random.default_rng(0).gamma(0.3, 10, (len(buckets), 15)))
+
+
+def test_topic_sums_equal_those_of_sharing_out_each_token():
+    model, draws = random_topics(np.arange(2, 1_000, 2)), np.random.default_rng(1)
+    lengths = [0, 20_000, *draws.integers(1, 400, 300)]
+    texts = [*(draws.integers(0, 1_200, length) for length in lengths), np.array([0, 999, 5_000])]
+    by_article, by_bucket = np.zeros((len(texts), 15)), np.zeros_like(model.counts)
+    for sums, buckets in zip(by_article, texts, strict=True):
+        rows = np.searchsorted(model.buckets, buckets[np.isin(buckets, model.buckets)])
+        for _ in range(12):
+            mix = sums + 0.1
+            shares = model.chances[rows] * np.where(mix > 1, mix - 0.5, mix**2 / 2)
+            shares /= shares.sum(axis=1, keepdims=True)
+            sums[:] = shares.sum(axis=0)
+        np.add.at(by_bucket, rows, shares)
+    lists = pa.array(texts)
+    np.testing.assert_allclose(model.article_sums(lists), by_article, rtol=1e-9)
+    batches = [lists[:100], lists[:0], lists[100:-1], lists[-1:]]
+    np.testing.assert_allclose(model.bucket_sums(batches), by_bucket, rtol=1e-9)
+
+
+def test_topic_inference_forms_no_shares_per_token():
+    model = random_topics(np.arange(1_000))
+    article = pa.array([np.arange(100_000) % 1_000])
+    tracemalloc.start()
+    try:
+        sums = model.bucket_sums([article])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    bytes_of_chances = 100_000 * 15 * 8
+    assert sums.sum() == pytest.approx(100_000) and peak < 2 * bytes_of_chances
+
+
 @pytest.mark.parametrize("texts", [[], ["Perl once"]], ids=["no article", "no common token"])
 def test_without_tokens_there_are_no_topics(spark, texts):
     assert topics.language_topics(articles(spark, *texts), LANGUAGES).collect() == []
