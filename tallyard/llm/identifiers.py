@@ -1,9 +1,9 @@
 """What in one text is, or could be, a personal identifier, and the words around it."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from functools import cached_property
-from itertools import accumulate, compress, count, repeat
+from itertools import compress, count, filterfalse, groupby
 from typing import NamedTuple
 
 import regex
@@ -15,6 +15,8 @@ LEARNT_KIND = "identifier"
 SEED_CHARACTERS = "[0-9@]"
 
 Pattern = tuple[str, ...]
+# Picks some of a text's distinct words.
+WordFilter = Callable[[set[str]], set[str]]
 _SLOT = "_"
 _BREAK = "\n"
 
@@ -28,6 +30,7 @@ _CARD = regex.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = regex.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SEED_CHARACTER = regex.compile(SEED_CHARACTERS)
+_FROM_SEED_CHARACTER = regex.compile(rf"{SEED_CHARACTERS}[^\n]*")
 _TOKEN = regex.compile(r"([\w@+][\w.@+/-]*(?<![./-])|\n)")
 _DIGITS = regex.compile(r"\p{N}+")
 _CODE_GROUP = regex.compile(r"\+?\p{Lu}*+\d[\p{Lu}\d./-]*")
@@ -69,16 +72,18 @@ def normal_form(value: str) -> str:
     return " ".join(word for word in _Tokens(value).words if word != _BREAK)
 
 
-def could_end_seed(word: str) -> bool:
-    """Whether a value of a base form can have ``word`` as its last token."""
-    return not word.isalpha() and bool(_SEED_CHARACTER.search(word))
+def could_end_seed(words: set[str]) -> set[str]:
+    """The ``words`` that a value of a base form can have as its last token."""
+    return {word for word in words if not word.isalpha() and _SEED_CHARACTER.search(word)}
 
 
-def phrases(text: str, widths: Iterable[int], is_last: Callable[[str], bool]) -> list[Mention]:
-    """Every sequence of ``widths`` tokens whose last one ``is_last``, unless seeds cover it."""
+def phrases(text: str, widths: Iterable[int], last_among: WordFilter) -> list[Mention]:
+    """Every sequence of ``widths`` tokens that ends in a picked word, unless seeds cover it."""
+    if not (last := last_among(_distinct_words(text))):
+        return []
     tokens, found = _Tokens(text), []
     words = tokens.words
-    for stop in compress(count(1), map(is_last, words)):
+    for stop in compress(count(1), map(last.__contains__, words)):
         for first in (stop - width for width in widths if width <= stop):
             if _BREAK not in words[first:stop] and not all(tokens.taken[first:stop]):
                 span, value = tokens.span(first, stop), " ".join(words[first:stop])
@@ -86,30 +91,33 @@ def phrases(text: str, widths: Iterable[int], is_last: Callable[[str], bool]) ->
     return found
 
 
-def fillers(text: str, wanted: Container[Pattern] | None = None) -> Iterator[tuple[Pattern, str]]:
+def first_word(pattern: Pattern) -> str:
+    """The word under which ``fillers`` looks a pattern up."""
+    return pattern[1] if pattern[0] == _SLOT else pattern[0]
+
+
+def fillers(
+    text: str, wanted: Mapping[str, Container[Pattern]] | None = None
+) -> Iterator[tuple[Pattern, str]]:
     """Each of the ``wanted`` patterns, by default all, with what fills it, if that is no seed.
 
+    ``wanted`` has the patterns under their ``first_word``, so that all other words are passed over.
     Any token fills a slot, together with those that continue it away from the pattern's words:
     further groups of a number, capitalized words of a name, or parts joined by a symbol.
     """
     tokens = _Tokens(text)
-    context, (firsts, stops) = tokens.context, tokens.runs()
-    before, after = context[1:-3], context[3:-1]
-    after_run = after.copy()
-    for at, stop in stops.items():
-        after_run[at] = context[stop + 2]
-    slot = repeat(_SLOT)
-    is_wanted = (lambda pattern: _BREAK not in pattern) if wanted is None else wanted.__contains__
-    shapes = (before, slot), (context, before, slot), (before, slot, after_run)
-    for shape in (*shapes, (slot, after, context[4:])):
-        for at in compress(count(), map(is_wanted, zip(*shape))):
-            if tokens.taken[at]:
-                continue
-            if shape[0] is slot:
-                words = tokens.words[firsts.get(at, at) : at + 1]
-            else:
-                words = tokens.words[at : stops.get(at, at + 1)]
-            yield tuple(_SLOT if part is slot else part[at] for part in shape), " ".join(words)
+    names, words = tokens.context[2:], tokens.words
+    positions = range(len(words))
+    for at in positions if wanted is None else compress(positions, map(wanted.get, names)):
+        word, following, (_, stop) = names[at], names[at + 1], tokens.run(at + 1)
+        is_wanted = _is_within_line if wanted is None else wanted[word].__contains__
+        for pattern in (word, _SLOT), (word, _SLOT, names[stop]):
+            if is_wanted(pattern) and not tokens.taken[at + 1]:
+                yield pattern, " ".join(words[at + 1 : stop])
+        if is_wanted(pattern := (word, following, _SLOT)) and not tokens.taken[at + 2]:
+            yield pattern, " ".join(words[at + 2 : tokens.run(at + 2)[1]])
+        if is_wanted(pattern := (_SLOT, word, following)) and at > 0 and not tokens.taken[at - 1]:
+            yield pattern, " ".join(words[tokens.run(at - 1)[0] : at])
 
 
 class _Tokens:
@@ -117,29 +125,64 @@ class _Tokens:
 
     def __init__(self, text: str):
         self._text = text
-        # Gaps and tokens in turn, with a gap at either end.
-        self._parts = _TOKEN.split(text)
-        self.words = list(map(str.lower, self._parts[1::2]))
+        self._written: list[str] = []
+        # The places of the tokens that are not simply letters between blanks.
+        self._irregular: set[int] = set()
+        for are_letters, stretch in groupby(_pieces(text), str.isalpha):
+            if are_letters:
+                self._written += stretch
+            else:
+                first = len(self._written)
+                self._written += _TOKEN.findall(" ".join(stretch))
+                self._irregular.update(range(first, len(self._written)))
+        self.words = list(map(str.lower, self._written))
+        # Slots are asked for in text order, so the same run and line come up again and again.
+        self._last_run = 0, 0
+        self._last_line, self._gaps = None, []
 
     @cached_property
     def context(self) -> list[str]:
         """The tokens as patterns name them, between two line breaks on either side."""
-        named = [word if word.isalpha() else _generalized(word) for word in self.words]
-        return [_BREAK, _BREAK, *named, _BREAK, _BREAK]
+        context = [_BREAK, _BREAK, *self.words, _BREAK, _BREAK]
+        for at in self._irregular:
+            context[at + 2] = _generalized(self.words[at])
+        return context
 
     @cached_property
     def taken(self) -> bytearray:
-        """For each token, whether it is a line break or belongs to a seed."""
-        taken = bytearray(map(_BREAK.__eq__, self.words))
+        """For each token, whether it is a line break or belongs to a seed. The end is taken too."""
+        taken = bytearray(len(self.words)) + b"\1"
+        for at in self._breaks:
+            taken[at] = True
         for _, start, end in _seed_spans(self._text):
             first, stop = self.touching(start, end)
             taken[first:stop] = b"\1" * (stop - first)
         return taken
 
+    @cached_property
+    def _stands_alone(self) -> list[bool]:
+        """No longer value includes a lower-case word between blanks, a line break or the end."""
+        alone = [*map(str.islower, self._written), True]
+        for at in self._irregular:
+            alone[at] = self.words[at] == _BREAK
+        return alone
+
+    @cached_property
+    def _breaks(self) -> list[int]:
+        return sorted(at for at in self._irregular if self.words[at] == _BREAK)
+
+    @cached_property
+    def _lines(self) -> list[str]:
+        return self._text.split(_BREAK)
+
     @cached_property
     def _offsets(self) -> tuple[list[int], list[int]]:
-        offsets = list(accumulate(map(len, self._parts)))
-        return offsets[:-1:2], offsets[1::2]
+        # No gap has a character that starts a token, so the next match is the token itself.
+        starts, ends, end = [], [], 0
+        for token in self._written:
+            starts.append(start := self._text.find(token, end))
+            ends.append(end := start + len(token))
+        return starts, ends
 
     def span(self, first: int, stop: int) -> tuple[int, int]:
         """The code points of a range of tokens."""
@@ -158,37 +201,78 @@ class _Tokens:
         patterns = (*before, _SLOT), (before[1], _SLOT), (_SLOT, *after), around
         return [" ".join(pattern) for pattern in patterns if _BREAK not in pattern]
 
-    def runs(self) -> tuple[dict[int, int], dict[int, int]]:
-        """Where the value of a token starts, and where it stops, if that is beyond the token."""
-        gaps, tokens = self._parts[2::2], self._parts[1::2]
-        links = [
-            at
-            for at, gap, token in zip(count(1), gaps, tokens[1:])
-            if (gap != " " or not token.islower())
-            and _continues(tokens[at - 1], gap, token)
-            and not any(self.taken[at - 1 : at + 1])
-        ]
-        firsts, stops = {}, {}
-        for at in links:
-            firsts[at] = firsts.get(at - 1, at - 1)
-        for at in reversed(links):
-            stops[at - 1] = stops.get(at, at + 1)
-        return firsts, stops
+    def run(self, at: int) -> tuple[int, int]:
+        """The range of tokens that make up one value with the token ``at``."""
+        if self._stands_alone[at]:
+            return at, at + 1
+        first, stop = self._last_run
+        if not first <= at < stop:
+            first, stop = at, at + 1
+            while self._is_linked(first):
+                first -= 1
+            while self._is_linked(stop):
+                stop += 1
+            self._last_run = first, stop
+        return first, stop
+
+    def _is_linked(self, at: int) -> bool:
+        """Whether a token continues the one before it."""
+        if at == 0 or self._stands_alone[at - 1] or self._stands_alone[at]:
+            return False
+        continues = _continues(self._written[at - 1], self._gap_before(at), self._written[at])
+        return continues and not any(self.taken[at - 1 : at + 1])
+
+    def _gap_before(self, at: int) -> str:
+        line = bisect_left(self._breaks, at)
+        if line != self._last_line:
+            # Splitting gives gaps and tokens in turn, with a gap at either end.
+            self._last_line, self._gaps = line, _TOKEN.split(self._lines[line])[::2]
+        return self._gaps[at - self._breaks[line - 1] - 1 if line else at]
+
+
+def _pieces(text: str) -> list[str]:
+    """``text`` cut at its commonest gaps. A piece of letters alone is a token as it stands."""
+    return text.replace("\n", " \n ").replace(", ", " ").replace(". ", " ").split(" ")
+
+
+def _distinct_words(text: str) -> set[str]:
+    """The distinct tokens of ``text`` in lower case, which are cheaper than all in order."""
+    # Only a sigma has a lower case that depends on what stands beyond its token.
+    if "\N{GREEK CAPITAL LETTER SIGMA}" in text:
+        return set(_Tokens(text).words)
+    words = set(_pieces(text.lower()))
+    irregular = list(filterfalse(str.isalpha, words))
+    words.difference_update(irregular)
+    words.update(_TOKEN.findall(" ".join(irregular)))
+    return words
 
 
 def _seed_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = list(base_spans(text)) if _SEED_CHARACTER.search(text) else []
-    if not spans:
+    """No form has a line break in it, so only the lines with a seed character are searched."""
+    spans = []
+    for found in _FROM_SEED_CHARACTER.finditer(text):
+        at = text.rfind(_BREAK, 0, found.start()) + 1
+        in_line = _seed_spans_in_line(text[at : found.end()])
+        spans += [(kind, at + start, at + end) for kind, start, end in in_line]
+    return spans
+
+
+def _seed_spans_in_line(line: str) -> list[tuple[str, int, int]]:
+    if not (spans := list(base_spans(line))):
         return []
     # A number right beside an address reads as one overlong match, until the address is cut away.
     hidden, done = [], 0
-    for start, end in [*sorted(span[1:] for span in spans), (len(text), len(text))]:
-        if _SEED_CHARACTER.search(rest := text[done:start]):
+    for start, end in [*sorted(span[1:] for span in spans), (len(line), len(line))]:
+        if _SEED_CHARACTER.search(rest := line[done:start]):
             hidden += [(LEARNT_KIND, done + at, done + to) for _, at, to in base_spans(rest)]
         done = max(done, end)
     return spans + hidden
 
 
+def _is_within_line(pattern: Pattern) -> bool:
+    return _BREAK not in pattern
+
+
 def _continues(earlier: str, gap: str, token: str) -> bool:
     if gap in (", ", ". ") or _BREAK in (earlier, token):
         return False
@@ -201,7 +285,7 @@ def _continues(earlier: str, gap: str, token: str) -> bool:
 
 def _generalized(word: str) -> str:
     """Numbers and addresses all read as ``0`` in a pattern."""
-    if word == _BREAK:
+    if word == _BREAK or word.isalpha():
         return word
     return _DIGITS.sub("0", word) if "@" not in word and any(map(str.isalpha, word)) else "0"
 

@@ -26,8 +26,10 @@ from tallyard.llm.identifiers import (
     LEARNT_KIND,
     SEED_CHARACTERS,
     Mention,
+    WordFilter,
     could_end_seed,
     fillers,
+    first_word,
     mentions,
     normal_form,
     phrases,
@@ -174,7 +176,9 @@ def _seeds(texts: DataFrame, known_values: DataFrame | None) -> tuple[DataFrame,
 def _mentions(texts: DataFrame, find: Callable[[str], list[Mention]]) -> DataFrame:
     @F.arrow_udf(_MENTIONS)
     def extract(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([find(t.as_py())], _ARROW_MENTIONS) for t in texts])
+        none, per_text = pa.array([[]], _ARROW_MENTIONS), (find(text.as_py()) for text in texts)
+        lists = [pa.array([found], _ARROW_MENTIONS) if found else none for found in per_text]
+        return pa.concat_arrays(lists)
 
     found = texts.select(*_TEXT_KEY, F.inline(extract("text")))
     is_code = (F.length("value") >= 6) & F.col("value").rlike("[0-9@_]")
@@ -182,19 +186,19 @@ def _mentions(texts: DataFrame, find: Callable[[str], list[Mention]]) -> DataFra
     return described.withColumns(_value_keys())
 
 
-def _occurrences(texts: DataFrame, values: DataFrame, is_last: Callable[[str], bool]) -> DataFrame:
-    """Store the mentions of ``values``, whose last tokens must all pass ``is_last``."""
+def _occurrences(texts: DataFrame, values: DataFrame, last_among: WordFilter) -> DataFrame:
+    """Store the mentions of ``values``, whose last tokens must all pass ``last_among``."""
     [(widths,)] = values.agg(F.collect_set("width")).collect()
-    candidates = _mentions(texts, lambda text: phrases(text, widths, is_last))
+    candidates = _mentions(texts, lambda text: phrases(text, widths, last_among))
     found = lookup_join(candidates, values.select("value"), ["value"], "left_semi")
     return materialize_text_scan(found, "occurrences")
 
 
-def _last_token_test(values: DataFrame) -> Callable[[str], bool]:
+def _last_token_test(values: DataFrame) -> WordFilter:
     if values.count() > MAX_SHIPPED_KEYS:
-        return bool
+        return set
     checksums = {checksum for (checksum,) in values.select("last_token").collect()}
-    return lambda word: zlib.crc32(word.encode()) in checksums
+    return lambda words: {word for word in words if zlib.crc32(word.encode()) in checksums}
 
 
 def _contexts(found: DataFrame) -> DataFrame:
@@ -257,13 +261,17 @@ def _fillers_until_refuted(
     Further fillers only lower a confidence, so what these texts refute, all texts do.
     """
     standing = {tuple(pattern.split(" ")): total for pattern, total in evidence.items()}
+    wanted = defaultdict(set)
+    for pattern in standing:
+        wanted[first_word(pattern)].add(pattern)
     seen, held = defaultdict(set), 0
     for text in texts:
-        for pattern, value in fillers(text, standing) if standing else ():
+        for pattern, value in fillers(text, wanted) if standing else ():
             held += value not in seen[pattern]
             seen[pattern].add(value)
             if standing[pattern] / (len(seen[pattern]) + 1) < min_confidence:
                 del standing[pattern]
+                wanted[first_word(pattern)].remove(pattern)
                 held -= len(seen.pop(pattern))
                 yield pattern, None
         if held >= HELD_FILLERS:

@@ -2,13 +2,17 @@
 
 import hashlib
 import re
+import sys
+from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyard.llm import queries
-from tallyard.llm.identifiers import base_spans, mentions
+from tallyard.llm import identifiers, queries
+from tallyard.llm.identifiers import base_spans, fillers, first_word, mentions, phrases
 from tallyard.llm.personal_data import Bootstrap, find_personal_data
 from tallyard.operators.small import local_table
 from tests.comparing import rows_of
@@ -60,6 +64,67 @@ def test_long_runs_take_linear_time():
     assert [mention.kind for mention in mentions(" x ".join(runs))].count("ip") == 1
 
 
+def test_plain_wording_is_not_searched_by_regular_expressions(monkeypatch):
+    token, email = Mock(wraps=identifiers._TOKEN), Mock(wraps=identifiers._EMAIL)
+    monkeypatch.setattr(identifiers, "_TOKEN", token)
+    monkeypatch.setattr(identifiers, "_EMAIL", email)
+    [found] = mentions("Ask ann, or ask zoé. " * 1_000 + "\nmail a@b.c")
+    assert found == ("email", 21_006, 21_011, "a@b.c", ["mail _"])
+    assert sum(len(call.args[0]) for call in [*token.method_calls, *email.method_calls]) < 100
+
+
+def test_only_the_first_words_of_wanted_patterns_lead_to_a_lookup():
+    asked = []
+
+    class Watched(set):
+        def __contains__(self, pattern):
+            asked.append(pattern)
+            return super().__contains__(pattern)
+
+    wanted = {"ask": Watched({("ask", "_", "now")})}
+    found = fillers("one of many words " * 1_000 + "ask Ann O'Neil now", wanted)
+    assert list(found) == [(("ask", "_", "now"), "ann o neil")]
+    assert len(asked) == 4
+
+
+def test_letters_are_token_characters_and_lower_case_moves_no_token_bound():
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    inside, outside = regex.sub(r"\W+", "", every), regex.sub(r"\w+", "", every)
+    assert not any(map(str.isalpha, outside))
+    assert outside.lower() == outside and not regex.search(r"\W", inside.lower())
+
+
+WORDING = [*"aA_.,!'-/()7éΣİ中\U0001f600\n\t\u00a0  ", ", ", ". ", "the ", "Ann ", "AB12 "]
+
+
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(WORDING), max_size=20).map("".join))
+def test_the_tokens_are_those_of_a_search_through_the_whole_text(text):
+    tokens = regex.finditer(r"[\w@+][\w.@+/-]*(?<![./-])", text)
+    found = [(mention.start, mention.end, mention.value) for mention in phrases(text, [1], set)]
+    assert found == [(*token.span(), token[0].lower()) for token in tokens]
+
+
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*WORDING, *FRAGMENTS]), max_size=30).map("".join))
+def test_looking_up_patterns_finds_what_listing_all_does(text):
+    every, wanted = sorted(fillers(text)), defaultdict(set)
+    for pattern, _ in every[::3]:
+        wanted[first_word(pattern)].add(pattern)
+    chosen = set().union(*wanted.values())
+    assert sorted(fillers(text, wanted)) == [row for row in every if row[0] in chosen]
+
+
+def test_patterns_are_learnt_among_odd_rows_and_end_with_their_line(spark):
+    masked = {f"é contact u{n}@example.com": "é contact [EMAIL]" for n in range(6)}
+    masked["\U0001f600\ncontact zed"] = "\U0001f600\ncontact [IDENTIFIER]"
+    texts = [None, "contact", "contact\nann", "", ", . ", "+1 555\n010 0199", *masked, *masked]
+    ids = [None, 1, 1, 2, None, *[3] * (len(texts) - 5)]
+    found = find_personal_data(documents(spark, texts, ids).coalesce(1))
+    expected = documents(spark, [masked.get(text, text) for text in texts], ids)
+    assert rows_of(found.redacted()) == rows_of(expected)
+
+
 def test_the_sample_report(spark, sample_dir):
     texts, report = sample_texts(sample_dir), queries.personal_data_report(spark, sample_dir)
     rows = report.collect()
