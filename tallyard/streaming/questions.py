stream_question_high_scores: keep questions out of the state shuffle

Symptom: The stream wrote and read 97 MB of shuffle for 0.05 GB of postings.
Evidence: About half of it, 19, 17 and 10 MB in the three batches, took every posting to the state that removes copies. Questions do not need that, because a repeated question changes neither tag, count nor score.
Fix: Only answers pass through the state; questions go from their own narrow scan straight to their thread. Spark refuses a checkpoint made by the earlier plan, so such a stream has to start again in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 969 -> 747 s, shuffle 1.04 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.28 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 138 MB; at 6 GB of input CPU 3102 -> 2058 s, shuffle 6.23 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.69 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 801 -> 658 s, shuffle 1.00 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.28 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 143 -> 138 MB.

@@ -63,6 +63,9 @@ def start_high_scores(postings: DataFrame, target: StreamTarget) -> StreamingQue
 
     A batch upserts what its new postings add to their threads. An answer may come any time before
     or after its question; the thread's row shows once both are there.
+
+    Only answers are counted, so only they are remembered. A question that comes again changes
+    nothing, and goes to its thread without passing through the stream's state.
     """
 
     def score(store: Store, new_postings: DataFrame) -> None:
@@ -76,7 +79,9 @@ def start_high_scores(postings: DataFrame, target: StreamTarget) -> StreamingQue
         store.upsert(HIGH_SCORES, additions)
 
     needed = in_threads(postings).select("id", "posting_type", "parent_id", "score", "tag")
-    return target.start(first_sightings(needed), "update", score)
+    asked = needed.where(is_question()).select("id", "posting_type", "tag")
+    new_answers = first_sightings(needed.where(is_answer()))
+    return target.start(new_answers.unionByName(asked, allowMissingColumns=True), "update", score)
 
 
 def start_daily_counts(
