@@ -19,17 +19,18 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: Sequence[str], max_rows: float = math.inf) -> DataFrame | None:
     """The keys that own too many rows for one task, with the ``salts`` to split each into.
 
     The counts are estimated, and only decide how work is divided. At most ``MAX_HOT_KEYS`` keys
     are returned, which makes the result safe to broadcast; any further key then holds less than
-    one such part of the rows. ``None`` means that no key is hot.
+    one such part of the rows. ``None`` means that no key is hot. A caller for which hot keys are
+    cheap can set ``max_rows``, above which a key is hot in any case.
     """
     keys = rows.select(*key).dropna()
     profile = keys.sample(fraction=PROFILE_FRACTION, seed=0)
     sizes = profile.groupBy(*key).agg((F.count("*") / PROFILE_FRACTION).alias("key_rows"))
-    hot = sizes.where(F.col("key_rows") > HOT_KEY_ROWS)
+    hot = sizes.where(F.col("key_rows") > min(HOT_KEY_ROWS, max_rows))
     hottest = hot.orderBy(F.desc("key_rows")).take(MAX_HOT_KEYS)
     if not hottest:
         return None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.blocks import BLOCK_SIZE, block_of, expand_copies, pack_blocks
-from tallyard.operators.joins import hot_keys, two_sided_join
+from tallyard.operators.joins import hot_keys, task_count, two_sided_join
 from tallyard.operators.positions import (
     range_bounds,
     range_of,
@@ -12,9 +12,18 @@ from tallyard.operators.positions import (
     with_positions_by_range,
 )
 from tallyard.operators.ranking import top_per_group
-from tallyard.plans.questions.postings import answers, questions, thread_id, thread_members
+from tallyard.plans.questions.postings import (
+    answers,
+    is_answer,
+    questions,
+    thread_id,
+    thread_members,
+)
 from tallyard.workspace import materialize
 
+# A thread of so many answers has far fewer scores, so little of it is shuffled more than once.
+_LEVELLED_THREAD_ROWS = 5_000
+
 
 def pairs(postings: DataFrame) -> DataFrame:
     """One row per question row and answer row of it, so copies on either side multiply."""
@@ -70,18 +79,45 @@ def top_answers(postings: DataFrame, count: int = 3) -> DataFrame:
 def outscored_acceptances(postings: DataFrame) -> DataFrame:
     """The questions with an answer that scores higher than the accepted one.
 
-    A thread is reduced to one row per score before its rows are compared with each other.
+    An ordinary thread is freed of copies and compared in one shuffle. The few huge ones are first
+    reduced to one row per score by all tasks, so that no task has to hold one of them.
     """
-    levels = (
-        thread_members(postings)
-        .where(F.col("score").isNotNull())
-        .groupBy("question_id", "score")
-        .agg(
-            F.count("*").alias("answers"),
-            F.min("answer_id").alias("first_answer"),
-            F.max(F.when(F.col("is_accepted"), F.col("answer_id"))).alias("accepted"),
-        )
+    can_matter = is_answer() | F.col("accepted_answer").isNotNull()
+    threaded = postings.withColumn("question_id", thread_id())
+    needed = threaded.where(can_matter & F.col("question_id").isNotNull())
+    huge = hot_keys(needed, ["question_id"], _LEVELLED_THREAD_ROWS)
+    if huge is None:
+        return _outscored(_single_answers(needed))
+    ordinary = _single_answers(needed.join(huge, "question_id", "left_anti"))
+    special = _score_levels(needed.join(huge, "question_id", "left_semi"))
+    return _outscored(ordinary).union(_outscored(special))
+
+
+def _single_answers(postings: DataFrame) -> DataFrame:
+    """Each distinct answer as a score level of its own, with a whole thread in one partition."""
+    # These tasks both merge copies and sort threads, so each gets half the usual share of rows.
+    members = thread_members(postings.repartition(2 * task_count(postings), thread_id()))
+    return members.where(F.col("score").isNotNull()).select(
+        "question_id",
+        "score",
+        F.lit(1).alias("answers"),
+        F.col("answer_id").alias("first_answer"),
+        F.when(F.col("is_accepted"), F.col("answer_id")).alias("accepted"),
     )
+
+
+def _score_levels(postings: DataFrame) -> DataFrame:
+    """Per thread and score: how many distinct answers have it, the first, and the accepted one."""
+    members = thread_members(postings).where(F.col("score").isNotNull())
+    return members.groupBy("question_id", "score").agg(
+        F.count("*").alias("answers"),
+        F.min("answer_id").alias("first_answer"),
+        F.max(F.when(F.col("is_accepted"), F.col("answer_id"))).alias("accepted"),
+    )
+
+
+def _outscored(levels: DataFrame) -> DataFrame:
+    """Sum up each thread's score levels above that of its accepted answer."""
     thread = Window.partitionBy("question_id")
     accepted_score = F.max(F.when(F.col("accepted").isNotNull(), F.col("score")))
     compared = levels.withColumns(
@@ -90,11 +126,15 @@ def outscored_acceptances(postings: DataFrame) -> DataFrame:
             "accepted_score": accepted_score.over(thread),
         }
     )
+    # The lowest id wins a tie. Unlike negation, the complement cannot overflow.
+    merit = F.struct("score", F.bitwise_not("first_answer"))
     return (
         compared.where(F.col("score") > F.col("accepted_score"))
-        .groupBy("question_id", "accepted_answer", "accepted_score")
+        .groupBy("question_id")
         .agg(
-            F.max_by("first_answer", "score").alias("best_answer"),
+            F.max("accepted_answer").alias("accepted_answer"),
+            F.max("accepted_score").alias("accepted_score"),
+            F.max_by("first_answer", merit).alias("best_answer"),
             F.max("score").alias("best_score"),
             F.sum("answers").alias("better_answers"),
         )

@@ -39,6 +39,46 @@ def test_scoring_with_all_fields_is_one_scan_and_one_shuffle_too(spark, sample_d
     assert "partial_max" in plan and "Join" not in plan
 
 
+def test_acceptances_in_ordinary_threads_are_compared_in_one_shuffle(spark):
+    postings = table(spark, "postings", [question(1, accepted=2), answer(2, 1), answer(3, 1, 4)])
+    plan = plan_of(threads.outscored_acceptances(postings))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_acceptances_in_a_long_thread_are_compared_by_score_level(spark):
+    thread = [question(1, accepted=10), *(answer(n, 1, n % 10) for n in range(10, 20_010))]
+    outscored = threads.outscored_acceptances(table(spark, "postings", thread))
+    assert "Union" in plan_of(outscored)
+    assert rows_of(outscored) == [(1, 10, 0, 19, 9, 18_000)]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_acceptances_among_odd_and_repeated_postings(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    lowest = -(2**63)
+    postings = [
+        *[question(1, accepted=2), answer(2, 1, -5), answer(4, 1, -1), answer(3, 1, -1)] * 2,
+        *(answer(5, 1, -5), answer(6, 1, None), answer(None, 1, -1), answer(7, None, 9)),
+        *(question(10, accepted=11), answer(11, 10, 1), answer(12, 10, 0), answer(12, 10, 4)),
+        *(question(20, accepted=21), question(20, accepted=22), question(20)),
+        *(answer(21, 20, 5), answer(22, 20, 1), answer(23, 20, 3), answer(None, 20, 6)),
+        *(question(30, accepted=31), answer(31, 30), answer(32, 30, 1), answer(lowest, 30, 1)),
+        *(question(40), answer(None, 40), answer(41, 40, 1), question(None, accepted=41)),
+        *(question(50, accepted=2), answer(51, 50, 9), answer(52, 99, 9)),
+        *(question(60, accepted=61), answer(61, 60, None), answer(62, 60, 9)),
+    ]
+    outscored = threads.outscored_acceptances(table(spark, "postings", postings))
+    assert ("Union" in plan_of(outscored)) == huge
+    assert rows_of(outscored) == [
+        (1, 2, -5, 3, -1, 3),
+        (10, 11, 1, 12, 4, 1),
+        (20, 22, 5, None, 6, 1),
+        (30, 31, 0, lowest, 1, 2),
+    ]
+    assert rows_of(threads.outscored_acceptances(table(spark, "postings", []))) == []
+
+
 def test_pairs_spread_a_much_repeated_question_like_a_much_answered_one(spark, as_if_huge):
     repeated = [*[question(1)] * 80, answer(2, 1), answer(3, 1)]
     answered = [question(4), *(answer(100 + n, 4) for n in range(80))]
